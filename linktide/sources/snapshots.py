@@ -84,10 +84,15 @@ def read_rank_state(spark: SparkSession, path: str, strict: bool = False) -> tup
     return graph_of_lists(state), state.select("node_id", "rank")
 
 
+def state_line() -> Column:
+    """The line of a ``(node_id, rank, links)`` row."""
+    body = F.concat_ws(" ", F.col("rank").cast("string"), checked_links("links"))
+    return F.concat_ws("\t", checked_id("node_id"), body)
+
+
 def write_state(state: DataFrame, folder: str) -> None:
     """Write ``(node_id, rank, links)`` rows with ranks at full precision, then mark the folder finished."""
-    body = F.concat_ws(" ", F.col("rank").cast("string"), checked_links("links"))
-    state.select(F.concat_ws("\t", checked_id("node_id"), body)).write.text(folder)
+    state.select(state_line()).write.text(folder)
     filesystem.mark_finished(state.sparkSession, folder)
 
 
