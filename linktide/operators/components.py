@@ -11,7 +11,7 @@ from linktide.operators.labelling import spread_both_ways, strong_labels, weak_l
 from linktide.plans.skew import hot_keys, salted_join
 from linktide.plans.staging import materialize
 
-_BELOW_ALL_IDS = -(1 << 63)
+_CORE_MARK = 0
 
 
 def weak_components(graph: Graph) -> DataFrame:
@@ -38,19 +38,18 @@ def bow_tie(graph: Graph) -> DataFrame:
     members = materialize(_labelled_nodes(keyed, strong_labels(keyed)))
     components = members.groupBy("label").agg(F.min("node_id").alias("component_id"), F.count("*").alias("size"))
     largest = components.orderBy(F.desc("size"), "component_id").first()
-    core = largest["label"] if largest else _BELOW_ALL_IDS
+    core = largest["label"] if largest else None
     in_core = F.col("label") == core
 
-    mark = F.when(in_core, _BELOW_ALL_IDS).otherwise(F.col("id"))
-    start = members.select("id", mark.alias("upstream"), mark.alias("downstream"))
-    reach = spread_both_ways(keyed.links, start, keyed.size)
+    marks = members.select("id", F.when(in_core, _CORE_MARK).otherwise(_CORE_MARK + 1).alias("label"))
+    reach = spread_both_ways(keyed.links.where("src <> dst"), marks, keyed.size).state
     pieces = materialize(_labelled_nodes(keyed, weak_labels(keyed)).selectExpr("id", "label AS piece"))
     core_piece = [row["piece"] for row in pieces.where(F.col("id") == core).take(1)]
 
     region = (
         F.when(in_core, "core")
-        .when(F.col("downstream") == _BELOW_ALL_IDS, "in")
-        .when(F.col("upstream") == _BELOW_ALL_IDS, "out")
+        .when(F.col("downstream") == _CORE_MARK, "in")
+        .when(F.col("upstream") == _CORE_MARK, "out")
         .when(F.col("piece").isin(core_piece), "tendril")
         .otherwise("island")
     )

@@ -1,26 +1,34 @@
 """Component labels for keyed graphs, found by spreading the smallest id along links.
 
-Keys are hashes, so their order is unrelated to the graph's shape. That is what makes contraction
-and shortcuts cross a long path in a logarithmic number of passes.
+Keys are hashes, so their order is unrelated to the graph's shape. That keeps the number of
+contractions and of phases logarithmic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktide.operators.graph import KeyedGraph, edge_ends, flipped
-from linktide.plans.loop import LinkLoop
+from linktide.plans.propagation import Outcome, Rule, propagate, run_passes
 from linktide.plans.skew import hot_keys, salted_join
-from linktide.plans.staging import materialize, stage
+from linktide.plans.staging import stage
 
 PASSES_PER_CONTRACTION = 5
-PASSES_BEFORE_SHORTCUTS = 20
+
+_SMALLEST_NEARBY = Rule({"offer": "min(label)"}, ["least(label, offer) AS label", "offer < label AS fresh"])
+_SMALLEST_EACH_WAY = Rule(
+    inbox={"above": "min(upstream) FILTER (WHERE onward)", "below": "min(downstream) FILTER (WHERE NOT onward)"},
+    update=[
+        "least(upstream, above) AS upstream",
+        "least(downstream, below) AS downstream",
+        "above < upstream OR below < downstream AS fresh",
+    ],
+    link_kind=["onward"],
+)
 
 
 def weak_labels(graph: KeyedGraph) -> DataFrame:
@@ -32,9 +40,11 @@ def weak_labels(graph: KeyedGraph) -> DataFrame:
     edges, size = graph.links.select("src", "dst"), graph.link_count
     levels = []
     while size or not levels:
-        start = edge_ends(edges, "id").distinct().withColumn("label", F.col("id"))
-        both_ways = edges.union(flipped(edges))
-        levels.append(_spread(both_ways, start, {"label": F.lit(True)}, 2 * size, PASSES_PER_CONTRACTION))
+        start = edge_ends(edges, "id").distinct().selectExpr("id", "id AS label", "true AS fresh")
+        nearby = run_passes(edges.union(flipped(edges)), start, _SMALLEST_NEARBY, 2 * size, PASSES_PER_CONTRACTION)
+        levels.append(nearby.rows.drop("fresh"))
+        if not nearby.metrics["fresh"]:
+            break
         crossing = with_end_labels(edges, levels[-1], size).where("src_label <> dst_label")
         pairs = crossing.selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
         contracted = stage(pairs.distinct())
@@ -42,16 +52,6 @@ def weak_labels(graph: KeyedGraph) -> DataFrame:
     return compose_labels(levels, graph.node_count)
 
 
-def compose_labels(levels: Sequence[DataFrame], node_count: int) -> DataFrame:
-    """Follow ``(id, label)`` tables in which each one's labels are the next one's ids, as far as they go."""
-    labels = levels[-1]
-    for finer in reversed(levels[:-1]):
-        large = hot_keys(finer, "label", rows=node_count)
-        joined = salted_join(finer, labels.toDF("label", "final"), "label", "left", large)
-        labels = joined.select("id", F.coalesce("final", "label").alias("label"))
-    return labels
-
-
 def strong_labels(graph: KeyedGraph) -> DataFrame:
     """``(id, label)`` with the smallest id in the strong component; nodes alone in theirs may be absent.
 
@@ -63,22 +63,35 @@ def strong_labels(graph: KeyedGraph) -> DataFrame:
     found = []
     while size or not found:
         ends = edges.select(F.posexplode(F.array("src", "dst")).alias("side", "id"))
-        passed_through = ends.groupBy("id").agg((F.min("side") < F.max("side")).alias("both")).where("both")
-        bounds = spread_both_ways(edges, passed_through.selectExpr("id", "id AS upstream", "id AS downstream"), size)
+        passed_through = ends.groupBy("id").agg((F.min("side") < F.max("side")).alias("through")).where("through")
+        bounds, links = spread_both_ways(edges, passed_through.selectExpr("id", "id AS label"), size)
         found.append(bounds.where("upstream = downstream").selectExpr("id", "upstream AS label"))
         undecided = bounds.where("upstream <> downstream").selectExpr("id", "(upstream, downstream) AS label")
-        rest = stage(with_end_labels(edges, undecided, size).where("src_label = dst_label").select("src", "dst"))
+        alike = with_end_labels(links.where("onward"), undecided, size).where("src_label = dst_label")
+        rest = stage(alike.select("src", "dst").distinct())
         edges, size = rest.rows, rest.count
     return reduce(DataFrame.union, found)
 
 
-def spread_both_ways(edges: DataFrame, start: DataFrame, size: int) -> DataFrame:
-    """Lower each node's ``upstream`` to the least among the nodes that reach it, and its
-    ``downstream`` to the least among those it reaches. Paths stay within the nodes of ``start``.
+def spread_both_ways(edges: DataFrame, labels: DataFrame, size: int) -> Outcome:
+    """For each ``(id, label)`` row, the least label ``upstream`` and ``downstream``, its own included.
+
+    Paths lead only through nodes that have a label.
     """
     edges = edges.select("src", "dst")
     links = edges.withColumn("onward", F.lit(True)).union(flipped(edges).withColumn("onward", F.lit(False)))
-    return _spread(links, start, {"upstream": F.col("onward"), "downstream": ~F.col("onward")}, 2 * size)
+    start = labels.selectExpr("id", "label AS upstream", "label AS downstream", "true AS fresh")
+    return propagate(links, start, _SMALLEST_EACH_WAY, 2 * size)
+
+
+def compose_labels(levels: Sequence[DataFrame], node_count: int) -> DataFrame:
+    """Follow ``(id, label)`` tables in which each one's labels are the next one's ids, as far as they go."""
+    labels = levels[-1]
+    for finer in reversed(levels[:-1]):
+        large = hot_keys(finer, "label", rows=node_count)
+        joined = salted_join(finer, labels.toDF("label", "final"), "label", "left", large)
+        labels = joined.select("id", F.coalesce("final", "label").alias("label"))
+    return labels
 
 
 def with_end_labels(edges: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -87,33 +100,3 @@ def with_end_labels(edges: DataFrame, labels: DataFrame, size: int) -> DataFrame
     for end in ("src", "dst"):
         labelled = salted_join(labelled, labels.toDF(end, f"{end}_label"), end, hot=hot_keys(edges, end, rows=size))
     return labelled
-
-
-def _spread(
-    links: DataFrame, start: DataFrame, routes: Mapping[str, Column], rows: int, max_passes: int | None = None
-) -> DataFrame:
-    """Lower each label in ``routes`` along the links that meet its condition. Only changed nodes send."""
-    offers = {f"offered_{name}": F.min(F.when(route, F.col(name))) for name, route in routes.items()}
-    lowered = [F.least(name, f"offered_{name}").alias(name) for name in routes]
-    changed = reduce(or_, (F.col(f"offered_{name}") < F.col(name) for name in routes)).alias("changed")
-    with LinkLoop(links, rows) as loop:
-        state = loop.commit(loop.align(start).withColumn("changed", F.lit(True))).rows
-        for passes in count(1):
-            offered = loop.deliver(state, state.where("changed"), **offers)
-            done = loop.commit(offered.select("id", *lowered, changed), changes=F.count_if("changed"))
-            state = done.rows
-            if not done.metrics["changes"] or passes == max_passes:
-                return state.drop("changed")
-            if passes >= PASSES_BEFORE_SHORTCUTS:
-                state = loop.align(materialize(_take_shortcuts(state, list(routes), done.count)))
-
-
-def _take_shortcuts(state: DataFrame, names: list[str], rows: int) -> DataFrame:
-    """A label names a node on the path, and that node's label therefore holds here too."""
-    result = state
-    for name in names:
-        relay = state.select(F.col("id").alias(name), F.col(name).alias("further"))
-        result = salted_join(result, relay, name, "left", hot_keys(state, name, rows=rows))
-        shortened = {name: F.least(name, "further"), "changed": F.expr(f"changed OR further < {name}")}
-        result = result.withColumns(shortened).drop("further")
-    return result

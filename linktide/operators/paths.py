@@ -8,40 +8,44 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linktide.functions.numbers import or_zero
 from linktide.functions.text import is_writable, no_links
 from linktide.operators.graph import Graph
-from linktide.plans.loop import LinkLoop
 from linktide.plans.ordering import top_per_group
+from linktide.plans.propagation import Rule, propagate
 from linktide.plans.skew import hot_keys, salted_join
 from linktide.plans.staging import materialize, stage
 
 SAMPLE_LINKS = 5
 SAMPLE_DEPTH = 4
 
+_SHORTEST_ROUTE = Rule(
+    inbox={"offer": "min(named_struct('depth', route.depth + length, 'nearest_pick', route.nearest_pick))"},
+    update=["least(route, offer) AS route", "offer IS NOT NULL AND (route IS NULL OR offer < route) AS fresh"],
+    is_open="route IS NULL OR fresh",
+)
+
+# A skip link stands for a run of only targets, so whatever arrives over it removes the node.
+_LAST_TARGET_GONE = Rule(
+    inbox={"lost": "sum(weight)", "lost_all": "bool_or(length > 1)", "not_before": "max(removed_in + length)"},
+    update=[
+        "greatest(removed_in, not_before) AS removed_in",
+        "IF(lost_all OR lost >= remaining, 0, remaining - coalesce(lost, 0)) AS remaining",
+        "remaining > 0 AND (lost_all OR lost = remaining) AS fresh",
+    ],
+    is_open="remaining > 0 OR fresh",
+)
+
 
 def link_depth(graph: Graph, picks: DataFrame) -> DataFrame:
     """``(node_id, depth, nearest_pick)``: the fewest links from any pick, and the smallest pick that near.
 
-    Both are null for a node that no pick reaches. Each link is sent along at most once.
+    Both are null for a node that no pick reaches.
     """
     keyed = graph.keyed()
-    origins = picks.select("node_id").distinct().selectExpr("node_id", "0L AS depth", "node_id AS nearest_pick")
-    start = keyed.nodes.join(origins, "node_id", "left").selectExpr("id", "depth", "nearest_pick", "depth = 0 AS fresh")
-    offer = F.min(F.struct((F.col("depth") + 1).alias("depth"), "nearest_pick"))
-    updated = [
-        "id",
-        "coalesce(depth, offer.depth) AS depth",
-        "coalesce(nearest_pick, offer.nearest_pick) AS nearest_pick",
-        "depth IS NULL AND offer IS NOT NULL AS fresh",
-    ]
-    frontier = F.count_if("fresh")
-    with LinkLoop(keyed.links.select("src", "dst"), keyed.size) as loop:
-        done = loop.commit(loop.align(start), frontier=frontier)
-        while done.metrics["frontier"]:
-            offered = loop.deliver(done.rows, done.rows.where("fresh"), offer=offer)
-            done = loop.commit(offered.selectExpr(*updated), frontier=frontier)
-    return keyed.named(done.rows.drop("fresh"))
+    origins = picks.selectExpr("node_id", "named_struct('depth', 0L, 'nearest_pick', node_id) AS route").distinct()
+    start = keyed.nodes.join(origins, "node_id", "left").selectExpr("id", "route", "route IS NOT NULL AS fresh")
+    routes = propagate(keyed.links.select("src", "dst").where("src <> dst"), start, _SHORTEST_ROUTE, keyed.size)
+    return keyed.named(routes.state.select("id", "route.*"))
 
 
 def prune_dead_ends(graph: Graph) -> DataFrame:
@@ -51,25 +55,14 @@ def prune_dead_ends(graph: Graph) -> DataFrame:
     null for the survivors: the nodes that can reach a cycle.
     """
     keyed = graph.keyed()
-    degrees = keyed.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("remaining"))
-    start = keyed.nodes.join(degrees, "id", "left").select(
-        "id", F.when(F.col("remaining").isNull(), 1).cast("long").alias("removed_in"), or_zero("remaining")
+    degrees = keyed.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("links"))
+    start = keyed.nodes.join(degrees, "id", "left").selectExpr(
+        "id", "1L AS removed_in", "coalesce(links, 0) AS remaining", "links IS NULL AS fresh"
+    )
+    fates = propagate(keyed.reversed().links, start, _LAST_TARGET_GONE, keyed.size).state
+    return keyed.named(
+        fates.selectExpr("id", "IF(remaining = 0, removed_in, NULL) AS removed_in", "remaining AS remaining_out_degree")
     )
-    start = start.toDF("id", "removed_in", "remaining").withColumn("fresh", F.col("remaining") == 0)
-    news = {"lost": F.sum("weight"), "lost_in": F.max("removed_in")}
-    updated = [
-        "id",
-        "IF(lost = remaining, lost_in + 1, removed_in) AS removed_in",
-        "remaining - coalesce(lost, 0) AS remaining",
-        "lost = remaining AS fresh",
-    ]
-    removed = F.count_if("fresh")
-    with LinkLoop(keyed.reversed().links, keyed.size) as loop:
-        done = loop.commit(loop.align(start), removed=removed)
-        while done.metrics["removed"]:
-            told = loop.deliver(done.rows, done.rows.where("fresh"), **news)
-            done = loop.commit(told.selectExpr(*updated), removed=removed)
-    return keyed.named(done.rows.selectExpr("id", "removed_in", "remaining AS remaining_out_degree"))
 
 
 def surviving_graph(graph: Graph, pruned: DataFrame) -> Graph:

@@ -8,33 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktide import filesystem
+from linktide.operators.comparison import convergence_delta
 from linktide.operators.degrees import list_degrees
 from linktide.operators.graph import Graph
 from linktide.operators.lists import graph_of_lists
 from linktide.operators.rank import Run, StepHook, rank_converged, rank_fixed
 from linktide.operators.surfer import DAMPING, INITIAL_RANK, TOLERANCE
-from linktide.operators.comparison import convergence_delta
 from linktide.sources.adjacency import AdjacencyText, read_adjacency
-from linktide.sources.reports import write_graph_report, write_ranking, write_run_report
-from linktide.sources.snapshots import SnapshotFolder, completed_state, rejected_lines, saved_ranks
+from linktide.sources.reports import merge_ranking, write_graph_report, write_ranking, write_run_report
+from linktide.sources.snapshots import SnapshotFolder, completed_state, reject_bad_ranks, rejected_lines, saved_ranks
 
 # The names of the job's outputs, which downstream jobs look for.
 GRAPH_REPORT = "Graph_property"
 RANKING = "results_ranked"
 RUN_REPORT = "statistics.txt"
 
+MERGED_RANKING = f"{RANKING}.txt"
 QUARANTINE = "quarantine"
 
 
 @dataclass(frozen=True)
 class RankSettings:
-    """How to rank. With ``iterations`` of zero or less, the job runs until the ranks settle."""
+    """How to rank. With ``iterations`` of zero or less, the job runs until the ranks settle.
+
+    ``strict`` fails on faulty input instead of repairing it. ``single_file`` also merges the ranking.
+    """
 
     iterations: int = 0
     damping: float = DAMPING
     tolerance: float = TOLERANCE
     initial_rank: float = INITIAL_RANK
     strict: bool = False
+    single_file: bool = False
+
+
+DEFAULT_SETTINGS = RankSettings()
 
 
 @dataclass(frozen=True)
@@ -45,90 +53,112 @@ class ResumedRun:
     resumed_from: int
 
 
-def rank_text(spark: SparkSession, source: str, output: str, settings: RankSettings = RankSettings()) -> Run:
+def rank_text(spark: SparkSession, source: str, output: str, settings: RankSettings = DEFAULT_SETTINGS) -> Run:
     """Rank a file or folder of adjacency text.
 
     ``output`` is marked finished only when all its parts are written; any failure raises.
     """
+    _claim(spark, output, QUARANTINE, GRAPH_REPORT)
     text = read_adjacency(spark, source, settings.strict)
     text.write_repairs(f"{output}/{QUARANTINE}")
     write_graph_report(list_degrees(text.lists), f"{output}/{GRAPH_REPORT}")
-    run = _iterate(text.graph, settings.initial_rank, settings.iterations, settings)
-    _publish(run, output)
+    run = _iterate(text.graph, settings.initial_rank, 0, settings)
+    _publish(run, 0, output, settings)
     return run
 
 
 def rank_text_restartable(
-    spark: SparkSession, source: str, snapshots: SnapshotFolder, output: str, settings: RankSettings = RankSettings()
+    spark: SparkSession, source: str, snapshots: SnapshotFolder, output: str, settings: RankSettings = DEFAULT_SETTINGS
 ) -> ResumedRun:
-    """Rank adjacency text, saving every step, so that the same call goes on after a stop.
+    """Like :func:`rank_text`, but saving every step, so that the same call goes on after a stop.
 
     No finished step is done again, and the result is that of an unbroken run.
     """
-    if not snapshots.finished_steps():
-        write_initial_state(read_adjacency(spark, source, settings.strict), snapshots, settings.initial_rank)
-    return resume(snapshots, output, settings, save_steps=True)
+    if finished := snapshots.finished_steps():
+        _claim(spark, output)
+        start, state = finished[-1], _load(snapshots, finished[-1], settings)
+    else:
+        _claim(spark, output, GRAPH_REPORT)
+        text = read_adjacency(spark, source, settings.strict)
+        write_graph_report(list_degrees(text.lists), f"{output}/{GRAPH_REPORT}")
+        start, state = 0, write_initial_state(text, snapshots, settings.initial_rank)
 
+    def save(further_steps: int, ranks: DataFrame) -> None:
+        snapshots.write(start + further_steps, state.drop("rank").join(ranks, "node_id"))
 
-def write_initial_state(text: AdjacencyText, snapshots: SnapshotFolder, initial_rank: float = INITIAL_RANK) -> None:
-    """Save step 0, in which every node has the starting rank, with the input's repairs beside it."""
-    text.write_repairs(snapshots.quarantine("input"))
-    snapshots.write(0, text.lists.withColumn("rank", F.lit(float(initial_rank))))
+    if settings.iterations <= 0 and _has_settled(snapshots, finished, settings.tolerance):
+        run = Run(state.select("node_id", "rank"), ())
+    else:
+        run = _iterate(graph_of_lists(state), state, start, settings, save)
+    _publish(run, start, output, settings)
+    return ResumedRun(run, start)
 
 
-def resume(
-    snapshots: SnapshotFolder, output: str, settings: RankSettings = RankSettings(), save_steps: bool = False
-) -> ResumedRun:
-    """Go on from the newest finished snapshot, and publish the ranking and the run report.
+def resume(snapshots: SnapshotFolder, output: str, settings: RankSettings = DEFAULT_SETTINGS) -> ResumedRun:
+    """Take over another run at its newest finished snapshot, adding no snapshots of its own.
 
-    ``settings.iterations`` counts from step 0.
+    ``settings.iterations`` counts from step 0. A run until the ranks settle takes at least one step.
     """
     finished = snapshots.finished_steps()
     if not finished:
         raise FileNotFoundError(f"{snapshots.root} holds no finished snapshot")
-    start = finished[-1]
-    if 0 < settings.iterations < start:
-        raise ValueError(f"the snapshots are at step {start}, beyond the {settings.iterations} steps asked for")
-    lines = snapshots.lines([start])
-    rejected_lines(lines).write.parquet(snapshots.quarantine(f"step-{start}"))
-    state = completed_state(lines)
-    ranks = state.select("node_id", "rank")
+    _claim(snapshots.spark, output, QUARANTINE)
+    state = _load(snapshots, finished[-1], settings, f"{output}/{QUARANTINE}")
+    run = _iterate(graph_of_lists(state), state, finished[-1], settings)
+    _publish(run, finished[-1], output, settings)
+    return ResumedRun(run, finished[-1])
 
-    def save(further_steps: int, stepped: DataFrame) -> None:
-        snapshots.write(start + further_steps, state.drop("rank").join(stepped, "node_id"))
 
-    if _had_ended(snapshots, finished, ranks, settings) if save_steps else start == settings.iterations > 0:
-        run = Run(ranks, ())
-    else:
-        remaining = settings.iterations - start if settings.iterations > 0 else 0
-        run = _iterate(graph_of_lists(state), ranks, remaining, settings, save if save_steps else None)
-    _publish(run, output, earlier_steps=start)
-    return ResumedRun(run, start)
+def write_initial_state(text: AdjacencyText, snapshots: SnapshotFolder, rank: float = INITIAL_RANK) -> DataFrame:
+    """Save and return the state of step 0, with the input's repairs beside it."""
+    text.write_repairs(snapshots.quarantine("input"))
+    state = text.lists.select("node_id", F.lit(float(rank)).alias("rank"), "links")
+    snapshots.write(0, state)
+    return state
+
+
+def _claim(spark: SparkSession, output: str, *early_parts: str) -> None:
+    """Refuse the output of a finished job, and set aside what an unfinished one left there."""
+    if filesystem.is_finished(spark, output):
+        raise FileExistsError(f"{output} already holds the results of a finished job")
+    for part in (*early_parts, RANKING, MERGED_RANKING, RUN_REPORT):
+        filesystem.set_aside(spark, f"{output}/{part}")
+
+
+def _load(snapshots: SnapshotFolder, step: int, settings: RankSettings, quarantine: str | None = None) -> DataFrame:
+    lines = snapshots.lines([step])
+    if settings.strict:
+        reject_bad_ranks(lines)
+    rejected_lines(lines).write.parquet(quarantine or snapshots.quarantine(f"step-{step}"))
+    return completed_state(lines)
 
 
-def _had_ended(snapshots: SnapshotFolder, finished: list[int], ranks: DataFrame, settings: RankSettings) -> bool:
-    """Whether the newest snapshot is the last of its run, which was stopped while it published."""
-    if settings.iterations > 0:
-        return finished[-1] == settings.iterations
+def _has_settled(snapshots: SnapshotFolder, finished: list[int], tolerance: float) -> bool:
+    """Whether the newest snapshot is its run's last, which means that the stop came during publishing."""
     if len(finished) < 2:
         return False
-    before = saved_ranks(snapshots.lines(finished[-2:-1]))
-    return convergence_delta(before, ranks, settings.tolerance).first()["delta"] == 0
+    old, new = (saved_ranks(snapshots.lines([step])) for step in finished[-2:])
+    return convergence_delta(old, new, tolerance).first()["delta"] == 0
 
 
 def _iterate(
-    graph: Graph, initial: float | DataFrame, steps: int, settings: RankSettings, after_step: StepHook | None = None
+    graph: Graph, initial: float | DataFrame, start: int, settings: RankSettings, after_step: StepHook | None = None
 ) -> Run:
+    """The steps that remain after step ``start``."""
     options = {"damping": settings.damping, "tol": settings.tolerance, "initial": initial, "after_step": after_step}
-    return rank_fixed(graph, steps, **options) if steps > 0 else rank_converged(graph, **options)
+    if settings.iterations <= 0:
+        return rank_converged(graph, **options)
+    if settings.iterations < start:
+        raise ValueError(f"the snapshots are at step {start}, beyond the {settings.iterations} steps asked for")
+    if settings.iterations == start:
+        return Run(initial.select("node_id", "rank"), ())
+    return rank_fixed(graph, settings.iterations - start, **options)
 
 
-def _publish(run: Run, output: str, earlier_steps: int = 0) -> None:
+def _publish(run: Run, start: int, output: str, settings: RankSettings) -> None:
     spark = run.ranks.sparkSession
-    if filesystem.is_finished(spark, output):
-        raise FileExistsError(f"{output} already holds the results of a finished job")
-    for leftover in (RANKING, RUN_REPORT):
-        filesystem.set_aside(spark, f"{output}/{leftover}")
     write_ranking(run.ranks, f"{output}/{RANKING}")
-    write_run_report(run, f"{output}/{RUN_REPORT}", earlier_steps)
+    write_run_report(run, f"{output}/{RUN_REPORT}", earlier_steps=start)
+    if settings.single_file:
+        merge_ranking(spark, f"{output}/{RANKING}", f"{output}/{MERGED_RANKING}")
     filesystem.mark_finished(spark, output)

@@ -26,6 +26,8 @@ from linktide.plans.staging import materialize
 from linktide.sources.ids import checked_id, checked_links
 from linktide.sources.lines import read_lines, read_numbered_lines
 
+STEP_PREFIX = "step="
+
 
 def line_problem(line: Column) -> Column:
     """Why a snapshot line is skipped: ``blank``, ``missing_rank`` or ``bad_rank``; null for a good line."""
@@ -42,6 +44,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", line_problem(F.col("line"))).where("reason <> 'blank'")
 
 
+def reject_bad_ranks(lines: DataFrame) -> None:
+    """Raise :class:`InvalidGraphError`, naming a node, if any rank is no finite decimal."""
+    damaged = rejected_lines(lines).where("reason = 'bad_rank'")
+    offenders = damaged.select(*(token_at(F.col("line"), index) for index in (0, 1))).toDF("node", "rank")
+    reject_any(offenders, "node {node!r} has the rank {rank!r}")
+
+
 def parse_state(lines: DataFrame) -> DataFrame:
     """Add ``node_id``, ``rank`` and ``links`` to the good lines, and drop the others."""
     line = F.col("line")
@@ -77,9 +86,7 @@ def read_rank_state(spark: SparkSession, path: str, strict: bool = False) -> tup
     """Read one snapshot as a graph and its ranks. ``strict`` fails on a rank that is no finite decimal."""
     lines = read_lines(spark, path).withColumn("step", F.lit(0))
     if strict:
-        damaged = rejected_lines(lines).where("reason = 'bad_rank'")
-        offenders = damaged.select(*(token_at(F.col("line"), index) for index in (0, 1))).toDF("node", "rank")
-        reject_any(offenders, "node {node!r} has the rank {rank!r}")
+        reject_bad_ranks(lines)
     state = completed_state(lines)
     return graph_of_lists(state), state.select("node_id", "rank")
 
@@ -112,8 +119,8 @@ class SnapshotFolder:
     A snapshot counts only once it is marked finished, and never changes after that.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "step="):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, root: str, prefix: str = STEP_PREFIX):
+        self.spark = spark
         self.root = root
         self._prefix = prefix
 
@@ -127,22 +134,22 @@ class SnapshotFolder:
     def all_steps(self) -> list[int]:
         """The steps that have a folder, finished or not, in ascending order."""
         pattern = re.compile(rf"{re.escape(self._prefix)}(0|-?[1-9]\d*)")
-        names = filesystem.list_names(self._spark, self.root)
+        names = filesystem.list_names(self.spark, self.root)
         return sorted(int(match[1]) for name in names if (match := pattern.fullmatch(name)))
 
     def finished_steps(self) -> list[int]:
-        return [step for step in self.all_steps() if filesystem.is_finished(self._spark, self.path(step))]
+        return [step for step in self.all_steps() if filesystem.is_finished(self.spark, self.path(step))]
 
     def lines(self, steps: Sequence[int], numbered: bool = False) -> DataFrame:
         """The lines of some snapshots with their ``step``, and if ``numbered`` their ``line_no``."""
         reader = read_numbered_lines if numbered else read_lines
         step = F.regexp_extract("file_name", rf"\Q{self._prefix}\E(-?\d+)/[^/]*\z", 1).cast("long")
-        return reader(self._spark, [self.path(step) for step in steps]).select(step.alias("step"), "*")
+        return reader(self.spark, [self.path(step) for step in steps]).select(step.alias("step"), "*")
 
     def write(self, step: int, state: DataFrame) -> None:
         """Save a step. What a stopped run left half written there is kept aside for inspection."""
         folder = self.path(step)
-        if filesystem.is_finished(self._spark, folder):
+        if filesystem.is_finished(self.spark, folder):
             raise FileExistsError(f"{folder} already holds a finished snapshot")
-        filesystem.set_aside(self._spark, folder)
+        filesystem.set_aside(self.spark, folder)
         write_state(state, folder)

@@ -58,7 +58,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self._spark = spark
-        self._path = path
+        self.path = path
         self._schema = schema
         self._fields = StructType.fromDDL(schema)
         self._columns = self._fields.names
@@ -114,8 +114,8 @@ class VersionedTable:
         return [F.col(field.name).cast(field.dataType) for field in self._fields]
 
     def _versions(self) -> list[_Version]:
-        matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self._spark, self._path))
-        found = [_Version(int(m[1]), m[2] == "full", f"{self._path}/{m[0]}") for m in matches if m]
+        matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self._spark, self.path))
+        found = [_Version(int(m[1]), m[2] == "full", f"{self.path}/{m[0]}") for m in matches if m]
         return sorted(version for version in found if filesystem.is_finished(self._spark, version.path))
 
     @staticmethod
@@ -141,7 +141,7 @@ class VersionedTable:
         number = upcoming if number is None else number
         if number < upcoming:
             return
-        folder = OwnedFolder(self._spark, f"{self._path}/{number:010d}-{kind}-{uuid.uuid4().hex}")
+        folder = OwnedFolder(self._spark, f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}")
         rows.write.parquet(folder.path)
         filesystem.mark_finished(self._spark, folder.path)
         self._written[number] = folder

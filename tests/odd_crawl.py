@@ -6,8 +6,10 @@ from tests.helpers import at
 
 _random = random.Random(7)
 
-ODD_IDS = ["7", "007", "Doc", "doc", "x:1", "p->q", "|bar", '"q",1', "zé", "zé", "a b", "ｎ", "\U00020bb7"]
-ODD_IDS += ["end ", "bell\x07", "bell", "9" * 39, "9" * 38 + "8", "null", "{brace}", "100%s"]
+ODD_IDS = [
+    *("7", "007", "Doc", "doc", "x:1", "p->q", "|bar", '"q",1', "z\N{LATIN SMALL LETTER E WITH ACUTE}", "ze\N{COMBINING ACUTE ACCENT}", "a\N{NO-BREAK SPACE}b", "\N{FULLWIDTH LATIN SMALL LETTER N}"),
+    *("\U00020bb7", "end\N{LINE SEPARATOR}", "bell\x07", "bell", "9" * 39, "9" * 38 + "8", "null", "{brace}", "100%s"),
+]
 IDS = ODD_IDS + [f"n{number}" for number in range(24)]
 SOURCES = IDS[::3]
 HUB, DIRECTORIES = "7", SOURCES[1:5]
@@ -31,7 +33,7 @@ def _adjacency_lines() -> list[tuple]:
 
 def _rank_state_lines() -> list[tuple]:
     ranks = ["0.0125", "0.0125", "0.0125", "4.7E-4", "+.5", "2.", "0", "1e-2", "0.30000000001", "0.3"]
-    damaged = ["NaN", "Infinity", "0.1null", "0,25", "3.1E", "1.0E999", "1.5d", "0x1p3", "٣", "1 "]
+    damaged = ["NaN", "Infinity", "0.1null", "0,25", "3.1E", "1.0E999", "1.5d", "0x1p3", "\N{ARABIC-INDIC DIGIT THREE}", "1\N{LINE SEPARATOR}"]
     rows = []
     for step in (-1, 2, 5, 7, 8):
         nodes = _random.sample(IDS, len(IDS) - 4) + [HUB] * 15
