@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from linktide.operators.graph import Graph
 from linktide.operators.surfer import FIXED_STEPS
 from linktide.plans.loop import LinkLoop
-from linktide.plans.staging import Staged, checkpoint
-
-# Rescaling changes no ratio, so it is needed only often enough to stay far from overflow.
-_STEPS_PER_RESCALING = 3
 
 
 def hubs_and_authorities(graph: Graph, steps: int = FIXED_STEPS) -> DataFrame:
@@ -19,23 +15,17 @@ def hubs_and_authorities(graph: Graph, steps: int = FIXED_STEPS) -> DataFrame:
     if steps < 1:
         raise ValueError(f"the number of steps must be at least 1, not {steps}")
     keyed = graph.keyed()
-    total = F.sum("score")
+    hubs = keyed.nodes.select("id", F.lit(1.0).alias("score"))
     with LinkLoop(keyed.links, keyed.size) as onward, LinkLoop(keyed.reversed().links, keyed.size) as back:
-        hubs = keyed.nodes.select("id", F.lit(1.0).alias("score"))
-        for step in range(1, steps + 1):
-            authorities = _summed(onward, hubs)
-            if step % _STEPS_PER_RESCALING == 0 or step == steps:
-                authorities = _rescaled(onward.commit(authorities, total=total))
-            hubs = _summed(back, authorities)
-        hubs = _rescaled(checkpoint(hubs, total=total))
+        for _ in range(steps):
+            authorities = _summed_and_rescaled(onward, hubs)
+            hubs = _summed_and_rescaled(back, authorities)
     scores = keyed.nodes.join(hubs.toDF("id", "hub"), "id", "left")
     scores = scores.join(authorities.toDF("id", "authority"), "id", "left")
     return scores.select("node_id", "hub", "authority").fillna(0.0)
 
 
-def _summed(loop: LinkLoop, scores: DataFrame) -> DataFrame:
-    return loop.send(scores).groupBy(F.col("dst").alias("id")).agg(F.expr("sum(score * weight) AS score"))
-
-
-def _rescaled(scores: Staged) -> DataFrame:
-    return scores.rows.withColumn("score", F.col("score") / (scores.metrics["total"] or 1.0))
+def _summed_and_rescaled(loop: LinkLoop, scores: DataFrame) -> DataFrame:
+    sums = loop.send(scores).groupBy(F.col("dst").alias("id")).agg(F.expr("sum(score * weight) AS score"))
+    done = loop.commit(sums, total=F.sum("score"))
+    return done.rows.withColumn("score", F.col("score") / (done.metrics["total"] or 1.0))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from linktide.functions.numbers import or_zero
 from linktide.operators.graph import KeyedGraph
 from linktide.plans.loop import LinkLoop
-from linktide.plans.staging import checkpoint
 
 # The model's defaults: the chance of following a link, the starting rank and the stop tolerance.
 DAMPING = 0.85
@@ -22,9 +21,6 @@ TOLERANCE = 0.001
 
 FIXED_STEPS = 10
 
-# Between checkpoints, steps whose ranks nobody looks at exist only as shuffle files.
-STEPS_PER_CHECKPOINT = 5
-
 
 @dataclass(frozen=True, eq=False)
 class Score:
@@ -82,14 +78,9 @@ def run_steps(graph: KeyedGraph, start: DataFrame, scores: Sequence[Score], step
     if steps < 1:
         raise ValueError(f"the number of steps must be at least 1, not {steps}")
     with LinkLoop(graph.links, graph.size) as loop:
-        first = checkpoint(with_out_weights(graph, loop.align(start), scores))
-        nodes = first.rows.drop(*(score.name for score in scores))
-        state = first.rows
-        for step in range(1, steps + 1):
-            state = damped_step(loop, nodes, state, scores)
-            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                state = loop.commit(state).rows
-        first.discard()
+        state = loop.commit(with_out_weights(graph, loop.align(start), scores)).rows
+        for _ in range(steps):
+            state = loop.commit(damped_step(loop, state.drop(*(score.name for score in scores)), state, scores)).rows
     return state.select(*start.columns)
 
 

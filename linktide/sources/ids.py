@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linktide.functions.text import is_writable
+from linktide.functions.text import is_writable, join_links, tokens
 
 
-def checked_id(node_id: Column | str) -> Column:
-    """The id itself; evaluating it fails the job if the id would not read back as one token."""
-    node_id = F.col(node_id) if isinstance(node_id, str) else node_id
-    complaint = F.format_string("id '%s' cannot be written as one token", node_id)
-    return F.when(is_writable(node_id), node_id).otherwise(F.raise_error(complaint))
+def checked_id(name: str) -> Column:
+    """The id in a column; evaluating it fails the job if the id would not read back as one token."""
+    return F.when(is_writable(F.col(name)), F.col(name)).otherwise(_refusal(F.col(name)))
 
 
-def checked_links(links: str) -> Column:
-    return F.transform(links, lambda link: checked_id(link))
+def checked_links(name: str) -> Column:
+    """Like :func:`checked_id`, for a list of ids."""
+    links = F.col(name)
+    unwritable = F.get(F.filter(links, lambda link: ~is_writable(link)), 0)
+    return F.when(tokens(join_links(links)) == links, links).otherwise(_refusal(unwritable))
 
 
 def keep_writable(frame: DataFrame, id_columns: list[str], quarantine: str) -> DataFrame:
@@ -24,3 +25,7 @@ def keep_writable(frame: DataFrame, id_columns: list[str], quarantine: str) -> D
     reason = F.coalesce(*(F.when(~is_writable(F.col(name)), f"unwritable_{name}") for name in id_columns))
     frame.withColumn("reason", reason).where(reason.isNotNull()).write.parquet(quarantine)
     return frame.where(reason.isNull())
+
+
+def _refusal(node_id: Column) -> Column:
+    return F.raise_error(F.format_string("id '%s' cannot be written as one token", node_id))

@@ -53,15 +53,12 @@ def reject_bad_ranks(lines: DataFrame) -> None:
 
 def parse_state(lines: DataFrame) -> DataFrame:
     """Add ``node_id``, ``rank`` and ``links`` to the good lines, and drop the others."""
-    line = F.col("line")
-    parts = {"node_id": token_at(line, 0), "rank": token_at(line, 1), "links": tokens(line)}
-    typed = {"rank": parse_rank(F.col("rank")), "links": tokens_from(F.col("links"), 2)}
-    return lines.withColumns(parts).withColumns(typed).where(F.col("rank").isNotNull())
+    return _split_lines(lines).dropna(subset="rank")
 
 
 def saved_ranks(lines: DataFrame) -> DataFrame:
     """``(step, node_id, rank)``; a node repeated within a step keeps its highest rank."""
-    return parse_state(lines).groupBy("step", "node_id").agg(F.max("rank").alias("rank"))
+    return _split_lines(lines).groupBy("step", "node_id").agg(F.max("rank").alias("rank")).dropna(subset="rank")
 
 
 def saved_state(lines: DataFrame) -> DataFrame:
@@ -69,10 +66,11 @@ def saved_state(lines: DataFrame) -> DataFrame:
     candidate = F.struct("rank", join_links("links").alias("text")).alias("candidate")
     best = F.max("candidate")
     return (
-        parse_state(lines)
+        _split_lines(lines)
         .select("step", "node_id", candidate)
         .groupBy("step", "node_id")
         .agg(best["rank"].alias("rank"), split_links(best["text"]).alias("links"))
+        .dropna(subset="rank")
     )
 
 
@@ -153,3 +151,11 @@ class SnapshotFolder:
             raise FileExistsError(f"{folder} already holds a finished snapshot")
         filesystem.set_aside(self.spark, folder)
         write_state(state, folder)
+
+
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Skipped lines get a null rank. Dropping them after an aggregate spares Spark from parsing twice."""
+    line = F.col("line")
+    parts = {"node_id": token_at(line, 0), "rank": token_at(line, 1), "links": tokens(line)}
+    typed = {"rank": parse_rank(F.col("rank")), "links": tokens_from(F.col("links"), 2)}
+    return lines.withColumns(parts).withColumns(typed)
