@@ -67,14 +67,15 @@ def convergence_delta(spark: SparkSession, data_dir: str, output_dir: str | None
     return comparison.successive_deltas(snapshots.saved_ranks(_screened_lines(folder, steps, output)), steps)
 
 
-def write_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False) -> DataFrame:
+def write_ranking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Publish the newest finished snapshot as sorted text, and return it with its line numbers."""
     output = output_folder(spark, output_dir, "write_ranking")
     folder = _restore(spark, data_dir, output)
     ranking = f"{output}/{ranking_job.RANKING}"
-    reports.write_ranking(snapshots.saved_ranks(_screened_lines(folder, folder.finished_steps()[-1:], output)), ranking)
-    if single_file:
-        reports.merge_ranking(spark, ranking, f"{ranking}.txt")
+    lines = _screened_lines(folder, folder.finished_steps()[-1:], output)
+    reports.write_ranking(snapshots.saved_ranks(lines), ranking, single_file)
     return reports.read_ranking(spark, ranking)
 
 

@@ -45,7 +45,8 @@ def export_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None
         keep_writable(data.nodes, ["node_id"], f"{output}/quarantine/nodes"),
     )
     write_adjacency(attach_links(graph.edges, graph.nodes), f"{output}/adjacency")
-    return read_lines(spark, f"{output}/adjacency").select(token_at(F.col("line"), 0).alias("node_id"), "line")
+    lines = read_lines(spark, f"{output}/adjacency")
+    return lines.select(token_at(F.col("line"), 0).alias("node_id"), F.ltrim("line").alias("line"))
 
 
 def sample_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +65,8 @@ def resolve_redirects(spark: SparkSession, data_dir: str, output_dir: str | None
     redirects = paths.resolve_redirects(data.nodes)
     repointed = paths.repoint_links(edges, redirects)
     repointed.where("NOT looping").drop("looping").write.parquet(f"{output}/edges")
-    repointed.where("looping").drop("looping").withColumn("reason", F.lit("looping_target")).write.parquet(f"{output}/quarantine")
+    lost = repointed.where("looping").drop("looping").withColumn("reason", F.lit("looping_target"))
+    lost.write.parquet(f"{output}/quarantine")
     in_links = edges.groupBy(F.col("dst").alias("node_id")).agg(F.count("*").alias("in_links"))
     return redirects.join(in_links, "node_id", "left").fillna(0, "in_links")
 

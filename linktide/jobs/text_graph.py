@@ -18,7 +18,9 @@ from linktide.sources.snapshots import SnapshotFolder, read_back
 from linktide.sources.tables import publish
 
 
-def read_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def read_adjacency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load adjacency text into a node table and an edge table, and return each node with its sorted links."""
     output = output_folder(spark, output_dir, "read_adjacency")
     text = adjacency.read_adjacency(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"), strict)

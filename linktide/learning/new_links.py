@@ -68,7 +68,8 @@ class LinkSuggester:
     def fit(self) -> LinkModel:
         """Expectation maximisation, in which each link is predicted from all the other links."""
         graph = self._graph
-        links = salted_join(graph.links, self._pages.selectExpr("id AS src", "site_id AS src_site"), "src", hot=graph.hubs("src"))
+        sources = self._pages.selectExpr("id AS src", "site_id AS src_site")
+        links = salted_join(graph.links, sources, "src", hot=graph.hubs("src"))
         links = links.groupBy("dst", "src_site").count()
         links = salted_join(links, self._pages.withColumnRenamed("id", "dst"), "dst", hot=graph.hubs("dst"))
         evidence = stage(links.groupBy(*self._chances(left_out=1)).agg(F.sum("count").alias("links")))
@@ -83,9 +84,9 @@ class LinkSuggester:
 
     def suggest(self, model: LinkModel) -> DataFrame:
         """``(src, position, dst, score)``: exactly the best nodes that each source does not link to yet."""
-        scored = self._contenders.withColumn("score", model.score())
-        best = top_per_group(scored.select("src", "node_id", "score"), ["src"], [F.desc("score"), "node_id"], self._per_source)
-        return self._graph.named(best.toDF("id", "dst", "score", "position")).selectExpr("node_id AS src", "position", "dst", "score")
+        scored = self._contenders.select("src", "node_id", model.score()).toDF("id", "dst", "score")
+        best = top_per_group(scored, ["id"], [F.desc("score"), "dst"], self._per_source)
+        return self._graph.named(best).selectExpr("node_id AS src", "position", "dst", "score")
 
     @cached_property
     def _contenders(self) -> DataFrame:
@@ -101,7 +102,8 @@ class LinkSuggester:
 
         is_web = F.col("pool") == _WHOLE_WEB
         depth = F.least(F.col("out_links") + 1 + self._per_source, F.when(~is_web, F.col("site_pages")))
-        sources = pooled.where("out_links > 0").select(F.col("id").alias("src"), F.col("site_id").alias("src_site"), "pool", depth.alias("depth"))
+        sources = pooled.where("out_links > 0").withColumn("depth", depth)
+        sources = sources.selectExpr("id AS src", "site_id AS src_site", "pool", "depth")
         wanted = explode_range(sources, "depth", "position")
         offered = salted_join(wanted, lists.withColumnRenamed("id", "dst"), ["pool", "position"])
         offered = offered.where("src <> dst").where(~(is_web & _in_own_site()))

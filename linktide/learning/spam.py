@@ -33,7 +33,8 @@ def spam_features(graph: Graph, pages: DataFrame, known: DataFrame) -> DataFrame
     nodes = materialize(nodes.join(pages.selectExpr("node_id", "site_id", "true AS listed"), "node_id", "left"))
     labels = nodes.select("id", "known_label")
     sites = nodes.groupBy("site_id").agg(F.count("*").alias("site_size"), *_verdict_counts("site"))
-    sited = salted_join(nodes.where("listed"), sites, "site_id", "left", hot_keys(nodes, "site_id", rows=keyed.node_count))
+    large = hot_keys(nodes, "site_id", rows=keyed.node_count)
+    sited = salted_join(nodes.where("listed"), sites, "site_id", "left", large)
     rows = (
         sited.join(_ranks_by_origin(keyed, labels).drop("known_label"), "id")
         .join(_neighbour_counts(keyed, labels, "sources"), "id", "left")
@@ -57,7 +58,7 @@ def train_spam_model(features: DataFrame) -> LogisticRegressionModel | None:
     known = features.dropna(subset="known_label")
     if known.select("known_label").distinct().count() < 2:
         return None
-    examples = known.select(array_to_vector("features").alias("features"), F.col("known_label").cast("double").alias("label"))
+    examples = known.select(array_to_vector("features"), F.col("known_label").cast("double")).toDF("features", "label")
     return LogisticRegression(regParam=REGULARIZATION).fit(examples)
 
 
@@ -71,7 +72,8 @@ def spam_scores(features: DataFrame, model: LogisticRegressionModel | None) -> D
 
 def roc_quality(scored: DataFrame) -> DataFrame:
     """One row: the numbers of ``spam`` and ``honest`` nodes, and the exact area under the ROC curve."""
-    placed = with_tie_span(scored.dropna(subset="label").withColumn("group", F.lit(0)), ["group"], "spam_score", "node_id")
+    labelled = scored.dropna(subset="label").withColumn("group", F.lit(0))
+    placed = with_tie_span(labelled, ["group"], "spam_score", "node_id")
     spam, honest = F.count_if("label"), F.count_if(~F.col("label"))
     spam_places = F.sum(F.when(F.col("label"), (F.col("first_position") + F.col("last_position")) / 2))
     inversions = spam_places - spam * (spam + 1.0) / 2
@@ -93,14 +95,15 @@ def _log_odds(circle: str) -> Column:
 
 def _neighbour_counts(graph: KeyedGraph, labels: DataFrame, circle: str) -> DataFrame:
     """For each node, how many other nodes link to it, and how many of those have each label."""
-    links = salted_join(graph.links.where("src <> dst"), labels.toDF("src", "known_label"), "src", hot=graph.hubs("src"))
+    sources = labels.withColumnRenamed("id", "src")
+    links = salted_join(graph.links.where("src <> dst"), sources, "src", hot=graph.hubs("src"))
     return links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias(f"{circle}_size"), *_verdict_counts(circle))
 
 
 def _ranks_by_origin(graph: KeyedGraph, labels: DataFrame) -> DataFrame:
     """Each node's ``rank``, and the parts of it that stem from each fold's spam and honest nodes."""
     scores = [Score("rank", F.lit(graph.even_share))] + [
-        Score(f"{name}_{fold}", F.when((F.col("known_label") == label) & (_fold() == fold), graph.even_share).otherwise(0.0))
+        Score(f"{name}_{fold}", or_zero(F.when((F.col("known_label") == label) & (_fold() == fold), graph.even_share)))
         for name, label in _VERDICTS.items()
         for fold in _FOLDS
     ]

@@ -68,7 +68,8 @@ def _pairs_at_ordinary_sources(edges: DataFrame, min_shared: int) -> DataFrame:
     met = tiled_join(edges.toDF("src", "id", "listed_in"), edges.toDF("src", "other", "other_listed_in"), "src")
     in_directories = F.coalesce(F.array_size(_shared_directories()), F.lit(0))
     pairs = met.where("id < other").groupBy("id", "other").agg((F.count("*") + F.max(in_directories)).alias("shared"))
-    return pairs.where(F.col("shared") >= min_shared).selectExpr("stack(2, id, other, other, id) AS (id, other)", "shared")
+    related = pairs.where(F.col("shared") >= min_shared)
+    return related.selectExpr("stack(2, id, other, other, id) AS (id, other)", "shared")
 
 
 def _best_through_directories(graph: KeyedGraph, listings: DataFrame, min_shared: int, k: int) -> DataFrame:
@@ -78,7 +79,8 @@ def _best_through_directories(graph: KeyedGraph, listings: DataFrame, min_shared
     them stand for all. Two sets that overlap in ``min_shared`` directories share one beyond the
     ``min_shared - 1`` widest of each, so those are left out of the matching.
     """
-    members = materialize(listings.where(F.size("listed_in") >= min_shared).toDF("id", "listed_in").join(graph.nodes, "id"))
+    members = listings.where(F.size("listed_in") >= min_shared).withColumnRenamed("dst", "id")
+    members = materialize(members.join(graph.nodes, "id"))
     narrower = F.slice("listed_in", min_shared, F.size("listed_in"))
     sets = materialize(members.select("listed_in").distinct().withColumn("directory", F.explode(narrower)))
     matches = tiled_join(sets, sets.toDF("other_listed_in", "directory"), "directory")

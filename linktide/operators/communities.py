@@ -30,7 +30,8 @@ def link_communities(graph: Graph, pages: DataFrame, levels: int = LEVELS, passe
     level = _merged(keyed.links.union(flipped(keyed.links)))
     assignments = [_move_nodes(level, passes)]
     while len(assignments) < levels:
-        level = _merged(with_end_labels(level.rows, assignments[-1], level.count).select("src_label", "dst_label", "weight"))
+        between = with_end_labels(level.rows, assignments[-1], level.count)
+        level = _merged(between.select("src_label", "dst_label", "weight"))
         assignments.append(_move_nodes(level, passes))
     labels = compose_labels(assignments, keyed.node_count)
 
@@ -73,7 +74,8 @@ def _move_nodes(ties: Staged, passes: int) -> DataFrame:
             moved = loop.commit(wishes, restless=F.count_if(F.expr("choice <> label")))
             if not moved.metrics["restless"]:
                 break
-            labelled = moved.rows.select("id", "degree", F.when(moves, F.col("choice")).otherwise(F.col("label")).alias("label"))
+            label = F.when(moves, F.col("choice")).otherwise(F.col("label"))
+            labelled = moved.rows.select("id", "degree", label.alias("label"))
             volumes = labelled.groupBy("label").agg(F.sum("degree").alias("volume"))
             large = hot_keys(labelled, "label", rows=moved.count)
             before, state = state, stage(salted_join(labelled, volumes, "label", hot=large))

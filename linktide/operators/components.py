@@ -6,75 +6,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktide.functions.numbers import or_zero
-from linktide.operators.graph import Graph, KeyedGraph
+from linktide.operators.graph import Graph
 from linktide.operators.labelling import spread_both_ways, strong_labels, weak_labels, with_end_labels
+from linktide.plans.propagation import Rule, propagate
 from linktide.plans.skew import hot_keys, salted_join
-from linktide.plans.staging import materialize
+from linktide.plans.staging import materialize, stage
 
 _CORE_MARK = 0
 
+_REACHES_DEAD_END = Rule(
+    inbox={"told": "bool_or(leaks)"},
+    update=["leaks OR told IS NOT NULL AS leaks", "told AND NOT leaks AS fresh"],
+    is_open="fresh OR NOT leaks",
+)
+
 
 def weak_components(graph: Graph) -> DataFrame:
     """Each node's component when direction is ignored, named by its smallest id, with its size."""
     keyed = graph.keyed()
-    out_links = keyed.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_links"))
-    members = materialize(_labelled_nodes(keyed, weak_labels(keyed)).join(out_links, "id", "left"))
+    members = _labelled(keyed.nodes, weak_labels(keyed.links, keyed.link_count))
+    members = materialize(members.join(keyed.out_degrees(), "id", "left"))
     components = members.groupBy("label").agg(
         F.min("node_id").alias("component_id"),
         F.count("*").alias("component_nodes"),
-        or_zero(F.sum("out_links")).alias("component_links"),
+        or_zero(F.sum("out_degree")).alias("component_links"),
     )
-    large = hot_keys(members, "label", rows=keyed.node_count)
-    return salted_join(members.select("node_id", "label"), components, "label", hot=large).drop("label")
+    return _per_member(members, components, keyed.node_count)
 
 
 def bow_tie(graph: Graph) -> DataFrame:
     """Each node's strong component, and its ``region`` relative to the largest one, the core.
 
     ``in`` reaches the core, ``out`` is reached by it, ``tendril`` is connected to it only if
-    direction is ignored, and ``island`` not at all.
+    direction is ignored, and ``island`` not at all. Regions are found on the much smaller graph of
+    the links between components.
     """
     keyed = graph.keyed()
-    members = materialize(_labelled_nodes(keyed, strong_labels(keyed)))
+    members = materialize(_labelled(keyed.nodes, strong_labels(keyed.links, keyed.link_count)))
     components = members.groupBy("label").agg(F.min("node_id").alias("component_id"), F.count("*").alias("size"))
-    largest = components.orderBy(F.desc("size"), "component_id").first()
-    core = largest["label"] if largest else None
-    in_core = F.col("label") == core
-
-    marks = members.select("id", F.when(in_core, _CORE_MARK).otherwise(_CORE_MARK + 1).alias("label"))
-    reach = spread_both_ways(keyed.links.where("src <> dst"), marks, keyed.size).state
-    pieces = materialize(_labelled_nodes(keyed, weak_labels(keyed)).selectExpr("id", "label AS piece"))
-    core_piece = [row["piece"] for row in pieces.where(F.col("id") == core).take(1)]
+    components = stage(components, largest=F.min(F.struct(-F.col("size"), "component_id", "label"))["label"])
+    crossing = with_end_labels(keyed.links, members.select("id", "label"), keyed.link_count)
+    between = stage(crossing.selectExpr("src_label AS src", "dst_label AS dst").where("src <> dst").distinct())
 
+    is_core = F.col("id") == components.metrics["largest"]
+    parts = components.rows.withColumnRenamed("label", "id")
+    marks = parts.select("id", F.when(is_core, _CORE_MARK).alias("label"))
+    reach = spread_both_ways(between.rows, marks, between.count + components.count).state
+    pieces = _labelled(parts, weak_labels(between.rows, between.count))
+    pieces = stage(pieces, of_core=F.max(F.when(is_core, F.col("label"))))
     region = (
-        F.when(in_core, "core")
+        F.when(is_core, "core")
         .when(F.col("downstream") == _CORE_MARK, "in")
         .when(F.col("upstream") == _CORE_MARK, "out")
-        .when(F.col("piece").isin(core_piece), "tendril")
+        .when(F.col("label") == pieces.metrics["of_core"], "tendril")
         .otherwise("island")
     )
-    placed = members.join(reach, "id").join(pieces, "id").select("node_id", "label", region.alias("region"))
-    large = hot_keys(members, "label", rows=keyed.node_count)
-    return salted_join(placed, components, "label", hot=large).select("node_id", "component_id", "region")
+    regions = pieces.rows.join(reach, "id").select(F.col("id").alias("label"), "component_id", region.alias("region"))
+    return _per_member(members, regions, keyed.node_count)
 
 
 def rank_traps(graph: Graph) -> DataFrame:
-    """The strong components that have links inside and none leaving, which keep all rank that enters."""
+    """The strong components that have links inside and none leaving, which keep all rank that enters.
+
+    No node that can reach a dead end is in a trap, which rules out nearly all before the search.
+    """
     keyed = graph.keyed()
-    members = materialize(_labelled_nodes(keyed, strong_labels(keyed)))
-    links = with_end_labels(keyed.links, members.select("id", "label"), keyed.link_count)
-    inner = F.col("src_label") == F.col("dst_label")
-    sides = links.select("weight", inner.alias("inner"), F.posexplode(F.array("src_label", "dst_label")))
-    arriving, inner = F.col("pos") == 1, F.col("inner")
-    flows = sides.groupBy(F.col("col").alias("label")).agg(
-        F.bool_or(~arriving & ~inner).alias("leaks"),
-        F.sum(F.when(arriving & inner, F.col("weight"))).alias("inner_links"),
-        or_zero(F.sum(F.when(arriving & ~inner, F.col("weight")))).alias("entering_links"),
-    )
-    components = members.groupBy("label").agg(F.min("node_id").alias("trap_id"), F.count("*").alias("nodes"))
-    return components.join(flows.where("NOT leaks AND inner_links > 0"), "label").drop("label", "leaks")
+    start = keyed.nodes.join(keyed.out_degrees(), "id", "left")
+    start = start.selectExpr("id", "out_degree IS NULL AS leaks", "out_degree IS NULL AS fresh")
+    sealed = propagate(keyed.reversed().links, start, _REACHES_DEAD_END, keyed.size).state.where("NOT leaks")
+    sealed = materialize(keyed.nodes.join(sealed, "id", "left_semi"))
+    inside = stage(salted_join(keyed.links, sealed.selectExpr("id AS src"), "src", "left_semi", keyed.hubs("src")))
+    members = materialize(_labelled(sealed, strong_labels(inside.rows, inside.count)))
+
+    stays = F.col("src_label") == F.col("dst_label")
+    sent = with_end_labels(inside.rows, members.select("id", "label"), inside.count)
+    closed = sent.groupBy(F.col("src_label").alias("label"))
+    closed = closed.agg(F.sum("weight").alias("inner_links"), F.bool_and(stays).alias("closed")).where("closed")
+    received = salted_join(keyed.links, members.selectExpr("id AS dst", "label"), "dst", hot=keyed.hubs("dst"))
+    received = received.groupBy("label").agg(F.sum("weight").alias("in_links"))
+    traps = members.groupBy("label").agg(F.min("node_id").alias("trap_id"), F.count("*").alias("nodes"))
+    traps = traps.join(closed, "label").join(received, "label")
+    return traps.selectExpr("trap_id", "nodes", "inner_links", "in_links - inner_links AS entering_links")
 
 
-def _labelled_nodes(graph: KeyedGraph, labels: DataFrame) -> DataFrame:
+def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """All nodes with their ``label``; one that has none is a component of its own."""
-    return graph.nodes.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    return nodes.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+
+
+def _per_member(members: DataFrame, components: DataFrame, node_count: int) -> DataFrame:
+    large = hot_keys(members, "label", rows=node_count)
+    return salted_join(members.select("node_id", "label"), components, "label", hot=large).drop("label")

@@ -110,6 +110,10 @@ class KeyedGraph:
     def reversed(self) -> KeyedGraph:
         return replace(self, links=flipped(self.links))
 
+    def out_degrees(self) -> DataFrame:
+        """``(id, out_degree)`` for the nodes that have links."""
+        return self.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_degree"))
+
     def hubs(self, end: str) -> HotKeys:
         """The nodes that are the ``src`` or the ``dst`` of too many links for one task."""
         return hot_keys(self.links, end, rows=self.link_count)

@@ -1,7 +1,8 @@
 """Component labels for keyed graphs, found by spreading the smallest id along links.
 
 Keys are hashes, so their order is unrelated to the graph's shape. That keeps the number of
-contractions and of phases logarithmic.
+contractions and of phases logarithmic. ``edges`` are stored, distinct pairs, and ``size`` is about
+their number.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linktide.operators.graph import KeyedGraph, edge_ends, flipped
+from linktide.operators.graph import edge_ends, flipped
 from linktide.plans.propagation import Outcome, Rule, propagate, run_passes
 from linktide.plans.skew import hot_keys, salted_join
 from linktide.plans.staging import stage
@@ -25,19 +26,19 @@ _SMALLEST_EACH_WAY = Rule(
     update=[
         "least(upstream, above) AS upstream",
         "least(downstream, below) AS downstream",
-        "above < upstream OR below < downstream AS fresh",
+        "NOT (least(upstream, above) <=> upstream AND least(downstream, below) <=> downstream) AS fresh",
     ],
     link_kind=["onward"],
 )
 
 
-def weak_labels(graph: KeyedGraph) -> DataFrame:
+def weak_labels(edges: DataFrame, size: int) -> DataFrame:
     """``(id, label)`` for the linked nodes, the label being the smallest id in the weak component.
 
     After a few passes the nodes that agree on a label are contracted into one, and the work goes
     on in that much smaller graph.
     """
-    edges, size = graph.links.select("src", "dst"), graph.link_count
+    edges, most_nodes = edges.select("src", "dst"), 2 * size
     levels = []
     while size or not levels:
         start = edge_ends(edges, "id").distinct().selectExpr("id", "id AS label", "true AS fresh")
@@ -49,17 +50,17 @@ def weak_labels(graph: KeyedGraph) -> DataFrame:
         pairs = crossing.selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
         contracted = stage(pairs.distinct())
         edges, size = contracted.rows, contracted.count
-    return compose_labels(levels, graph.node_count)
+    return compose_labels(levels, most_nodes)
 
 
-def strong_labels(graph: KeyedGraph) -> DataFrame:
+def strong_labels(edges: DataFrame, size: int) -> DataFrame:
     """``(id, label)`` with the smallest id in the strong component; nodes alone in theirs may be absent.
 
     Each phase finds for every node the smallest id upstream and downstream of it. Where the two
     are equal, they name its component. Nodes that differ in either cannot share a component, so
     only the links between undecided nodes that agree on both go on to the next phase.
     """
-    edges, size = graph.links.select("src", "dst").where("src <> dst"), graph.link_count
+    edges = edges.select("src", "dst").where("src <> dst")
     found = []
     while size or not found:
         ends = edges.select(F.posexplode(F.array("src", "dst")).alias("side", "id"))
@@ -76,11 +77,11 @@ def strong_labels(graph: KeyedGraph) -> DataFrame:
 def spread_both_ways(edges: DataFrame, labels: DataFrame, size: int) -> Outcome:
     """For each ``(id, label)`` row, the least label ``upstream`` and ``downstream``, its own included.
 
-    Paths lead only through nodes that have a label.
+    Paths lead only through nodes that have a row. A null label counts as none.
     """
     edges = edges.select("src", "dst")
     links = edges.withColumn("onward", F.lit(True)).union(flipped(edges).withColumn("onward", F.lit(False)))
-    start = labels.selectExpr("id", "label AS upstream", "label AS downstream", "true AS fresh")
+    start = labels.selectExpr("id", "label AS upstream", "label AS downstream", "label IS NOT NULL AS fresh")
     return propagate(links, start, _SMALLEST_EACH_WAY, 2 * size)
 
 

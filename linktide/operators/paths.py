@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +54,8 @@ def prune_dead_ends(graph: Graph) -> DataFrame:
     null for the survivors: the nodes that can reach a cycle.
     """
     keyed = graph.keyed()
-    degrees = keyed.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("links"))
-    start = keyed.nodes.join(degrees, "id", "left").selectExpr(
-        "id", "1L AS removed_in", "coalesce(links, 0) AS remaining", "links IS NULL AS fresh"
+    start = keyed.nodes.join(keyed.out_degrees(), "id", "left").selectExpr(
+        "id", "1L AS removed_in", "coalesce(out_degree, 0) AS remaining", "out_degree IS NULL AS fresh"
     )
     fates = propagate(keyed.reversed().links, start, _LAST_TARGET_GONE, keyed.size).state
     return keyed.named(
@@ -110,16 +108,22 @@ def sample_graph(
     Each visited node keeps its ``per_node`` smallest targets; those at ``max_depth`` keep none.
     Ids that adjacency text could not hold are left out.
     """
-    usable = links.where(is_writable(F.col("dst"))).select(F.col("src").alias("node_id"), "dst").distinct()
-    chosen = top_per_group(usable, ["node_id"], ["dst"], per_node).groupBy("node_id")
-    lists = materialize(chosen.agg(F.sort_array(F.collect_list("dst")).alias("links")))
+    usable = links.where(is_writable(F.col("dst"))).select(F.col("src").alias("node_id"), "dst")
+    wide = hot_keys(links, "src")
     frontier = seeds.select("node_id").where(is_writable(F.col("node_id"))).distinct()
     levels = []
-    for depth in count():
-        level = frontier.withColumn("depth", F.lit(depth).cast("long"))
-        if depth == max_depth:
-            return reduce(DataFrame.union, [*levels, level.withColumn("links", no_links())])
-        level = level.join(lists, "node_id", "left").withColumn("links", F.coalesce("links", no_links()))
-        levels.append(materialize(level))
+    for depth in range(max_depth):
+        # Stored, so that a small frontier is broadcast and the links are only scanned.
+        visited = materialize(frontier)
+        offered = salted_join(usable, visited, "node_id", "left_semi", wide).distinct()
+        chosen = top_per_group(offered, ["node_id"], ["dst"], per_node)
+        lists = chosen.groupBy("node_id").agg(F.sort_array(F.collect_list("dst")).alias("links"))
+        levels.append(materialize(_sample_level(visited.join(lists, "node_id", "left"), depth)))
         reached = levels[-1].select(F.explode("links").alias("node_id")).distinct()
         frontier = reached.join(reduce(DataFrame.union, levels), "node_id", "left_anti")
+    return reduce(DataFrame.union, [*levels, _sample_level(frontier.withColumn("links", no_links()), max_depth)])
+
+
+def _sample_level(lists: DataFrame, depth: int) -> DataFrame:
+    links = F.coalesce("links", no_links())
+    return lists.select("node_id", F.lit(depth).cast("long").alias("depth"), links.alias("links"))

@@ -6,10 +6,10 @@ without out-links pass nothing on, so ranks need not sum to 1.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,11 +30,14 @@ from linktide.operators.surfer import (
 from linktide.plans.literals import literal_table
 from linktide.plans.loop import LinkLoop
 from linktide.plans.skew import hot_keys, salted_join
+from linktide.plans.staging import checkpoint
 
 TIMED_STEPS = 10
 
 StepHook = Callable[[int, DataFrame], None]
 
+_log = logging.getLogger(__name__)
+
 
 class StepSummary(NamedTuple):
     """``delta`` sums each node's change in whole tolerances; it is None if that overflows."""
@@ -117,12 +120,12 @@ def rank_fixed(
     """Run exactly ``iterations`` steps, however little the ranks move.
 
     ``initial`` is one rank for all nodes, or saved ``(node_id, rank)`` rows; a node that these
-    lack starts at ``(1 - d) / N``. ``after_step`` receives each step's number and ranks, which
-    can be read until it returns.
+    lack starts at ``(1 - d) / N``. ``after_step`` receives each step's number and the graph's
+    nodes with their ranks, which can be read until it returns.
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
-    return _run(graph.keyed(), damping, initial, tol, after_step, lambda step: step.iteration == iterations)
+    return _run(graph.keyed(), damping, initial, tol, after_step, lambda steps: len(steps) == iterations)
 
 
 def rank_converged(
@@ -141,11 +144,14 @@ def rank_converged(
     """
     if max_iterations is not None and max_iterations < 1:
         raise ValueError(f"max_iterations must be at least 1, not {max_iterations}")
+    keyed = graph.keyed()
 
-    def is_last(step: StepSummary) -> bool:
-        return step.delta == 0 or step.iteration == max_iterations
+    def is_over(steps: list[StepSummary]) -> bool:
+        if not steps:
+            return keyed.node_count == 0
+        return steps[-1].delta == 0 or len(steps) == max_iterations
 
-    return _run(graph.keyed(), damping, initial, tol, after_step, is_last)
+    return _run(keyed, damping, initial, tol, after_step, is_over)
 
 
 def convergence_trace(run: Run) -> DataFrame:
@@ -173,30 +179,28 @@ def _run(
     initial: float | DataFrame,
     tol: float,
     after_step: StepHook | None,
-    is_last: Callable[[StepSummary], bool],
+    is_over: Callable[[list[StepSummary]], bool],
 ) -> Run:
     """Each step is one Spark job, which measures the change while it writes the checkpoint."""
     if not tol > 0:
         raise ValueError(f"tol must be positive, not {tol}")
     scores = [Score("rank", graph.even_share, damping)]
-    start = starting_ranks(graph, initial, damping)
-    if graph.node_count == 0:
-        return Run(graph.named(start), ())
-    metrics = {
-        "delta": F.try_sum(whole_units(F.col("rank") - F.col("previous"), tol)),
-        "total_rank": F.sum("rank"),
-    }
+    units = whole_units(F.col("rank") - F.col("previous"), tol)
+    metrics = {"delta": F.try_sum(units), "total_rank": or_zero(F.sum("rank"))}
     steps: list[StepSummary] = []
     started = time.monotonic()
     with LinkLoop(graph.links, graph.size) as loop:
-        state = loop.commit(with_out_weights(graph, loop.align(start), scores)).rows
-        for iteration in count(1):
+        state = loop.commit(with_out_weights(graph, loop.align(starting_ranks(graph, initial, damping)), scores)).rows
+        # Partitioned like the state, so that naming the ranks after each step takes no shuffle.
+        names = checkpoint(loop.align(graph.nodes)).rows if after_step else None
+        while not is_over(steps):
             nodes = state.selectExpr("id", "out_weight", "rank AS previous")
             done = loop.commit(damped_step(loop, nodes, state, scores), **metrics)
             state, total_rank = done.rows, done.metrics["total_rank"]
             require_finite(total_rank)
-            steps.append(StepSummary(iteration, done.metrics["delta"], total_rank, time.monotonic() - started))
-            if after_step is not None:
-                after_step(iteration, graph.named(state.select("id", "rank")))
-            if is_last(steps[-1]):
-                return Run(graph.named(state.select("id", "rank")), tuple(steps))
+            delta = done.metrics["delta"] if done.count else 0
+            steps.append(StepSummary(len(steps) + 1, delta, total_rank, time.monotonic() - started))
+            _log.info("step %d: delta %s, total rank %g, %.1f seconds so far", *steps[-1])
+            if after_step:
+                after_step(len(steps), names.join(state.select("id", "rank").hint("shuffle_hash"), "id").drop("id"))
+    return Run(graph.named(state.select("id", "rank")), tuple(steps))

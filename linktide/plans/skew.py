@@ -44,8 +44,11 @@ class HotKeys:
         return F.xxhash64(*key).isin(*self.hashes) if self else F.lit(False)
 
     def scatter(self, frame: DataFrame, *key: str) -> DataFrame:
-        """Give each row of a hot key one salt, drawn from its content so that retries agree."""
-        salt = F.pmod(F.xxhash64(*frame.columns), F.lit(self.salts)).cast("int")
+        """Give each row of a hot key one salt.
+
+        It is drawn from the row's content and partition, so copies spread too, and retries agree.
+        """
+        salt = F.pmod(F.xxhash64(*frame.columns, F.spark_partition_id()), F.lit(self.salts)).cast("int")
         return frame.withColumn(SALT, F.when(self.holds(*key), salt).otherwise(0))
 
     def replicate(self, frame: DataFrame, *key: str) -> DataFrame:
@@ -90,8 +93,8 @@ def salted_join(
 ) -> DataFrame:
     """An equi-join in which no key of ``facts`` overloads a task.
 
-    The key columns must have the same types on both sides. Identical rows share a salt, so fold
-    copies into a count first. Pass ``hot`` when it is known or cheaper to find upstream of ``facts``.
+    The key columns must have the same types on both sides. Pass ``hot`` when it is known, or cheaper
+    to find upstream of ``facts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the lookup side")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,11 @@ from linktide import filesystem
 from linktide.operators.comparison import convergence_delta
 from linktide.operators.degrees import list_degrees
 from linktide.operators.graph import Graph
-from linktide.operators.lists import graph_of_lists
+from linktide.operators.lists import explode_edges, graph_of_lists
 from linktide.operators.rank import Run, StepHook, rank_converged, rank_fixed
 from linktide.operators.surfer import DAMPING, INITIAL_RANK, TOLERANCE
 from linktide.sources.adjacency import AdjacencyText, read_adjacency
-from linktide.sources.reports import merge_ranking, write_graph_report, write_ranking, write_run_report
+from linktide.sources.reports import MERGED_SUFFIX, write_graph_report, write_ranking, write_run_report
 from linktide.sources.snapshots import SnapshotFolder, completed_state, reject_bad_ranks, rejected_lines, saved_ranks
 
 # The names of the job's outputs, which downstream jobs look for.
@@ -23,7 +23,6 @@ GRAPH_REPORT = "Graph_property"
 RANKING = "results_ranked"
 RUN_REPORT = "statistics.txt"
 
-MERGED_RANKING = f"{RANKING}.txt"
 QUARANTINE = "quarantine"
 
 
@@ -83,13 +82,14 @@ def rank_text_restartable(
         write_graph_report(list_degrees(text.lists), f"{output}/{GRAPH_REPORT}")
         start, state = 0, write_initial_state(text, snapshots, settings.initial_rank)
 
-    def save(further_steps: int, ranks: DataFrame) -> None:
-        snapshots.write(start + further_steps, state.drop("rank").join(ranks, "node_id"))
+    def save(further_steps: int, stepped: DataFrame) -> None:
+        snapshots.write(start + further_steps, stepped)
 
     if settings.iterations <= 0 and _has_settled(snapshots, finished, settings.tolerance):
-        run = Run(state.select("node_id", "rank"), ())
+        run = Run(state, ())
     else:
-        run = _iterate(graph_of_lists(state), state, start, settings, save)
+        run = _iterate(Graph(state.drop("rank"), explode_edges(state)), state, start, settings, save)
+    run = replace(run, ranks=run.ranks.drop("links"))
     _publish(run, start, output, settings)
     return ResumedRun(run, start)
 
@@ -121,7 +121,7 @@ def _claim(spark: SparkSession, output: str, *early_parts: str) -> None:
     """Refuse the output of a finished job, and set aside what an unfinished one left there."""
     if filesystem.is_finished(spark, output):
         raise FileExistsError(f"{output} already holds the results of a finished job")
-    for part in (*early_parts, RANKING, MERGED_RANKING, RUN_REPORT):
+    for part in (*early_parts, RANKING, RANKING + MERGED_SUFFIX, RUN_REPORT):
         filesystem.set_aside(spark, f"{output}/{part}")
 
 
@@ -156,9 +156,6 @@ def _iterate(
 
 
 def _publish(run: Run, start: int, output: str, settings: RankSettings) -> None:
-    spark = run.ranks.sparkSession
-    write_ranking(run.ranks, f"{output}/{RANKING}")
+    write_ranking(run.ranks, f"{output}/{RANKING}", settings.single_file)
     write_run_report(run, f"{output}/{RUN_REPORT}", earlier_steps=start)
-    if settings.single_file:
-        merge_ranking(spark, f"{output}/{RANKING}", f"{output}/{MERGED_RANKING}")
-    filesystem.mark_finished(spark, output)
+    filesystem.mark_finished(run.ranks.sparkSession, output)

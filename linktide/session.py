@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Observed metrics arrive over this queue, which must not overflow with the events of very many tasks.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Recording the Python call site of every expression slows down loops that plan many steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,7 +13,7 @@ from linktide.operators.lists import graph_of_lists, undeclared_targets
 from linktide.plans.skew import HotKeys, hot_key_rows, hot_keys, salted_join
 from linktide.plans.staging import materialize, stage
 from linktide.sources.ids import checked_id, checked_links
-from linktide.sources.lines import filter_records, read_lines
+from linktide.sources.lines import filter_records, read_lines, write_lines
 
 
 def parse_declarations(lines: DataFrame) -> DataFrame:
@@ -105,4 +105,4 @@ def read_adjacency(spark: SparkSession, path: str, strict: bool = False) -> Adja
 
 def write_adjacency(lists: DataFrame, folder: str) -> None:
     """Write ``(node_id, links)`` rows as text. Fails on an id that is not exactly one token."""
-    lists.select(F.concat_ws(" ", checked_id("node_id"), checked_links("links"))).write.text(folder)
+    write_lines(lists, F.concat_ws(" ", checked_id("node_id"), checked_links("links")), folder)

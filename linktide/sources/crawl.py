@@ -12,6 +12,7 @@ from linktide import filesystem
 from linktide.operators.graph import Graph
 from linktide.operators.lists import graph_of_declarations
 from linktide.sources.adjacency import kept_lists
+from linktide.sources.lines import write_lines
 from linktide.sources.snapshots import SnapshotFolder, saved_ranks, saved_state
 
 SCHEMAS = {
@@ -83,12 +84,12 @@ class CrawlData:
 
     def restore_adjacency(self, folder: str) -> str:
         """Write the archived adjacency lines to a new text folder, and return its path."""
-        self.table("adjacency_lines").select("line").write.text(folder)
+        write_lines(self.table("adjacency_lines"), F.col("line"), folder)
         return folder
 
     def restore_snapshots(self, root: str) -> SnapshotFolder:
         """Write the archived snapshots to new text folders, marking those that were finished."""
-        self.table("rank_state_lines").select("step", "line").write.partitionBy("step").text(root)
+        write_lines(self.table("rank_state_lines"), F.col("line"), root, "step")
         snapshots = SnapshotFolder(self._spark, root)
         for step in self.finished_steps:
             filesystem.mark_finished(self._spark, snapshots.path(step))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linktide.functions.text import has_tokens, tokens
@@ -12,6 +12,7 @@ from linktide.plans.literals import literal_table
 from linktide.plans.staging import materialize
 
 _SPLIT = ["file_name", "split_start"]
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -41,6 +42,17 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str], across_file
     return lines.join(shifts, _SPLIT).selectExpr("file_name", "counter + shift AS line_no", "line")
 
 
+def write_lines(rows: DataFrame, line: Column, folder: str, *partition_by: str) -> None:
+    """Write one line per row to a new folder.
+
+    Readers take a byte order mark at the start of a file for encoding, so a line that begins with
+    that character is indented by a space.
+    """
+    text = F.col("line")
+    guarded = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), text)).otherwise(text)
+    rows.withColumn("line", line).select(*partition_by, guarded).write.partitionBy(*partition_by).text(folder)
+
+
 def filter_records(lines: DataFrame, min_tokens: int = 1) -> DataFrame:
     """Keep the rows whose ``line`` has at least ``min_tokens`` tokens, and add those as ``tokens``."""
     if min_tokens < 1:

@@ -13,7 +13,7 @@ from linktide.operators.rank import Run
 from linktide.operators.ranking import top_k
 from linktide.plans.literals import literal_table
 from linktide.sources.ids import checked_id
-from linktide.sources.lines import read_numbered_lines
+from linktide.sources.lines import read_numbered_lines, write_lines
 
 # The wording of the reports, which downstream scripts parse.
 GRAPH_HEADING = "Graph Property Summary:\t\n\n"
@@ -33,12 +33,18 @@ RUN_TOP_HEADING = "Top 10 largest page rank nodes are: \n"
 # Sorts before the part files, so that a report folder reads in name order.
 SUMMARY_FILE = "0-summary.txt"
 
+MERGED_SUFFIX = ".txt"
 MAX_MERGED_BYTES = 4 << 30
 
 
-def write_ranking(ranks: DataFrame, folder: str) -> None:
-    """Write ``id<TAB>rank`` lines in parallel; taken in name order, the files run from best to worst."""
-    ranks.select("node_id", "rank").orderBy(*best_first()).select(_ranking_line()).write.text(folder)
+def write_ranking(ranks: DataFrame, folder: str, single_file: bool = False) -> None:
+    """Write ``id<TAB>rank`` lines in parallel; taken in name order, the files run from best to worst.
+
+    ``single_file`` also merges them into ``<folder>.txt``.
+    """
+    write_lines(ranks.select("node_id", "rank").orderBy(*best_first()), _ranking_line(), folder)
+    if single_file:
+        merge_ranking(ranks.sparkSession, folder, folder.rstrip("/") + MERGED_SUFFIX)
 
 
 def merge_ranking(spark: SparkSession, folder: str, path: str, max_bytes: int = MAX_MERGED_BYTES) -> None:
@@ -63,7 +69,7 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
 def write_graph_report(degrees: DataFrame, folder: str) -> DataFrame:
     """Write the summary of ``(node_id, out_degree)`` rows and a line for each; return the summary row."""
     spark = degrees.sparkSession
-    degrees.select(F.format_string(DEGREE_LINE, "node_id", "out_degree")).write.text(folder)
+    write_lines(degrees, F.format_string(DEGREE_LINE, "node_id", "out_degree"), folder)
     figures = degree_summary(degrees).first()
     extremes = GRAPH_EXTREMES if figures["num_nodes"] else ""
     template = GRAPH_HEADING + GRAPH_SIZE + extremes + GRAPH_MEAN + DEGREES_HEADING

@@ -24,7 +24,7 @@ from linktide.operators.graph import Graph, reject_any
 from linktide.operators.lists import attach_links, graph_of_lists, undeclared_targets
 from linktide.plans.staging import materialize
 from linktide.sources.ids import checked_id, checked_links
-from linktide.sources.lines import read_lines, read_numbered_lines
+from linktide.sources.lines import read_lines, read_numbered_lines, write_lines
 
 STEP_PREFIX = "step="
 
@@ -97,7 +97,7 @@ def state_line() -> Column:
 
 def write_state(state: DataFrame, folder: str) -> None:
     """Write ``(node_id, rank, links)`` rows with ranks at full precision, then mark the folder finished."""
-    state.select(state_line()).write.text(folder)
+    write_lines(state, state_line(), folder)
     filesystem.mark_finished(state.sparkSession, folder)
 
 

@@ -72,7 +72,7 @@ class LinkBursts(LinkEventJob):
         numbered = slots.withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_order))
         burst = Window.partitionBy("dst", "burst")
         totals = {"started_at": F.min, "ended_at": F.max, "adds": F.sum, "touched": F.max}
-        bursts = numbered.select("dst", "slot", *(total(name).over(burst).alias(name) for name, total in totals.items()))
+        bursts = numbered.withColumns({name: total(name).over(burst) for name, total in totals.items()})
         return bursts.where(F.col("touched") & (F.col("adds") >= self._min_sources))
 
 
@@ -86,7 +86,8 @@ class ShortLivedLinks(LinkEventJob):
     def __init__(self, spark: SparkSession, folder: str, life: timedelta = SHORT_LIFE):
         super().__init__(spark, folder)
         link = "src string, dst string"
-        self.events = self.table("events", f"{link}, event_at timestamp, event_id bigint, op string", *LINK, *EVENT_ORDER)
+        schema = f"{link}, event_at timestamp, event_id bigint, op string"
+        self.events = self.table("events", schema, *LINK, *EVENT_ORDER)
         schema = f"add_id bigint, remove_id bigint, {link}, added_at timestamp, removed_at timestamp"
         self.matches = self.table("matches", schema, "add_id")
         self._life = life
@@ -123,7 +124,8 @@ class HeavyTargets(StreamJob):
         return feed.where(is_add()).select("dst").dropna()
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        rows = batch.selectExpr("dst", "1L AS adds", "1L AS fresh").union(self.counters.read(version).selectExpr("*", "0L"))
+        kept = self.counters.read(before=version).withColumn("fresh", F.lit(0))
+        rows = batch.selectExpr("dst", "1 AS adds", "1 AS fresh").union(kept)
         counts = stage(rows.groupBy("dst").sum().toDF(*rows.columns), fresh=or_zero(F.sum("fresh")))
         highest = counts.rows.select("adds").orderBy(F.desc("adds")).take(self._capacity + 1)
         cut = highest[-1]["adds"] if len(highest) > self._capacity else 0

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from linktide import filesystem
+from linktide.plans.loop import partition_count
 from linktide.plans.staging import materialize, staging_scope
 from linktide.session import scoped_settings
 from linktide.sources.feeds import rejected_events, valid_events
 from linktide.sources.tables import VersionedTable
 
 REPLAY_BATCHES = 3
-REPLAY_FILE_ROWS = 2_000_000
 
+_FEED_ROW_BYTES = 200
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = {
     _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -33,7 +33,7 @@ def read_feed(spark: SparkSession, folder: str, schema: str | StructType, files_
 def replay_feed(feed: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream an archived feed for a backfill, from files in ``folder`` that each span a range of arrivals."""
     spark = feed.sparkSession
-    files_per_batch = max(1, math.ceil(feed.count() / batches / REPLAY_FILE_ROWS))
+    files_per_batch = partition_count(spark, feed.count() // batches, _FEED_ROW_BYTES)
     if not filesystem.is_finished(spark, folder):
         filesystem.set_aside(spark, folder)
         feed.repartitionByRange(batches * files_per_batch, "arrived_at", feed.columns[0]).write.parquet(folder)

@@ -15,8 +15,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -7,7 +7,11 @@ from tests.helpers import at
 _random = random.Random(7)
 
 ODD_IDS = [
-    *("7", "007", "Doc", "doc", "x:1", "p->q", "|bar", '"q",1', "z\N{LATIN SMALL LETTER E WITH ACUTE}", "ze\N{COMBINING ACUTE ACCENT}", "a\N{NO-BREAK SPACE}b", "\N{FULLWIDTH LATIN SMALL LETTER N}"),
+    *("7", "007", "Doc", "doc", "x:1", "p->q", "|bar", '"q",1'),
+    "z\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "ze\N{COMBINING ACUTE ACCENT}",
+    "a\N{NO-BREAK SPACE}b",
+    "\N{FULLWIDTH LATIN SMALL LETTER N}",
     *("\U00020bb7", "end\N{LINE SEPARATOR}", "bell\x07", "bell", "9" * 39, "9" * 38 + "8", "null", "{brace}", "100%s"),
 ]
 IDS = ODD_IDS + [f"n{number}" for number in range(24)]
@@ -26,19 +30,22 @@ def _line(*tokens: str) -> str:
 
 def _adjacency_lines() -> list[tuple]:
     lines = [_line(node, *(_targets(8) if node in SOURCES else [])) for node in IDS[:-3]]
-    lines += ["", " \t", "twin n1 n2", "twin  n1\tn2 ", "tie n1 bell\x07", "tie n1 bell", "tie n9", "self self self n1 n2"]
+    lines += ["", " \t", "twin n1 n2", "twin  n1\tn2 "]
+    lines += ["tie n1 bell\x07", "tie n1 bell", "tie n9", "self self self n1 n2"]
     lines += ["again n1"] * 20 + ["lost nowhere nowhere"]
     return [(f"graph-{number % 3}.txt", number // 3 + 1, line) for number, line in enumerate(lines)]
 
 
 def _rank_state_lines() -> list[tuple]:
     ranks = ["0.0125", "0.0125", "0.0125", "4.7E-4", "+.5", "2.", "0", "1e-2", "0.30000000001", "0.3"]
-    damaged = ["NaN", "Infinity", "0.1null", "0,25", "3.1E", "1.0E999", "1.5d", "0x1p3", "\N{ARABIC-INDIC DIGIT THREE}", "1\N{LINE SEPARATOR}"]
+    damaged = ["NaN", "Infinity", "0.1null", "0,25", "3.1E", "1.0E999", "1.5d", "0x1p3"]
+    damaged += ["\N{ARABIC-INDIC DIGIT THREE}", "1\N{LINE SEPARATOR}"]
     rows = []
     for step in (-1, 2, 5, 7, 8):
         nodes = _random.sample(IDS, len(IDS) - 4) + [HUB] * 15
         lines = [_line(node, _random.choice(ranks), *(_targets(6) if node in SOURCES else [])) for node in nodes]
-        lines += [f"bad{number} {rank} n1" for number, rank in enumerate(damaged)] + ["", " ", "rankless", "minus -0.25 n1"]
+        lines += [f"bad{number} {rank} n1" for number, rank in enumerate(damaged)]
+        lines += ["", " ", "rankless", "minus -0.25 n1"]
         rows += [(step, f"state-{number % 2}", number // 2 + 1, line) for number, line in enumerate(lines)]
     return rows
 
@@ -55,11 +62,13 @@ def _crawl_links() -> list[tuple]:
 
 
 def _crawl_nodes() -> list[tuple]:
-    redirects = {"n1": "n2", "n2": "n4", "n4": "n5", "n5": "unlisted", "n7": "n7", "n8": "n10", "n10": "n11", "n11": "n10"}
+    redirects = {"n1": "n2", "n2": "n4", "n4": "n5", "n5": "unlisted"}
+    redirects |= {"n7": "n7", "n8": "n10", "n10": "n11", "n11": "n10"}
     redirects |= {f"n{number}": "n1" for number in range(13, 20)}
     sites, statuses = [1, 1, 1, -2, 3, 10**12, None], [None, None, 200, 404, 410, 503]
+    moments = [None, at(days=-60), at(days=-5)]
     return [
-        (node, _random.choice(sites), None, _random.choice([None, at(days=-60), at(days=-5)]), _random.choice(statuses), redirects.get(node))
+        (node, _random.choice(sites), None, _random.choice(moments), _random.choice(statuses), redirects.get(node))
         for node in [*IDS[:-2], "alone", "", "two words"]
     ]
 
@@ -70,15 +79,20 @@ def _link_events() -> list[tuple]:
         link = _random.choice([("copy", "n1"), (_random.choice(IDS), HUB), tuple(_random.choices(IDS, k=2))])
         minutes = _random.choice([0, 1440, 2880]) + 15 * _random.randint(-3, 3)
         delay = _random.choice([-5, 0, 1, 60, 61, 4000])
-        rows.append((event_id, _random.choice(["add", "add", "remove"]), *link, at(minutes=minutes), at(minutes=minutes + delay)))
-    faulty = [(None, "a", "b", at()), ("ADD", "a", "b", at()), ("add", None, "b", at()), ("add", "a", None, at()), ("add", "a", "b", None)]
+        op = _random.choice(["add", "add", "remove"])
+        rows.append((event_id, op, *link, at(minutes=minutes), at(minutes=minutes + delay)))
+    faulty = [(None, "a", "b", at()), ("ADD", "a", "b", at())]
+    faulty += [("add", None, "b", at()), ("add", "a", None, at()), ("add", "a", "b", None)]
     return rows + rows[:10] + rows[:1] * 60 + [(1000 + number, *row, at()) for number, row in enumerate(faulty)]
 
 
 def _recrawl_lines() -> list[tuple]:
     lines = [_line(_random.choice([HUB, *_random.choices(IDS, k=2)]), *_targets(4)) for _ in range(40)]
     lines += [None, "", " ", "twin n1  n2", "newcomer stranger", "tie bell\x07 n1"]
-    rows = [(number, at(hours=_random.randint(0, 5)), at(hours=_random.randint(0, 72)), line) for number, line in enumerate(lines)]
+    rows = [
+        (number, at(hours=_random.randint(0, 5)), at(hours=_random.randint(0, 72)), line)
+        for number, line in enumerate(lines)
+    ]
     return rows + rows[:8]
 
 
@@ -91,9 +105,12 @@ ODD_TABLES = {
     "crawl_links": _crawl_links(),
     "crawl_sites": [(1, "One.example"), (-2, None), (99, "unused.example")],
     "link_events": _link_events(),
-    "topic_picks": [("a", HUB), ("a", HUB), ("a", SOURCES[2]), ("A", "alone"), ("", "n1"), ("b", None), ("gone", "stranger")],
+    "topic_picks": [
+        *(("a", node) for node in (HUB, HUB, SOURCES[2])),
+        *(("A", "alone"), ("", "n1"), ("b", None), ("gone", "stranger")),
+    ],
     "spam_labels": [
-        (_random.choice([*IDS, "stranger"]), _random.choice([True, False, False, None]), at(days=-_random.randint(1, 90)))
+        (*map(_random.choice, ([*IDS, "stranger"], [True, False, False, None])), at(days=-_random.randint(1, 90)))
         for _ in range(70)
     ],
 }

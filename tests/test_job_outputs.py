@@ -56,7 +56,11 @@ def test_a_step_replaces_the_unfinished_snapshot(spark, tmp_path, run):
 
 
 def test_tables_are_partitioned_by_step_and_by_month(tmp_path, run):
-    tables = {"rank_state_lines": [(4, "f", 1, "a 1")], "finished_steps": [(4, at())], "crawl_links": [("a", "b", 1, None, at())]}
+    tables = {
+        "rank_state_lines": [(4, "f", 1, "a 1")],
+        "finished_steps": [(4, at())],
+        "crawl_links": [("a", "b", 1, None, at())],
+    }
     run(snapshots.read_rank_state, **tables)
     run(table_ranking.rank_by_month, **tables)
     assert (tmp_path / "out/state/step=4").is_dir() and (tmp_path / "out/ranks/month_start=2025-03-01").is_dir()

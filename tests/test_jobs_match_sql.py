@@ -8,7 +8,7 @@ from linktide.jobs import structure, structure_sql
 from tests.helpers import assert_same_rows, run_sql, write_data_set
 from tests.odd_crawl import ODD_TABLES
 
-FAMILIES = ["text_graph", "text_ranking", "snapshots", "rank_analysis", "table_ranking", "structure", "sites", "changes"]
+FAMILIES = "text_graph text_ranking snapshots rank_analysis table_ranking structure sites changes".split()
 
 
 def stated_jobs():

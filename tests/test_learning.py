@@ -28,7 +28,8 @@ def quality(output) -> dict:
 
 def test_spam_is_recognised_among_later_verdicts(spark, data_root, tmp_path):
     scores = by_key(learning.learn_spam_scores(spark, str(data_root / "sf0.01"), str(tmp_path))).values()
-    spam, honest = ([score for label, split, score in scores if (label, split) == (wanted, "test")] for wanted in (True, False))
+    spam = [score for label, split, score in scores if split == "test" and label]
+    honest = [score for label, split, score in scores if split == "test" and not label]
     assert brute_force.area_under_roc(spam, honest) == approx(quality(tmp_path)["area_under_roc"])
     assert quality(tmp_path)["area_under_roc"] > 0.85
     assert all(0 <= score <= 1 and (label is None) == (split == "unlabelled") for label, split, score in scores)
@@ -37,7 +38,8 @@ def test_spam_is_recognised_among_later_verdicts(spark, data_root, tmp_path):
 
 def test_later_verdicts_do_not_leak_into_the_scores(spark, as_if_large, tmp_path):
     def scores(flip: bool) -> dict:
-        verdicts = [(f"n{n}", n % 2 == 0, EARLY) for n in range(10)] + [(f"n{n}", (n > 14) != flip, LATE) for n in range(10, 20)]
+        verdicts = [(f"n{n}", n % 2 == 0, EARLY) for n in range(10)]
+        verdicts += [(f"n{n}", (n > 14) != flip, LATE) for n in range(10, 20)]
         data_dir = write_data_set(tmp_path / str(flip), **{**ODD_TABLES, "spam_labels": verdicts})
         return by_key(learning.learn_spam_scores(spark, data_dir).select("node_id", "spam_score"))
 
@@ -46,7 +48,8 @@ def test_later_verdicts_do_not_leak_into_the_scores(spark, as_if_large, tmp_path
 
 def test_with_one_kind_of_label_all_scores_are_equal(spark, tmp_path):
     verdicts = [("n1", None, EARLY), ("n1", True, LATE), ("n2", False, LATE), ("n3", True, EARLY), ("n3", False, EARLY)]
-    found = by_key(learning.learn_spam_scores(spark, write_data_set(tmp_path, **{**ODD_TABLES, "spam_labels": verdicts})))
+    data_dir = write_data_set(tmp_path, **{**ODD_TABLES, "spam_labels": verdicts})
+    found = by_key(learning.learn_spam_scores(spark, data_dir))
     assert [found[node][:2] for node in ("n1", "n2", "n3")] == [(True, "train"), (False, "test"), (None, "unlabelled")]
     assert len(found) == len(ODD_TABLES["crawl_nodes"]) and {score for _, _, score in found.values()} == {0.5}
 

@@ -33,7 +33,10 @@ def plan_of(capsys):
 def skewed(spark):
     """Half of the rows have one key, and half have one score."""
     chance = random.Random(3)
-    rows = [(chance.choice([0, row]), row, chance.choice([1.0, float(row % 50)]), chance.choice([None, row])) for row in range(600)]
+    rows = [
+        (chance.choice([0, row]), row, chance.choice([1.0, float(row % 50)]), chance.choice([None, row]))
+        for row in range(600)
+    ]
     return literal_table(spark, rows, "key bigint, row bigint, score double, note bigint")
 
 
@@ -44,7 +47,8 @@ def largest_share(frame) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, skewed, how):
-    lookup = literal_table(spark, [(0, "a"), (0, "b"), *((key, "c") for key in range(1, 300))], "key bigint, tag string")
+    tags = [(0, "a"), (0, "b"), *((key, "c") for key in range(1, 300))]
+    lookup = literal_table(spark, tags, "key bigint, tag string")
     assert tuples(salted_join(skewed, lookup, "key", how)) == tuples(skewed.join(lookup, "key", how))
 
 
@@ -54,6 +58,11 @@ def test_a_salted_join_spreads_the_hot_key(spark, as_if_large, skewed):
     assert largest_share(salted_join(skewed, lookup, "key")) < 0.25 < 0.45 < largest_share(skewed.join(lookup, "key"))
 
 
+def test_a_salted_join_spreads_copies_of_one_row(spark, as_if_large):
+    copies = materialize(spark.range(0, 640, 1, 32).select(F.lit(0).cast("long").alias("key")))
+    assert largest_share(salted_join(copies, spark.range(5).toDF("key"), "key")) <= 0.5
+
+
 def test_hot_keys_are_found_from_a_sample(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
     assert tuples(rows.where(hot_keys(rows, "key").holds("key")).distinct()) == [(0,)]
@@ -88,7 +97,8 @@ def test_sliced_numbering_agrees_with_window_functions(spark, as_if_large, skewe
     check(spans, first_position=F.rank().over(by_score), last_position=F.count("*").over(by_score))
     earlier = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     for value in (F.col("note"), F.when(F.col("row") % 97 == 0, F.col("row"))):
-        check(ordering.with_preceding(skewed, ["key"], order, value, "found", hot), found=F.last(value, True).over(earlier))
+        carried = ordering.with_preceding(skewed, ["key"], order, value, "found", hot)
+        check(carried, found=F.last(value, ignorenulls=True).over(earlier))
 
 
 def test_a_pass_of_a_loop_is_one_shuffle_of_partial_sums(spark, plan_of):
@@ -142,7 +152,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_top_lists_avoid_full_sorts(spark, data_root, plan_of):
-    assert "TakeOrderedAndProject" in plan_of(lt.top_k(spark.range(99).selectExpr("'n' || id AS node_id", "id AS rank")))
+    ranks = spark.range(99).selectExpr("'n' || id AS node_id", "id AS rank")
+    assert "TakeOrderedAndProject" in plan_of(lt.top_k(ranks))
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(rank_analysis.top_k(spark, str(data_root / "sf0.001"))))
 
 

@@ -125,7 +125,7 @@ def test_settled_ranks_keep_their_error_bound_from_any_start(spark, both_plans):
     assert by_key(lt.normalized_ranks(graph)) == approx(dict(zip(nodes, exact / exact.sum())), rel=0.001)
 
 
-NAMES = st.sampled_from(["7", "007", "", "a b", "\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}", "x"])
+NAMES = st.sampled_from(["7", "007", "", "a b", "\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"])
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)

@@ -15,7 +15,7 @@ from linktide.streaming.base import read_feed
 from linktide.streaming.daily import DailyLinkCounts, DailySiteGains
 from linktide.streaming.lists import CurrentGraphReport, CurrentLists
 from linktide.streaming.live_graph import LiveDegrees, LiveRanks
-from tests.helpers import assert_same_rows, at, by_key, run_sql, tuples, write_data_set, write_table
+from tests.helpers import assert_same_rows, at, by_key, links_of, nodes_of, run_sql, tuples, write_data_set, write_table
 from tests.odd_crawl import ODD_TABLES
 
 
@@ -100,6 +100,11 @@ def test_ranks_are_published_after_each_batch_despite_crashes(spark, tmp_path, c
     assert len(list((tmp_path / "job" / "ranks").glob("*-full-*/_SUCCESS"))) == 3
 
 
+def test_ranks_are_published_although_no_event_has_arrived(spark, tmp_path):
+    job = LiveRanks(spark, str(tmp_path / "job"), links_of(spark, [("a", "b")]), nodes_of(spark, "c"))
+    assert by_key(job.catch_up(Feed(spark, tmp_path).deliver())) == approx({"a": 0.05, "b": 0.0925, "c": 0.05})
+
+
 def test_a_late_add_joins_two_bursts(spark, tmp_path):
     feed, job = Feed(spark, tmp_path), LinkBursts(spark, str(tmp_path / "job"), min_sources=2)
     first = [event(n, "add", f"s{n % 3}", "hub", minutes=minute) for n, minute in enumerate([0, 30, 90, 100])]
@@ -120,7 +125,8 @@ def test_an_earlier_remove_that_arrives_later_takes_over_the_match(spark, tmp_pa
 
 
 def test_late_and_invalid_rows_are_set_aside(spark, tmp_path):
-    rows = [event(1, "add", "a", "b", delay=3600), event(2, "add", "a", "b", delay=3601), event(3, "remove", "a", "b", delay=-9)]
+    deliveries = [("add", 3600), ("add", 3601), ("remove", -9)]
+    rows = [event(number, op, "a", "b", delay) for number, (op, delay) in enumerate(deliveries, 1)]
     faulty = [event(4, "ADD", "a", "b"), event(5, "add", None, "b")]
     counts = DailyLinkCounts(spark, str(tmp_path / "job")).catch_up(Feed(spark, tmp_path).deliver(rows, rows + faulty))
     assert tuples(counts) == [("b", at().date(), 1, 1, 0)]
@@ -138,7 +144,8 @@ def test_heavy_targets_are_tracked_with_few_counters(spark, tmp_path):
     exact = Counter(targets)
     assert job.counters.read().count() <= 50 < len(exact)
     assert found.keys() >= {target for target, count in exact.items() if count >= 180}
-    assert all(total == 3000 and 120 <= count <= exact[target] <= count + 60 for target, (count, total) in found.items())
+    for target, (count, total) in found.items():
+        assert total == 3000 and 120 <= count <= exact[target] <= count + 60
 
 
 def test_a_replay_runs_in_several_batches_and_only_once(spark, tmp_path):

@@ -4,7 +4,6 @@ import random
 from itertools import combinations, pairwise
 
 import pytest
-from pytest import approx
 
 from linktide import Graph
 from linktide.jobs import sites_sql, structure, structure_sql, table_ranking_sql
@@ -41,7 +40,7 @@ def passes(monkeypatch):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_components_of_sparse_random_graphs(spark, both_plans, seed):
     edges = brute_force.random_edges(seed, 120, 150, hub_share=0.05)
-    edges += [(dst, src) for src, dst in edges[:25]] + [("n1", "loop"), ("loop", "loop"), ("", "\N{LATIN SMALL LETTER E WITH ACUTE}"), ("\N{LATIN SMALL LETTER E WITH ACUTE}", "")]
+    edges += [(dst, src) for src, dst in edges[:25]] + [("n1", "loop"), ("loop", "loop"), ("", " "), (" ", "")]
     nodes = [*brute_force.ends_of(edges), "alone"]
     graph = Graph.from_tables(links_of(spark, edges), nodes_of(spark, nodes))
     assert by_key(components.bow_tie(graph)) == brute_force.bow_tie(edges, nodes)
@@ -73,8 +72,9 @@ def test_long_paths_take_far_fewer_passes_than_they_have_links(spark, passes):
 
 def test_depths_and_pruning_stay_exact_over_skip_links(spark, both_plans, tmp_path, passes):
     trunk, detour, tail = path("trunk", 150), path("detour", 70), path("tail", 90)
-    edges = [*pairwise([*trunk, *tail]), *pairwise([trunk[40], *detour, trunk[130]]), *pairwise(["a", *path("side", 59)])]
-    edges += [("side0058", trunk[60]), ("ring", "ring"), ("ring", tail[5]), *((node, "leaf") for node in trunk), edges[99]]
+    routes = [*trunk, *tail], [trunk[40], *detour, trunk[130]], ["a", *path("side", 59), trunk[60]]
+    edges = [link for route in routes for link in pairwise(route)]
+    edges += [("ring", "ring"), ("ring", tail[5]), *((node, "leaf") for node in trunk), edges[99]]
     data_dir = write_data_set(tmp_path, crawl_links=edges, topic_picks=[("x", trunk[0]), ("x", "a")])
     assert_same_rows(structure.link_depth(spark, data_dir), run_sql(structure_sql.LINK_DEPTH, data_dir))
     assert_same_rows(structure.prune_dead_ends(spark, data_dir), run_sql(structure_sql.PRUNE_DEAD_ENDS, data_dir))
@@ -108,7 +108,8 @@ def test_no_mirror_is_missed_near_the_threshold(spark, as_if_large, tmp_path):
     for family, size in enumerate([4, 5, 8, 9, 10, 18, 25, 40]):
         targets = chance.sample(range(60), size)
         for member in range(7):
-            varied = chance.sample(targets, size - chance.randint(0, 2)) + chance.sample(range(60), chance.randint(0, 2))
+            varied = chance.sample(targets, size - chance.randint(0, 2))
+            varied += chance.sample(range(60), chance.randint(0, 2))
             edges += [(f"page {family}.{member}", f"n{target}") for target in varied]
     expected = run_sql(structure_sql.MIRROR_NODES, write_data_set(tmp_path, crawl_links=edges))
     assert 0.8 in expected["similarity"].to_pylist()
@@ -135,7 +136,8 @@ def test_link_rings_are_found_although_all_link_to_one_hub(spark, both_plans):
     rings = [path(f"ring{number}-", 7) for number in range(6)]
     edges = [pair for ring in rings for pair in combinations(ring, 2)] + list(pairwise(ring[0] for ring in rings))
     edges += [(node, "zhub") for ring in rings for node in ring] + [("alone", "alone"), ("x", None)]
-    pages = literal_table(spark, [(node, int(node[-1]) % 3) for ring in rings for node in ring], "node_id string, site_id bigint")
+    sites = [(node, int(node[-1]) % 3) for ring in rings for node in ring]
+    pages = literal_table(spark, sites, "node_id string, site_id bigint")
     found = by_key(link_communities(Graph.from_tables(links_of(spark, edges)), pages))
     assert all(found[node][0] == ring[0] and found[node][2] == 3 for ring in rings for node in ring)
     assert all(found[ring[0]][1] in (7, 8) and found[ring[0]][3] > 0.5 for ring in rings)

@@ -48,7 +48,7 @@ def test_a_version_is_written_only_once(spark, table):
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, table):
     table.replace(rows(spark, a=1))
-    failing = spark.range(8).select(F.col("id").cast("string").alias("name"), F.expr("IF(id = 7, raise_error('stop'), id) AS value"))
+    failing = spark.range(8).selectExpr("string(id) AS name", "IF(id = 7, raise_error('stop'), id) AS value")
     with pytest.raises(Exception, match="stop"):
         table.merge(failing)
     assert by_key(table.read()) == {"a": 1}
@@ -92,4 +92,8 @@ def test_merging_a_snapshot_again_changes_nothing(spark, tmp_path):
     served = PublishedRanks(spark, str(tmp_path / "ranks"))
     for step in (1, 1, 2, 4, 4, 1):
         served.merge(step, literal_table(spark, snapshots[step], "node_id string, rank double"))
-    assert by_key(served.read()) == {"a": (0.3, 0.1, 1, 2, False), "b": (0.5, 0.2, 1, 4, True), "c": (0.6, 0.4, 2, 4, True)}
+    assert by_key(served.read()) == {
+        "a": (0.3, 0.1, 1, 2, False),
+        "b": (0.5, 0.2, 1, 4, True),
+        "c": (0.6, 0.4, 2, 4, True),
+    }

@@ -43,7 +43,8 @@ def test_adjacency_is_read_from_a_file_or_a_folder(spark, tmp_path):
 
 def test_repairs_are_accounted_for(spark, both_plans):
     text = AdjacencyText(lines_of(spark, "a b z/a b c/a z/" + "b a/" * 9 + "c z z"))
-    assert by_key(text.lists) == {"a": (["b", "z"], True), "b": (["a"], True), "c": (["z", "z"], True), "z": ([], False)}
+    assert by_key(text.lists.where("declared").drop("declared")) == {"a": ["b", "z"], "b": ["a"], "c": ["z", "z"]}
+    assert tuples(text.lists.where("NOT declared")) == [("z", [], False)]
     assert tuples(text.dropped()) == [
         ("a", "b c", 1, "conflicting_node"),
         ("a", "z", 1, "conflicting_node"),
@@ -91,6 +92,12 @@ def test_adjacency_survives_being_written_and_read(spark, tmp_path):
     assert by_key(lt.read_adjacency(spark, str(tmp_path / "out"), strict=True).lists.drop("declared")) == lists
 
 
+def test_an_id_is_not_mistaken_for_a_byte_order_mark(spark, tmp_path):
+    row = "\N{ZERO WIDTH NO-BREAK SPACE}a", []
+    lt.write_adjacency(literal_table(spark, [row], LISTS), str(tmp_path / "out"))
+    assert tuples(lt.read_adjacency(spark, str(tmp_path / "out")).lists) == [(*row, True)]
+
+
 def test_a_snapshot_loses_no_precision(spark, tmp_path):
     chance = random.Random(1)
     ranks = {node: chance.random() * 10 ** chance.randint(-300, 300) for node in ODD_IDS} | {"7": 5e-324}
