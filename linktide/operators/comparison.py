@@ -61,7 +61,9 @@ def ranking_agreement(ranks: DataFrame, steps: Sequence[int], top: int = TOP_OVE
     sides = common.selectExpr("step", "node_id", "stack(2, false, old, true, new) AS (is_new, rank)")
     placed = with_tie_span(sides, ["step", "is_new"], "rank", "node_id")
     places = _old_and_new(placed, (F.col("first_position") + F.col("last_position")) / 2)
-    spearman = F.try_divide(F.covar_pop("old", "new"), F.sqrt(F.var_pop("old") * F.var_pop("new")))
+    # Rounding can leave a constant with a variance slightly above 0, so constancy is tested directly.
+    both_vary = (F.min("old") < F.max("old")) & (F.min("new") < F.max("new"))
+    spearman = F.when(both_vary, F.covar_pop("old", "new") / F.sqrt(F.var_pop("old") * F.var_pop("new")))
     correlations = places.groupBy("step").agg(F.count("*").alias("common_nodes"), spearman.alias("spearman"))
 
     leaders = top_per_group(ranks, ["step"], [F.desc("rank"), "node_id"], top)

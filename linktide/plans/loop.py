@@ -50,6 +50,7 @@ class LinkLoop:
         settings = {
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
             "spark.sql.shuffle.partitions": str(self._partitions),
         }
         with ExitStack() as cleanup:

@@ -15,7 +15,7 @@ from linktide.plans.literals import literal_table
 from linktide.plans.skew import salted_join
 from linktide.plans.staging import materialize, stage
 from linktide.sources.feeds import EVENT_ORDER, LINK, is_add, valid_events
-from linktide.streaming.base import LinkEventJob, StreamJob
+from linktide.streaming.base import LinkEventJob, StreamJob, first_deliveries
 
 BURST_GAP = timedelta(minutes=30)
 BURST_SOURCES = 10
@@ -40,7 +40,7 @@ class LinkBursts(LinkEventJob):
         self._min_sources = min_sources
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        adds = valid_events(feed).where(is_add()).dropDuplicates(["event_id"])
+        adds = first_deliveries(valid_events(feed).where(is_add()), "event_id")
         return adds.select("dst", time_slot("event_at", self._gap).alias("slot"), "src", "event_at")
 
     def apply(self, batch: DataFrame, version: int) -> None:

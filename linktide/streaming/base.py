@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -15,7 +17,7 @@ from linktide.session import scoped_settings
 from linktide.sources.feeds import rejected_events, valid_events
 from linktide.sources.tables import VersionedTable
 
-REPLAY_BATCHES = 3
+BACKFILL_BATCHES = 3
 
 _FEED_ROW_BYTES = 200
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -30,15 +32,13 @@ def read_feed(spark: SparkSession, folder: str, schema: str | StructType, files_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_feed(feed: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream an archived feed for a backfill, from files in ``folder`` that each span a range of arrivals."""
-    spark = feed.sparkSession
-    files_per_batch = partition_count(spark, feed.count() // batches, _FEED_ROW_BYTES)
-    if not filesystem.is_finished(spark, folder):
-        filesystem.set_aside(spark, folder)
-        feed.repartitionByRange(batches * files_per_batch, "arrived_at", feed.columns[0]).write.parquet(folder)
-        filesystem.mark_finished(spark, folder)
-    return read_feed(spark, folder, feed.schema, files_per_batch)
+def first_deliveries(feed: DataFrame, id_column: str) -> DataFrame:
+    """Drop redeliveries, which are exact copies of a row.
+
+    Every id is remembered for ever, unless the feed has a watermark on ``arrived_at``. For a feed
+    that is read in arrival order, such a watermark bounds the state and still loses no late event.
+    """
+    return feed.dropDuplicates([id_column, "arrived_at"])
 
 
 class StreamJob(ABC):
@@ -53,6 +53,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        # Keeps the first batch from running while the session still has the settings meant for the queries.
+        self._starting = threading.Lock()
 
     @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -70,22 +72,28 @@ class StreamJob(ABC):
         """Streams of rows to set aside, by the name of their Parquet folder."""
         return {}
 
-    def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start the job's queries with a trigger such as ``processingTime="1 minute"``."""
+    def start(self, feed: DataFrame, state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
+        """Start the job's queries, with a trigger such as ``processingTime="1 minute"``.
+
+        ``state_partitions`` defaults to the session's shuffle partitions, and is fixed at the first start.
+        """
+        trigger = trigger or {"processingTime": "0 seconds"}
         writers = {"main": self.transform(feed).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)}
         for name, rows in self.side_outputs(feed).items():
             writers[name] = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
         # State that never expires belongs on disk, unless the session has chosen a store itself.
-        chosen = self.spark.conf.get(_STATE_STORE_SETTING, None)
-        with scoped_settings(self.spark, {} if chosen else _DISK_STATE_STORE):
+        settings = {} if self.spark.conf.get(_STATE_STORE_SETTING, None) else dict(_DISK_STATE_STORE)
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with self._starting, scoped_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 for name, writer in writers.items()
             ]
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all that the feed holds now, stop, and return the result."""
-        queries = self.start(feed, availableNow=True)
+        queries = self.start(feed, state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -94,12 +102,24 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
+    def backfill(self, archive: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
+        """Catch up with an archived feed, replayed in several batches, with the state sized to it."""
+        folder, rows = f"{self.folder}/feed", archive.count()
+        files_per_batch = partition_count(self.spark, rows // batches, _FEED_ROW_BYTES)
+        if not filesystem.is_finished(self.spark, folder):
+            filesystem.set_aside(self.spark, folder)
+            by_arrival = "arrived_at", F.xxhash64(*archive.columns)
+            archive.repartitionByRange(batches * files_per_batch, *by_arrival).write.parquet(folder)
+            filesystem.mark_finished(self.spark, folder)
+        state_partitions = partition_count(self.spark, rows, _FEED_ROW_BYTES)
+        return self.catch_up(read_feed(self.spark, folder, archive.schema, files_per_batch), state_partitions)
+
     def table(self, name: str, schema: str, *key: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful operators once, and hands it to a session with adaptive execution.
-        with staging_scope():
+        with self._starting, staging_scope():
             self.apply(materialize(batch, reader=self.spark), batch_id + 1)
 
 

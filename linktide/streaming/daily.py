@@ -13,7 +13,7 @@ from linktide.operators.sites import node_sites
 from linktide.plans.skew import hot_keys, salted_join
 from linktide.plans.staging import materialize
 from linktide.sources.feeds import is_add, valid_events
-from linktide.streaming.base import LinkEventJob
+from linktide.streaming.base import LinkEventJob, first_deliveries
 
 MAX_DELAY = timedelta(hours=1)
 
@@ -35,16 +35,14 @@ class DailyLinkCounts(LinkEventJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return (
-            valid_events(feed)
-            .where(~self._is_late)
-            .dropDuplicates(["event_id"])
+            first_deliveries(valid_events(feed).where(~self._is_late), "event_id")
             .groupBy("dst", utc_day("event_at").alias("event_day"))
             .agg(F.count_if(is_add()).alias("adds"), F.count_if(~is_add()).alias("removes"))
             .withColumn("net_links", F.col("adds") - F.col("removes"))
         )
 
     def side_outputs(self, feed: DataFrame) -> dict[str, DataFrame]:
-        late = valid_events(feed).where(self._is_late).dropDuplicates(["event_id"])
+        late = first_deliveries(valid_events(feed).where(self._is_late), "event_id")
         return {**super().side_outputs(feed), "late": late}
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -64,7 +62,7 @@ class DailySiteGains(LinkEventJob):
         self._pages = materialize(node_sites(nodes).join(ranks.select("node_id", "rank"), "node_id", "left"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        adds = valid_events(feed).where(is_add()).dropDuplicates(["event_id"])
+        adds = first_deliveries(valid_events(feed).where(is_add()), "event_id")
         return adds.select("event_id", "src", "dst", utc_day("event_at").alias("event_day"))
 
     def apply(self, batch: DataFrame, version: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linktide.functions.text import split_links
 from linktide.operators.degrees import SUMMARY_SCHEMA, degree_summary
 from linktide.sources.feeds import FETCH_ORDER, parse_fetches
-from linktide.streaming.base import StreamJob
+from linktide.streaming.base import StreamJob, first_deliveries
 
 
 class CurrentLists(StreamJob):
@@ -22,7 +22,7 @@ class CurrentLists(StreamJob):
         self.lists = self.table("lists", schema, "node_id")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        fetches = parse_fetches(feed).dropDuplicates(["fetch_id"]).groupBy("node_id")
+        fetches = first_deliveries(parse_fetches(feed), "fetch_id").groupBy("node_id")
         latest = fetches.agg(F.max(F.struct(*FETCH_ORDER, "links")).alias("latest"), F.count("*").alias("fetches"))
         return latest.select("node_id", "latest.*", "fetches")
 

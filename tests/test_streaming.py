@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -135,6 +136,19 @@ def test_late_and_invalid_rows_are_set_aside(spark, tmp_path):
     assert by_key(quarantine.select("event_id", "reason")) == {4: "unknown_op", 5: "null_src"}
 
 
+def test_a_watermark_on_arrival_frees_state_and_loses_nothing(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path), DailyLinkCounts(spark, str(tmp_path / "job"), max_delay=timedelta(days=30))
+    first, later = event(1, "add", "a", "b"), event(2, "add", "c", "b", delay=5 * 86400)
+    for rows in ([first], [later], [first, later]):
+        queries = job.start(feed.deliver(rows).withWatermark("arrived_at", "1 day"))
+        for query in queries:
+            query.processAllAvailable()
+            query.stop()
+    assert tuples(job.result()) == [("b", at().date(), 2, 0, 2)]
+    kept = {state.operatorName: state.numRowsTotal for state in queries[0].lastProgress.stateOperators}
+    assert kept["dedupe"] == 1
+
+
 def test_heavy_targets_are_tracked_with_few_counters(spark, tmp_path):
     chance = random.Random(6)
     targets = sorted(f"t{int(chance.paretovariate(0.6))}" for _ in range(3000))
