@@ -89,4 +89,9 @@ class OwnedFolder:
 
     def remove(self) -> None:
         system, location = _locate(self._spark, self.path)
+        system.cancelDeleteOnExit(location)
         system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.deleteOnExit(location)

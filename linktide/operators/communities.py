@@ -57,27 +57,38 @@ def _merged(ties: DataFrame) -> Staged:
 
 def _move_nodes(ties: Staged, passes: int) -> DataFrame:
     """``(id, label)`` after nodes have repeatedly joined the neighbouring community that gains them most."""
-    total = float(ties.metrics["total"] or 1)
-    others = F.col("volume") - F.when(F.col("choice") == F.col("label"), F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (others / total)
     with LinkLoop(ties.rows.where("src <> dst"), ties.count) as loop:
         nodes = ties.rows.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
         state = stage(nodes.selectExpr("id", "degree", "id AS label", "degree AS volume"))
         for turn in range(passes):
-            staying = state.rows.selectExpr("id AS dst", "label", "volume", "0L AS weight")
-            offers = loop.send(state.rows).select(*staying.columns).union(staying)
-            offers = offers.groupBy("dst", "label", "volume").sum("weight").toDF("id", "choice", "volume", "pull")
-            offers = salted_join(offers, state.rows.drop("volume"), "id", hot=loop.hubs)
-            best = F.max(F.struct(gain, F.expr("choice = label"), "choice"))["choice"]
-            wishes = offers.groupBy("id", "degree", "label").agg(best.alias("choice"))
-            moves = hash_fraction("id", F.lit(turn)) < _MOVING_SHARE
-            moved = loop.commit(wishes, restless=F.count_if(F.expr("choice <> label")))
-            if not moved.metrics["restless"]:
+            choices = _best_choices(loop, state.rows, ties.metrics["total"] or 1)
+            chosen = loop.commit(choices, restless=F.count_if(F.expr("choice <> label")))
+            if not chosen.metrics["restless"]:
                 break
-            label = F.when(moves, F.col("choice")).otherwise(F.col("label"))
-            labelled = moved.rows.select("id", "degree", label.alias("label"))
-            volumes = labelled.groupBy("label").agg(F.sum("degree").alias("volume"))
-            large = hot_keys(labelled, "label", rows=moved.count)
-            before, state = state, stage(salted_join(labelled, volumes, "label", hot=large))
-            before.discard()
+            state.discard()
+            state = stage(_after_moves(chosen, turn))
     return state.rows.select("id", "label")
+
+
+def _best_choices(loop: LinkLoop, state: DataFrame, total_weight: int) -> DataFrame:
+    """Each node's best ``choice``: the community whose ``pull`` most exceeds what its ``volume`` makes likely."""
+    staying = state.selectExpr("id AS dst", "label", "volume", "0L AS weight")
+    offers = loop.send(state).select(*staying.columns).union(staying)
+    offers = offers.groupBy("dst", "label", "volume").sum("weight").toDF("id", "choice", "volume", "pull")
+    stays = F.col("choice") == F.col("label")
+    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+    gain = F.col("pull") - F.col("degree") * (others / total_weight)
+    return (
+        salted_join(offers, state.drop("volume"), "id", hot=loop.hubs)
+        .groupBy("id", "degree", "label")
+        .agg(F.max(F.struct(gain, stays, "choice"))["choice"].alias("choice"))
+    )
+
+
+def _after_moves(chosen: Staged, turn: int) -> DataFrame:
+    """Let some nodes follow their choice, and tell every node its community's new ``volume``."""
+    moves = hash_fraction("id", F.lit(turn)) < _MOVING_SHARE
+    label = F.when(moves, F.col("choice")).otherwise(F.col("label"))
+    nodes = chosen.rows.select("id", "degree", label.alias("label"))
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+    return salted_join(nodes, volumes, "label", hot=hot_keys(nodes, "label", rows=chosen.count))

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktide.operators.graph import Graph
-from linktide.operators.surfer import FIXED_STEPS
+from linktide.operators.surfer import FIXED_STEPS, require_positive
 from linktide.plans.loop import LinkLoop
 
 
 def hubs_and_authorities(graph: Graph, steps: int = FIXED_STEPS) -> DataFrame:
     """``(node_id, hub, authority)``: good hubs link to good authorities. Each score sums to 1."""
-    if steps < 1:
-        raise ValueError(f"the number of steps must be at least 1, not {steps}")
+    require_positive("steps", steps)
     keyed = graph.keyed()
     hubs = keyed.nodes.select("id", F.lit(1.0).alias("score"))
     with LinkLoop(keyed.links, keyed.size) as onward, LinkLoop(keyed.reversed().links, keyed.size) as back:

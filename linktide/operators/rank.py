@@ -25,6 +25,7 @@ from linktide.operators.surfer import (
     Score,
     damped_step,
     require_finite,
+    require_positive,
     with_out_weights,
 )
 from linktide.plans.literals import literal_table
@@ -123,8 +124,7 @@ def rank_fixed(
     lack starts at ``(1 - d) / N``. ``after_step`` receives each step's number and the graph's
     nodes with their ranks, which can be read until it returns.
     """
-    if iterations < 1:
-        raise ValueError(f"iterations must be at least 1, not {iterations}")
+    require_positive("iterations", iterations)
     return _run(graph.keyed(), damping, initial, tol, after_step, lambda steps: len(steps) == iterations)
 
 
@@ -142,8 +142,8 @@ def rank_converged(
     ``converged``. The tolerance is absolute while ranks shrink as 1/N, so scale it to a large graph
     or use :func:`linktide.operators.settling.settled_ranks`.
     """
-    if max_iterations is not None and max_iterations < 1:
-        raise ValueError(f"max_iterations must be at least 1, not {max_iterations}")
+    if max_iterations is not None:
+        require_positive("max_iterations", max_iterations)
     keyed = graph.keyed()
 
     def is_over(steps: list[StepSummary]) -> bool:
@@ -182,8 +182,7 @@ def _run(
     is_over: Callable[[list[StepSummary]], bool],
 ) -> Run:
     """Each step is one Spark job, which measures the change while it writes the checkpoint."""
-    if not tol > 0:
-        raise ValueError(f"tol must be positive, not {tol}")
+    require_positive("tol", tol)
     scores = [Score("rank", graph.even_share, damping)]
     units = whole_units(F.col("rank") - F.col("previous"), tol)
     metrics = {"delta": F.try_sum(units), "total_rank": or_zero(F.sum("rank"))}

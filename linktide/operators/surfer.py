@@ -52,6 +52,11 @@ class Score:
         return (1 - self.damping) * self.base + self.damping * or_zero(self.name)
 
 
+def require_positive(name: str, value: float) -> None:
+    if not value > 0:
+        raise ValueError(f"{name} must be positive, not {value}")
+
+
 def require_finite(total_rank: float) -> None:
     """Fail a run whose ranks could never settle."""
     if not math.isfinite(total_rank):
@@ -75,8 +80,7 @@ def damped_step(loop: LinkLoop, nodes: DataFrame, state: DataFrame, scores: Sequ
 
 def run_steps(graph: KeyedGraph, start: DataFrame, scores: Sequence[Score], steps: int) -> DataFrame:
     """Advance ``start``, which has an ``id`` and the scores of every node, by exactly ``steps`` steps."""
-    if steps < 1:
-        raise ValueError(f"the number of steps must be at least 1, not {steps}")
+    require_positive("steps", steps)
     with LinkLoop(graph.links, graph.size) as loop:
         state = loop.commit(with_out_weights(graph, loop.align(start), scores)).rows
         for _ in range(steps):

@@ -8,12 +8,20 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linktide.operators.graph import Graph
 from linktide.operators.sites import node_sites, sited_links
-from linktide.operators.surfer import DAMPING, INITIAL_RANK, TOLERANCE, Score, damped_step, with_out_weights
+from linktide.operators.surfer import (
+    DAMPING,
+    INITIAL_RANK,
+    TOLERANCE,
+    Score,
+    damped_step,
+    require_positive,
+    with_out_weights,
+)
 from linktide.plans.loop import LinkLoop, partition_count
 from linktide.plans.skew import hot_keys, salted_join
 from linktide.plans.staging import materialize, stage
@@ -22,6 +30,7 @@ from linktide.plans.staging import materialize, stage
 SMALL_SITE_ROWS = 250_000
 
 _ROW_BYTES = 200
+_BUCKETS_PER_PARTITION = 4
 _RESULT = "node_id string, site_id bigint, rank double, iterations bigint"
 
 
@@ -37,6 +46,8 @@ def ranks_within_sites(
     Small sites are shuffled once and then iterate inside their tasks. The few large ones iterate
     across the cluster. Both ways give the same result.
     """
+    require_positive("tol", tol)
+    score = Score("rank", 1.0 / F.col("pages"), damping)
     pages = node_sites(nodes)
     inner = sited_links(links.select("src", "dst"), nodes).where("src_site = dst_site")
     inner = materialize(inner.selectExpr("src", "dst", "copies", "src_site AS site_id"))
@@ -44,18 +55,18 @@ def ranks_within_sites(
     is_large = F.col("rows") > small_site_rows
     sizes = rows.groupBy("site_id").agg(F.count("*").alias("rows"), F.count_if("is_page").alias("pages"))
     sizes = stage(sizes, total=F.sum("rows"), large=F.count_if(is_large))
-    tasks = partition_count(nodes.sparkSession, sizes.metrics["total"] or 0, _ROW_BYTES)
+    buckets = _BUCKETS_PER_PARTITION * partition_count(nodes.sparkSession, sizes.metrics["total"] or 0, _ROW_BYTES)
     if not sizes.metrics["large"]:
-        return _rank_in_tasks(pages, inner, tasks, tol, damping)
+        return _rank_in_tasks(pages, inner, buckets, tol, damping)
 
     large = materialize(sizes.rows.where(is_large).select("site_id", "pages"))
     pages, inner = (materialize(salted_join(frame, large, "site_id", "left")) for frame in (pages, inner))
     small = F.col("pages").isNull()
-    in_tasks = _rank_in_tasks(pages.where(small), inner.where(small), tasks, tol, damping)
-    return in_tasks.unionByName(_rank_across_cluster(Graph(pages.where(~small), inner.where(~small)), tol, damping))
+    in_tasks = _rank_in_tasks(pages.where(small), inner.where(small), buckets, tol, damping)
+    return in_tasks.unionByName(_rank_across_cluster(Graph(pages.where(~small), inner.where(~small)), score, tol))
 
 
-def _rank_in_tasks(pages: DataFrame, links: DataFrame, tasks: int, tol: float, damping: float) -> DataFrame:
+def _rank_in_tasks(pages: DataFrame, links: DataFrame, buckets: int, tol: float, damping: float) -> DataFrame:
     # Defined here so that it travels to the workers by value, and they need not have the package.
     def solve(pages: pa.Table, links: pa.Table) -> pa.Table:
         names = pages["node_id"].combine_chunks()
@@ -76,24 +87,23 @@ def _rank_in_tasks(pages: DataFrame, links: DataFrame, tasks: int, tol: float, d
             rank = stepped
         return pa.table({"node_id": names, "site_id": pages["site_id"], "rank": rank, "iterations": iterations[site]})
 
-    def by_task(frame: DataFrame):
-        return frame.withColumn("task", F.pmod(F.xxhash64("site_id"), F.lit(tasks))).groupBy("task")
+    def by_bucket(frame: DataFrame) -> GroupedData:
+        return frame.withColumn("bucket", F.pmod(F.xxhash64("site_id"), F.lit(buckets))).groupBy("bucket")
 
-    return by_task(pages).cogroup(by_task(links)).applyInArrow(solve, _RESULT)
+    return by_bucket(pages).cogroup(by_bucket(links)).applyInArrow(solve, _RESULT)
 
 
-def _rank_across_cluster(graph: Graph, tol: float, damping: float) -> DataFrame:
+def _rank_across_cluster(graph: Graph, score: Score, tol: float) -> DataFrame:
     """Step all sites together; a site that has settled is written out and leaves the state."""
     keyed = graph.keyed(weight=F.sum("copies"))
-    scores = [Score("rank", 1.0 / F.col("pages"), damping)]
     large = hot_keys(keyed.nodes, "site_id", rows=keyed.node_count)
     results = []
     with LinkLoop(keyed.links, keyed.size) as loop:
         start = loop.align(keyed.nodes.drop("node_id").withColumn("rank", F.lit(INITIAL_RANK)))
-        state = loop.commit(with_out_weights(keyed, start, scores))
+        state = loop.commit(with_out_weights(keyed, start, [score]))
         for iteration in count(1):
             previous = state.rows.drop("previous").withColumnRenamed("rank", "previous")
-            state = loop.commit(damped_step(loop, previous, state.rows, scores))
+            state = loop.commit(damped_step(loop, previous, state.rows, [score]))
             moves = state.rows.groupBy("site_id").agg(F.max(F.abs(F.col("rank") - F.col("previous"))).alias("move"))
             settled = stage(moves.where(F.col("move") < tol).select("site_id"))
             if not settled.count:

@@ -8,7 +8,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linktide.plans.skew import SALT, hot_keys
+from linktide.plans.skew import SALT, HotKeys, hot_keys
 from linktide.plans.staging import Staged, checkpoint
 from linktide.session import scoped_settings
 
@@ -45,6 +45,7 @@ class LinkLoop:
         self._spark = links.sparkSession
         self._partitions = partition_count(self._spark, rows, row_bytes)
         self._latest: Staged | None = None
+        self.hubs = HotKeys()
 
     def __enter__(self) -> LinkLoop:
         settings = {

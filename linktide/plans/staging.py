@@ -86,7 +86,7 @@ def checkpoint(frame: DataFrame, **metrics: Column) -> Staged:
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Free everything staged inside a ``with`` block when it ends.
+    """Free everything staged inside a ``with`` block when it ends, instead of when the application does.
 
     Write results to their final place inside the block: frames that rest on staged data cannot be
     read after it.
@@ -108,13 +108,15 @@ def _observe(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, O
 
 
 def _write_table(frame: DataFrame, reader: SparkSession) -> tuple[DataFrame, OwnedFolder]:
-    folder = _own(reader, new_folder(reader, "staged"))
-    frame.write.parquet(folder.path)
-    return reader.read.schema(frame.schema).parquet(folder.path), folder
+    path = new_folder(reader, "staged")
+    frame.write.parquet(path)
+    return reader.read.schema(frame.schema).parquet(path), _own(reader, path)
 
 
 def _own(spark: SparkSession, path: str) -> OwnedFolder:
     folder = OwnedFolder(spark, path)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
+    else:
+        folder.remove_at_exit()
     return folder

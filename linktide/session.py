@@ -12,6 +12,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Phases and micro-batches repeat more plans than the default hundred, which would be compiled anew each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Observed metrics arrive over this queue, which must not overflow with the events of very many tasks.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Recording the Python call site of every expression slows down loops that plan many steps.

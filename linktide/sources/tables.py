@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,11 @@ from linktide.plans.literals import literal_table
 from linktide.plans.staging import materialize
 
 DELETED = "deleted"
-MAX_PENDING_MERGES = 8
+
+# Pending changes are folded in once there are several and they are large, or once there are very many.
+MIN_PENDING_MERGES = 8
+MAX_PENDING_MERGES = 200
+MAX_PENDING_SHARE = 0.25
 
 _VERSION_FOLDER = re.compile(r"(\d+)-(full|changes)-[0-9a-f]{32}")
 
@@ -93,12 +96,12 @@ class VersionedTable:
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or update one row per key. A true ``deleted`` column, if there is one, deletes the key.
 
-        Every few merges the changes are folded into a full version, which keeps reads cheap.
+        Now and then the changes are folded into a full version, which keeps reads cheap.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         changes = changes.select(*self._typed_columns(), DELETED)
-        if len(self._since_full(self._versions())) > MAX_PENDING_MERGES:
+        if self._is_due_for_folding():
             self.replace(self._apply(self.read(), changes), version)
         else:
             self._write(changes, "changes", version)
@@ -110,6 +113,13 @@ class VersionedTable:
         totals = rows.unionByName(self.lookup(rows, before=version)).groupBy(*self._key).agg(*values)
         self.merge(totals.withColumn(DELETED, F.expr(delete_if)), version)
 
+    def _is_due_for_folding(self) -> bool:
+        versions = self._since_full(self._versions())
+        if len(versions) <= MIN_PENDING_MERGES:
+            return False
+        base, *pending = (filesystem.size_in_bytes(self._spark, version.path) for version in versions)
+        return len(pending) >= MAX_PENDING_MERGES or sum(pending) >= MAX_PENDING_SHARE * base
+
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self._fields]
 
@@ -123,12 +133,12 @@ class VersionedTable:
         return versions[max((i for i, version in enumerate(versions) if version.is_full), default=0) :]
 
     def _latest_changes(self, versions: list[_Version]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, {DELETED} boolean")
+        changes = self._spark.read.schema(f"{self._schema}, {DELETED} boolean").parquet(*(v.path for v in versions))
         if len(versions) == 1:
-            return reader.parquet(versions[0].path)
-        parts = [reader.parquet(v.path).withColumn("_version", F.lit(v.number)) for v in versions]
+            return changes
+        number = F.regexp_extract("_metadata.file_path", rf"/{_VERSION_FOLDER.pattern}/[^/]*\z", 1).cast("long")
         values = F.struct(*(name for name in self._columns if name not in self._key), DELETED)
-        latest = reduce(DataFrame.union, parts).groupBy(*self._key).agg(F.max_by(values, "_version").alias("_row"))
+        latest = changes.groupBy(*self._key).agg(F.max_by(values, number).alias("_row"))
         return latest.select(*self._key, "_row.*")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:

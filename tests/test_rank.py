@@ -77,6 +77,25 @@ def test_runs_can_be_chained(spark):
     assert by_key(chained.ranks) == approx(by_key(lt.rank_fixed(graph, 5).ranks), rel=1e-12)
 
 
+def test_a_run_survives_losing_all_cached_and_shuffled_data(spark, both_plans):
+    lost = []
+
+    def lose_the_executor(step, ranks):
+        cached = spark.sparkContext._jsc.getPersistentRDDs().keys()
+        environment = spark.sparkContext._jsc.sc().env()
+        for rdd in cached:
+            environment.blockManager().master().removeRdd(rdd, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        lost.append(len(cached))
+
+    edges = brute_force.random_edges(9, 30, 120, hub_share=0.5)
+    run = lt.rank_fixed(lt.Graph.from_tables(links_of(spark, edges)), 3, after_step=lose_the_executor)
+    expected = dict.fromkeys(brute_force.ends_of(edges), 1.0)
+    for _ in range(3):
+        expected = brute_force.step(edges, expected)
+    assert all(lost) and by_key(run.ranks) == approx(expected, rel=1e-12)
+
+
 @pytest.mark.parametrize("start", [float("nan"), float("inf")])
 def test_ranks_that_are_not_finite_never_pass_for_convergence(spark, start):
     with pytest.raises(ArithmeticError):
