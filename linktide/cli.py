@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 
@@ -21,6 +23,7 @@ from linktide.jobs import (
     text_graph,
     text_ranking,
 )
+from linktide.operators.graph import InvalidGraphError
 from linktide.plans.staging import staging_scope
 from linktide.ranking_job import RankSettings
 from linktide.session import build_session
@@ -31,6 +34,7 @@ from linktide.sources.tables import publish
 
 JOB_FAMILIES = (text_graph, text_ranking, snapshots, rank_analysis, table_ranking, structure, sites, changes, learning)
 
+REFUSED = 1
 PROBLEMS_FOUND = 3
 
 
@@ -38,11 +42,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Intermediate data is freed when it ends."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "jobs":
-        for name, job in jobs_by_name().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28}{inspect.getdoc(job)}" for name, job in jobs_by_name().items()))
         return 0
-    with staging_scope():
-        return arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("linktide").setLevel(logging.INFO)
+    try:
+        with staging_scope():
+            return arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    except (InvalidGraphError, FileExistsError, FileNotFoundError) as refusal:
+        print(f"linktide: {refusal}", file=sys.stderr)
+        return REFUSED
 
 
 def jobs_by_name() -> dict[str, Callable[..., DataFrame]]:

@@ -53,15 +53,15 @@ class Graph:
     ) -> Graph:
         """Build a graph from the link rows that have both ends and, optionally, a node table.
 
-        Ends that the node table lacks become nodes. With ``missing="error"`` such an end, or a node
-        that is listed twice, raises :class:`InvalidGraphError`.
+        Ids become text. Ends that the node table lacks become nodes. With ``missing="error"`` such
+        an end, or a node that is listed twice, raises :class:`InvalidGraphError`.
         """
         if missing not in ("add", "error"):
             raise ValueError(f"missing must be 'add' or 'error', not {missing!r}")
-        edges = links.where(has_both_ends())
+        edges = links.where(has_both_ends()).withColumns({end: F.col(end).cast("string") for end in ("src", "dst")})
         ids = edge_ends(edges)
         if nodes is not None:
-            listed = nodes.select("node_id").dropna()
+            listed = nodes.select(F.col("node_id").cast("string")).dropna()
             if missing == "error":
                 repeated = listed.groupBy("node_id").count().where("count > 1")
                 reject_any(repeated, "node {node_id!r} is listed {count} times")
@@ -135,7 +135,7 @@ def without_self_links(links: DataFrame) -> Graph:
 
 
 def _with_key(frame: DataFrame, source: str, target: str, bits: int, spare: DataFrame | None) -> DataFrame:
-    hashed = F.shiftrightunsigned(F.xxhash64(source), 64 - bits)
+    hashed = F.shiftrightunsigned(F.xxhash64(F.col(source).cast("string")), 64 - bits)
     if spare is None:
         return frame.withColumn(target, hashed)
     patched = salted_join(frame, spare.withColumnRenamed("node_id", source), source, "left")

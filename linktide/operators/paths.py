@@ -32,6 +32,7 @@ _LAST_TARGET_GONE = Rule(
         "remaining > 0 AND (lost_all OR lost = remaining) AS fresh",
     ],
     is_open="remaining > 0 OR fresh",
+    two_way_chains=False,
 )
 
 

@@ -93,12 +93,13 @@ def salted_join(
 ) -> DataFrame:
     """An equi-join in which no key of ``facts`` overloads a task.
 
-    The key columns must have the same types on both sides. Pass ``hot`` when it is known, or cheaper
-    to find upstream of ``facts``.
+    Pass ``hot`` when it is known, or cheaper to find upstream of ``facts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the lookup side")
     key = [on] if isinstance(on, str) else list(on)
+    if facts.select(*key).dtypes != lookup.select(*key).dtypes:
+        raise TypeError(f"{key} must have the same types on both sides, or equal keys would hash differently")
     if hot is None:
         hot = hot_keys(facts, *key)
     if not hot:

@@ -103,7 +103,11 @@ class StreamJob(ABC):
         return self.result()
 
     def backfill(self, archive: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Catch up with an archived feed, replayed in several batches, with the state sized to it."""
+        """Catch up with an archived feed, replayed in several batches, with the state sized to it.
+
+        The archive is copied into the job's ``feed`` folder once, and a repeated call goes on with
+        that copy. Put files with later rows into the same folder.
+        """
         folder, rows = f"{self.folder}/feed", archive.count()
         files_per_batch = partition_count(self.spark, rows // batches, _FEED_ROW_BYTES)
         if not filesystem.is_finished(self.spark, folder):

@@ -63,6 +63,13 @@ def test_a_salted_join_spreads_copies_of_one_row(spark, as_if_large):
     assert largest_share(salted_join(copies, spark.range(5).toDF("key"), "key")) <= 0.5
 
 
+def test_a_salted_join_refuses_what_it_would_get_wrong(spark, skewed):
+    with pytest.raises(TypeError):
+        salted_join(skewed, spark.range(5).selectExpr("int(id) AS key"), "key")
+    with pytest.raises(ValueError):
+        salted_join(skewed, spark.range(5).toDF("key"), "key", "full")
+
+
 def test_hot_keys_are_found_from_a_sample(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
     assert tuples(rows.where(hot_keys(rows, "key").holds("key")).distinct()) == [(0,)]

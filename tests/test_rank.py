@@ -57,6 +57,17 @@ def test_the_trace_counts_whole_tolerances(spark):
     assert [step.delta for step in lt.rank_fixed(graph_of(spark, MULTI), 3).steps] == [566, 363, 169]
 
 
+def test_parts_that_are_bought_one_after_another(spark, data_root):
+    parts, items = (spark.read.parquet(str(data_root / "sf0.01" / f"{name}.parquet")) for name in ("part", "lineitem"))
+    # Three parts in five are made dead ends, as on the web. The ids are numbers of two widths.
+    first = items.where("l_partkey % 5 < 2").selectExpr("l_orderkey", "l_linenumber + 1 AS line", "l_partkey AS src")
+    following = items.selectExpr("l_orderkey", "l_linenumber AS line", "int(l_partkey) AS dst")
+    links = first.join(following, ["l_orderkey", "line"])
+    run = lt.rank_converged(lt.Graph.from_tables(links, parts.selectExpr("p_partkey AS node_id")))
+    assert [step.delta for step in run.steps] == [1319483, 451332, 150015, 50066, 16023, 4680, 907, 3, 0]
+    assert [node for _, node, _ in tuples(lt.top_k(run.ranks, 3))] == ["509", "586", "81"]
+
+
 def test_a_fixed_run_goes_on_after_it_has_settled(spark):
     assert [step.delta for step in lt.rank_fixed(graph_of(spark, STAR), 5).steps][2:] == [0, 0, 0]
 

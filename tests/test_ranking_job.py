@@ -115,14 +115,14 @@ def test_a_stop_after_the_last_step_adds_no_step(spark, tmp_path, monkeypatch, i
     assert by_key(resumed.run.ranks)["h"] == approx(0.133125)
 
 
-def test_snapshots_of_another_layout_can_be_checked_and_resumed(spark, tmp_path):
+def test_snapshots_of_another_layout_can_be_checked_and_resumed(spark, tmp_path, capsys):
     # The damaged lines are made up for the test.
     for name, text in {"input1": "a\t0.5 b\nb\t0.5\nc\tNaN\n", "input2": "a\t0."}.items():
         (tmp_path / "temp" / name).mkdir(parents=True)
         (tmp_path / "temp" / name / "part-r-00000").write_text(text)
     arguments = [str(tmp_path / "temp"), "--prefix", "input"]
-    with pytest.raises(FileNotFoundError):
-        cli.main(["resume", *arguments, str(tmp_path / "out")])
+    assert cli.main(["resume", *arguments, str(tmp_path / "out")]) == cli.REFUSED
+    assert "holds no finished snapshot" in capsys.readouterr().err
     (tmp_path / "temp" / "input1" / "_SUCCESS").touch()
 
     assert cli.main(["check-snapshots", *arguments, str(tmp_path / "check")]) == cli.PROBLEMS_FOUND

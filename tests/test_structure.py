@@ -12,6 +12,7 @@ from linktide.operators.cocitation import cocited_nodes
 from linktide.operators.communities import link_communities
 from linktide.operators.mirrors import mirror_pairs
 from linktide.operators.within_sites import ranks_within_sites
+from linktide.plans import propagation
 from linktide.plans.literals import literal_table
 from linktide.plans.loop import LinkLoop
 from linktide.sources.crawl import CrawlData
@@ -81,6 +82,29 @@ def test_depths_and_pruning_stay_exact_over_skip_links(spark, both_plans, tmp_pa
     assert len(passes) < 90
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_skip_links_change_no_result_on_a_tangle_of_chains(spark, tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(propagation, "SHALLOW_PASSES", 1)
+    chance, edges = random.Random(seed), []
+    for number, (start, end) in enumerate(brute_force.random_edges(seed, 22, 26)):
+        chain = list(pairwise([start, *path(f"chain{number}-", chance.randint(0, 9)), end]))
+        edges += chain + ([(dst, src) for src, dst in chain] if chance.random() < 0.25 else [])
+    data_dir = write_data_set(tmp_path, crawl_links=edges, topic_picks=[("x", f"n{number}") for number in range(4)])
+    assert_same_rows(structure.link_depth(spark, data_dir), run_sql(structure_sql.LINK_DEPTH, data_dir))
+    assert_same_rows(structure.prune_dead_ends(spark, data_dir), run_sql(structure_sql.PRUNE_DEAD_ENDS, data_dir))
+    assert by_key(structure.bow_tie(spark, data_dir)) == brute_force.bow_tie(edges, brute_force.ends_of(edges))
+    assert by_key(structure.rank_traps(spark, data_dir)) == brute_force.traps(edges)
+
+
+def test_pages_with_next_and_previous_links_are_crossed_quickly(spark, tmp_path, passes):
+    pages = path("page", 500)
+    edges = [*pairwise(pages), *pairwise(reversed(pages)), *((page, f"item on {page}") for page in pages)]
+    data_dir = write_data_set(tmp_path, crawl_links=edges, topic_picks=[("x", pages[30]), ("x", pages[430])])
+    assert_same_rows(structure.link_depth(spark, data_dir), run_sql(structure_sql.LINK_DEPTH, data_dir))
+    assert by_key(structure.bow_tie(spark, data_dir)) == brute_force.bow_tie(edges, brute_force.ends_of(edges))
+    assert len(passes) < 90
+
+
 def test_redirect_chains_of_any_length(spark, both_plans):
     chain, loop = path("chain", 300), path("loop", 37)
     redirects = [*pairwise([*chain, "end"]), *pairwise(["entry", *loop, loop[0]]), ("self", "self"), ("end", None)]
