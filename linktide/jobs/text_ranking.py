@@ -36,7 +36,7 @@ def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Rank until the ranks settle, and publish only the step count, the timings and the ten best nodes."""
     output = output_folder(spark, output_dir, "run_report")
     text = read_adjacency(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"))
-    run = rank.rank_converged(text.graph)
+    run = rank.rank_converged(text.graph, trace=False)
     write_run_report(run, f"{output}/{RUN_REPORT}")
     return rank.run_report(run)
 
@@ -54,7 +54,7 @@ def rank_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the settled ranks, without writing any report."""
-    return rank.rank_converged(_stored_graph(spark, data_dir)).ranks
+    return rank.rank_converged(_stored_graph(spark, data_dir), trace=False).ranks
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linktide.functions.text import no_links
 from linktide.operators.graph import Graph
 from linktide.plans.ordering import SLICE, sorted_slices
-from linktide.plans.skew import hot_keys
+from linktide.plans.skew import SALT, hot_keys
 
 
 def explode_edges(lists: DataFrame) -> DataFrame:
@@ -55,8 +55,8 @@ def attach_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     hubs = hot_keys(edges, "node_id")
     lists = edges.where(~hubs.holds("node_id")).groupBy("node_id").agg(sorted_targets)
     if hubs:
-        pieces = sorted_slices(edges.where(hubs.holds("node_id")), ["node_id", "dst"])
-        pieces = pieces.groupBy("node_id", SLICE).agg(sorted_targets)
+        salted = hubs.scatter(edges.where(hubs.holds("node_id")), "node_id")
+        pieces = sorted_slices(salted, ["node_id", "dst", SALT]).groupBy("node_id", SLICE).agg(sorted_targets)
         in_order = F.sort_array(F.collect_list(F.struct(SLICE, "links")))
         lists = lists.unionByName(pieces.groupBy("node_id").agg(F.flatten(in_order["links"]).alias("links")))
     return nodes.join(lists, "node_id", "left").withColumn("links", F.coalesce("links", no_links()))

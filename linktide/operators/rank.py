@@ -24,14 +24,17 @@ from linktide.operators.surfer import (
     TOLERANCE,
     Score,
     damped_step,
+    is_large,
     require_finite,
     require_positive,
+    with_dead_ends,
     with_out_weights,
+    without_dead_ends,
 )
 from linktide.plans.literals import literal_table
 from linktide.plans.loop import LinkLoop
 from linktide.plans.skew import hot_keys, salted_join
-from linktide.plans.staging import checkpoint
+from linktide.plans.staging import Staged, checkpoint
 
 TIMED_STEPS = 10
 
@@ -41,11 +44,11 @@ _log = logging.getLogger(__name__)
 
 
 class StepSummary(NamedTuple):
-    """``delta`` sums each node's change in whole tolerances; it is None if that overflows."""
+    """``delta`` sums each node's change in whole tolerances. A figure is None if unknown or too large."""
 
     iteration: int
     delta: int | None
-    total_rank: float
+    total_rank: float | None
     elapsed_seconds: float
 
 
@@ -125,7 +128,9 @@ def rank_fixed(
     nodes with their ranks, which can be read until it returns.
     """
     require_positive("iterations", iterations)
-    return _run(graph.keyed(), damping, initial, tol, after_step, lambda steps: len(steps) == iterations)
+    keyed = graph.keyed()
+    runner = _Runner(keyed, damping, tol, lambda step: step.iteration == iterations)
+    return runner.finish(starting_ranks(keyed, initial, damping), after_step)
 
 
 def rank_converged(
@@ -135,23 +140,28 @@ def rank_converged(
     initial: float | DataFrame = INITIAL_RANK,
     max_iterations: int | None = None,
     after_step: StepHook | None = None,
+    trace: bool = True,
 ) -> Run:
     """Stop after the first step that moves every rank by less than ``tol``.
 
     Damping guarantees that such a step comes. A run cut short by ``max_iterations`` is not
     ``converged``. The tolerance is absolute while ranks shrink as 1/N, so scale it to a large graph
     or use :func:`linktide.operators.settling.settled_ranks`.
+
+    Without ``trace``, a large graph gets the same ranks faster, but the deltas and totals of all
+    steps but the last are unknown.
     """
     if max_iterations is not None:
         require_positive("max_iterations", max_iterations)
     keyed = graph.keyed()
-
-    def is_over(steps: list[StepSummary]) -> bool:
-        if not steps:
-            return keyed.node_count == 0
-        return steps[-1].delta == 0 or len(steps) == max_iterations
-
-    return _run(keyed, damping, initial, tol, after_step, is_over)
+    runner = _Runner(keyed, damping, tol, lambda step: step.delta == 0 or step.iteration == max_iterations)
+    start = starting_ranks(keyed, initial, damping)
+    if keyed.node_count == 0:
+        return Run(keyed.named(start), ())
+    if trace or after_step or not is_large(keyed):
+        return runner.finish(start, after_step)
+    run = runner.finish(runner.skip_ahead(start))
+    return Run(run.ranks, (*(step._replace(delta=None, total_rank=None) for step in run.steps[:-1]), run.steps[-1]))
 
 
 def convergence_trace(run: Run) -> DataFrame:
@@ -173,33 +183,55 @@ def starting_ranks(graph: KeyedGraph, initial: float | DataFrame, damping: float
     return saved.select("id", F.coalesce("rank", F.lit((1 - damping) * graph.even_share)).alias("rank"))
 
 
-def _run(
-    graph: KeyedGraph,
-    damping: float,
-    initial: float | DataFrame,
-    tol: float,
-    after_step: StepHook | None,
-    is_over: Callable[[list[StepSummary]], bool],
-) -> Run:
-    """Each step is one Spark job, which measures the change while it writes the checkpoint."""
-    require_positive("tol", tol)
-    scores = [Score("rank", graph.even_share, damping)]
-    units = whole_units(F.col("rank") - F.col("previous"), tol)
-    metrics = {"delta": F.try_sum(units), "total_rank": or_zero(F.sum("rank"))}
-    steps: list[StepSummary] = []
-    started = time.monotonic()
-    with LinkLoop(graph.links, graph.size) as loop:
-        state = loop.commit(with_out_weights(graph, loop.align(starting_ranks(graph, initial, damping)), scores)).rows
+class _Runner:
+    """Takes steps until ``is_last`` says so. Each is one Spark job, which measures while it checkpoints."""
+
+    def __init__(self, graph: KeyedGraph, damping: float, tol: float, is_last: Callable[[StepSummary], bool]):
+        require_positive("tol", tol)
+        self._graph = graph
+        self._score = Score("rank", graph.even_share, damping)
+        units = whole_units(F.col("rank") - F.col("previous"), tol)
+        self._metrics = {"delta": F.try_sum(units), "total_rank": or_zero(F.sum("rank"))}
+        self._is_last = is_last
+        self._steps: list[StepSummary] = []
+        self._started = time.monotonic()
+
+    def skip_ahead(self, start: DataFrame) -> DataFrame:
+        """Step the nodes with links alone, and return ranks from which :meth:`finish` can take over.
+
+        The whole graph cannot settle before those nodes do. Their last two steps are taken back:
+        one to give the dead ends their ranks, and one to measure how far these move.
+        """
+        inner = without_dead_ends(self._graph, start, self._score)
+        with LinkLoop(inner.links, inner.size) as loop:
+            state = self._iterate(loop, loop.align(inner.nodes), None)
+        del self._steps[-2:]
+        return with_dead_ends(self._graph, state.selectExpr("id", "earlier AS rank")) if self._steps else start
+
+    def finish(self, start: DataFrame, after_step: StepHook | None = None) -> Run:
+        """Step all nodes to the end."""
+        graph = self._graph
+        with LinkLoop(graph.links, graph.size) as loop:
+            state = self._iterate(loop, with_out_weights(graph, loop.align(start), [self._score]), after_step)
+        return Run(graph.named(state.select("id", "rank")), tuple(self._steps))
+
+    def _iterate(self, loop: LinkLoop, start: DataFrame, after_step: StepHook | None) -> DataFrame:
+        state = loop.commit(start.withColumn("previous", F.lit(None).cast("double"))).rows
         # Partitioned like the state, so that naming the ranks after each step takes no shuffle.
-        names = checkpoint(loop.align(graph.nodes)).rows if after_step else None
-        while not is_over(steps):
-            nodes = state.selectExpr("id", "out_weight", "rank AS previous")
-            done = loop.commit(damped_step(loop, nodes, state, scores), **metrics)
-            state, total_rank = done.rows, done.metrics["total_rank"]
-            require_finite(total_rank)
-            delta = done.metrics["delta"] if done.count else 0
-            steps.append(StepSummary(len(steps) + 1, delta, total_rank, time.monotonic() - started))
-            _log.info("step %d: delta %s, total rank %g, %.1f seconds so far", *steps[-1])
+        names = checkpoint(loop.align(self._graph.nodes)).rows if after_step else None
+        while True:
+            nodes = state.selectExpr("id", "out_weight", "previous AS earlier", "rank AS previous")
+            done = loop.commit(damped_step(loop, nodes, state, [self._score]), **self._metrics)
+            state, step = done.rows, self._record(done)
             if after_step:
-                after_step(len(steps), names.join(state.select("id", "rank").hint("shuffle_hash"), "id").drop("id"))
-    return Run(graph.named(state.select("id", "rank")), tuple(steps))
+                after_step(step.iteration, names.join(state.select("id", "rank").hint("shuffle_hash"), "id").drop("id"))
+            if self._is_last(step):
+                return state
+
+    def _record(self, done: Staged) -> StepSummary:
+        total_rank = done.metrics["total_rank"]
+        require_finite(total_rank)
+        delta = done.metrics["delta"] if done.count else 0
+        self._steps.append(StepSummary(len(self._steps) + 1, delta, total_rank, time.monotonic() - self._started))
+        _log.info("step %d over %d nodes: delta %s", len(self._steps), done.count, delta)
+        return self._steps[-1]

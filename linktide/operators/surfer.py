@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from linktide.functions.numbers import or_zero
 from linktide.operators.graph import KeyedGraph
 from linktide.plans.loop import LinkLoop
+from linktide.plans.skew import salted_join
+from linktide.plans.staging import stage
 
 # The model's defaults: the chance of following a link, the starting rank and the stop tolerance.
 DAMPING = 0.85
@@ -21,6 +23,9 @@ TOLERANCE = 0.001
 
 FIXED_STEPS = 10
 
+# From about this size on, leaving dead ends out of a long run saves more than it costs.
+LARGE_GRAPH_LINKS = 500_000
+
 
 @dataclass(frozen=True, eq=False)
 class Score:
@@ -69,7 +74,27 @@ def with_out_weights(graph: KeyedGraph, state: DataFrame, scores: Sequence[Score
     totals = graph.links.groupBy(F.col("src").alias("id")).agg(
         *(F.nullif(F.sum(weight), F.lit(0)).alias(name) for name, weight in weights.items())
     )
-    return state.join(totals.hint("shuffle_hash"), "id", "left")
+    return state.join(totals, "id", "left")
+
+
+def is_large(graph: KeyedGraph) -> bool:
+    return graph.link_count >= LARGE_GRAPH_LINKS
+
+
+def without_dead_ends(graph: KeyedGraph, start: DataFrame, score: Score) -> KeyedGraph:
+    """The nodes that have links, with their starting state, and the links among them.
+
+    Most of a web graph is dead ends. They affect no other node, and their own rank follows from the
+    others' in a single step, so a long run needs them only at its end (Lee et al., 2003).
+    """
+    nodes = stage(with_out_weights(graph, start, [score]).dropna(subset=score.out_weight))
+    links = stage(salted_join(graph.links, nodes.rows.selectExpr("id AS dst"), "dst", "left_semi", graph.hubs("dst")))
+    return KeyedGraph(nodes.rows, links.rows, nodes.count, links.count)
+
+
+def with_dead_ends(graph: KeyedGraph, ranks: DataFrame) -> DataFrame:
+    """Extend ``(id, rank)`` to all nodes. The next step gives the added ones their true rank."""
+    return graph.nodes.select("id").join(ranks, "id", "left").fillna(0.0)
 
 
 def damped_step(loop: LinkLoop, nodes: DataFrame, state: DataFrame, scores: Sequence[Score]) -> DataFrame:

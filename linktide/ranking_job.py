@@ -147,7 +147,7 @@ def _iterate(
     """The steps that remain after step ``start``."""
     options = {"damping": settings.damping, "tol": settings.tolerance, "initial": initial, "after_step": after_step}
     if settings.iterations <= 0:
-        return rank_converged(graph, **options)
+        return rank_converged(graph, trace=False, **options)
     if settings.iterations < start:
         raise ValueError(f"the snapshots are at step {start}, beyond the {settings.iterations} steps asked for")
     if settings.iterations == start:

@@ -51,6 +51,26 @@ def test_a_run_stops_when_every_rank_moves_less_than_the_tolerance(spark, text,
     assert by_key(run.ranks) == approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize(
+    ("text", "options"),
+    [
+        (MIXED, {}),
+        (STAR, {}),
+        ("a", {}),
+        ("a b / b c / c", {}),
+        (MIXED, {"max_iterations": 1}),
+        (MIXED, {"max_iterations": 3}),
+        ("/".join(f"{n} {n} sink" for n in range(200)), {}),
+    ],
+    ids=["mixed", "star", "single", "chain", "one_step", "three_steps", "dead_end_settles_last"],
+)
+def test_leaving_dead_ends_for_last_changes_neither_ranks_nor_the_stop(spark, as_if_large, text, options):
+    graph = graph_of(spark, text)
+    traced, fast = (lt.rank_converged(graph, trace=trace, **options) for trace in (True, False))
+    assert [step.delta for step in fast.steps] == [None] * (traced.iterations - 1) + [traced.steps[-1].delta]
+    assert by_key(fast.ranks) == approx(by_key(traced.ranks), rel=1e-12)
+
+
 def test_the_trace_counts_whole_tolerances(spark):
     trace = by_key(lt.convergence_trace(lt.rank_converged(graph_of(spark, STAR))))
     assert trace == {1: (4473, approx(2.7)), 2: (2454, approx(0.245625)), 3: (0, approx(0.245625))}
