@@ -33,7 +33,7 @@ from linktide.operators.surfer import (
 )
 from linktide.plans.literals import literal_table
 from linktide.plans.loop import LinkLoop
-from linktide.plans.skew import hot_keys, salted_join
+from linktide.plans.skew import salted_join
 from linktide.plans.staging import Staged, checkpoint
 
 TIMED_STEPS = 10
@@ -82,23 +82,16 @@ def init_ranks(graph: Graph, initial: float = INITIAL_RANK) -> DataFrame:
 
 
 def contributions(graph: Graph, ranks: DataFrame) -> DataFrame:
-    """What each source sends to each of its targets: ``(src, dst, copies, contribution)``.
-
-    A node's rank is split evenly over its links, and ``contribution`` covers all copies of a link.
-    """
-    links = graph.edges.groupBy("src", "dst").agg(F.count("*").alias("copies"))
-    degrees = graph.edges.groupBy("src").agg(F.count("*").alias("out_degree"))
-    senders = degrees.join(ranks.select(F.col("node_id").alias("src"), "rank"), "src")
-    sent = salted_join(links, senders, "src", hot=hot_keys(graph.edges, "src"))
-    return sent.selectExpr("src", "dst", "copies", "rank * copies / out_degree AS contribution")
+    """Split each node's rank evenly over its links: one ``(src, dst, contribution)`` row per link."""
+    edges = graph.edges.select("src", "dst")
+    senders = edges.groupBy("src").count().join(ranks.selectExpr("node_id AS src", "rank"), "src")
+    return salted_join(edges, senders.selectExpr("src", "rank / count AS contribution"), "src")
 
 
 def inbound_mass(sent: DataFrame) -> DataFrame:
-    """Sum contributions by target: ``(node_id, in_links, mass)``. A row without ``copies`` is one link."""
-    in_links = F.sum("copies") if "copies" in sent.columns else F.count("*")
-    return sent.groupBy(F.col("dst").alias("node_id")).agg(
-        in_links.alias("in_links"), F.sum("contribution").alias("mass")
-    )
+    """Sum contributions by target: ``(node_id, in_links, mass)``."""
+    by_target = sent.groupBy(F.col("dst").alias("node_id"))
+    return by_target.agg(F.count("*").alias("in_links"), F.sum("contribution").alias("mass"))
 
 
 def apply_mass(nodes: DataFrame, mass: DataFrame, damping: float = DAMPING) -> DataFrame:

@@ -22,9 +22,8 @@ def node_sites(nodes: DataFrame) -> DataFrame:
 
 
 def sited_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The distinct link rows whose ends both have a site, with ``copies``, ``src_site`` and ``dst_site``."""
-    links = links.where(has_both_ends())
-    sited = links.groupBy(*links.columns).agg(F.count("*").alias("copies"))
+    """The link rows whose ends both have a site, with ``src_site`` and ``dst_site``."""
+    sited = links = links.where(has_both_ends())
     for end in ("src", "dst"):
         sited = salted_join(sited, node_sites(nodes).toDF(end, f"{end}_site"), end, hot=hot_keys(links, end))
     return sited
@@ -33,7 +32,7 @@ def sited_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def site_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(src, dst, weight)``: how many links lead from each site to each other site."""
     crossing = sited_links(links.select("src", "dst"), nodes).where("src_site <> dst_site")
-    return crossing.groupBy("src_site", "dst_site").agg(F.sum("copies")).toDF("src", "dst", "weight")
+    return crossing.groupBy("src_site", "dst_site").count().toDF("src", "dst", "weight")
 
 
 def rank_sites(links: DataFrame, nodes: DataFrame, steps: int = FIXED_STEPS) -> DataFrame:

@@ -50,7 +50,7 @@ def ranks_within_sites(
     score = Score("rank", 1.0 / F.col("pages"), damping)
     pages = node_sites(nodes)
     inner = sited_links(links.select("src", "dst"), nodes).where("src_site = dst_site")
-    inner = materialize(inner.selectExpr("src", "dst", "copies", "src_site AS site_id"))
+    inner = materialize(inner.groupBy("src", "dst", "src_site").count().toDF("src", "dst", "site_id", "copies"))
     rows = pages.selectExpr("site_id", "true AS is_page").union(inner.selectExpr("site_id", "false"))
     is_large = F.col("rows") > small_site_rows
     sizes = rows.groupBy("site_id").agg(F.count("*").alias("rows"), F.count_if("is_page").alias("pages"))

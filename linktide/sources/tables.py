@@ -53,8 +53,8 @@ class _Version(NamedTuple):
 class VersionedTable:
     """A keyed Parquet table that changes in numbered versions, one folder each.
 
-    A version holds either the full table or only the rows that changed, so a merge costs as much
-    as its changes. It counts once its folder is marked finished: readers never see half a merge,
+    A version holds either the full table or only the rows that changed, so most merges write no
+    more than that. It counts once its folder is marked finished: readers never see half a merge,
     and a stopped writer leaves the table as it was. Writing a version that exists does nothing,
     which makes a replayed micro-batch harmless. There must be only one writer at a time.
     """

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from linktide.functions.text import join_links
 from linktide.plans.literals import literal_table
 from linktide.plans.skew import salted_join
-from linktide.sources.adjacency import parse_declarations
+from linktide.sources.lines import filter_records
 from linktide.sources.snapshots import line_problem, parse_state
 
 _PLACE = ["file_name", "line_no"]
+_UNDECLARED = "undeclared_target"
 
 
 def adjacency_problems(lines: DataFrame) -> DataFrame:
@@ -22,32 +23,29 @@ def adjacency_problems(lines: DataFrame) -> DataFrame:
     ``problem`` is ``repeated_node`` if all its lists agree, ``conflicting_node`` if they differ,
     and ``undeclared_target`` if it is only linked to.
     """
-    declarations = parse_declarations(lines).withColumn("place", F.struct(*_PLACE))
-    occurrences = [F.count("*").alias("occurrences"), F.min("place").alias("first")]
-    declared = (
-        declarations.select("node_id", "place", F.unhex(F.sha2(join_links("links"), 256)).alias("digest"))
-        .groupBy("node_id")
-        .agg(*occurrences, (F.min("digest") == F.max("digest")).alias("agree"))
+    declares, place = F.col("declares"), F.struct(*_PLACE)
+    declarations = F.count_if(declares)
+    problem = (
+        F.when(declarations == 0, _UNDECLARED)
+        .when(F.min("digest") != F.max("digest"), "conflicting_node")
+        .when(declarations > 1, "repeated_node")
     )
-    targets = declarations.select(F.explode("links").alias("node_id"), "place").groupBy("node_id")
-    undeclared = targets.agg(*occurrences).join(declared, "node_id", "left_anti")
-    repeated = declared.where("occurrences > 1").withColumn(
-        "problem", F.when(F.col("agree"), "repeated_node").otherwise("conflicting_node")
+    findings = (
+        _mentions(lines)
+        .groupBy("node_id")
+        .agg(
+            problem.alias("problem"),
+            F.when(declarations > 0, declarations).otherwise(F.count("*")).alias("occurrences"),
+            F.coalesce(F.min(F.when(declares, place)), F.min(place)).alias("first"),
+        )
     )
-    problems = repeated.drop("agree").unionByName(undeclared.withColumn("problem", F.lit("undeclared_target")))
-    return problems.select("node_id", "problem", "occurrences", "first.*")
+    return findings.dropna(subset="problem").select("node_id", "problem", "occurrences", "first.*")
 
 
 def offending_lines(lines: DataFrame, problems: DataFrame) -> DataFrame:
     """Each line involved in a problem, once per kind of problem, with the ``node_ids`` on it that have it."""
-    declarations = parse_declarations(lines)
-    undeclared = F.col("problem") == "undeclared_target"
-    problems = problems.select("node_id", "problem")
-    heads = declarations.select(*_PLACE, "node_id")
-    targets = declarations.select(*_PLACE, F.explode("links").alias("node_id"))
-    findings = salted_join(heads, problems.where(~undeclared), "node_id").unionByName(
-        salted_join(targets, problems.where(undeclared), "node_id")
-    )
+    wanted = problems.select("node_id", (F.col("problem") != _UNDECLARED).alias("declares"), "problem")
+    findings = salted_join(_mentions(lines).drop("digest"), wanted, ["node_id", "declares"])
     by_line = findings.groupBy(*_PLACE, "problem").agg(F.sort_array(F.collect_set("node_id")).alias("node_ids"))
     return lines.join(by_line, _PLACE)
 
@@ -81,3 +79,11 @@ def snapshot_audit(lines: DataFrame, finished: Sequence[int]) -> DataFrame:
     known = literal_table(lines.sparkSession, [(step,) for step in finished], "step bigint")
     counts = known.join(line_counts, "step", "full").join(id_counts, "step", "left").fillna(0)
     return counts.select("step", F.col("step").isin(*finished).alias("finished"), *counts.columns[1:])
+
+
+def _mentions(lines: DataFrame) -> DataFrame:
+    """One row per token, with whether it ``declares`` its node, and if so a ``digest`` of its line's tokens."""
+    records = filter_records(lines).withColumn("digest", F.unhex(F.sha2(join_links("tokens"), 256)))
+    tokens = records.select(*_PLACE, "digest", F.posexplode("tokens").alias("index", "node_id"))
+    declares = F.col("index") == 0
+    return tokens.withColumns({"declares": declares, "digest": F.when(declares, F.col("digest"))}).drop("index")

@@ -13,8 +13,9 @@ from linktide.functions.time import micros, more_than_after, time_slot
 from linktide.operators.history import SHORT_LIFE, short_lived_links
 from linktide.plans.literals import literal_table
 from linktide.plans.skew import salted_join
-from linktide.plans.staging import materialize, stage
+from linktide.plans.staging import Staged, materialize, stage
 from linktide.sources.feeds import EVENT_ORDER, LINK, is_add, valid_events
+from linktide.sources.tables import DELETED
 from linktide.streaming.base import LinkEventJob, StreamJob, first_deliveries
 
 BURST_GAP = timedelta(minutes=30)
@@ -47,21 +48,29 @@ class LinkBursts(LinkEventJob):
         spans = batch.selectExpr("dst", "slot", "event_at AS started_at", "event_at AS ended_at", "1 AS adds")
         self.slots.accumulate(spans, version, started_at=F.min("started_at"), ended_at=F.max("ended_at"))
         self.sources.merge(batch.drop("event_at").distinct(), version)
-
         bursts = stage(self._changed_bursts(batch), first=F.min("slot"), last=F.max("slot"))
-        sources = self.sources.read().where(F.col("slot").between(bursts.metrics["first"], bursts.metrics["last"]))
-        counted = salted_join(sources, bursts.rows, ["dst", "slot"]).groupBy("dst", "started_at", "ended_at", "adds")
-        raised = counted.agg(F.count_distinct("src").alias("sources")).where(F.col("sources") >= self._min_sources)
-
-        earlier = self.alerts.read(before=version).withColumn("slot", time_slot("started_at", self._gap))
-        starts = bursts.rows.selectExpr("dst", "slot", "started_at AS new_start")
-        absorbed = earlier.join(starts, ["dst", "slot"]).where("started_at <> new_start").select(*raised.columns)
-        changes = raised.withColumn("deleted", F.lit(False)).union(absorbed.withColumn("deleted", F.lit(True)))
-        self.alerts.merge(changes, version)
+        self.alerts.merge(self._raised(bursts).unionByName(self._absorbed(bursts.rows, version)), version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _raised(self, bursts: Staged) -> DataFrame:
+        """The alerts for those bursts that have enough distinct sources."""
+        sources = self.sources.read().where(F.col("slot").between(bursts.metrics["first"], bursts.metrics["last"]))
+        return (
+            salted_join(sources, bursts.rows, ["dst", "slot"])
+            .groupBy("dst", "started_at", "ended_at", "adds")
+            .agg(F.count_distinct("src").alias("sources"), F.lit(False).alias(DELETED))
+            .where(F.col("sources") >= self._min_sources)
+        )
+
+    def _absorbed(self, bursts: DataFrame, version: int) -> DataFrame:
+        """Deletions of the earlier alerts whose burst now starts sooner."""
+        earlier = self.alerts.read(before=version)
+        starts = bursts.selectExpr("dst", "slot", "started_at AS new_start")
+        placed = earlier.withColumn("slot", time_slot("started_at", self._gap)).join(starts, ["dst", "slot"])
+        return placed.where("started_at <> new_start").select(*earlier.columns, F.lit(True).alias(DELETED))
+
     def _changed_bursts(self, batch: DataFrame) -> DataFrame:
         """The slots of the bursts that the batch touches and that have enough adds, with each burst's totals."""
         touched = batch.select("dst", "slot").distinct().withColumn("touched", F.lit(True))

@@ -143,7 +143,7 @@ def test_senseless_options_are_refused(spark, options):
 
 def test_repeated_links_and_self_links_each_carry_a_share(spark, both_plans):
     sent = lt.contributions(graph_of(spark, "a a b b b b c / b a / c"), ranks_of(spark, a=6.0, b=1.0, c=9.0))
-    assert tuples(sent) == [("a", "a", 1, 1.0), ("a", "b", 4, 4.0), ("a", "c", 1, 1.0), ("b", "a", 1, 1.0)]
+    assert tuples(sent) == [("a", "a", 1.0), *[("a", "b", 1.0)] * 4, ("a", "c", 1.0), ("b", "a", 1.0)]
     assert by_key(lt.inbound_mass(sent)) == {"a": (2, 2.0), "b": (4, 4.0), "c": (1, 1.0)}
 
 
