@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Intermediate data is freed when it ends."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "jobs":
-        print("\n".join(f"{name:28}{inspect.getdoc(job)}" for name, job in jobs_by_name().items()))
+        print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs_by_name().items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("linktide").setLevel(logging.INFO)

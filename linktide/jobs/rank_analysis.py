@@ -10,17 +10,17 @@ from linktide.sources.crawl import CrawlData
 
 
 def contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each node's saved rank evenly over its links."""
+    """Show what travels along every single link of the newest snapshot, before damping."""
     return lists.list_contributions(CrawlData(spark, data_dir).latest_state())
 
 
 def inbound_mass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the rank that arrives at each link target."""
+    """Total the links and the rank that each target receives in the newest snapshot, before damping."""
     return rank.inbound_mass(contributions(spark, data_dir))
 
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each node's rank by the three sources that send it the most."""
+    """Answer why a node ranks as it does, by naming its three strongest sources and their shares."""
     return comparison.top_contributors(CrawlData(spark, data_dir).latest_state())
 
 
@@ -30,40 +30,52 @@ def ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten best nodes of every finished snapshot."""
+    """Follow the leaders through a run: the first ten positions at each finished step."""
     return order.top_k_by_step(CrawlData(spark, data_dir).ranks())
 
 
 def rank_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each rank moved between the two newest finished snapshots."""
+    """Put each node's last two saved ranks side by side, to find where a run is still moving.
+
+    A rank that a snapshot lacks counts as 0.
+    """
     data = CrawlData(spark, data_dir)
     return comparison.rank_diff(data.ranks(data.finished_steps[-2:-1]), data.latest_ranks())
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many places each node rose or fell between the two newest finished snapshots."""
+    """Compare each node's last two positions, which matter to consumers more than the values do.
+
+    Equal ranks share a position. A node that only one of the snapshots has gets no row.
+    """
     data = CrawlData(spark, data_dir)
     steps = data.finished_steps[-2:]
     return comparison.rank_movers(data.ranks(steps), steps)
 
 
 def ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether the order of nodes has stabilised between snapshots, even while the values still move."""
+    """Compare the order in successive snapshots, since a run can be stopped once that holds still.
+
+    Returns the rank correlation of their common nodes and the overlap of their top hundred.
+    """
     data = CrawlData(spark, data_dir)
     return comparison.ranking_agreement(data.ranks(), data.finished_steps)
 
 
 def rank_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how unevenly rank is spread over the nodes of each snapshot."""
+    """Give each snapshot's Gini coefficient and the shares of its best 1% and 10% of nodes."""
     return comparison.rank_concentration(CrawlData(spark, data_dir).ranks())
 
 
 def rank_mass_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each snapshot's total rank: what dead ends will lose, and whether the next total fits."""
+    """Check that a run's totals add up: each step's total predicts the next, less what dead ends hold.
+
+    Returns both the predicted and the found total, so a gap points to a damaged snapshot.
+    """
     data = CrawlData(spark, data_dir)
     return comparison.mass_audit(data.state(), data.finished_steps)
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the rank thresholds that divide each snapshot's nodes into tiers."""
+    """Find cut-offs for rank tiers, from the lower quartile to the top thousandth, without a sort."""
     return sketches.rank_quantiles(CrawlData(spark, data_dir).ranks())

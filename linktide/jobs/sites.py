@@ -10,42 +10,42 @@ from linktide.sources.crawl import CrawlData
 
 
 def rank_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse pages into their sites, and rank the sites by the links between them."""
+    """Score whole sites, with ten steps on the graph of the links that cross from one site to another."""
     data = CrawlData(spark, data_dir)
     return sites.with_hosts(sites.rank_sites(data.links, data.nodes), data.table("crawl_sites"))
 
 
 def rank_within_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each site's pages by its internal links alone."""
+    """Find each site's own most important pages, by settling it as a graph apart from all others."""
     data = CrawlData(spark, data_dir)
     return ranks_within_sites(data.links, data.nodes)
 
 
 def site_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the saved ranks by site, and name each site's best page."""
+    """Summarise the newest saved ranks per site: how many, their total and share, and the top page."""
     data = CrawlData(spark, data_dir)
     return sites.with_hosts(sites.site_rank_totals(data.latest_ranks(), data.nodes), data.table("crawl_sites"))
 
 
 def site_link_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of sites that link to each other."""
+    """Look for traded links: mutually linked sites, and how much of their outward linking the trade is."""
     data = CrawlData(spark, data_dir)
     return sites.link_exchanges(data.links, data.nodes)
 
 
 def broken_link_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much rank each site wastes on links to pages that are gone."""
+    """Tell site owners how many of their links end at a 404 or 410, and what saved rank those carry."""
     data = CrawlData(spark, data_dir)
     return sites.broken_link_loss(data.latest_state(), data.nodes)
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose which unfetched pages to fetch next: the best-ranked first, at most three per site."""
+    """Queue the never-fetched pages by saved rank, taking no more than three from a site, out of politeness."""
     data = CrawlData(spark, data_dir)
     return sites.crawl_frontier(data.latest_ranks(), data.nodes)
 
 
 def approx_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many outside pages and sites link to each site, per month and overall."""
+    """Gauge each site's reach by the distinct foreign pages and sites that link to it, monthly and in all."""
     data = CrawlData(spark, data_dir)
     return sketches.referrers(data.links, data.nodes)

@@ -21,7 +21,10 @@ from linktide.sources.validation import snapshot_audit
 
 
 def read_rank_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load all finished text snapshots into one typed table, partitioned by step."""
+    """Make a run's history queryable, as a ``state`` table with a partition per finished step.
+
+    Lines without a usable rank go to ``quarantine``.
+    """
     output = output_folder(spark, output_dir, "read_rank_state")
     folder = _restore(spark, data_dir, output)
     state = snapshots.saved_state(_screened_lines(folder, folder.finished_steps(), output))
@@ -29,7 +32,11 @@ def read_rank_state(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def validate_rank_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit every snapshot, finished or not, and quarantine the lines with a missing or bad rank."""
+    """Count the damaged lines, repeated nodes and lineless targets of each snapshot.
+
+    Unfinished snapshots are included, so the result shows where a run can safely be resumed. Lines
+    without a usable rank go to ``quarantine`` with their file and line number.
+    """
     output = output_folder(spark, output_dir, "validate_rank_state")
     data = CrawlData(spark, data_dir)
     lines = data.table("rank_state_lines")
@@ -38,7 +45,10 @@ def validate_rank_state(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def rank_step(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Advance the newest finished snapshot by one step, and return what the next snapshot holds."""
+    """Take a single step from the newest finished snapshot, and save it as the next one.
+
+    A half-written snapshot of that step is set aside. Returns the new snapshot as read back.
+    """
     output = output_folder(spark, output_dir, "rank_step")
     folder = _restore(spark, data_dir, output)
     newest = folder.finished_steps()[-1:]
@@ -49,7 +59,11 @@ def rank_step(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def rank_resume_saved(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take over a stopped run at its newest finished snapshot, settle the ranks and publish the ranking."""
+    """Finish a run that someone else left, without repeating the steps that it completed.
+
+    Writes the ranking and the run report. Returns the settled ranks, the step that they were resumed
+    from and the number of further steps; no rows if no snapshot is finished.
+    """
     output = output_folder(spark, output_dir, "rank_resume_saved")
     folder = _restore(spark, data_dir, output)
     if not folder.finished_steps():
@@ -60,7 +74,11 @@ def rank_resume_saved(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def convergence_delta(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Measure the change between successive finished snapshots, and decide whether the run has settled."""
+    """Apply the stop rule to saved snapshots, each against the finished one before it.
+
+    Returns the summed change in whole tolerances, which is 0 once a run has converged. Lines without a
+    usable rank go to ``quarantine``.
+    """
     output = output_folder(spark, output_dir, "convergence_delta")
     folder = _restore(spark, data_dir, output)
     steps = folder.finished_steps()
@@ -70,7 +88,10 @@ def convergence_delta(spark: SparkSession, data_dir: str, output_dir: str | None
 def write_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Publish the newest finished snapshot as sorted text, and return it with its line numbers."""
+    """Write the ranking file for a run as it stands, from its newest finished snapshot.
+
+    Returns the ranking as read back, each node's position being its line number.
+    """
     output = output_folder(spark, output_dir, "write_ranking")
     folder = _restore(spark, data_dir, output)
     ranking = f"{output}/{ranking_job.RANKING}"
@@ -80,7 +101,10 @@ def write_ranking(
 
 
 def attach_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the saved ranks as a snapshot with the newer crawl's links, and return what it holds."""
+    """Build a snapshot from the saved ranks and the link table, so that a run can go on with newer links.
+
+    Links whose ids text cannot hold go to ``quarantine``. Returns the ``snapshot`` as read back.
+    """
     output = output_folder(spark, output_dir, "attach_links")
     data = CrawlData(spark, data_dir)
     graph = Graph.from_tables(keep_writable(data.links, ["src", "dst"], f"{output}/quarantine"))
@@ -89,7 +113,11 @@ def attach_links(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def merge_published_ranks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each finished snapshot into the served table of ranks, retiring the nodes that vanish."""
+    """Bring the ``ranks`` table that consumers read up to the newest finished snapshot.
+
+    Each node has its latest and previous rank and the span of steps in which it was seen. One that the
+    newest snapshot lacks is kept, as inactive.
+    """
     data = CrawlData(spark, data_dir)
     served = PublishedRanks(spark, f"{output_folder(spark, output_dir, 'merge_published_ranks')}/ranks")
     for step in data.finished_steps:

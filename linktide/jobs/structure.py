@@ -19,25 +19,32 @@ from linktide.sources.lines import read_lines
 
 
 def degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every node its degrees, and flag dead ends, orphans and unlisted nodes."""
+    """Count each node's links and neighbours in both directions, as a basis for crawl diagnostics.
+
+    ``kind`` is isolated, dead_end, orphan or inner, and ``listed`` says whether the node table has it.
+    """
     data = CrawlData(spark, data_dir)
     return degrees.degree_profile(data.graph().edges, data.nodes)
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how degrees are spread, and what share of the links the heaviest nodes hold."""
+    """Build the histograms of in-degrees and out-degrees, with running totals from the heavy end."""
     data = CrawlData(spark, data_dir)
     return degrees.degree_distribution(data.graph().edges, data.nodes)
 
 
 def crawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the older text crawl with the newer table crawl, node by node."""
+    """Show what changed from the text graph to the table graph: nodes on either side, and their targets."""
     data = CrawlData(spark, data_dir)
     return comparison.crawl_diff(data.text_graph(), data.graph())
 
 
 def export_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the tables as adjacency text that passes strict reading, and return its lines."""
+    """Turn the crawl's tables into input for the text ranking job, fit for strict reading.
+
+    Writes ``adjacency``, and rows whose ids text cannot hold as ``quarantine``. Returns the written
+    lines.
+    """
     output = output_folder(spark, output_dir, "export_adjacency")
     data = CrawlData(spark, data_dir)
     graph = Graph.from_tables(
@@ -50,7 +57,11 @@ def export_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def sample_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut a small, valid trial graph out of the crawl, around the editors' picks, as adjacency text."""
+    """Make a small graph for trial runs: four levels of five links each, from the topic picks on.
+
+    Writes it as ``adjacency`` text in which every target has a line, and returns each node's depth and
+    links.
+    """
     data = CrawlData(spark, data_dir)
     sample = paths.sample_graph(data.links, data.table("topic_picks"))
     write_adjacency(sample, f"{output_folder(spark, output_dir, 'sample_graph')}/adjacency")
@@ -58,7 +69,11 @@ def sample_graph(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def resolve_redirects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow redirect chains to their end, and write the links repointed to the pages that really exist."""
+    """Find where each redirect ends, so that the final page gets the rank of the links to it.
+
+    Writes the repointed ``edges``, and the links into endless redirects as ``quarantine``. Returns one
+    row per redirecting node, with the number of links to it.
+    """
     output = output_folder(spark, output_dir, "resolve_redirects")
     data = CrawlData(spark, data_dir)
     edges = data.links.where(has_both_ends())
@@ -72,7 +87,10 @@ def resolve_redirects(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def prune_dead_ends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Strip dead ends pass by pass, and write the graph that is left, from which no rank leaks."""
+    """Reduce the graph to the nodes that can reach a cycle, among which no rank is lost.
+
+    Writes their ``nodes`` and ``edges``. Returns every node with the pass that removed it, if any.
+    """
     output = output_folder(spark, output_dir, "prune_dead_ends")
     graph = CrawlData(spark, data_dir).graph()
     pruned = paths.prune_dead_ends(graph)
@@ -83,47 +101,47 @@ def prune_dead_ends(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many links separate each page from the editors' portals."""
+    """Give each page's click distance from the nearest topic pick; null marks pages that no pick leads to."""
     data = CrawlData(spark, data_dir)
     return paths.link_depth(data.graph(), data.table("topic_picks"))
 
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the graph into pieces that exchange no rank at all."""
+    """Label the graph's disconnected parts, each with its numbers of nodes and links."""
     return components.weak_components(CrawlData(spark, data_dir).graph())
 
 
 def bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the strong components, the largest of them, and what lies before, after or beside it."""
+    """Place each node in its strong component, and that in the core, in, out, tendril or island region."""
     return components.bow_tie(CrawlData(spark, data_dir).graph())
 
 
 def rank_traps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups of nodes that take rank in and never pass it out."""
+    """List the closed circles of links, which hoard rank, with their sizes and the links that feed them."""
     return components.rank_traps(Graph.from_tables(CrawlData(spark, data_dir).links))
 
 
 def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group nodes into densely interlinked communities, to find link rings that span sites."""
+    """Cluster the nodes by their links. Tight clusters that cover several sites are candidate link rings."""
     data = CrawlData(spark, data_dir)
     return communities.link_communities(data.graph(), data.nodes)
 
 
 def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how tightly each node's neighbours link among themselves."""
+    """Give each linked node's triangles and clustering coefficient; farms are unusually clustered."""
     return triangle_counts(CrawlData(spark, data_dir).links)
 
 
 def cocited_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each node's five most related nodes: those that the same sources link to."""
+    """Offer up to five related pages per node: those linked together with it by three or more sources."""
     return cocitation.cocited_nodes(CrawlData(spark, data_dir).links)
 
 
 def approx_mirror_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pages with nearly the same links."""
+    """Pair up pages with five or more targets that share at least 80% of them, and so vote twice."""
     return mirror_pairs(CrawlData(spark, data_dir).links)
 
 
 def approx_supporters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many nodes stand behind each node within two, three and four links."""
+    """Estimate how many nodes reach each node in two, three and four links; a farm's count soon stalls."""
     return sketches.supporters(CrawlData(spark, data_dir).links)

@@ -21,7 +21,11 @@ from linktide.sources.tables import publish
 def read_adjacency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load adjacency text into a node table and an edge table, and return each node with its sorted links."""
+    """Convert adjacency text to Parquet, so that later jobs need not parse it again.
+
+    Writes ``nodes``, ``edges`` and, for what had to be repaired, ``quarantine``. Returns each node with
+    whether it had a line of its own and its sorted links, read back from those tables.
+    """
     output = output_folder(spark, output_dir, "read_adjacency")
     text = adjacency.read_adjacency(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"), strict)
     text.write_repairs(f"{output}/quarantine")
@@ -31,7 +35,11 @@ def read_adjacency(
 
 
 def validate_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find repeated declarations and undeclared targets, and quarantine the lines that hold them."""
+    """Tell the producer of a text graph which ids are declared twice or never, and where.
+
+    Returns one row per such id, with its first file and line; none for a sound graph. The lines
+    concerned go to ``quarantine``.
+    """
     output = output_folder(spark, output_dir, "validate_adjacency")
     archived = CrawlData(spark, data_dir).table("adjacency_lines")
     problems = materialize(validation.adjacency_problems(archived))
@@ -47,12 +55,12 @@ def filter_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn adjacency lists into one numbered edge row per link."""
+    """Flatten the link lists to ``(src, link_no, dst)`` rows, the form that joins need."""
     return lists.explode_edges(adjacency.kept_lists(CrawlData(spark, data_dir).table("adjacency_lines")))
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the links of every node, zeros included."""
+    """Give each node's list length; dead ends and mere targets have 0."""
     return degrees.out_degrees(_graph(spark, data_dir))
 
 
@@ -82,7 +90,10 @@ def avg_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish a text graph's size, its out-degree summary and every node's out-degree as text."""
+    """Describe a text graph before it is ranked: how large it is and how its out-degrees range.
+
+    Writes the report folder, which also has a line per node, and returns the summary row.
+    """
     output = output_folder(spark, output_dir, "graph_report")
     text = adjacency.read_adjacency(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"))
     return write_graph_report(degrees.list_degrees(text.lists), f"{output}/{ranking_job.GRAPH_REPORT}")
@@ -94,7 +105,10 @@ def init_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_initial_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn adjacency text into the finished snapshot of step 0, and return what that holds."""
+    """Prepare a restartable run by saving step 0, with rank 1.0 and the links in input order.
+
+    Writes ``snapshots``, with the input's repairs, and returns the snapshot as read back.
+    """
     output = output_folder(spark, output_dir, "write_initial_state")
     text = adjacency.read_adjacency(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"))
     snapshots = SnapshotFolder(spark, f"{output}/snapshots")

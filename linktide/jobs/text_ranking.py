@@ -17,7 +17,11 @@ from linktide.sources.reports import read_ranking, write_run_report
 
 
 def rank_job_converged(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole ranking job until the ranks settle, and return the written ranking."""
+    """Run the whole ranking job until the ranks settle.
+
+    Writes the graph report, the ranking and the run report. Returns the ranking as read back, with the
+    number of steps.
+    """
     output = output_folder(spark, output_dir, "rank_job_converged")
     run = rank_text(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"), output)
     return read_ranking(spark, f"{output}/{RANKING}").withColumn("iterations", F.lit(run.iterations).cast("long"))
@@ -26,14 +30,20 @@ def rank_job_converged(spark: SparkSession, data_dir: str, output_dir: str | Non
 def rank_job_fixed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, iterations: int = FIXED_STEPS
 ) -> DataFrame:
-    """Run the whole ranking job for ten steps, and return the written ranking."""
+    """Run the whole ranking job for a set number of steps, which makes its cost predictable.
+
+    Writes the graph report, the ranking and the run report, and returns the ranking as read back.
+    """
     output = output_folder(spark, output_dir, "rank_job_fixed")
     rank_text(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"), output, RankSettings(iterations))
     return read_ranking(spark, f"{output}/{RANKING}")
 
 
 def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank until the ranks settle, and publish only the step count, the timings and the ten best nodes."""
+    """Settle the ranks for a quick look, writing only the run report.
+
+    Returns the report's ten nodes with their positions and the number of steps.
+    """
     output = output_folder(spark, output_dir, "run_report")
     text = read_adjacency(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"))
     run = rank.rank_converged(text.graph, trace=False)
@@ -58,7 +68,7 @@ def rank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, step by step, how a run approaches its stop and how much rank is left."""
+    """Record each step's delta and total rank, to help choose a tolerance or a step count."""
     return rank.convergence_trace(rank.rank_converged(_stored_graph(spark, data_dir)))
 
 
