@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, TimestampType
 
 from linktide.plans.staging import stage
 
@@ -25,6 +26,7 @@ SALT = "_salt"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SALTS_PER_PARTITION = 4
+_STABLE_TYPES = (StringType, IntegralType, TimestampType)
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,11 @@ class HotKeys:
     def scatter(self, frame: DataFrame, *key: str) -> DataFrame:
         """Give each row of a hot key one salt.
 
-        It is drawn from the row's content and partition, so copies spread too, and retries agree.
+        It is drawn from the row's content and partition, so copies spread too. A task that is run
+        again must draw the same salts, so columns that can vary with the order of summing are left out.
         """
-        salt = F.pmod(F.xxhash64(*frame.columns, F.spark_partition_id()), F.lit(self.salts)).cast("int")
+        stable = [field.name for field in frame.schema if isinstance(field.dataType, _STABLE_TYPES)]
+        salt = F.pmod(F.xxhash64(*stable, F.spark_partition_id()), F.lit(self.salts)).cast("int")
         return frame.withColumn(SALT, F.when(self.holds(*key), salt).otherwise(0))
 
     def replicate(self, frame: DataFrame, *key: str) -> DataFrame:
@@ -110,7 +114,7 @@ def salted_join(
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys with many rows on both sides, cut into tiles of bounded output.
 
-    Both sides are read twice and should hold no identical rows.
+    Both sides should be stored, as they are read twice, and should hold no identical rows.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     grids = sides.groupBy(key).agg(

@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from linktide.operators import surfer
-from linktide.plans.skew import HOT_KEY_ROWS_SETTING
 from linktide.session import build_session, scoped_settings
+from tests.helpers import large_data_settings
 
 
 @pytest.fixture(scope="session")
@@ -36,14 +35,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: salted keys, no broadcasts, many slices."""
-    monkeypatch.setattr(surfer, "LARGE_GRAPH_LINKS", 0)
-    settings = {
-        HOT_KEY_ROWS_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, large_data_settings(monkeypatch)):
         yield
 
 

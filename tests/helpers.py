@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linktide.operators import surfer
 from linktide.operators.graph import Graph
 from linktide.plans.literals import literal_table
+from linktide.plans.skew import HOT_KEY_ROWS_SETTING
 from linktide.sources.adjacency import AdjacencyText
 from linktide.sources.crawl import SCHEMAS
 
@@ -25,6 +27,16 @@ def at(**offset: float) -> datetime:
     return MARCH_FIRST + timedelta(**offset)
 
 
+def large_data_settings(monkeypatch) -> dict[str, str]:
+    """Make small inputs take the paths of large ones: salted keys, no broadcasts, many slices."""
+    monkeypatch.setattr(surfer, "LARGE_GRAPH_LINKS", 0)
+    return {
+        HOT_KEY_ROWS_SETTING: "4",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def lines_of(spark, text: str) -> DataFrame:
     """Numbered lines from a text in which a slash ends each line."""
     rows = [("graph.txt", number, line) for number, line in enumerate(text.split("/"), 1)]
@@ -45,7 +57,7 @@ def nodes_of(spark, ids) -> DataFrame:
 
 def tuples(frame: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, with timestamps as aware values."""
-    table = frame.toArrow() if isinstance(frame, DataFrame) else frame
+    table = _as_table(frame)
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row if not isinstance(value, float)])
 
@@ -86,9 +98,9 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ by summation order."""
-    table = actual.toArrow()
+    table = _as_table(actual)
     assert table.column_names == expected.column_names
     assert [_kind(field.type) for field in table.schema] == [_kind(field.type) for field in expected.schema]
     assert table.num_rows == expected.num_rows
@@ -96,6 +108,10 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
 
+def _as_table(frame: DataFrame | pa.Table) -> pa.Table:
+    return frame.toArrow() if isinstance(frame, DataFrame) else frame
+
+
 def _kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 

@@ -1,14 +1,16 @@
-"""Every job whose result SQL can state is compared with that statement."""
+"""Every job whose result SQL can state is compared with that statement, on sample, odd and empty data."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from linktide.jobs import structure, structure_sql
-from tests.helpers import assert_same_rows, run_sql, write_data_set
+from tests.helpers import assert_same_rows, large_data_settings, run_sql, write_data_set
 from tests.odd_crawl import ODD_TABLES
 
 FAMILIES = "text_graph text_ranking snapshots rank_analysis table_ranking structure sites changes".split()
+JOBS_AT_ONCE = 4
 
 
 def stated_jobs():
@@ -21,27 +23,31 @@ def stated_jobs():
     yield pytest.param(structure.approx_mirror_nodes, structure_sql.MIRROR_NODES, id="approx_mirror_nodes")
 
 
-pytestmark = pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def crawl(request, spark, data_root, tmp_path_factory):
+    """A data set, and the pending results of the selected jobs, which run side by side in sessions of their own.
 
+    The odd rows go through the plans for large data.
+    """
+    if request.param == "sample":
+        data_dir = str(data_root / "sf0.01")
+    else:
+        data_dir = write_data_set(tmp_path_factory.mktemp("crawl"), **(ODD_TABLES if request.param == "odd" else {}))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
-@pytest.fixture(scope="module")
-def odd_crawl(spark, tmp_path_factory):
-    return write_data_set(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
+    def run(job):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return job(session, data_dir).toArrow()
 
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        settings = large_data_settings(patch) if request.param == "odd" else {}
+        yield data_dir, {case["job"]: pool.submit(run, case["job"]) for case in cases if case["crawl"] == request.param}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.fixture(scope="module")
-def empty_crawl(spark, tmp_path_factory):
-    return write_data_set(tmp_path_factory.mktemp("empty"))
 
-
-def test_on_the_sample_crawl(spark, data_root, job, statement):
-    data_dir = str(data_root / "sf0.01")
-    assert_same_rows(job(spark, data_dir), run_sql(statement, data_dir))
-
-
-def test_on_odd_rows_with_the_plans_for_large_data(spark, as_if_large, odd_crawl, job, statement):
-    assert_same_rows(job(spark, odd_crawl), run_sql(statement, odd_crawl))
-
-
-def test_on_empty_tables(spark, empty_crawl, job, statement):
-    assert_same_rows(job(spark, empty_crawl), run_sql(statement, empty_crawl))
+@pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
+def test_a_job_returns_what_its_statement_says(crawl, job, statement):
+    data_dir, results = crawl
+    assert_same_rows(results[job].result(), run_sql(statement, data_dir))

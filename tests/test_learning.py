@@ -110,4 +110,4 @@ def test_embeddings_tell_held_out_links_from_random_pairs(spark, data_root):
     assert np.linalg.norm(list(vectors.values()), axis=1) == approx(1, abs=1e-5)
     held_out = [np.dot(vectors[a], vectors[b]) for a, b in ties[:1000] if a in vectors and b in vectors]
     unrelated = [np.dot(*chance.sample(list(vectors.values()), 2)) for _ in range(1000)]
-    assert brute_force.area_under_roc(held_out, unrelated) > 0.7
+    assert brute_force.area_under_roc(held_out, unrelated) > 0.78

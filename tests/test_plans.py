@@ -63,6 +63,12 @@ def test_a_salted_join_spreads_copies_of_one_row(spark, as_if_large):
     assert largest_share(salted_join(copies, spark.range(5).toDF("key"), "key")) <= 0.5
 
 
+def test_salts_do_not_depend_on_the_last_bits_of_a_sum(spark, as_if_large, skewed):
+    hot = hot_keys(skewed, "key")
+    resummed = skewed.withColumn("score", F.col("score") + 1e-13)
+    assert tuples(hot.scatter(skewed, "key").drop("score")) == tuples(hot.scatter(resummed, "key").drop("score"))
+
+
 def test_a_salted_join_refuses_what_it_would_get_wrong(spark, skewed):
     with pytest.raises(TypeError):
         salted_join(skewed, spark.range(5).selectExpr("int(id) AS key"), "key")

@@ -141,7 +141,7 @@ def test_checking_a_graph_sets_the_exit_status(spark, tmp_path, text, status):
 
 def test_jobs_are_listed_and_run_by_name(spark, tmp_path, capsys):
     cli.main(["jobs"])
-    assert re.search(r"^graph_report +Publish", capsys.readouterr().out, re.MULTILINE)
+    assert re.search(r"^graph_report +Describe a text graph", capsys.readouterr().out, re.MULTILINE)
     data_dir = write_data_set(tmp_path / "data", adjacency_lines=[("f", 1, "a b")])
     cli.main(["job", "graph_report", data_dir, str(tmp_path / "out")])
     assert tuples(spark.read.parquet(str(tmp_path / "out" / "result"))) == [(2, 1, "b", 0, "a", 1, 0.5)]
