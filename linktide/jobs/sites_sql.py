@@ -16,13 +16,14 @@ SELECT node_id AS site_id, host, (SELECT count(*) FROM edges WHERE dst = node_id
        (SELECT count(*) FROM edges WHERE src = node_id) AS out_links, rank
 FROM ranks LEFT JOIN crawl_sites ON crawl_sites.site_id = node_id"""
 
+# With a plain equality of the two sites, DuckDB would start by pairing all pages of each site.
 RANK_WITHIN_SITES = f"""
 WITH RECURSIVE {_SITED_LINKS},
 members AS (
   SELECT site_id AS model, node_id, 1 / count(*) OVER (PARTITION BY site_id) AS base, 1::DOUBLE AS start,
          0.85::DOUBLE AS damping
   FROM crawl_nodes WHERE site_id IS NOT NULL),
-arcs AS (SELECT src_site AS model, src, dst, 1 AS strength FROM sited WHERE src_site = dst_site),
+arcs AS (SELECT src_site AS model, src, dst, 1 AS strength FROM sited WHERE xor(src_site, dst_site) = 0),
 {UNTIL_SETTLED}
 SELECT node_id, model AS site_id, rank, iterations FROM ranks"""
 

@@ -53,6 +53,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[VersionedTable] = []
         # Keeps the first batch from running while the session still has the settings meant for the queries.
         self._starting = threading.Lock()
 
@@ -77,6 +78,7 @@ class StreamJob(ABC):
 
         ``state_partitions`` defaults to the session's shuffle partitions, and is fixed at the first start.
         """
+        self._require_checkpoint()
         trigger = trigger or {"processingTime": "0 seconds"}
         writers = {"main": self.transform(feed).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)}
         for name, rows in self.side_outputs(feed).items():
@@ -119,7 +121,14 @@ class StreamJob(ABC):
         return self.catch_up(read_feed(self.spark, folder, archive.schema, files_per_batch), state_partitions)
 
     def table(self, name: str, schema: str, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        self._tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", schema, key))
+        return self._tables[-1]
+
+    def _require_checkpoint(self) -> None:
+        """Without its checkpoint, a job would count batches from 0 again and take new ones for replays."""
+        has_checkpoint = filesystem.exists(self.spark, f"{self.folder}/checkpoints/main")
+        if not has_checkpoint and any(table.has_version(1) for table in self._tables):
+            raise FileNotFoundError(f"{self.folder} has tables from earlier batches, but no checkpoint")
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful operators once, and hands it to a session with adaptive execution.

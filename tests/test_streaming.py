@@ -1,6 +1,7 @@
 """Streams under shuffled arrival, crashes and restarts."""
 
 import random
+import shutil
 from collections import Counter
 from datetime import timedelta
 
@@ -106,6 +107,14 @@ def test_ranks_are_published_although_no_event_has_arrived(spark, tmp_path):
     assert by_key(job.catch_up(Feed(spark, tmp_path).deliver())) == approx({"a": 0.05, "b": 0.0925, "c": 0.05})
 
 
+def test_a_job_refuses_to_start_on_tables_without_their_checkpoint(spark, tmp_path):
+    stream = Feed(spark, tmp_path).deliver([event(1, "add", "a", "b")])
+    HeavyTargets(spark, str(tmp_path / "job")).catch_up(stream)
+    shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        HeavyTargets(spark, str(tmp_path / "copy")).catch_up(stream)
+
+
 def test_a_late_add_joins_two_bursts(spark, tmp_path):
     feed, job = Feed(spark, tmp_path), LinkBursts(spark, str(tmp_path / "job"), min_sources=2)
     first = [event(n, "add", f"s{n % 3}", "hub", minutes=minute) for n, minute in enumerate([0, 30, 90, 100])]
