@@ -94,10 +94,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
     examples = examples.select(
         F.xxhash64("doc_id", "text_hash").alias("draw"), "label", _word_hashes(F.col("text")).alias("words")
     )
-    examples = stage(examples, words=F.sum(F.size("words") + 1))
+    examples = stage(examples.withColumn("size", F.size("words") + 1))
     state = np.zeros((2, FEATURES))
     if examples.count:
-        shards = min(examples.count, math.ceil(examples.metrics["words"] / training.shard_words))
+        count, words = examples.rows.select("draw", "size").distinct().agg(F.count("*"), F.sum("size")).first()
+        shards = min(count, math.ceil(words / training.shard_words))
         sharded = examples.rows.withColumn("shard", F.pmod("draw", F.lit(shards)))
         sharded = sharded.repartition(4 * shards, "shard").dropDuplicates(["shard", "draw"]).persist()
         try:
