@@ -29,7 +29,7 @@ from linktide.operators.rank import (
 )
 from linktide.operators.ranking import ranking, top_k
 from linktide.operators.settling import normalized_ranks, settled_ranks
-from linktide.ranking_job import RankSettings, rank_text, rank_text_restartable, resume
+from linktide.ranking_job import ForeignSnapshotsError, RankSettings, rank_text, rank_text_restartable, resume
 from linktide.session import build_session
 from linktide.sources.adjacency import read_adjacency, write_adjacency
 from linktide.sources.lines import filter_records
@@ -37,6 +37,7 @@ from linktide.sources.reports import read_ranking, write_graph_report, write_ran
 from linktide.sources.snapshots import SnapshotFolder, read_rank_state, write_rank_state
 
 __all__ = [
+    "ForeignSnapshotsError",
     "Graph",
     "InvalidGraphError",
     "RankSettings",

@@ -25,12 +25,12 @@ from linktide.jobs import (
 )
 from linktide.operators.graph import InvalidGraphError
 from linktide.plans.staging import staging_scope
-from linktide.ranking_job import RankSettings
+from linktide.ranking_job import ForeignSnapshotsError, RankSettings
 from linktide.session import build_session
 from linktide.sources import validation
 from linktide.sources.lines import read_numbered_lines
 from linktide.sources.snapshots import STEP_PREFIX, SnapshotFolder, rejected_lines
-from linktide.sources.tables import publish
+from linktide.sources.tables import outdated_versions, publish
 
 JOB_FAMILIES = (text_graph, text_ranking, snapshots, rank_analysis, table_ranking, structure, sites, changes, learning)
 
@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with staging_scope():
             return arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
-    except (InvalidGraphError, FileExistsError, FileNotFoundError) as refusal:
+    except (InvalidGraphError, ForeignSnapshotsError, FileExistsError, FileNotFoundError) as refusal:
         print(f"linktide: {refusal}", file=sys.stderr)
         return REFUSED
 
@@ -104,6 +104,12 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _outdated(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    for folder in outdated_versions(spark, arguments.table.rstrip("/"), arguments.keep):
+        print(folder)
+    return 0
+
+
 def _settings(arguments: argparse.Namespace) -> RankSettings:
     return RankSettings(**{field.name: getattr(arguments, field.name) for field in fields(RankSettings)})
 
@@ -132,6 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run one of them; its result goes to <output>/result")
     job.add_argument("name", choices=jobs_by_name(), metavar="name")
     _add_paths(job, _job, "folder of the crawl data set")
+
+    outdated = commands.add_parser("outdated", help="list the versions of a stored table that may be deleted")
+    outdated.add_argument("table", help="folder of a table that a merge or stream maintains")
+    outdated.add_argument("--keep", type=int, default=2, help="full versions that readers may be on (%(default)s)")
+    outdated.set_defaults(run=_outdated)
     return parser
 
 

@@ -36,6 +36,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create one small UTF-8 file. Fails if the file exists."""
     system, location = _locate(spark, path)
@@ -43,6 +48,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+
+
 def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
     """Create a file from the bytes of ``parts``, in order. Fails if the file exists."""
     system, location = _locate(spark, path)

@@ -1,8 +1,9 @@
 """Ready-to-run jobs over a crawl data set.
 
 Each job takes a session and the data set's folder and returns its result. One that writes files
-also takes an ``output_dir``, which defaults to a new folder under ``spark.checkpoint.dir``. Where
-SQL can state a job's result, the ``*_sql`` module beside it does so for DuckDB.
+also takes an ``output_dir``, which defaults to a new folder under ``spark.checkpoint.dir``, and on
+which it can be run again after a failure. Where SQL can state a job's result, the ``*_sql`` module
+beside it does so for DuckDB.
 """
 
 from __future__ import annotations
@@ -11,13 +12,18 @@ import logging
 
 from pyspark.sql import SparkSession
 
+from linktide import filesystem
 from linktide.plans.staging import new_folder
 
 _log = logging.getLogger(__name__)
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """Where a job writes."""
+def output_folder(spark: SparkSession, output_dir: str | None, job: str, *written_anew: str) -> str:
+    """Where a job writes. What an earlier attempt left of the parts that are ``written_anew`` is set aside."""
     folder = output_dir.rstrip("/") if output_dir else new_folder(spark, job)
+    if filesystem.is_finished(spark, folder):
+        raise FileExistsError(f"{folder} already holds the results of a finished job")
+    for part in written_anew:
+        filesystem.set_aside(spark, f"{folder}/{part}")
     _log.info("%s writes to %s", job, folder)
     return folder

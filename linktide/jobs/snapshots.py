@@ -25,7 +25,7 @@ def read_rank_state(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Lines without a usable rank go to ``quarantine``.
     """
-    output = output_folder(spark, output_dir, "read_rank_state")
+    output = output_folder(spark, output_dir, "read_rank_state", "quarantine", "state")
     folder = _restore(spark, data_dir, output)
     state = snapshots.saved_state(_screened_lines(folder, folder.finished_steps(), output))
     return publish(state.withColumn("links", join_links("links")), f"{output}/state", "step")
@@ -37,7 +37,7 @@ def validate_rank_state(spark: SparkSession, data_dir: str, output_dir: str | No
     Unfinished snapshots are included, so the result shows where a run can safely be resumed. Lines
     without a usable rank go to ``quarantine`` with their file and line number.
     """
-    output = output_folder(spark, output_dir, "validate_rank_state")
+    output = output_folder(spark, output_dir, "validate_rank_state", "quarantine")
     data = CrawlData(spark, data_dir)
     lines = data.table("rank_state_lines")
     snapshots.rejected_lines(lines).write.parquet(f"{output}/quarantine")
@@ -49,8 +49,8 @@ def rank_step(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
     A half-written snapshot of that step is set aside. Returns the new snapshot as read back.
     """
-    output = output_folder(spark, output_dir, "rank_step")
-    folder = _restore(spark, data_dir, output)
+    output = output_folder(spark, output_dir, "rank_step", "quarantine")
+    folder = _restore(spark, data_dir, output, newest_only=True)
     newest = folder.finished_steps()[-1:]
     state = snapshots.completed_state(_screened_lines(folder, newest, output))
     following = newest[0] + 1 if newest else 0
@@ -65,7 +65,7 @@ def rank_resume_saved(spark: SparkSession, data_dir: str, output_dir: str | None
     from and the number of further steps; no rows if no snapshot is finished.
     """
     output = output_folder(spark, output_dir, "rank_resume_saved")
-    folder = _restore(spark, data_dir, output)
+    folder = _restore(spark, data_dir, output, newest_only=True)
     if not folder.finished_steps():
         return literal_table(spark, [], "node_id string, rank double, resumed_from bigint, iterations bigint")
     resumed = ranking_job.resume(folder, output)
@@ -79,7 +79,7 @@ def convergence_delta(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns the summed change in whole tolerances, which is 0 once a run has converged. Lines without a
     usable rank go to ``quarantine``.
     """
-    output = output_folder(spark, output_dir, "convergence_delta")
+    output = output_folder(spark, output_dir, "convergence_delta", "quarantine")
     folder = _restore(spark, data_dir, output)
     steps = folder.finished_steps()
     return comparison.successive_deltas(snapshots.saved_ranks(_screened_lines(folder, steps, output)), steps)
@@ -92,8 +92,9 @@ def write_ranking(
 
     Returns the ranking as read back, each node's position being its line number.
     """
-    output = output_folder(spark, output_dir, "write_ranking")
-    folder = _restore(spark, data_dir, output)
+    parts = "quarantine", ranking_job.RANKING, ranking_job.RANKING + reports.MERGED_SUFFIX
+    output = output_folder(spark, output_dir, "write_ranking", *parts)
+    folder = _restore(spark, data_dir, output, newest_only=True)
     ranking = f"{output}/{ranking_job.RANKING}"
     lines = _screened_lines(folder, folder.finished_steps()[-1:], output)
     reports.write_ranking(snapshots.saved_ranks(lines), ranking, single_file)
@@ -105,7 +106,7 @@ def attach_links(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Links whose ids text cannot hold go to ``quarantine``. Returns the ``snapshot`` as read back.
     """
-    output = output_folder(spark, output_dir, "attach_links")
+    output = output_folder(spark, output_dir, "attach_links", "quarantine", "snapshot")
     data = CrawlData(spark, data_dir)
     graph = Graph.from_tables(keep_writable(data.links, ["src", "dst"], f"{output}/quarantine"))
     snapshots.write_rank_state(graph, data.latest_ranks(), f"{output}/snapshot")
@@ -125,8 +126,8 @@ def merge_published_ranks(spark: SparkSession, data_dir: str, output_dir: str |
     return served.read()
 
 
-def _restore(spark: SparkSession, data_dir: str, output: str) -> SnapshotFolder:
-    return CrawlData(spark, data_dir).restore_snapshots(f"{output}/snapshots")
+def _restore(spark: SparkSession, data_dir: str, output: str, newest_only: bool = False) -> SnapshotFolder:
+    return CrawlData(spark, data_dir).restore_snapshots(f"{output}/snapshots", newest_only)
 
 
 def _screened_lines(folder: SnapshotFolder, steps: list[int], output: str) -> DataFrame:

@@ -45,7 +45,7 @@ def export_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``adjacency``, and rows whose ids text cannot hold as ``quarantine``. Returns the written
     lines.
     """
-    output = output_folder(spark, output_dir, "export_adjacency")
+    output = output_folder(spark, output_dir, "export_adjacency", "quarantine", "adjacency")
     data = CrawlData(spark, data_dir)
     graph = Graph.from_tables(
         keep_writable(data.links, ["src", "dst"], f"{output}/quarantine/links"),
@@ -64,7 +64,7 @@ def sample_graph(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     data = CrawlData(spark, data_dir)
     sample = paths.sample_graph(data.links, data.table("topic_picks"))
-    write_adjacency(sample, f"{output_folder(spark, output_dir, 'sample_graph')}/adjacency")
+    write_adjacency(sample, f"{output_folder(spark, output_dir, 'sample_graph', 'adjacency')}/adjacency")
     return sample.withColumn("links", join_links("links"))
 
 
@@ -74,7 +74,7 @@ def resolve_redirects(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes the repointed ``edges``, and the links into endless redirects as ``quarantine``. Returns one
     row per redirecting node, with the number of links to it.
     """
-    output = output_folder(spark, output_dir, "resolve_redirects")
+    output = output_folder(spark, output_dir, "resolve_redirects", "edges", "quarantine")
     data = CrawlData(spark, data_dir)
     edges = data.links.where(has_both_ends())
     redirects = paths.resolve_redirects(data.nodes)
@@ -91,7 +91,7 @@ def prune_dead_ends(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes their ``nodes`` and ``edges``. Returns every node with the pass that removed it, if any.
     """
-    output = output_folder(spark, output_dir, "prune_dead_ends")
+    output = output_folder(spark, output_dir, "prune_dead_ends", "nodes", "edges")
     graph = CrawlData(spark, data_dir).graph()
     pruned = paths.prune_dead_ends(graph)
     left = paths.surviving_graph(graph, pruned)

@@ -26,7 +26,7 @@ def read_adjacency(
     Writes ``nodes``, ``edges`` and, for what had to be repaired, ``quarantine``. Returns each node with
     whether it had a line of its own and its sorted links, read back from those tables.
     """
-    output = output_folder(spark, output_dir, "read_adjacency")
+    output = output_folder(spark, output_dir, "read_adjacency", "quarantine", "nodes", "edges")
     text = adjacency.read_adjacency(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"), strict)
     text.write_repairs(f"{output}/quarantine")
     nodes = publish(text.lists.select("node_id", "declared"), f"{output}/nodes")
@@ -40,7 +40,7 @@ def validate_adjacency(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns one row per such id, with its first file and line; none for a sound graph. The lines
     concerned go to ``quarantine``.
     """
-    output = output_folder(spark, output_dir, "validate_adjacency")
+    output = output_folder(spark, output_dir, "validate_adjacency", "quarantine")
     archived = CrawlData(spark, data_dir).table("adjacency_lines")
     problems = materialize(validation.adjacency_problems(archived))
     validation.offending_lines(archived, problems).write.parquet(f"{output}/quarantine")
@@ -56,12 +56,12 @@ def filter_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the link lists to ``(src, link_no, dst)`` rows, the form that joins need."""
-    return lists.explode_edges(adjacency.kept_lists(CrawlData(spark, data_dir).table("adjacency_lines")))
+    return lists.explode_edges(CrawlData(spark, data_dir).declared_lists())
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each node's list length; dead ends and mere targets have 0."""
-    return degrees.out_degrees(_graph(spark, data_dir))
+    return degrees.declared_degrees(CrawlData(spark, data_dir).declared_lists())
 
 
 def node_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,17 +76,17 @@ def edge_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name a node with the fewest links."""
-    return degrees.min_out_degree(_graph(spark, data_dir))
+    return degrees.extreme_degree(out_degrees(spark, data_dir), "min")
 
 
 def max_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name a node with the most links."""
-    return degrees.max_out_degree(_graph(spark, data_dir))
+    return degrees.extreme_degree(degrees.list_degrees(CrawlData(spark, data_dir).declared_lists()), "max")
 
 
 def avg_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean number of links per node."""
-    return degrees.avg_out_degree(_graph(spark, data_dir))
+    return degrees.degree_summary(out_degrees(spark, data_dir)).select("avg_out_degree")
 
 
 def graph_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def graph_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Writes the report folder, which also has a line per node, and returns the summary row.
     """
-    output = output_folder(spark, output_dir, "graph_report")
+    output = output_folder(spark, output_dir, "graph_report", ranking_job.GRAPH_REPORT)
     text = adjacency.read_adjacency(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"))
     return write_graph_report(degrees.list_degrees(text.lists), f"{output}/{ranking_job.GRAPH_REPORT}")
 
@@ -109,7 +109,7 @@ def write_initial_state(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Writes ``snapshots``, with the input's repairs, and returns the snapshot as read back.
     """
-    output = output_folder(spark, output_dir, "write_initial_state")
+    output = output_folder(spark, output_dir, "write_initial_state", "snapshots")
     text = adjacency.read_adjacency(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"))
     snapshots = SnapshotFolder(spark, f"{output}/snapshots")
     ranking_job.write_initial_state(text, snapshots)

@@ -44,9 +44,9 @@ def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     Returns the report's ten nodes with their positions and the number of steps.
     """
-    output = output_folder(spark, output_dir, "run_report")
+    output = output_folder(spark, output_dir, "run_report", RUN_REPORT)
     text = read_adjacency(spark, CrawlData(spark, data_dir).restore_adjacency(f"{output}/input"))
-    run = rank.rank_converged(text.graph, trace=False)
+    run = rank.rank_converged(text.graph)
     write_run_report(run, f"{output}/{RUN_REPORT}")
     return rank.run_report(run)
 
@@ -64,7 +64,7 @@ def rank_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the settled ranks, without writing any report."""
-    return rank.rank_converged(_stored_graph(spark, data_dir), trace=False).ranks
+    return rank.rank_converged(_stored_graph(spark, data_dir)).ranks
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_rank_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the ranks after the first step with their sorted links, and return what the snapshot holds."""
-    folder = f"{output_folder(spark, output_dir, 'write_rank_state')}/snapshot"
+    folder = f"{output_folder(spark, output_dir, 'write_rank_state', 'snapshot')}/snapshot"
     graph = _stored_graph(spark, data_dir)
     snapshots.write_rank_state(graph, rank.rank_once(graph, rank.init_ranks(graph)), folder)
     return snapshots.read_back(spark, folder)

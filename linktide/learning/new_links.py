@@ -22,7 +22,6 @@ from linktide.plans.skew import explode_range, hot_keys, salted_join
 from linktide.plans.staging import materialize, stage
 
 SUGGESTIONS = 10
-MAX_FITTING_PASSES = 50
 WEIGHT_TOLERANCE = 0.002
 
 _WHOLE_WEB = "web"
@@ -66,7 +65,7 @@ class LinkSuggester:
         self._pages = materialize(salted_join(pages, sites, "site_id", "left", large))
 
     def fit(self) -> LinkModel:
-        """Expectation maximisation, in which each link is predicted from all the other links."""
+        """Expectation maximisation until the weights settle; each link is predicted from all the other links."""
         graph = self._graph
         sources = self._pages.selectExpr("id AS src", "site_id AS src_site")
         links = salted_join(graph.links, sources, "src", hot=graph.hubs("src"))
@@ -74,7 +73,7 @@ class LinkSuggester:
         links = salted_join(links, self._pages.withColumnRenamed("id", "dst"), "dst", hot=graph.hubs("dst"))
         evidence = stage(links.groupBy(*self._chances(left_out=1)).agg(F.sum("count").alias("links")))
         model = LinkModel()
-        for _ in range(MAX_FITTING_PASSES if evidence.count else 0):
+        while evidence.count:
             weights = asdict(model)
             credit = (F.sum(F.col("links") * w * F.col(habit) / model.score()) for habit, w in weights.items())
             model = LinkModel(*(links / graph.link_count for links in evidence.rows.agg(*credit).first()))

@@ -8,22 +8,22 @@ boundary agree from there on, and that is where consecutive chunks are stitched.
 from __future__ import annotations
 
 import base64
-from array import array
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linktide.llm.batches import batch_udf, flattened, nested
+from linktide.llm.batches import batch_udf, flattened, nested, starts_of
 from linktide.llm.documents import texts_of
 
 CHUNK_CHARS = 32_768
@@ -34,7 +34,11 @@ PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 
 # The pattern looks at most two characters ahead, so cutting a text can change only its last two pre-tokens.
 _UNSETTLED_PRE_TOKENS = 2
-_CACHED_PIECES = 1 << 18
+_LONGEST_IN_LOCKSTEP = 32
+_NO_TOKEN = np.iinfo(np.int32).max
+
+# Above every id, and irregular, so that the numbers of pairs spread well in a hash table.
+_PAIR_RADIX = 0x9E3779B1
 
 
 class Vocabulary:
@@ -55,10 +59,11 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode(self, texts: Iterable[Iterable[str]]) -> pa.ListArray:
-        """The token ids of texts that are given as their pre-tokens."""
-        encoded = [b"".join(map(self._packed_ids, pieces)) for pieces in texts]
-        sizes = np.array([len(ids) // 4 for ids in encoded], np.int64)
-        return nested(np.frombuffer(b"".join(encoded), np.int32), sizes)
+        """The token ids of texts that are given as their pre-tokens. Each distinct one is merged once."""
+        pieces = pa.array(map(list, texts), pa.list_(pa.string()))
+        distinct = pieces.values.cast(pa.binary()).dictionary_encode()
+        ids = self._merge_all(distinct.dictionary).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The concatenated bytes of each list of ids. A null list is empty."""
@@ -68,11 +73,58 @@ class Vocabulary:
             raise IndexError("a token id is not in the vocabulary")
         return pc.binary_join(nested(tokens, sizes), pa.scalar(b""))
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Join the neighbours with the lowest rank, leftmost first, until none has one; in O(n log n)."""
+    def _merge_all(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """Each piece's own id, or what is left when the neighbours of lowest rank, leftmost first, keep joining."""
+        own_ids = pc.index_in(pieces, self._tokens).fill_null(_NO_TOKEN).to_numpy()
+        is_token, is_long = own_ids != _NO_TOKEN, pc.binary_length(pieces).to_numpy() > _LONGEST_IN_LOCKSTEP
+        groups = [(np.flatnonzero(is_token), own_ids[is_token, None])]
+        groups += self._merge_in_lockstep(pieces, np.flatnonzero(~is_token & ~is_long))
+        for row in np.flatnonzero(~is_token & is_long):
+            groups.append(([row], np.array([self._merge_long(pieces[row].as_py())])))
+        sizes = np.zeros(len(pieces), np.int64)
+        for rows, ids in groups:
+            sizes[rows] = ids.shape[1]
+        merged, starts = np.empty(sizes.sum(), np.int32), starts_of(sizes)
+        for rows, ids in groups:
+            merged[starts[rows, None] + np.arange(ids.shape[1])] = ids
+        return nested(merged, sizes)
+
+    def _merge_in_lockstep(self, pieces: pa.BinaryArray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Groups of rows with their ids, from a matrix in which every piece makes one join per step.
+
+        A piece enters when the matrix has shrunk to its length, and leaves when it has no join left.
+        Rows are padded with a non-token at both ends, so that every part has two neighbours.
+        """
+        chosen = pieces.take(rows)
+        sizes = pc.binary_length(chosen).to_numpy()
+        byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
+        singles, starts = byte_ids[np.frombuffer(chosen.buffers()[2], np.uint8)], starts_of(sizes)
+        longest = sizes.max(initial=0)
+        active, parts, joins = rows[:0], np.empty((0, longest + 2), np.int32), np.empty((0, longest + 1), np.int32)
+        for size in range(longest, 0, -1):
+            entering = singles[starts[sizes == size, None] + np.arange(size)]
+            entering = np.pad(entering, [(0, 0), (1, 1)], constant_values=_NO_TOKEN)
+            active, parts = np.append(active, rows[sizes == size]), np.vstack([parts, entering])
+            joins = np.vstack([joins, self._joined(entering[:, :-1], entering[:, 1:])])
+            at = joins.argmin(axis=1)
+            lowest = joins[np.arange(len(at)), at]
+            goes_on = lowest != _NO_TOKEN
+            yield active[~goes_on], parts[~goes_on, 1:-1]
+            active, parts, joins, at, lowest = (one.compress(goes_on, 0) for one in (active, parts, joins, at, lowest))
+            before, each = np.arange(size + 1) < at[:, None], np.arange(len(at))
+            parts = np.where(before, parts[:, :-1], parts[:, 1:])
+            joins = np.where(before[:, :-1], joins[:, :-1], joins[:, 1:])
+            parts[each, at] = lowest
+            joins[each, at - 1] = self._joined(parts[each, at - 1], lowest)
+            joins[each, at] = self._joined(lowest, parts[each, at + 1])
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs, ranks = self._joins
+        return ranks[pairs.get_indexer((left.astype(np.int64) * _PAIR_RADIX + right).ravel())].reshape(left.shape)
+
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """The same joins for one piece of any length, from a priority queue in O(n log n)."""
         rank_of, size = self.ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
         ends, previous = list(range(1, size + 2)), list(range(-1, size))
         queue = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
         heapify(queue)
@@ -89,8 +141,12 @@ class Vocabulary:
         return [rank_of(piece[start:end]) for start, end in zip(range(size), ends) if end]
 
     @cached_property
-    def _packed_ids(self) -> Callable[[str], bytes]:
-        return lru_cache(_CACHED_PIECES)(lambda piece: array("i", self.merge(piece.encode())).tobytes())
+    def _joins(self) -> tuple[pd.Index, np.ndarray]:
+        """The pairs of ids that spell a token, and those tokens' ids followed by the mark for no token."""
+        ranks = self.ranks
+        halves = ((token[:cut], token[cut:]) for token in ranks for cut in range(1, len(token)))
+        joins = {ranks[a] * _PAIR_RADIX + ranks[b]: ranks[a + b] for a, b in halves if a in ranks and b in ranks}
+        return pd.Index(list(joins), np.int64), np.array([*joins.values(), _NO_TOKEN], np.int32)
 
     @cached_property
     def _tokens(self) -> pa.Array:

@@ -28,8 +28,8 @@ from linktide.llm.batches import (
     scrambled,
     starts_of,
 )
-from linktide.llm.documents import broadcast_if_small, texts_of
-from linktide.plans.staging import stage
+from linktide.llm.documents import texts_of
+from linktide.plans.staging import materialize
 from linktide.session import scoped_settings
 
 WINDOW_WORDS = 50
@@ -40,7 +40,7 @@ _BUCKETS_PER_PARTITION = 4
 _IDENTITY_BASE = 0x9E3779B97F4A7C13
 _BUCKET_BASE = 0xC2B2AE3D27D4EB4B
 _PARCELS = "bucket bigint, windows binary"
-_REPEATS = "doc_id bigint, repeats array<bigint>"
+_REPEATS = "doc_id bigint, window bigint"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -58,8 +58,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         raise ValueError("a window needs a word")
     texts = texts_of(docs).drop("text_hash")
     with scoped_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        repeats = stage(_repeated_windows(texts, window), size=F.sum(64 + 8 * F.size("repeats").cast("long")))
-    marked = texts.join(broadcast_if_small(repeats.rows, repeats.metrics["size"] or 0), "doc_id", "left")
+        repeats = materialize(_repeated_windows(texts, window))
+    marked = texts.join(repeats, "doc_id", "left")
 
     def intervals(words: pa.ListArray, repeated: pa.ListArray) -> pa.ListArray:
         return _removal_intervals(words, repeated, window)
@@ -101,7 +101,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     parcels = named.select("doc_id", _word_hashes(F.col("text")).alias("words")).mapInArrow(send, _PARCELS)
     parcels = parcels.repartition(buckets // _BUCKETS_PER_PARTITION, "bucket")
     repeats = parcels.groupBy("bucket").applyInArrow(_count_bucket, _REPEATS)
-    return repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
+    return repeats.groupBy("doc_id").agg(F.collect_set("window").alias("repeats"))
 
 
 def _parcels(batch: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
@@ -137,9 +137,7 @@ def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             windows = np.vstack([firsts, windows])
             is_first, is_repeat = _first_holders(*windows.T)
             firsts, windows = windows[is_first], windows[is_repeat]
-        hashes, doc_ids = windows[np.argsort(windows[:, 1])].T
-        starts, lengths = runs_of(doc_ids)
-        yield pa.record_batch({"doc_id": doc_ids[starts], "repeats": nested(hashes.copy(), lengths)})
+        yield pa.record_batch({"doc_id": windows[:, 1], "window": windows[:, 0]})
 
 
 def _first_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linktide.operators.graph import KeyedGraph, without_self_links
 from linktide.plans.literals import literal_table
-from linktide.plans.ordering import top_per_group
+from linktide.plans.ordering import top_per_group, with_position
 from linktide.plans.skew import hot_keys, salted_join, tiled_join
 from linktide.plans.staging import materialize
 
@@ -17,6 +17,8 @@ RELATED_NODES = 5
 DIRECTORY_LINKS = 100
 MAX_DIRECTORIES = 1_000
 
+_SETS_PER_RUN = 32
+
 
 def cocited_nodes(
     links: DataFrame,
@@ -76,22 +78,36 @@ def _best_through_directories(graph: KeyedGraph, listings: DataFrame, min_shared
     """``(id, related_id, shared)``: each node's best ``k`` if only directories counted.
 
     Nodes in the same directories are interchangeable but for their ids, so the first ``k + 1`` of
-    them stand for all. Two sets that overlap in ``min_shared`` directories share one beyond the
-    ``min_shared - 1`` widest of each, so those are left out of the matching.
+    them stand for all. Each set is first compared with its neighbours in sorted order, which puts a
+    floor under the overlap of its best partners. Two sets that overlap that much share a directory
+    beyond the ``floor - 1`` widest of each, so those are left out of the matching.
     """
     members = listings.where(F.size("listed_in") >= min_shared).withColumnRenamed("dst", "id")
     members = materialize(members.join(graph.nodes, "id"))
-    narrower = F.slice("listed_in", min_shared, F.size("listed_in"))
-    sets = materialize(members.select("listed_in").distinct().withColumn("directory", F.explode(narrower)))
-    matches = tiled_join(sets, sets.toDF("other_listed_in", "directory"), "directory")
+    first = top_per_group(members, ["listed_in"], ["node_id"], k + 1)
+    sets = with_position(first.groupBy("listed_in").agg(F.collect_list("node_id").alias("first_ids")), ["listed_in"])
+
+    runs = sets.select(F.expr(f"position DIV {_SETS_PER_RUN}").alias("run"), "listed_in", "first_ids")
+    nearby = runs.drop("first_ids").join(runs.withColumnRenamed("listed_in", "other_listed_in"), "run")
+    floors = _best_partners(nearby, k + 1).where(F.col("position") == k + 1).selectExpr("listed_in", "shared AS floor")
+    sets = sets.join(floors, "listed_in", "left").withColumn("floor", F.greatest("floor", F.lit(min_shared)))
+    entries = materialize(sets).select("*", F.posexplode("listed_in").alias("wider", "directory"))
+
+    probes = entries.where("wider + 1 >= floor").select("listed_in", F.struct("directory", "floor").alias("key"))
+    asked = materialize(probes.select("key.*").distinct())
+    offers = salted_join(entries.drop("floor"), asked, "directory").where("wider + 1 >= floor")
+    offers = offers.select(F.struct("directory", "floor").alias("key"), "listed_in", "first_ids")
+    matches = tiled_join(probes, materialize(offers).withColumnRenamed("listed_in", "other_listed_in"), "key")
     overlap = _shared_directories()
-    matches = matches.where((F.size(overlap) >= min_shared) & (F.array_max(overlap) == F.col("directory")))
-    matches = materialize(matches.select("listed_in", "other_listed_in", F.size(overlap).alias("shared")))
+    matches = matches.where((F.size(overlap) >= F.col("key.floor")) & (F.array_max(overlap) == F.col("key.directory")))
 
-    first = top_per_group(members, ["listed_in"], ["node_id"], k + 1)
-    first = first.selectExpr("listed_in AS other_listed_in", "node_id AS related_id")
-    offers = salted_join(matches, first, "other_listed_in")
-    best = top_per_group(offers, ["listed_in"], [F.desc("shared"), "related_id"], k + 1)
     crowded = hot_keys(members, "listed_in", rows=graph.node_count)
-    related = salted_join(members, best, "listed_in", hot=crowded).where("related_id <> node_id")
-    return related.select("id", "related_id", "shared")
+    related = salted_join(members, _best_partners(matches, k + 1), "listed_in", hot=crowded)
+    return related.where("related_id <> node_id").select("id", "related_id", "shared")
+
+
+def _best_partners(matches: DataFrame, count: int) -> DataFrame:
+    """For each set, the nodes of its matches with which it shares most; cut in each task before the shuffle."""
+    overlaps = matches.withColumn("shared", F.size(_shared_directories()))
+    offers = overlaps.select("listed_in", "shared", F.explode("first_ids").alias("related_id"))
+    return top_per_group(offers, ["listed_in"], [F.desc("shared"), "related_id"], count)

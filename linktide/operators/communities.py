@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktide.functions.numbers import hash_fraction, or_zero
 from linktide.operators.graph import Graph, flipped
 from linktide.operators.labelling import compose_labels, with_end_labels
+from linktide.operators.surfer import require_positive
 from linktide.plans.loop import LinkLoop
 from linktide.plans.skew import hot_keys, salted_join
 from linktide.plans.staging import Staged, materialize, stage
 
-LEVELS = 2
-PASSES_PER_LEVEL = 8
+MIN_GAIN = 0.001
 
 # If all nodes moved at once, neighbours would keep swapping communities.
 _MOVING_SHARE = 0.6
 
+# Moves are drawn at random, so one pass without a gain does not show that none is left.
+_FRUITLESS_PASSES = 3
+
 
-def link_communities(graph: Graph, pages: DataFrame, levels: int = LEVELS, passes: int = PASSES_PER_LEVEL) -> DataFrame:
+def link_communities(graph: Graph, pages: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Each node's community, named by its smallest id, with the community's size and make-up.
 
     ``community_sites`` counts the sites that ``pages`` gives its nodes, and ``inner_share`` is the
     part of its link ends that stay inside it. A small community of several sites with a high share
     is a likely link ring. Repeats and self-links are ignored, and a mutual link weighs double.
+
+    Nodes move, and then whole communities level by level, until modularity no longer rises by ``min_gain``.
     """
+    require_positive("min_gain", min_gain)
     keyed = Graph(graph.nodes, graph.edges.where("src <> dst")).keyed(weight=F.lit(1).cast("long"))
     level = _merged(keyed.links.union(flipped(keyed.links)))
-    assignments = [_move_nodes(level, passes)]
-    while len(assignments) < levels:
-        between = with_end_labels(level.rows, assignments[-1], level.count)
-        level = _merged(between.select("src_label", "dst_label", "weight"))
-        assignments.append(_move_nodes(level, passes))
+    assignments = []
+    while True:
+        assignment, gain = _move_nodes(level, len(assignments), min_gain)
+        assignments.append(assignment)
+        if gain < min_gain:
+            break
+        level = _merged(with_end_labels(level.rows, assignment, level.count).select("src_label", "dst_label", "weight"))
     labels = compose_labels(assignments, keyed.node_count)
 
     flows = with_end_labels(level.rows, assignments[-1], level.count).groupBy(F.col("src_label").alias("label"))
@@ -55,19 +65,27 @@ def _merged(ties: DataFrame) -> Staged:
     return stage(pairs.agg(F.sum("weight").alias("weight")), total=F.sum("weight"))
 
 
-def _move_nodes(ties: Staged, passes: int) -> DataFrame:
-    """``(id, label)`` after nodes have repeatedly joined the neighbouring community that gains them most."""
+def _move_nodes(ties: Staged, level: int, min_gain: float) -> tuple[DataFrame, float]:
+    """Let nodes join the neighbouring community that gains them most: the best ``(id, label)``, and its gain."""
+    total_weight = ties.metrics["total"] or 1
+    metrics = {
+        "gained": or_zero(F.sum("own_gain")) / total_weight,
+        "within_reach": 2 * or_zero(F.sum(F.col("best_gain") - F.col("own_gain"))) / total_weight,
+    }
     with LinkLoop(ties.rows.where("src <> dst"), ties.count) as loop:
         nodes = ties.rows.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-        state = stage(nodes.selectExpr("id", "degree", "id AS label", "degree AS volume"))
-        for turn in range(passes):
-            choices = _best_choices(loop, state.rows, ties.metrics["total"] or 1)
-            chosen = loop.commit(choices, restless=F.count_if(F.expr("choice <> label")))
-            if not chosen.metrics["restless"]:
-                break
-            state.discard()
-            state = stage(_after_moves(chosen, turn))
-    return state.rows.select("id", "label")
+        best = state = stage(nodes.selectExpr("id", "degree", "id AS label", "degree AS volume"))
+        records = [0.0]
+        for turn in count():
+            chosen = loop.commit(_best_choices(loop, state.rows, total_weight), **metrics)
+            if state is not best:
+                best, worse = (state, best) if chosen.metrics["gained"] > records[-1] else (best, state)
+                worse.discard()
+                records.append(max(records[-1], chosen.metrics["gained"]))
+            has_stalled = turn >= _FRUITLESS_PASSES and records[-1] - records[-1 - _FRUITLESS_PASSES] < min_gain
+            if has_stalled or chosen.metrics["within_reach"] < min_gain:
+                return best.rows.select("id", "label"), records[-1]
+            state = stage(_after_moves(chosen, f"{level} {turn}"))
 
 
 def _best_choices(loop: LinkLoop, state: DataFrame, total_weight: int) -> DataFrame:
@@ -81,11 +99,15 @@ def _best_choices(loop: LinkLoop, state: DataFrame, total_weight: int) -> DataFr
     return (
         salted_join(offers, state.drop("volume"), "id", hot=loop.hubs)
         .groupBy("id", "degree", "label")
-        .agg(F.max(F.struct(gain, stays, "choice"))["choice"].alias("choice"))
+        .agg(
+            F.max(F.struct(gain, stays, "choice"))["choice"].alias("choice"),
+            F.max(gain).alias("best_gain"),
+            F.max(F.when(stays, gain)).alias("own_gain"),
+        )
     )
 
 
-def _after_moves(chosen: Staged, turn: int) -> DataFrame:
+def _after_moves(chosen: Staged, turn: str) -> DataFrame:
     """Let some nodes follow their choice, and tell every node its community's new ``volume``."""
     moves = hash_fraction("id", F.lit(turn)) < _MOVING_SHARE
     label = F.when(moves, F.col("choice")).otherwise(F.col("label"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from linktide.functions.numbers import or_zero
@@ -25,8 +27,20 @@ def list_degrees(lists: DataFrame) -> DataFrame:
     return lists.select("node_id", F.size("links").cast("long").alias("out_degree"))
 
 
-def degree_summary(degrees: DataFrame) -> DataFrame:
-    """One row with the size of a graph and its least, greatest and mean out-degree.
+def declared_degrees(lists: DataFrame) -> DataFrame:
+    """:func:`out_degrees` of link lists whose targets need not have a row, in one pass over them."""
+    tokens = F.posexplode(F.array_prepend("links", F.col("node_id"))).alias("place", "node_id")
+    mentions = lists.select(F.size("links").alias("size"), "node_id", "links").select("size", tokens)
+    return mentions.groupBy("node_id").agg(_sum_if(F.col("place") == 0, F.col("size")).alias("out_degree"))
+
+
+def extreme_degree(degrees: DataFrame, end: Literal["min", "max"]) -> DataFrame:
+    """The least or greatest out-degree and the smallest id that has it."""
+    return degree_summary(degrees).selectExpr(f"{end}_node AS node_id", f"{end}_out_degree AS out_degree")
+
+
+def degree_summary(degrees: DataFrame | GroupedData) -> DataFrame:
+    """One row with the size of a graph, or of each group, and its least, greatest and mean out-degree.
 
     Ties name the smallest id. Without nodes the counts and the mean are 0 and the rest is null.
     """
@@ -42,6 +56,20 @@ def degree_summary(degrees: DataFrame) -> DataFrame:
     )
 
 
+def combined_summary(summaries: DataFrame) -> DataFrame:
+    """The :func:`degree_summary` of a graph, from those of its parts."""
+    nodes, edges = or_zero(F.sum("num_nodes")), or_zero(F.sum("num_edges"))
+    return summaries.agg(
+        nodes.alias("num_nodes"),
+        edges.alias("num_edges"),
+        F.min(F.struct("min_out_degree", "min_node"))["min_node"].alias("min_node"),
+        F.min("min_out_degree").alias("min_out_degree"),
+        F.min(F.struct(-F.col("max_out_degree"), "max_node"))["max_node"].alias("max_node"),
+        F.max("max_out_degree").alias("max_out_degree"),
+        or_zero(F.try_divide(edges, nodes)).alias("avg_out_degree"),
+    )
+
+
 def node_count(graph: Graph) -> DataFrame:
     return graph.nodes.agg(F.count("*").alias("num_nodes"))
 
@@ -52,12 +80,12 @@ def edge_count(graph: Graph) -> DataFrame:
 
 def min_out_degree(graph: Graph) -> DataFrame:
     """The least out-degree and the smallest id that has it."""
-    return degree_summary(out_degrees(graph)).selectExpr("min_node AS node_id", "min_out_degree AS out_degree")
+    return extreme_degree(out_degrees(graph), "min")
 
 
 def max_out_degree(graph: Graph) -> DataFrame:
     """The greatest out-degree and the smallest id that has it."""
-    return degree_summary(out_degrees(graph)).selectExpr("max_node AS node_id", "max_out_degree AS out_degree")
+    return extreme_degree(out_degrees(graph), "max")
 
 
 def avg_out_degree(graph: Graph) -> DataFrame:

@@ -129,6 +129,13 @@ def unlisted_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return mentions.join(nodes, "node_id", "left_anti")
 
 
+def mentioned_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node_id, mentions, listed)`` for all edge ends and all ids of a node table, in one aggregate."""
+    listed = nodes.select("node_id").dropna().withColumn("is_end", F.lit(False))
+    rows = edge_ends(edges).withColumn("is_end", F.lit(True)).union(listed)
+    return rows.groupBy("node_id").agg(F.count_if("is_end").alias("mentions"), (~F.bool_and("is_end")).alias("listed"))
+
+
 def without_self_links(links: DataFrame) -> Graph:
     """The graph of the link rows that join two different nodes."""
     return Graph.from_tables(links.where(F.col("src") != F.col("dst")))

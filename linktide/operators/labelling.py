@@ -44,7 +44,7 @@ def weak_labels(edges: DataFrame, size: int) -> DataFrame:
         start = edge_ends(edges, "id").distinct().selectExpr("id", "id AS label", "true AS fresh")
         nearby = run_passes(edges.union(flipped(edges)), start, _SMALLEST_NEARBY, 2 * size, PASSES_PER_CONTRACTION)
         levels.append(nearby.rows.drop("fresh"))
-        if not nearby.metrics["fresh"]:
+        if not nearby.fresh:
             break
         crossing = with_end_labels(edges, levels[-1], size).where("src_label <> dst_label")
         pairs = crossing.selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")

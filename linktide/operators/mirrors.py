@@ -60,17 +60,26 @@ def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
 
 
 def _share_a_rare_target(edges: DataFrame, similarity: Fraction, wide: HotKeys, popular: HotKeys) -> DataFrame:
-    """``(a, b, sizes)`` for the pairs that could be similar enough."""
+    """``(a, b, sizes)`` for the pairs that could be similar enough.
+
+    That depends only on each set's size and on how much of it follows the shared target. Sets that
+    agree in both are tested as one class, so pages that merely share a menu are never paired.
+    """
     by_rarity = salted_join(edges, edges.groupBy("dst").count(), "dst", hot=popular)
     by_rarity = with_skewed_position(by_rarity, ["src"], ["count", "dst"], wide)
     by_rarity = by_rarity.withColumn("rest", F.col("size") - F.col("position") + 1)
     rare = by_rarity.where(_at_least(F.col("rest"), F.col("size"), similarity) & (F.col("count") > 1))
-    rare = materialize(rare.select("dst", "src", "size", "rest"))
-    matches = tiled_join(rare.toDF("dst", "a", "size_a", "rest_a"), rare.toDF("dst", "b", "size_b", "rest_b"), "dst")
+    rare = materialize(rare.select("dst", "src", "size", "rest", F.xxhash64("dst", "size", "rest").alias("class")))
+    classes = materialize(rare.drop("src").distinct())
+    sides = (classes.toDF("dst", f"size_{side}", f"rest_{side}", f"class_{side}") for side in "ab")
     # From their rarest shared target on, two sets can share at most the shorter of their rests.
     sizes, reachable = F.col("size_a") + F.col("size_b"), F.least("rest_a", "rest_b")
-    hopeful = matches.where("a < b").where(_at_least(reachable, sizes - reachable, similarity))
-    return hopeful.select("a", "b", sizes.alias("sizes")).distinct()
+    hopeful = tiled_join(*sides, "dst").where(_at_least(reachable, sizes - reachable, similarity))
+    pairs = hopeful.where("class_a <= class_b").select("class_a", "class_b", sizes.alias("sizes"))
+    for side in "ab":
+        members = rare.selectExpr(f"class AS class_{side}", f"src AS {side}")
+        pairs = tiled_join(materialize(pairs), members, f"class_{side}")
+    return pairs.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "sizes").distinct()
 
 
 def _with_shared_targets(candidates: DataFrame, edges: DataFrame, wide: HotKeys) -> DataFrame:

@@ -24,7 +24,6 @@ from linktide.operators.surfer import (
     TOLERANCE,
     Score,
     damped_step,
-    is_large,
     require_finite,
     require_positive,
     with_dead_ends,
@@ -34,7 +33,7 @@ from linktide.operators.surfer import (
 from linktide.plans.literals import literal_table
 from linktide.plans.loop import LinkLoop
 from linktide.plans.skew import salted_join
-from linktide.plans.staging import Staged, checkpoint
+from linktide.plans.staging import Staged, checkpoint, materialize
 
 TIMED_STEPS = 10
 
@@ -133,7 +132,7 @@ def rank_converged(
     initial: float | DataFrame = INITIAL_RANK,
     max_iterations: int | None = None,
     after_step: StepHook | None = None,
-    trace: bool = True,
+    dead_ends_last: bool = False,
 ) -> Run:
     """Stop after the first step that moves every rank by less than ``tol``.
 
@@ -141,17 +140,19 @@ def rank_converged(
     ``converged``. The tolerance is absolute while ranks shrink as 1/N, so scale it to a large graph
     or use :func:`linktide.operators.settling.settled_ranks`.
 
-    Without ``trace``, a large graph gets the same ranks faster, but the deltas and totals of all
-    steps but the last are unknown.
+    ``dead_ends_last`` leaves the nodes without links out until the last steps. That gives the same
+    ranks and step count, faster on a large graph, but only the last step's delta and total are known.
     """
     if max_iterations is not None:
         require_positive("max_iterations", max_iterations)
+    if dead_ends_last and after_step:
+        raise ValueError("after_step needs the ranks of all nodes, which dead_ends_last does not compute")
     keyed = graph.keyed()
     runner = _Runner(keyed, damping, tol, lambda step: step.delta == 0 or step.iteration == max_iterations)
     start = starting_ranks(keyed, initial, damping)
     if keyed.node_count == 0:
         return Run(keyed.named(start), ())
-    if trace or after_step or not is_large(keyed):
+    if not dead_ends_last:
         return runner.finish(start, after_step)
     run = runner.finish(runner.skip_ahead(start))
     return Run(run.ranks, (*(step._replace(delta=None, total_rank=None) for step in run.steps[:-1]), run.steps[-1]))
@@ -206,7 +207,7 @@ class _Runner:
         graph = self._graph
         with LinkLoop(graph.links, graph.size) as loop:
             state = self._iterate(loop, with_out_weights(graph, loop.align(start), [self._score]), after_step)
-        return Run(graph.named(state.select("id", "rank")), tuple(self._steps))
+        return Run(materialize(graph.named(state.select("id", "rank"))), tuple(self._steps))
 
     def _iterate(self, loop: LinkLoop, start: DataFrame, after_step: StepHook | None) -> DataFrame:
         state = loop.commit(start.withColumn("previous", F.lit(None).cast("double"))).rows

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linktide.functions.numbers import or_zero
 from linktide.operators.graph import KeyedGraph
-from linktide.plans.loop import LinkLoop
+from linktide.plans.loop import LinkLoop, numeric_row_bytes
 from linktide.plans.skew import salted_join
 from linktide.plans.staging import stage
 
@@ -23,9 +23,6 @@ TOLERANCE = 0.001
 
 FIXED_STEPS = 10
 
-# From about this size on, leaving dead ends out of a long run saves more than it costs.
-LARGE_GRAPH_LINKS = 500_000
-
 
 @dataclass(frozen=True, eq=False)
 class Score:
@@ -77,10 +74,6 @@ def with_out_weights(graph: KeyedGraph, state: DataFrame, scores: Sequence[Score
     return state.join(totals, "id", "left")
 
 
-def is_large(graph: KeyedGraph) -> bool:
-    return graph.link_count >= LARGE_GRAPH_LINKS
-
-
 def without_dead_ends(graph: KeyedGraph, start: DataFrame, score: Score) -> KeyedGraph:
     """The nodes that have links, with their starting state, and the links among them.
 
@@ -106,7 +99,8 @@ def damped_step(loop: LinkLoop, nodes: DataFrame, state: DataFrame, scores: Sequ
 def run_steps(graph: KeyedGraph, start: DataFrame, scores: Sequence[Score], steps: int) -> DataFrame:
     """Advance ``start``, which has an ``id`` and the scores of every node, by exactly ``steps`` steps."""
     require_positive("steps", steps)
-    with LinkLoop(graph.links, graph.size) as loop:
+    state_columns = len(start.columns) + len({score.weight for score in scores})
+    with LinkLoop(graph.links, graph.size, numeric_row_bytes(max(state_columns, len(graph.links.columns)))) as loop:
         state = loop.commit(with_out_weights(graph, loop.align(start), scores)).rows
         for _ in range(steps):
             state = loop.commit(damped_step(loop, state.drop(*(score.name for score in scores)), state, scores)).rows

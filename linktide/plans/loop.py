@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def partition_count(spark: SparkSession, rows: int, row_bytes: int = NUMERIC_ROW
     return max(2, busy_cores, math.ceil(rows * row_bytes / MAX_PARTITION_BYTES))
 
 
+def numeric_row_bytes(columns: int) -> int:
+    """What a row of numbers takes in memory: a word each, and one for the null flags."""
+    return 8 * (columns + 1)
+
+
 class LinkLoop:
     """Sends values from nodes along their links, pass after pass.
 
@@ -82,11 +88,31 @@ class LinkLoop:
         hubs = self.hubs.replicate(senders.where(self.hubs.holds("src")), "src")
         return sent.unionByName(self._hub_links.join(hubs.hint("shuffle_hash"), ["src", SALT]).drop(SALT))
 
+    def send_crowd(self, state: DataFrame, crowded: HotKeys = HotKeys()) -> DataFrame:
+        """Like :meth:`send`, for a state with any number of rows per node.
+
+        The state is streamed past the links, so its size never has to fit in memory. The rows of
+        ``crowded`` nodes are spread by salt, and those nodes' links are copied to them.
+        """
+        senders = state.withColumnRenamed("id", "src")
+        pairs = [(senders.where(~crowded.holds("src")), self._plain_links, ["src"])]
+        if crowded:
+            rows, links = (frame.where(crowded.holds("src")) for frame in (senders, self._plain_links))
+            pairs.append((crowded.scatter(rows, "src"), crowded.replicate(links, "src"), ["src", SALT]))
+        if self.hubs:
+            at_hubs = self.hubs.replicate(senders.where(self.hubs.holds("src")), "src")
+            pairs.append((at_hubs, self._hub_links, ["src", SALT]))
+        sent = (rows.join(links.hint("shuffle_hash"), key).drop(SALT) for rows, links, key in pairs)
+        return reduce(DataFrame.unionByName, sent)
+
     def deliver(self, state: DataFrame, senders: DataFrame, **combined: Column) -> DataFrame:
         """Add to ``state`` aggregates of what ``senders`` send to each node; null where nothing arrives."""
-        inbox = self.send(senders).groupBy(F.col("dst").alias("id"))
-        inbox = inbox.agg(*(value.alias(name) for name, value in combined.items()))
-        return state.join(inbox.hint("shuffle_hash"), "id", "left")
+        return state.join(self.inbox(senders, **combined).hint("shuffle_hash"), "id", "left")
+
+    def inbox(self, senders: DataFrame, **combined: Column) -> DataFrame:
+        """The aggregates of what ``senders`` send, with the ``id`` of each node that receives anything."""
+        by_target = self.send(senders).groupBy(F.col("dst").alias("id"))
+        return by_target.agg(*(value.alias(name) for name, value in combined.items()))
 
     def commit(self, state: DataFrame, **metrics: Column) -> Staged:
         """Checkpoint the next state and free the one that it replaces."""

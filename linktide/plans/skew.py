@@ -17,15 +17,13 @@ from linktide.plans.staging import stage
 HOT_KEY_ROWS_SETTING = "spark.linktide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 40_000
 
-# Any key beyond the heaviest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-
 TILE_ROWS = 500
 RANGE_BLOCK = 50_000
 SALT = "_salt"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SALTS_PER_PARTITION = 4
+_HOT_KEYS_PER_PARTITION = 8
 _STABLE_TYPES = (StringType, IntegralType, TimestampType)
 
 
@@ -69,7 +67,9 @@ def hot_key_rows(spark: SparkSession) -> int:
 def hot_keys(frame: DataFrame, *key: str, rows: int | None = None, min_rows: int = 0) -> HotKeys:
     """Estimate, in one pass over the key columns, which keys hold too many rows for one task.
 
-    Giving a bound on the frame's ``rows`` saves the pass when the whole frame is small.
+    Up to eight keys per shuffle partition are named, heaviest first, so any other holds less than an
+    eighth of an average partition. Giving a bound on the frame's ``rows`` saves the pass when the whole
+    frame is small.
     """
     spark = frame.sparkSession
     min_rows = max(min_rows, hot_key_rows(spark))
@@ -83,9 +83,9 @@ def hot_keys(frame: DataFrame, *key: str, rows: int | None = None, min_rows: int
         .count()
         .where(F.col("count") >= min_rows * fraction)
         .orderBy(F.desc("count"), "hash")
-        .take(MAX_HOT_KEYS)
+        .take(_HOT_KEYS_PER_PARTITION * shuffle_partitions(spark))
     )
-    return HotKeys(tuple(row["hash"] for row in heaviest), _SALTS_PER_PARTITION * _shuffle_partitions(spark))
+    return HotKeys(tuple(row["hash"] for row in heaviest), _SALTS_PER_PARTITION * shuffle_partitions(spark))
 
 
 def salted_join(
@@ -128,7 +128,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
         right = _place_on_grid(right, grids.rows, key, "_across", "_down")
         on += ["_down", "_across"]
     # A fixed number of partitions, because adaptive execution sizes tasks by input and not by output.
-    return left.repartition(_shuffle_partitions(left.sparkSession), *on).join(right, on).drop(*on[1:])
+    return left.repartition(shuffle_partitions(left.sparkSession), *on).join(right, on).drop(*on[1:])
 
 
 def explode_range(frame: DataFrame, count: str, name: str, block: int = RANGE_BLOCK) -> DataFrame:
@@ -137,7 +137,7 @@ def explode_range(frame: DataFrame, count: str, name: str, block: int = RANGE_BL
     short = frame.where(size.between(1, block)).withColumn("_start", F.lit(1).cast("long"))
     starts = F.explode(F.sequence(F.lit(1).cast("long"), size.cast("long"), F.lit(block).cast("long")))
     long = frame.where(size > block).withColumn("_start", starts)
-    blocks = short.union(long.repartition(_shuffle_partitions(frame.sparkSession), *long.columns))
+    blocks = short.union(long.repartition(shuffle_partitions(frame.sparkSession), *long.columns))
     return blocks.withColumn(name, F.explode(F.sequence(start, F.least(size, start + block - 1)))).drop("_start")
 
 
@@ -148,5 +148,5 @@ def _place_on_grid(side: DataFrame, grids: DataFrame, key: str, own: str, other:
     return banded.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

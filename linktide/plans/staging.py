@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linktide import filesystem
 from linktide.filesystem import OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -57,6 +58,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/linktide/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`new_folder` that is freed like staged data."""
+    path = new_folder(spark, label)
+    filesystem.make_folder(spark, path)
+    return _own(spark, path).path
+
+
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, as a Parquet table, to be read by ``reader`` or by its own session.
 

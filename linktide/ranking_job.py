@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,10 @@ from linktide.operators.lists import explode_edges, graph_of_lists
 from linktide.operators.rank import Run, StepHook, rank_converged, rank_fixed
 from linktide.operators.surfer import DAMPING, INITIAL_RANK, TOLERANCE
 from linktide.sources.adjacency import AdjacencyText, read_adjacency
-from linktide.sources.reports import MERGED_SUFFIX, write_graph_report, write_ranking, write_run_report
+from linktide.sources.lines import read_lines
+from linktide.sources.reports import MERGED_SUFFIX, merge_ranking, write_graph_report, write_ranking, write_run_report
 from linktide.sources.snapshots import SnapshotFolder, completed_state, reject_bad_ranks, rejected_lines, saved_ranks
+from linktide.sources.tables import content_digest
 
 # The names of the job's outputs, which downstream jobs look for.
 GRAPH_REPORT = "Graph_property"
@@ -24,6 +27,11 @@ RANKING = "results_ranked"
 RUN_REPORT = "statistics.txt"
 
 QUARANTINE = "quarantine"
+RUN_RECORD = "_run.json"
+
+
+class ForeignSnapshotsError(ValueError):
+    """A snapshot folder belongs to another graph, or to a run with other settings."""
 
 
 @dataclass(frozen=True)
@@ -71,16 +79,19 @@ def rank_text_restartable(
 ) -> ResumedRun:
     """Like :func:`rank_text`, but saving every step, so that the same call goes on after a stop.
 
-    No finished step is done again, and the result is that of an unbroken run.
+    No finished step is done again, and the result is that of an unbroken run. Snapshots that were made
+    from other lines or with other settings raise :class:`ForeignSnapshotsError`. Only the step count of
+    a fixed run may be raised.
     """
-    if finished := snapshots.finished_steps():
-        _claim(spark, output)
+    finished = snapshots.finished_steps()
+    _claim(spark, output, GRAPH_REPORT)
+    _bind(snapshots, source, settings, is_new=not finished)
+    if finished:
         start, state = finished[-1], _load(snapshots, finished[-1], settings)
     else:
-        _claim(spark, output, GRAPH_REPORT)
         text = read_adjacency(spark, source, settings.strict)
-        write_graph_report(list_degrees(text.lists), f"{output}/{GRAPH_REPORT}")
         start, state = 0, write_initial_state(text, snapshots, settings.initial_rank)
+    write_graph_report(list_degrees(state), f"{output}/{GRAPH_REPORT}")
 
     def save(further_steps: int, stepped: DataFrame) -> None:
         snapshots.write(start + further_steps, stepped)
@@ -125,6 +136,25 @@ def _claim(spark: SparkSession, output: str, *early_parts: str) -> None:
         filesystem.set_aside(spark, f"{output}/{part}")
 
 
+def _bind(snapshots: SnapshotFolder, source: str, settings: RankSettings, is_new: bool) -> None:
+    """Record what new snapshots are made from, or check that existing ones were made from the same."""
+    spark, path = snapshots.spark, f"{snapshots.root}/{RUN_RECORD}"
+    record = {
+        "source": content_digest(read_lines(spark, source).select("line")),
+        "stop_rule": "settled" if settings.iterations <= 0 else "fixed",
+        **{name: getattr(settings, name) for name in ("damping", "tolerance", "initial_rank", "strict")},
+    }
+    if is_new:
+        filesystem.set_aside(spark, path)
+        filesystem.write_text(spark, path, json.dumps(record))
+        return
+    if not filesystem.exists(spark, path):
+        raise ForeignSnapshotsError(f"{snapshots.root} does not say what it was made from; use resume to take it over")
+    saved = json.loads(filesystem.read_text(spark, path))
+    if differing := [name for name, value in record.items() if saved.get(name) != value]:
+        raise ForeignSnapshotsError(f"{snapshots.root} belongs to a run with another {' and '.join(differing)}")
+
+
 def _load(snapshots: SnapshotFolder, step: int, settings: RankSettings, quarantine: str | None = None) -> DataFrame:
     lines = snapshots.lines([step])
     if settings.strict:
@@ -147,7 +177,7 @@ def _iterate(
     """The steps that remain after step ``start``."""
     options = {"damping": settings.damping, "tol": settings.tolerance, "initial": initial, "after_step": after_step}
     if settings.iterations <= 0:
-        return rank_converged(graph, trace=False, **options)
+        return rank_converged(graph, **options)
     if settings.iterations < start:
         raise ValueError(f"the snapshots are at step {start}, beyond the {settings.iterations} steps asked for")
     if settings.iterations == start:
@@ -156,6 +186,9 @@ def _iterate(
 
 
 def _publish(run: Run, start: int, output: str, settings: RankSettings) -> None:
-    write_ranking(run.ranks, f"{output}/{RANKING}", settings.single_file)
+    spark, ranking = run.ranks.sparkSession, f"{output}/{RANKING}"
+    write_ranking(run.ranks, ranking)
     write_run_report(run, f"{output}/{RUN_REPORT}", earlier_steps=start)
-    filesystem.mark_finished(run.ranks.sparkSession, output)
+    if settings.single_file:
+        merge_ranking(spark, ranking, ranking + MERGED_SUFFIX)
+    filesystem.mark_finished(spark, output)

@@ -61,7 +61,11 @@ class CrawlData:
 
     def text_graph(self) -> Graph:
         """The graph of the adjacency lines, as a plan for a single pass over it."""
-        return graph_of_declarations(kept_lists(self.table("adjacency_lines")))
+        return graph_of_declarations(self.declared_lists())
+
+    def declared_lists(self) -> DataFrame:
+        """``(node_id, links)`` for the nodes that have an adjacency line."""
+        return kept_lists(self.table("adjacency_lines")).select("node_id", "links")
 
     @cached_property
     def finished_steps(self) -> list[int]:
@@ -83,15 +87,23 @@ class CrawlData:
         return self.state(self.finished_steps[-1:]).drop("step")
 
     def restore_adjacency(self, folder: str) -> str:
-        """Write the archived adjacency lines to a new text folder, and return its path."""
+        """Write the archived adjacency lines to a text folder, and return its path. An older copy is set aside."""
+        filesystem.set_aside(self._spark, folder)
         write_lines(self.table("adjacency_lines"), F.col("line"), folder)
         return folder
 
-    def restore_snapshots(self, root: str) -> SnapshotFolder:
-        """Write the archived snapshots to new text folders, marking those that were finished."""
-        write_lines(self.table("rank_state_lines"), F.col("line"), root, "step")
+    def restore_snapshots(self, root: str, newest_only: bool = False) -> SnapshotFolder:
+        """Write the archived snapshots to text folders, marking those that were finished.
+
+        ``newest_only`` leaves out all before the newest finished one. An older copy is set aside.
+        """
+        lines, finished = self.table("rank_state_lines"), self.finished_steps
+        if newest_only and finished:
+            lines, finished = lines.where(F.col("step") >= finished[-1]), finished[-1:]
+        filesystem.set_aside(self._spark, root)
+        write_lines(lines, F.col("line"), root, "step")
         snapshots = SnapshotFolder(self._spark, root)
-        for step in self.finished_steps:
+        for step in finished:
             filesystem.mark_finished(self._spark, snapshots.path(step))
         return snapshots
 

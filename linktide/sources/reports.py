@@ -34,7 +34,6 @@ RUN_TOP_HEADING = "Top 10 largest page rank nodes are: \n"
 SUMMARY_FILE = "0-summary.txt"
 
 MERGED_SUFFIX = ".txt"
-MAX_MERGED_BYTES = 4 << 30
 
 
 def write_ranking(ranks: DataFrame, folder: str, single_file: bool = False) -> None:
@@ -47,11 +46,8 @@ def write_ranking(ranks: DataFrame, folder: str, single_file: bool = False) -> N
         merge_ranking(ranks.sparkSession, folder, folder.rstrip("/") + MERGED_SUFFIX)
 
 
-def merge_ranking(spark: SparkSession, folder: str, path: str, max_bytes: int = MAX_MERGED_BYTES) -> None:
-    """Copy a written ranking into one file. One machine does that, so the size is checked first."""
-    size = filesystem.size_in_bytes(spark, folder)
-    if size > max_bytes:
-        raise ValueError(f"{folder} holds {size} bytes, too many for one file; read its files in name order")
+def merge_ranking(spark: SparkSession, folder: str, path: str) -> None:
+    """Copy a written ranking into one file. One machine streams the bytes, so on a large graph that is slow."""
     parts = [f"{folder}/{name}" for name in filesystem.list_names(spark, folder) if name.startswith("part-")]
     filesystem.concatenate(spark, parts, path)
 

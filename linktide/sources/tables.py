@@ -1,10 +1,11 @@
-"""Parquet tables that are published once, replaced by partition, or merged into."""
+"""Parquet tables that are published once, replaced by partition, appended to, or merged into."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from linktide import filesystem
 from linktide.filesystem import OwnedFolder
 from linktide.plans.literals import literal_table
-from linktide.plans.staging import materialize
+from linktide.plans.staging import materialize, stage
 
 DELETED = "deleted"
 
@@ -23,6 +24,11 @@ MIN_PENDING_MERGES = 8
 MAX_PENDING_MERGES = 200
 MAX_PENDING_SHARE = 0.25
 
+# Rows are stored in the order of their shard. A longer list of shards would skip too little to pay.
+SHARDS = 1 << 16
+MAX_LISTED_SHARDS = 2_000
+
+_SHARD = "_shard"
 _VERSION_FOLDER = re.compile(r"(\d+)-(full|changes)-[0-9a-f]{32}")
 
 
@@ -44,12 +50,58 @@ def replace_partition(frame: DataFrame, path: str, column: str, value: object) -
     filesystem.move(spark, incoming, partition)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A summary of a frame's rows, repeats included, that does not depend on their order."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28)"))).first()
+    return f"{count}:{total or 0}"
+
+
+def append_unseen(rows: DataFrame, path: str, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Add the rows that a table does not hold yet, as a new subfolder; nothing if there are none.
+
+    Repeats count: a row that is given three times and stored once is added twice. ``arrange`` may lay the
+    new rows out in files. They are written in full before they are moved into place.
+    """
+    spark = rows.sparkSession
+    parts = [name for name in filesystem.list_names(spark, path) if not name.startswith(("_", "."))]
+    if parts:
+        stored = spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(path)
+        if content_digest(stored) == content_digest(rows) or not (unseen := stage(rows.exceptAll(stored))).count:
+            return
+        rows = unseen.rows
+    incoming = f"{path}/_incoming-{uuid.uuid4().hex}"
+    (arrange(rows) if arrange else rows).write.parquet(incoming)
+    filesystem.move(spark, incoming, f"{path}/load={len(parts):06d}")
+
+
 class _Version(NamedTuple):
     number: int
     is_full: bool
     path: str
 
 
+def outdated_versions(spark: SparkSession, path: str, kept_full_versions: int = 2) -> list[str]:
+    """The folders of a :class:`VersionedTable` that are older than its last full versions, and safe to delete.
+
+    A writer frees only the versions that it wrote itself, so this is what earlier runs have left behind.
+    """
+    full = (version.number for version in _finished_versions(spark, path) if version.is_full)
+    oldest_kept = next(islice(full, kept_full_versions - 1, None), 0)
+    return [version.path for version in _version_folders(spark, path) if version.number < oldest_kept]
+
+
+def _version_folders(spark: SparkSession, path: str) -> list[_Version]:
+    matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(spark, path))
+    return sorted(_Version(int(match[1]), match[2] == "full", f"{path}/{match[0]}") for match in matches if match)
+
+
+def _finished_versions(spark: SparkSession, path: str, before: int | None = None) -> Iterator[_Version]:
+    """Newest first, checking each marker only when it is reached."""
+    for version in reversed(_version_folders(spark, path)):
+        if (before is None or version.number < before) and filesystem.is_finished(spark, version.path):
+            yield version
+
+
 class VersionedTable:
     """A keyed Parquet table that changes in numbered versions, one folder each.
 
@@ -57,6 +109,9 @@ class VersionedTable:
     more than that. It counts once its folder is marked finished: readers never see half a merge,
     and a stopped writer leaves the table as it was. Writing a version that exists does nothing,
     which makes a replayed micro-batch harmless. There must be only one writer at a time.
+
+    Rows are clustered by a hash of the first key column, their shard. Parquet's statistics then let
+    a lookup of a few keys skip all pages but theirs.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
@@ -68,8 +123,14 @@ class VersionedTable:
         self._key = list(key)
         self._written: dict[int, OwnedFolder] = {}
 
+    @property
+    def shard(self) -> Column:
+        """The shard of a row that has the table's first key column."""
+        first = [F.col(name).cast(self._fields[name].dataType) for name in self._key[:1]]
+        return F.pmod(F.xxhash64(F.lit(_SHARD), *first), F.lit(SHARDS)).cast("int")
+
     def latest_version(self) -> int | None:
-        return max((version.number for version in self._versions()), default=None)
+        return next((version.number for version in _finished_versions(self._spark, self.path)), None)
 
     def has_version(self, number: int) -> bool:
         latest = self.latest_version()
@@ -77,17 +138,20 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version was written."""
-        versions = self._since_full([v for v in self._versions() if before is None or v.number < before])
-        if versions and versions[0].is_full:
-            full = self._spark.read.schema(self._schema).parquet(versions.pop(0).path)
-        else:
-            full = literal_table(self._spark, [], self._schema)
-        return self._apply(full, self._latest_changes(versions)) if versions else full
+        return self._read(before, F.lit(True))
+
+    def around(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """At least all rows in the shards of ``wanted``, a stored frame with the first key column."""
+        shards = [shard for (shard,) in wanted.select(self.shard).distinct().take(MAX_LISTED_SHARDS + 1)]
+        if len(shards) > MAX_LISTED_SHARDS:
+            return self.read(before)
+        # Files written before tables had shards read as null there.
+        return self._read(before, F.expr(f"{_SHARD} IS NULL OR {_SHARD} IN ({', '.join(map(str, shards or [-1]))})"))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match ``wanted`` on the key columns that it has. A few keys need only a scan."""
+        """The rows that match ``wanted`` on the key columns that it has, among them the first."""
         key = [name for name in self._key if name in wanted.columns]
-        return self.read(before).join(wanted.select(*key).distinct(), key, "left_semi").select(*self._columns)
+        return self.around(wanted, before).join(wanted.select(*key).distinct(), key, "left_semi").select(*self._columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -96,11 +160,16 @@ class VersionedTable:
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or update one row per key. A true ``deleted`` column, if there is one, deletes the key.
 
-        Now and then the changes are folded into a full version, which keeps reads cheap.
+        Now and then the changes are folded into a full version, which keeps reads cheap. Unless a
+        ``version`` is asked for, a merge without changes writes none.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         changes = changes.select(*self._typed_columns(), DELETED)
+        if version is None:
+            if not (staged := stage(changes)).count:
+                return
+            changes = staged.rows
         if self._is_due_for_folding():
             self.replace(self._apply(self.read(), changes), version)
         else:
@@ -114,7 +183,7 @@ class VersionedTable:
         self.merge(totals.withColumn(DELETED, F.expr(delete_if)), version)
 
     def _is_due_for_folding(self) -> bool:
-        versions = self._since_full(self._versions())
+        versions = self._since_full()
         if len(versions) <= MIN_PENDING_MERGES:
             return False
         base, *pending = (filesystem.size_in_bytes(self._spark, version.path) for version in versions)
@@ -123,17 +192,29 @@ class VersionedTable:
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self._fields]
 
-    def _versions(self) -> list[_Version]:
-        matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self._spark, self.path))
-        found = [_Version(int(m[1]), m[2] == "full", f"{self.path}/{m[0]}") for m in matches if m]
-        return sorted(version for version in found if filesystem.is_finished(self._spark, version.path))
+    def _since_full(self, before: int | None = None) -> list[_Version]:
+        """The versions that make up the table, oldest first. Older folders are not even opened."""
+        versions = []
+        for version in _finished_versions(self._spark, self.path, before):
+            versions.insert(0, version)
+            if version.is_full:
+                break
+        return versions
+
+    def _read(self, before: int | None, wanted: Column) -> DataFrame:
+        versions = self._since_full(before)
+        if versions and versions[0].is_full:
+            full = self._scan(self._schema, [versions.pop(0)], wanted)
+        else:
+            full = literal_table(self._spark, [], self._schema)
+        return self._apply(full, self._latest_changes(versions, wanted)) if versions else full
 
-    @staticmethod
-    def _since_full(versions: list[_Version]) -> list[_Version]:
-        return versions[max((i for i, version in enumerate(versions) if version.is_full), default=0) :]
+    def _scan(self, schema: str, versions: list[_Version], wanted: Column) -> DataFrame:
+        files = self._spark.read.schema(f"{schema}, {_SHARD} int").parquet(*(version.path for version in versions))
+        return files.where(wanted).drop(_SHARD)
 
-    def _latest_changes(self, versions: list[_Version]) -> DataFrame:
-        changes = self._spark.read.schema(f"{self._schema}, {DELETED} boolean").parquet(*(v.path for v in versions))
+    def _latest_changes(self, versions: list[_Version], wanted: Column) -> DataFrame:
+        changes = self._scan(f"{self._schema}, {DELETED} boolean", versions, wanted)
         if len(versions) == 1:
             return changes
         number = F.regexp_extract("_metadata.file_path", rf"/{_VERSION_FOLDER.pattern}/[^/]*\z", 1).cast("long")
@@ -146,13 +227,13 @@ class VersionedTable:
         return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED)).select(*self._columns)
 
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> None:
-        earlier = self._since_full(self._versions())
+        earlier = self._since_full()
         upcoming = earlier[-1].number + 1 if earlier else 0
         number = upcoming if number is None else number
         if number < upcoming:
             return
         folder = OwnedFolder(self._spark, f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.parquet(folder.path)
+        rows.withColumn(_SHARD, self.shard).orderBy(_SHARD, *self._key).write.parquet(folder.path)
         filesystem.mark_finished(self._spark, folder.path)
         self._written[number] = folder
         if kind == "full" and earlier:

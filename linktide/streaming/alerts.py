@@ -56,7 +56,8 @@ class LinkBursts(LinkEventJob):
 
     def _raised(self, bursts: Staged) -> DataFrame:
         """The alerts for those bursts that have enough distinct sources."""
-        sources = self.sources.read().where(F.col("slot").between(bursts.metrics["first"], bursts.metrics["last"]))
+        in_time = F.col("slot").between(bursts.metrics["first"], bursts.metrics["last"])
+        sources = self.sources.around(bursts.rows).where(in_time)
         return (
             salted_join(sources, bursts.rows, ["dst", "slot"])
             .groupBy("dst", "started_at", "ended_at", "adds")
@@ -66,7 +67,7 @@ class LinkBursts(LinkEventJob):
 
     def _absorbed(self, bursts: DataFrame, version: int) -> DataFrame:
         """Deletions of the earlier alerts whose burst now starts sooner."""
-        earlier = self.alerts.read(before=version)
+        earlier = self.alerts.around(bursts, before=version)
         starts = bursts.selectExpr("dst", "slot", "started_at AS new_start")
         placed = earlier.withColumn("slot", time_slot("started_at", self._gap)).join(starts, ["dst", "slot"])
         return placed.where("started_at <> new_start").select(*earlier.columns, F.lit(True).alias(DELETED))
@@ -106,7 +107,8 @@ class ShortLivedLinks(LinkEventJob):
         events = stage(batch.distinct(), first=or_zero(F.min(moment)), last=or_zero(F.max(moment)))
         self.events.merge(events.rows, version)
         bounds = events.metrics["first"] - micros(self._life), events.metrics["last"] + micros(self._life)
-        recent = self.events.read().where(F.col("event_at").between(*(F.timestamp_micros(F.lit(at)) for at in bounds)))
+        in_time = F.col("event_at").between(*(F.timestamp_micros(F.lit(at)) for at in bounds))
+        recent = self.events.around(events.rows).where(in_time)
         nearby = materialize(salted_join(recent, events.rows.select(*LINK).distinct(), LINK, "left_semi"))
         self.matches.merge(short_lived_links(nearby, self._life), version)
 

@@ -15,7 +15,7 @@ from linktide.plans.loop import partition_count
 from linktide.plans.staging import materialize, staging_scope
 from linktide.session import scoped_settings
 from linktide.sources.feeds import rejected_events, valid_events
-from linktide.sources.tables import VersionedTable
+from linktide.sources.tables import VersionedTable, append_unseen
 
 BACKFILL_BATCHES = 3
 
@@ -28,8 +28,9 @@ _DISK_STATE_STORE = {
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """A stream of the Parquet files that land in a folder or below it."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 def first_deliveries(feed: DataFrame, id_column: str) -> DataFrame:
@@ -107,16 +108,14 @@ class StreamJob(ABC):
     def backfill(self, archive: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Catch up with an archived feed, replayed in several batches, with the state sized to it.
 
-        The archive is copied into the job's ``feed`` folder once, and a repeated call goes on with
-        that copy. Put files with later rows into the same folder.
+        Each call copies the rows that the job's ``feed`` folder lacks into it, in arrival order, so the
+        archive may grow or be rewritten between calls. That reads the whole archive; a feed that only
+        gains files is followed more cheaply by :meth:`catch_up` on :func:`read_feed`.
         """
         folder, rows = f"{self.folder}/feed", archive.count()
         files_per_batch = partition_count(self.spark, rows // batches, _FEED_ROW_BYTES)
-        if not filesystem.is_finished(self.spark, folder):
-            filesystem.set_aside(self.spark, folder)
-            by_arrival = "arrived_at", F.xxhash64(*archive.columns)
-            archive.repartitionByRange(batches * files_per_batch, *by_arrival).write.parquet(folder)
-            filesystem.mark_finished(self.spark, folder)
+        by_arrival = "arrived_at", F.xxhash64(*archive.columns)
+        append_unseen(archive, folder, lambda unseen: unseen.repartitionByRange(batches * files_per_batch, *by_arrival))
         state_partitions = partition_count(self.spark, rows, _FEED_ROW_BYTES)
         return self.catch_up(read_feed(self.spark, folder, archive.schema, files_per_batch), state_partitions)
 

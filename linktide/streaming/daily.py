@@ -11,8 +11,9 @@ from linktide.functions.numbers import or_zero
 from linktide.functions.time import more_than_after, utc_day
 from linktide.operators.sites import node_sites
 from linktide.plans.skew import hot_keys, salted_join
-from linktide.plans.staging import materialize
+from linktide.plans.staging import materialize, scratch_folder
 from linktide.sources.feeds import is_add, valid_events
+from linktide.sources.tables import VersionedTable
 from linktide.streaming.base import LinkEventJob, first_deliveries
 
 MAX_DELAY = timedelta(hours=1)
@@ -59,16 +60,18 @@ class DailySiteGains(LinkEventJob):
         super().__init__(spark, folder)
         schema = "site_id bigint, event_day date, adds bigint, ranked_adds bigint, source_rank double"
         self.gains = self.table("gains", schema, "site_id", "event_day")
-        self._pages = materialize(node_sites(nodes).join(ranks.select("node_id", "rank"), "node_id", "left"))
+        schema = "node_id string, site_id bigint, rank double"
+        self._pages = VersionedTable(spark, scratch_folder(spark, "pages"), schema, ["node_id"])
+        self._pages.replace(node_sites(nodes).join(ranks.select("node_id", "rank"), "node_id", "left"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         adds = first_deliveries(valid_events(feed).where(is_add()), "event_id")
         return adds.select("event_id", "src", "dst", utc_day("event_at").alias("event_day"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        sources = self._pages.toDF("src", "src_site", "rank")
-        targets = self._pages.select(F.col("node_id").alias("dst"), "site_id")
-        # Stored in between, so that a small batch is broadcast both times and the pages are only scanned.
+        sources = self._pages.around(batch.selectExpr("src AS node_id")).toDF("src", "src_site", "rank")
+        targets = self._pages.around(batch.selectExpr("dst AS node_id")).selectExpr("node_id AS dst", "site_id")
+        # Stored in between, so that a small batch is broadcast both times and the pages are not shuffled.
         adds = salted_join(materialize(salted_join(batch, sources, "src")), targets, "dst", hot=hot_keys(batch, "dst"))
         gains = {"adds": F.lit(1), "ranked_adds": F.col("rank").isNotNull().cast("int"), "source_rank": or_zero("rank")}
         self.gains.accumulate(adds.where("src_site <> site_id").withColumns(gains), version)

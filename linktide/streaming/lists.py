@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktide.functions.text import split_links
-from linktide.operators.degrees import SUMMARY_SCHEMA, degree_summary
+from linktide.operators.degrees import SUMMARY_SCHEMA, combined_summary, degree_summary
+from linktide.plans.staging import materialize
 from linktide.sources.feeds import FETCH_ORDER, parse_fetches
+from linktide.sources.tables import DELETED
 from linktide.streaming.base import StreamJob, first_deliveries
 
 
 class CurrentLists(StreamJob):
-    """Keeps every node's latest link list, and how often the node was fetched."""
+    """Keeps every node's latest link list, and how often the node was fetched.
 
-    output_mode = "update"
+    The lists lie in the table alone. The stream's state holds only the ids of the fetches.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -22,38 +25,49 @@ class CurrentLists(StreamJob):
         self.lists = self.table("lists", schema, "node_id")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        fetches = first_deliveries(parse_fetches(feed), "fetch_id").groupBy("node_id")
-        latest = fetches.agg(F.max(F.struct(*FETCH_ORDER, "links")).alias("latest"), F.count("*").alias("fetches"))
-        return latest.select("node_id", "latest.*", "fetches")
+        return first_deliveries(parse_fetches(feed), "fetch_id").select("node_id", "links", *FETCH_ORDER)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.lists.merge(batch, version)
+        stored = materialize(self.lists.lookup(batch, before=version))
+        fetches = batch.withColumn("fetches", F.lit(1)).unionByName(stored).groupBy("node_id")
+        latest = fetches.agg(F.max(F.struct(*FETCH_ORDER, "links")).alias("latest"), F.sum("fetches").alias("fetches"))
+        self._replace_lists(stored, latest.select("node_id", "latest.*", "fetches"), version)
 
     def result(self) -> DataFrame:
         return self.lists.read()
 
+    def _replace_lists(self, old: DataFrame, new: DataFrame, version: int) -> None:
+        self.lists.merge(new, version)
+
 
 class CurrentGraphReport(CurrentLists):
     """Also publishes the graph's size and out-degree summary after each batch.
 
     A target without a list is a node only while some current list mentions it, so mentions are
-    counted up for each new list and down for the list that it replaces.
+    counted up for each new list and down for the list that it replaces. Each shard of the nodes has a
+    summary of its own, so a batch reads only the shards that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.nodes = self.table("nodes", "node_id string, out_degree bigint, mentions bigint", "node_id")
+        self.shards = self.table("shards", f"shard int, {SUMMARY_SCHEMA}", "shard")
         self.summary = self.table("summary", SUMMARY_SCHEMA)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        replaced = self.lists.lookup(batch, before=version)
-        self.nodes.accumulate(_mentions(batch, 1).union(_mentions(replaced, -1)), version, delete_if="mentions = 0")
-        self.summary.replace(degree_summary(self.nodes.read()), version)
-        super().apply(batch, version)
-
     def result(self) -> DataFrame:
         return self.summary.read() if self.summary.has_version(1) else degree_summary(self.nodes.read())
 
+    def _replace_lists(self, old: DataFrame, new: DataFrame, version: int) -> None:
+        new = materialize(new)
+        mentions = _mentions(new, 1).union(_mentions(old, -1))
+        self.nodes.accumulate(mentions, version, delete_if="mentions = 0")
+        shard = self.nodes.shard.alias("shard")
+        summaries = degree_summary(self.nodes.around(mentions).groupBy(shard))
+        touched = mentions.select(shard).distinct().join(summaries, "shard", "left")
+        self.shards.merge(touched.withColumn(DELETED, F.col("num_nodes").isNull()), version)
+        self.summary.replace(combined_summary(self.shards.read()), version)
+        super()._replace_lists(old, new, version)
+
 
 def _mentions(lists: DataFrame, sign: int) -> DataFrame:
     """One row per token of each list's line; the node's own row carries its out-degree."""

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from linktide.plans import staging
 from linktide.session import build_session, scoped_settings
-from tests.helpers import large_data_settings
+from tests.helpers import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -30,15 +31,34 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    with scoped_settings(spark, large_data_settings(monkeypatch)):
+def as_if_large(spark):
+    with scoped_settings(spark, LARGE_DATA_SETTINGS):
         yield
 
 
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """A function that tells the row counts of the intermediate tables written since it was last called."""
+    tables, write = [], staging._write_table
+
+    def recorded(frame, reader):
+        written = write(frame, reader)
+        tables.append(written[0])
+        return written
+
+    def counts() -> list[int]:
+        return [tables.pop().count() for _ in range(len(tables))]
+
+    monkeypatch.setattr(staging, "_write_table", recorded)
+    return counts
+
+
 @pytest.fixture(params=["small", "as_if_large"])
 def both_plans(request):
     """Run a test once on the plans for small inputs and once on those for large ones."""

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linktide.operators import surfer
 from linktide.operators.graph import Graph
 from linktide.plans.literals import literal_table
 from linktide.plans.skew import HOT_KEY_ROWS_SETTING
@@ -22,21 +21,18 @@ from linktide.sources.crawl import SCHEMAS
 
 MARCH_FIRST = datetime(2025, 3, 1, tzinfo=UTC)
 
+# These make small inputs take the paths of large ones: salted keys, no broadcasts, many slices.
+LARGE_DATA_SETTINGS = {
+    HOT_KEY_ROWS_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(**offset: float) -> datetime:
     return MARCH_FIRST + timedelta(**offset)
 
 
-def large_data_settings(monkeypatch) -> dict[str, str]:
-    """Make small inputs take the paths of large ones: salted keys, no broadcasts, many slices."""
-    monkeypatch.setattr(surfer, "LARGE_GRAPH_LINKS", 0)
-    return {
-        HOT_KEY_ROWS_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-
-
 def lines_of(spark, text: str) -> DataFrame:
     """Numbered lines from a text in which a slash ends each line."""
     rows = [("graph.txt", number, line) for number, line in enumerate(text.split("/"), 1)]
@@ -70,6 +66,27 @@ def by_key(frame: DataFrame | pa.Table, width: int = 1) -> dict:
     return found
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame and count the rows that its scans deliver, after Parquet has skipped what it can."""
+    return sum(rows_by_operator(frame, "Scan parquet"))
+
+
+def rows_by_operator(frame: DataFrame, name: str) -> list[int]:
+    """Run a frame and return the output row count of each physical operator whose name holds ``name``."""
+    frame.collect()
+    pending, counts = [frame._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif name in node.nodeName():
+            counts.append(node.metrics().apply("numOutputRows").value())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return counts
+
+
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, in name order."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]

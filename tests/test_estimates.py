@@ -80,6 +80,17 @@ def test_mass_that_a_hub_scatters_finely_is_not_lost(spark):
     assert_neighbourhoods_close(by_key(found, 2), edges, ["start", "hub", "sink0"])
 
 
+def test_every_score_of_a_link_farm_keeps_its_bound(spark):
+    to_pages = spark.range(400 * 100).selectExpr("'start' || id % 400 AS src", "'page' || id DIV 400 AS dst")
+    leaves = spark.range(100 * 2_000).selectExpr("id", "'leaf' || id AS leaf", "IF(xxhash64(id) < 0, 'A', 'B') AS sink")
+    links = to_pages.union(leaves.selectExpr("'page' || id % 100", "leaf")).union(leaves.select("leaf", "sink"))
+    graph = Graph.from_tables(links.union(links_of(spark, ["AA", "BB"])))
+    starts = [f"start{number}" for number in range(400)]
+    exact = {sink: 0.85**3 * count / 200_000 for sink, count in tuples(leaves.groupBy("sink").count())}
+    expected = {(start, node): score for start in starts for node, score in {**exact, start: 0.15}.items()}
+    assert by_key(neighbourhoods(graph, nodes_of(spark, starts)), 2) == approx(expected, abs=0.002)
+
+
 def test_supporters(spark, data_dir):
     found = by_key(structure.approx_supporters(spark, data_dir))
     assert_counts_close(found, by_key(run_sql(structure_sql.SUPPORTERS, data_dir)), usually=0.15, always=0.5)

@@ -3,7 +3,8 @@
 import pytest
 
 import linktide as lt
-from linktide.jobs import changes, snapshots, structure, table_ranking
+from linktide import ranking_job
+from linktide.jobs import changes, snapshots, structure, table_ranking, text_graph, text_ranking
 from tests.helpers import at, by_key, text_lines, tuples, write_data_set
 from tests.odd_crawl import ODD_TABLES
 
@@ -45,9 +46,9 @@ def test_exported_text_passes_strict_reading(spark, tmp_path, run, job):
     assert not lt.read_adjacency(spark, str(tmp_path / "out" / "adjacency"), strict=True).lists.isEmpty()
 
 
-def test_a_step_replaces_the_unfinished_snapshot(spark, tmp_path, run):
-    lines = [(1, "f", 1, "a\t2.0 b"), (1, "f", 2, "c\t0,5"), (2, "f", 1, "cut\t0.")]
-    written = run(snapshots.rank_step, rank_state_lines=lines, finished_steps=[(1, at())])
+def test_a_step_replaces_the_unfinished_snapshot_and_restores_no_older_one(spark, tmp_path, run):
+    lines = [(0, "f", 1, "a\t1.0"), (1, "f", 1, "a\t2.0 b"), (1, "f", 2, "c\t0,5"), (2, "f", 1, "cut\t0.")]
+    written = run(snapshots.rank_step, rank_state_lines=lines, finished_steps=[(0, at()), (1, at())])
     folder = tmp_path / "out" / "snapshots"
     assert lt.SnapshotFolder(spark, str(folder)).finished_steps() == [1, 2]
     assert sorted(text_lines(folder / "step=1")) == ["a\t2.0 b", "c\t0,5"]
@@ -66,6 +67,42 @@ def test_tables_are_partitioned_by_step_and_by_month(tmp_path, run):
     assert (tmp_path / "out/state/step=4").is_dir() and (tmp_path / "out/ranks/month_start=2025-03-01").is_dir()
 
 
-def test_merging_events_quarantines_the_invalid_ones(run):
-    written = run(changes.merge_link_events, link_events=[(1, "touch", "a", "b", at(), at())])
+def test_merging_events_again_adds_neither_a_version_nor_a_quarantined_row(tmp_path, run):
+    events = [(1, "touch", "a", "b", at(), at()), (2, "add", "a", "b", at(), at())]
+    written = run(changes.merge_link_events, link_events=events)
     assert written("quarantine", "event_id", "reason") == [(1, "unknown_op")]
+    files = set((tmp_path / "out").rglob("*"))
+    run(changes.merge_link_events, link_events=events)
+    assert set((tmp_path / "out").rglob("*")) == files
+    run(changes.merge_link_events, link_events=[*events, (3, "add", None, "b", at(), at())])
+    assert written("quarantine", "event_id", "reason") == [(1, "unknown_op"), (3, "null_src")]
+
+
+def test_a_crashed_ranking_job_runs_again_on_its_folder(tmp_path, run, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(ranking_job, "write_run_report", None)
+        run(text_ranking.rank_job_converged, adjacency_lines=[("f", 1, "a b")])
+    run(text_ranking.rank_job_converged, adjacency_lines=[("f", 1, "x y")])
+    assert [line[0] for line in text_lines(tmp_path / "out" / "results_ranked")] == ["y", "x"]
+    with pytest.raises(FileExistsError):
+        run(text_ranking.rank_job_converged)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        text_graph.read_adjacency,
+        text_graph.graph_report,
+        text_graph.write_initial_state,
+        text_ranking.run_report,
+        snapshots.read_rank_state,
+        snapshots.rank_step,
+        snapshots.write_ranking,
+        structure.export_adjacency,
+        table_ranking.rank_from_tables,
+    ],
+)
+def test_what_an_earlier_attempt_left_is_set_aside(tmp_path, run, job):
+    run(job)
+    run(job)
+    assert any((tmp_path / "out" / "_set_aside").iterdir())

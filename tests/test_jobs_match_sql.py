@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from linktide.jobs import structure, structure_sql
-from tests.helpers import assert_same_rows, large_data_settings, run_sql, write_data_set
+from tests.helpers import LARGE_DATA_SETTINGS, assert_same_rows, run_sql, write_data_set
 from tests.odd_crawl import ODD_TABLES
 
 FAMILIES = "text_graph text_ranking snapshots rank_analysis table_ranking structure sites changes".split()
@@ -41,8 +41,8 @@ def crawl(request, spark, data_root, tmp_path_factory):
             session.conf.set(name, value)
         return job(session, data_dir).toArrow()
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        settings = large_data_settings(patch) if request.param == "odd" else {}
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        settings = LARGE_DATA_SETTINGS if request.param == "odd" else {}
         yield data_dir, {case["job"]: pool.submit(run, case["job"]) for case in cases if case["crawl"] == request.param}
         pool.shutdown(cancel_futures=True)
 

@@ -14,9 +14,10 @@ import linktide as lt
 from linktide.jobs import rank_analysis, structure
 from linktide.plans import ordering
 from linktide.plans.literals import literal_table
-from linktide.plans.loop import LinkLoop, partition_count
+from linktide.plans.loop import MAX_PARTITION_BYTES, LinkLoop, partition_count
 from linktide.plans.skew import explode_range, hot_keys, salted_join, tiled_join
 from linktide.plans.staging import checkpoint, materialize, shared_root, stage, staging_scope
+from linktide.session import scoped_settings
 from tests.helpers import by_key, tuples
 
 
@@ -81,6 +82,12 @@ def test_hot_keys_are_found_from_a_sample(spark):
     assert tuples(rows.where(hot_keys(rows, "key").holds("key")).distinct()) == [(0,)]
 
 
+def test_more_partitions_let_more_keys_be_split(spark, as_if_large):
+    rows = spark.range(6_000).select((F.col("id") % 1_200).alias("key"))
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert len(hot_keys(rows, "key").hashes) == 1_200
+
+
 def test_a_tiled_join_spreads_the_output_of_one_key(spark, as_if_large, skewed):
     left, right = skewed.select("key", "row"), skewed.where("row < 200").selectExpr("key", "row AS other")
     tiled = tiled_join(left, right, "key", tile_rows=20)
@@ -134,6 +141,15 @@ def test_a_loop_spreads_the_links_of_a_hub(spark, as_if_large):
     assert sum(sizes.values()) == 200_000 and max(sizes.values()) < 75_000
 
 
+def test_many_starts_behind_one_node_spread_over_tasks(spark, as_if_large):
+    links = materialize(spark.range(100).selectExpr("id AS src", "id + 1 AS dst"))
+    state = materialize(spark.range(2_000).selectExpr("id AS start", "IF(id < 100, id, 7) AS id"))
+    with LinkLoop(links, 8 * MAX_PARTITION_BYTES, row_bytes=1) as loop:
+        sent = loop.send_crowd(state, hot_keys(state, "id"))
+        assert tuples(sent.select("start", "dst")) == tuples(state.selectExpr("start", "id + 1"))
+        assert largest_share(sent) < 0.3 < 0.9 < largest_share(loop.send_crowd(state))
+
+
 def test_a_loop_restores_the_session_and_frees_what_it_no_longer_needs(spark):
     before = spark.conf.getAll
     with pytest.raises(ZeroDivisionError), LinkLoop(spark.range(3).selectExpr("id AS src", "id AS dst"), 6) as loop:

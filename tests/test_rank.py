@@ -66,7 +66,7 @@ def test_a_run_stops_when_every_rank_moves_less_than_the_tolerance(spark, text,
 )
 def test_leaving_dead_ends_for_last_changes_neither_ranks_nor_the_stop(spark, as_if_large, text, options):
     graph = graph_of(spark, text)
-    traced, fast = (lt.rank_converged(graph, trace=trace, **options) for trace in (True, False))
+    traced, fast = (lt.rank_converged(graph, dead_ends_last=last, **options) for last in (False, True))
     assert [step.delta for step in fast.steps] == [None] * (traced.iterations - 1) + [traced.steps[-1].delta]
     assert by_key(fast.ranks) == approx(by_key(traced.ranks), rel=1e-12)
 

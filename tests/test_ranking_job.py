@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pytest import approx
 
@@ -71,6 +72,44 @@ def test_without_a_positive_step_count_the_job_runs_until_settled(spark, tmp_pat
     assert report.startswith("number of iterations = 3\n") and "first 10" not in report
 
 
+def test_a_large_graph_reports_the_true_delta_and_total_of_every_step(spark, tmp_path):
+    sources, nodes = 1_100, 4_000
+    targets = np.array([np.random.default_rng(source).permutation(nodes)[:500] for source in range(sources)])
+    text = "".join(f"{source} {' '.join(map(str, links))}\n" for source, links in enumerate(targets))
+    run = lt.rank_text(spark, source_file(tmp_path, text), str(tmp_path / "out"))
+    ranks = np.ones(nodes)
+    for step in run.steps:
+        before, ranks = ranks, 0.15 / nodes + 0.85 * np.bincount(targets.ravel(), np.repeat(ranks[:sources] / 500, 500))
+        assert step.delta == approx(np.floor(np.abs(ranks - before) / 0.001).sum(), rel=0.001)
+        assert step.total_rank == approx(ranks.sum())
+    assert targets.size > 500_000 and run.iterations > 3 and run.converged
+
+
+def test_a_failed_merge_does_not_cost_the_run_report(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking_job, "merge_ranking", stop)
+    with pytest.raises(Stopped):
+        lt.rank_text(spark, source_file(tmp_path, STAR), str(tmp_path / "out"), lt.RankSettings(1, single_file=True))
+    assert (tmp_path / "out" / "statistics.txt").exists()
+
+
+def test_snapshots_serve_only_the_graph_and_the_settings_that_made_them(spark, tmp_path):
+    snapshots = lt.SnapshotFolder(spark, str(tmp_path / "snapshots"))
+
+    def run(text, output, *settings):
+        source = source_file(tmp_path, text)
+        return lt.rank_text_restartable(spark, source, snapshots, str(tmp_path / output), lt.RankSettings(*settings))
+
+    run("a b\nc a", "first", 1)
+    with pytest.raises(lt.ForeignSnapshotsError, match="another source"):
+        run("x y", "second", 1)
+    with pytest.raises(lt.ForeignSnapshotsError, match="another stop_rule and damping"):
+        run("a b\nc a", "second", 0, 0.5)
+    assert run("c a\na b", "second", 2).resumed_from == 1
+    first, second = (tmp_path / output / "Graph_property" for output in ("first", "second"))
+    assert (first / "0-summary.txt").read_text() == (second / "0-summary.txt").read_text()
+    assert sorted(text_lines(first)) == sorted(text_lines(second)) != []
+
+
 def test_finished_results_are_never_overwritten(spark, tmp_path):
     arguments = spark, source_file(tmp_path, STAR), str(tmp_path / "out"), lt.RankSettings(1)
     lt.rank_text(*arguments)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from linktide.jobs import changes, changes_sql
+from linktide.operators.graph import Graph
 from linktide.sources.crawl import SCHEMAS, CrawlData
 from linktide.sources.tables import VersionedTable
 from linktide.streaming.alerts import HeavyTargets, LinkBursts, ShortLivedLinks
@@ -107,6 +108,26 @@ def test_ranks_are_published_although_no_event_has_arrived(spark, tmp_path):
     assert by_key(job.catch_up(Feed(spark, tmp_path).deliver())) == approx({"a": 0.05, "b": 0.0925, "c": 0.05})
 
 
+def test_batches_change_the_stored_keys_without_keying_the_graph_again(spark, tmp_path, monkeypatch):
+    first = [event(1, "remove", "a", "b"), event(2, "remove", "listed", "a"), event(3, "add", "c", "c")]
+    second = [event(4, "add", "b", "c"), event(5, "add", "c", "d")]
+    tables = {"crawl_links": [("a", "b"), ("listed", "a")], "crawl_nodes": [("listed",)]}
+    data_dir = write_data_set(tmp_path / "data", link_events=first + second, **tables)
+    data = CrawlData(spark, data_dir)
+    job = LiveRanks(spark, str(tmp_path / "job"), data.links, data.nodes)
+    monkeypatch.delattr(Graph, "keyed")
+    ranks = by_key(job.catch_up(Feed(spark, tmp_path).deliver(first, second)))
+    assert ranks == approx(by_key(run_sql(changes_sql.LIVE_RANKS, data_dir)), rel=0.01)
+
+
+@pytest.mark.parametrize("job", [changes.approx_heavy_targets, changes.stream_link_windows])
+def test_a_replay_of_a_grown_archive_equals_a_fresh_one(spark, tmp_path, job):
+    events = [event(number, "add", "a", f"t{number % 2}", hours=-number) for number in range(9)]
+    job(spark, write_data_set(tmp_path / "data", link_events=events[:3]), str(tmp_path / "out"))
+    grown = write_data_set(tmp_path / "data", link_events=[*events, events[0]])
+    assert tuples(job(spark, grown, str(tmp_path / "out"))) == tuples(job(spark, grown))
+
+
 def test_a_job_refuses_to_start_on_tables_without_their_checkpoint(spark, tmp_path):
     stream = Feed(spark, tmp_path).deliver([event(1, "add", "a", "b")])
     HeavyTargets(spark, str(tmp_path / "job")).catch_up(stream)

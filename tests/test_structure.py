@@ -1,23 +1,33 @@
 """Components, paths and similarity, against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 
 from linktide import Graph
 from linktide.jobs import sites_sql, structure, structure_sql, table_ranking_sql
-from linktide.operators import components, paths, variants
+from linktide.operators import components, mirrors, paths, variants
 from linktide.operators.cocitation import cocited_nodes
 from linktide.operators.communities import link_communities
 from linktide.operators.mirrors import mirror_pairs
 from linktide.operators.within_sites import ranks_within_sites
 from linktide.plans import propagation
 from linktide.plans.literals import literal_table
-from linktide.plans.loop import LinkLoop
+from linktide.plans.skew import tiled_join
 from linktide.sources.crawl import CrawlData
 from tests import brute_force
-from tests.helpers import assert_same_rows, by_key, links_of, nodes_of, run_sql, tuples, write_data_set
+from tests.helpers import (
+    assert_same_rows,
+    by_key,
+    links_of,
+    nodes_of,
+    rows_by_operator,
+    run_sql,
+    tuples,
+    write_data_set,
+)
 from tests.odd_crawl import ODD_TABLES
 
 
@@ -27,14 +37,15 @@ def path(name: str, length: int) -> list[str]:
 
 @pytest.fixture
 def passes(monkeypatch):
-    """A list that gains an entry with every pass of any loop."""
-    done, commit = [], LinkLoop.commit
+    """A list that gains the number of rows written with every pass of a propagation."""
+    done, write = [], propagation.checkpoint
 
-    def counted(loop, state, **metrics):
-        done.append(loop)
-        return commit(loop, state, **metrics)
+    def counted(state, **metrics):
+        written = write(state, **metrics)
+        done.append(written.count)
+        return written
 
-    monkeypatch.setattr(LinkLoop, "commit", counted)
+    monkeypatch.setattr(propagation, "checkpoint", counted)
     return done
 
 
@@ -105,6 +116,15 @@ def test_pages_with_next_and_previous_links_are_crossed_quickly(spark, tmp_path,
     assert len(passes) < 90
 
 
+def test_passes_down_a_deep_ladder_write_only_what_they_reach(spark, passes):
+    rungs = path("rung", 90)
+    ladder = links_of(spark, [*pairwise(rungs), *zip(rungs, rungs[2:])])
+    graph = Graph.from_tables(ladder, spark.range(100_000).selectExpr("'other' || id AS node_id"))
+    depths = paths.link_depth(graph, nodes_of(spark, rungs[:1]))
+    assert by_key(depths.dropna()) == {rung: ((place + 1) // 2, rungs[0]) for place, rung in enumerate(rungs)}
+    assert len(passes) > 40 and len([rows for rows in passes if rows > len(rungs)]) == 2
+
+
 def test_redirect_chains_of_any_length(spark, both_plans):
     chain, loop = path("chain", 300), path("loop", 37)
     redirects = [*pairwise([*chain, "end"]), *pairwise(["entry", *loop, loop[0]]), ("self", "self"), ("end", None)]
@@ -127,6 +147,32 @@ def test_cocitation_is_exact_whichever_sources_count_as_directories(spark, as_if
     assert_same_rows(found, run_sql(structure_sql.COCITED_NODES, data_dir))
 
 
+def test_targets_of_wide_sources_are_related_without_a_table_of_their_pairs(spark, stored_rows):
+    chance = random.Random(8)
+    sources = {f"n{target:04d}": set(chance.sample(range(20), 10)) for target in range(1_200)}
+    edges = [(f"wide{source}", target) for target, own in sources.items() for source in own]
+    found = tuples(cocited_nodes(links_of(spark, edges)))
+    assert max(stored_rows()) <= 2 * len(edges)
+    for target in list(sources)[::40]:
+        others = sorted((-len(sources[target] & own), other) for other, own in sources.items() if other != target)
+        expected = [(target, place, other, -shared) for place, (shared, other) in enumerate(others[:5], 1)]
+        assert [row for row in found if row[0] == target] == expected
+
+
+def test_pages_that_share_only_a_menu_are_never_paired(spark, monkeypatch):
+    joined = []
+
+    def counted(*sides):
+        joined.extend(rows_by_operator(tiled_join(*sides), "Join"))
+        return tiled_join(*sides)
+
+    monkeypatch.setattr(mirrors, "tiled_join", counted)
+    pages = path("page", 1_000)
+    edges = [(page, target) for page in pages for target in (*path("menu", 20), *path(page, 3))]
+    assert mirror_pairs(links_of(spark, edges)).isEmpty()
+    assert 0 < sum(joined) < len(pages)
+
+
 def test_no_mirror_is_missed_near_the_threshold(spark, as_if_large, tmp_path):
     chance, edges = random.Random(5), []
     for family, size in enumerate([4, 5, 8, 9, 10, 18, 25, 40]):
@@ -168,9 +214,14 @@ def test_link_rings_are_found_although_all_link_to_one_hub(spark, both_plans):
     assert found["alone"] == ("alone", 1, 0, 0.0)
 
 
-def test_communities_of_the_sample_crawl_are_as_modular_as_its_sites(spark, data_root):
+def test_communities_of_the_sample_crawl_leave_nothing_to_gain(spark, data_root):
     data = CrawlData(spark, str(data_root / "sf0.01"))
     edges = tuples(data.graph().edges.select("src", "dst"))
     found = by_key(structure.link_communities(spark, str(data_root / "sf0.01")).select("node_id", "community_id"))
     sites = dict.fromkeys(found) | by_key(data.nodes.select("node_id", "site_id"))
-    assert brute_force.modularity(edges, found) >= brute_force.modularity(edges, sites)
+    assert brute_force.modularity(edges, found) >= max(0.48, brute_force.modularity(edges, sites))
+    links = [(found[src], found[dst]) for src, dst in set(edges) if src != dst]
+    volume = Counter(end for link in links for end in link)
+    between = Counter(tuple(sorted(link)) for link in links if link[0] != link[1])
+    gains = (count - volume[a] * volume[b] / (2 * len(links)) for (a, b), count in between.items())
+    assert max(gains) / len(links) < 0.001

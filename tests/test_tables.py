@@ -1,10 +1,12 @@
 """Stored tables and the merges into them."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from linktide import cli
 from linktide.jobs import changes_sql
 from linktide.operators.merging import EdgeTable, ListTable, PublishedRanks
 from linktide.plans.literals import literal_table
@@ -12,7 +14,7 @@ from linktide.sources.adjacency import kept_lists
 from linktide.sources.crawl import CrawlData
 from linktide.sources.feeds import parse_fetches, valid_events
 from linktide.sources.tables import VersionedTable, publish, replace_partition
-from tests.helpers import assert_same_rows, by_key, run_sql, tuples, write_data_set
+from tests.helpers import assert_same_rows, by_key, rows_scanned, run_sql, tuples, write_data_set
 from tests.odd_crawl import ODD_TABLES
 
 SCHEMA = "name string, value bigint"
@@ -67,6 +69,23 @@ def test_many_merges_are_folded_and_only_a_writers_own_versions_are_removed(spar
     assert sorted(int(folder.name[:10]) for folder in (tmp_path / "table").iterdir()) == [0, *range(18, 29)]
 
 
+def test_what_earlier_writers_left_behind_is_listed(spark, tmp_path, capsys):
+    for value in range(4):
+        table = VersionedTable(spark, str(tmp_path), SCHEMA, ["name"])
+        table.replace(rows(spark, a=value))
+        table.merge(rows(spark, b=value))
+    cli.main(["outdated", str(tmp_path)])
+    assert [int(Path(line).name[:10]) for line in capsys.readouterr().out.split()] == [0, 1, 2, 3]
+
+
+def test_looking_up_one_key_reads_only_its_part_of_the_table(spark, table):
+    table.replace(spark.range(1_000_000).selectExpr("'n' || id AS name", "id AS value"))
+    table.merge(spark.range(200_000).selectExpr("'n' || id AS name", "-id AS value"))
+    found = table.lookup(rows(spark, n777=0))
+    assert rows_scanned(found) < 100_000
+    assert by_key(found) == {"n777": -777}
+
+
 def test_one_partition_is_replaced_alone(spark, tmp_path):
     path = str(tmp_path / "table")
     publish(rows(spark, a=1, b=1, c=2), path, "value")
@@ -92,6 +111,7 @@ def test_merging_a_snapshot_again_changes_nothing(spark, tmp_path):
     served = PublishedRanks(spark, str(tmp_path / "ranks"))
     for step in (1, 1, 2, 4, 4, 1):
         served.merge(step, literal_table(spark, snapshots[step], "node_id string, rank double"))
+    assert served.table.latest_version() == 2
     assert by_key(served.read()) == {
         "a": (0.3, 0.1, 1, 2, False),
         "b": (0.5, 0.2, 1, 4, True),

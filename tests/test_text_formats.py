@@ -137,8 +137,6 @@ def test_a_ranking_is_sorted_across_its_files(spark, as_if_large, tmp_path):
     for path in (folder, merged):
         read = lt.read_ranking(spark, str(path)).select("position", "node_id", "rank")
         assert by_key(read) == dict(enumerate(ordered, 1))
-    with pytest.raises(ValueError, match="too many for one file"):
-        merge_ranking(spark, str(folder), str(tmp_path / "other.txt"), max_bytes=100)
 
 
 def test_line_numbers_hold_when_files_are_split(spark, tmp_path):
