@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktide.functions.numbers import is_finite, or_zero
-from linktide.llm.batches import batch_udf, flattened, nested, nested_rows, scrambled, starts_of
+from linktide.llm.batches import batch_udf, flattened, nested, nested_rows, runs_of, scrambled, starts_of
 from linktide.llm.clusters import Forest, with_group_first
-from linktide.plans.skew import hot_keys, salted_join
+from linktide.plans.skew import hot_keys, salted_join, shuffle_partitions
 from linktide.plans.staging import Staged, materialize, stage
 
 MIN_COSINE = 0.98
@@ -27,6 +27,8 @@ TILE_ROWS = 512
 
 _WIDTH_IN_DISTANCES = 10
 _STRANGERS_PER_BUCKET = 0.1
+_BUNDLE_ROWS = 4_096
+_BUNDLES_PER_PARTITION = 8
 _SIGN_BIT = -(1 << 63)
 _TILE_LINKS = "point bigint, n_links bigint, src bigint, dst bigint"
 
@@ -150,56 +152,66 @@ def _with_cliques(points: DataFrame, census: Staged, min_cosine: float, tile_row
 
 
 def _compare_in_tiles(members: DataFrame, census: Staged, min_cosine: float, tile_rows: int) -> DataFrame:
-    """Cut each bucket into blocks and compare every two, except the blocks of its largest clique."""
+    """Cut each bucket into blocks and compare every two, except the blocks of its largest clique.
+
+    Most tiles hold two or three vectors, so a task takes them in bundles of bounded size.
+    """
     entries = members.select("point", "node", F.posexplode("buckets").alias("table", "bucket"))
     cores = entries.where("node < 0").groupBy("bucket", "node").agg(F.count("*").alias("size"))
     cores = cores.groupBy("bucket").agg(F.max(F.struct("size", "node")).alias("core"))
     grids = census.rows.join(cores, "bucket", "left").select(
         "bucket",
+        "count",
         F.col("core.node").alias("core"),
         F.ceil((F.col("count") - or_zero("core.size")) / tile_rows).alias("open_blocks"),
         F.ceil(or_zero("core.size") / tile_rows).alias("core_blocks"),
     )
+    grids = stage(grids.where("open_blocks > 0"), visits=or_zero(F.sum(F.col("count") * F.col("open_blocks"))))
     crowded = hot_keys(entries, "bucket", rows=census.metrics["largest"])
-    placed = salted_join(entries.drop("node"), grids.where("open_blocks > 0"), "bucket", hot=crowded)
+    placed = salted_join(entries.drop("node"), grids.rows, "bucket", hot=crowded)
     in_core, draw, open_blocks = F.col("node") == F.col("core"), F.xxhash64("point"), F.col("open_blocks")
     block = F.when(in_core, open_blocks + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, open_blocks))
     partners = F.when(in_core, open_blocks).otherwise(open_blocks + F.col("core_blocks"))
     visits = placed.join(members, "point").select(
-        *("group", "bucket", "point", "node", "copies", "vector"),
+        *("bucket", "point", "node", "copies", "vector"),
         F.size("vector").alias("length"),
         F.slice("buckets", 1, F.col("table")).alias("earlier_buckets"),
         block.alias("block"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
     )
     tiles = visits.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    key = ["group", "length", "bucket", "low", "high"]
+    partitions, tile = shuffle_partitions(members.sparkSession), F.xxhash64("bucket", "low", "high")
+    bundles = max(_BUNDLES_PER_PARTITION * partitions, grids.metrics["visits"] // _BUNDLE_ROWS)
+    tiles = tiles.withColumns({"tile": tile, "bundle": F.pmod(tile, F.lit(bundles))}).drop("bucket", "partner")
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _tile_links(tile, min_cosine)
+    def link_bundle(bundle: pa.Table) -> pa.Table:
+        return _tile_links(bundle.sort_by("tile"), min_cosine)
 
     # A fixed number of partitions, because adaptive execution sizes tasks by bytes and not by comparisons.
-    tiles = tiles.drop("partner").repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-    return tiles.groupBy(*key).applyInArrow(link_tile, _TILE_LINKS)
-
-
-def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Each point's number of links in a tile, and a spanning forest. A pair counts in its first bucket."""
-    point, node, copies, block = (tile[name].to_numpy() for name in ("point", "node", "copies", "block"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    linked = node[left, None] < node[right] if low == high else node[left, None] != node[right]
-    earlier = tile["earlier_buckets"].combine_chunks().flatten().to_numpy().reshape(len(point), -1)
-    for buckets in earlier.T:
-        linked &= buckets[left, None] != buckets[right]
-        if not linked.any():
-            return pa.table(dict.fromkeys(("point", "n_links", "src", "dst"), point[:0]))
-    units = _unit_vectors(tile["vector"].combine_chunks()).flatten().to_numpy().reshape(len(point), -1)
-    rows, columns = np.nonzero(linked & (units[left] @ units[right].T >= min_cosine))
-    left, right = left[rows], right[columns]
-    n_links = (np.bincount(left, copies[right], len(point)) + np.bincount(right, copies[left], len(point))).astype(int)
-    forest = Forest(len(point))
-    forest.join(left, right)
+    return tiles.repartition(partitions, "bundle").groupBy("bundle", "length").applyInArrow(link_bundle, _TILE_LINKS)
+
+
+def _tile_links(tiles: pa.Table, min_cosine: float) -> pa.Table:
+    """Each point's number of links in each tile, and spanning forests. A pair counts in its first bucket."""
+    names = "tile", "low", "high", "block", "point", "node", "copies"
+    tile, low, high, block, point, node, copies = (tiles[name].to_numpy() for name in names)
+    units = _unit_vectors(tiles["vector"].combine_chunks()).flatten().to_numpy().reshape(len(point), -1)
+    earlier, earlier_counts = flattened(tiles["earlier_buckets"].combine_chunks())
+    offsets = starts_of(earlier_counts)
+    n_links, forest = np.zeros(len(point), np.int64), Forest(len(point))
+    for start, size in zip(*runs_of(tile)):
+        left, right = (start + np.flatnonzero(block[start : start + size] == side[start]) for side in (low, high))
+        apart = node[left, None] < node[right] if low[start] == high[start] else node[left, None] != node[right]
+        rows, columns = np.nonzero(apart & (units[left] @ units[right].T >= min_cosine))
+        left, right = left[rows], right[columns]
+        for table in range(earlier_counts[start]):
+            if not len(left):
+                break
+            is_new = earlier[offsets[left] + table] != earlier[offsets[right] + table]
+            left, right = left[is_new], right[is_new]
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        forest.join(left, right)
     return pa.table({"point": point, "n_links": n_links, "src": node, "dst": node[forest.roots()]}).filter(n_links > 0)
 
 
