@@ -93,17 +93,11 @@ def fit_latent_space(collections: Sequence[DataFrame], rank: int = RANK, seed: i
     spark = collections[0].sparkSession
     prepare_workers(spark)
     width = rank + OVERSAMPLING
-    sketches = _add_up([_sketch(texts, width, seed) for texts in collections], TERMS + 1, width + 1)
-    passages = sketches[:, _NO_TERM, width]
-    weights = 1 / np.maximum(passages, 1)
-    idf = np.log1p((1 + passages.sum()) / (1 + sketches[:, :, width].sum(axis=0)))
-    idf[_NO_TERM] = 0
-
-    sampled = idf[:, None] * np.tensordot(np.sqrt(weights), sketches[:, :, :width], 1)
-    # A trace of noise keeps the basis whole, and no term at the origin, where there are only a few passages.
-    sampled += 1e-3 * (sampled.std() or 1) * np.random.default_rng(seed).standard_normal(sampled.shape)
-    basis = (idf[:, None] * np.linalg.qr(sampled).Q).astype(np.float32)
-
+    weights, idf, sampled = _sample_range(collections, width, seed)
+    # Cholesky QR makes no copy of the tall matrix, and the noise in the sample keeps it well conditioned.
+    to_orthonormal = np.linalg.inv(np.linalg.cholesky(sampled.T @ sampled)).T
+    sampled *= idf[:, None]
+    basis = (sampled @ to_orthonormal).astype(np.float32)
     shared = spark.sparkContext.broadcast(basis)
 
     def gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +115,20 @@ def fit_latent_space(collections: Sequence[DataFrame], rank: int = RANK, seed: i
     return LatentSpace((basis @ (rotation / singular_values)).astype(np.float32))
 
 
+def _sample_range(collections: Sequence[DataFrame], width: int, seed: int) -> tuple[np.ndarray, ...]:
+    """Each collection's weight, each term's inverse frequency, and random sums of the weighted passages."""
+    sketches = _add_up([_sketch(texts, width, seed) for texts in collections], TERMS + 1, width + 1)
+    passages = sketches[:, _NO_TERM, width]
+    weights = 1 / np.maximum(passages, 1)
+    idf = np.log1p((1 + passages.sum()) / (1 + sketches[:, :, width].sum(axis=0)))
+    idf[_NO_TERM] = 0
+    sampled = np.einsum("c,t,ctw->tw", np.sqrt(weights), idf, sketches[:, :, :width])
+    del sketches
+    # A trace of noise keeps the basis whole, and no term at the origin, where there are only a few passages.
+    sampled += np.random.default_rng(seed).normal(0, 1e-3 * (sampled.std() or 1), sampled.shape)
+    return weights, idf, sampled
+
+
 def _sketch(texts: DataFrame, width: int, seed: int) -> DataFrame:
     """Partial products of the term counts with a sparse random sign matrix.
 
@@ -151,8 +159,9 @@ def _add_up(matrices: Sequence[DataFrame], height: int, width: int) -> np.ndarra
     sums = F.expr(f"array({', '.join(f'sum(values[{column}])' for column in range(width))})")
     rows = parts.groupBy("matrix", "row").agg(sums.alias("values")).toArrow()
     whole = np.zeros((len(matrices), height, width))
-    values = rows["values"].combine_chunks().flatten().to_numpy()
-    whole[rows["matrix"].to_numpy(), rows["row"].to_numpy()] = values.reshape(-1, width)
+    for batch in rows.to_batches():
+        values = batch["values"].flatten().to_numpy().reshape(-1, width)
+        whole[batch["matrix"].to_numpy(), batch["row"].to_numpy()] = values
     return whole
 
 
