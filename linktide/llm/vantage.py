@@ -2,6 +2,9 @@
 
 A split sends the points within some radius of a vantage point one way and the rest the other. By the
 triangle inequality, a point can have a neighbour across the split only if it lies near that radius.
+Over all 64 bits most points do, so each split on a path measures the distance on bits of its own. The
+bounds then add up, and a search within k bits crosses at most k such splits on its way to a leaf.
+
 The top of the tree cuts the fingerprints into shards, and every task grows the rest for its own rows.
 """
 
@@ -11,7 +14,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +25,59 @@ from pyspark.sql import functions as F
 from linktide.functions.numbers import hash_fraction
 from linktide.llm.batches import batch_udf, nested
 from linktide.llm.clusters import Forest
+from linktide.plans.skew import shuffle_partitions
 from linktide.plans.staging import Staged
 
 # Shards of 64 * sqrt(N) rows let the size of a task and the number of copies of a row both grow slowly.
 SHARD_ROWS_PER_ROOT = 64
 SAMPLED_PER_SHARD = 64
+LEAF_ROWS = 32
 LEAF_PAIRS = 1 << 16
 
+_ALL_BITS = (1 << 64) - 1
+_ROUTES = "home int, overlapped array<struct<shard: int, spent: int>>"
+
+
+class Probes(NamedTuple):
+    """Rows that search a branch. On the bits used above it, each is at least ``spent`` from all its points."""
+
+    rows: np.ndarray
+    spent: np.ndarray
+
 
 @dataclass(frozen=True)
-class Split:
-    """Points at most ``radius`` bits from ``vantage`` belong to ``inner``. A leaf is a shard's number."""
+class Ball:
+    """The points that differ from ``vantage`` in at most ``radius`` of the ``bits``."""
 
     vantage: np.uint64
+    bits: int
     radius: int
-    inner: Split | int
-    outer: Split | int
+
+    @property
+    def used_bits(self) -> int:
+        """A ball over all bits uses none up, since its bound cannot be added to any other."""
+        return 0 if self.bits == _ALL_BITS else self.bits
+
+    def sides(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which points lie inside, and which outside."""
+        inside = _distances(points, self.vantage, self.bits) <= self.radius
+        return inside, ~inside
+
+    def followers(self, points: np.ndarray, probes: Probes, reach: int) -> Iterator[Probes]:
+        """The probes that may have a neighbour within ``reach`` bits inside, and then those that may outside."""
+        beyond = _distances(points[probes.rows], self.vantage, self.bits) - self.radius
+        for gap in (np.maximum(beyond, 0), np.maximum(1 - beyond, 0)):
+            spent = probes.spent + gap if self.used_bits else probes.spent
+            near = np.flatnonzero(np.maximum(spent, gap) <= reach)
+            yield Probes(probes.rows[near], spent[near])
+
+
+@dataclass(frozen=True)
+class Split:
+    """The branches inside and outside a ball. A leaf is a shard's number."""
+
+    ball: Ball
+    branches: tuple[Split | int, ...]
 
 
 def hamming_links(fingerprints: Staged, max_distance: int, shard_rows: int | None = None) -> DataFrame:
@@ -51,88 +92,123 @@ def hamming_links(fingerprints: Staged, max_distance: int, shard_rows: int | Non
     shard_rows = shard_rows or SHARD_ROWS_PER_ROOT * math.isqrt(fingerprints.count + 1)
     share = min(1.0, SAMPLED_PER_SHARD / shard_rows)
     sample = _unsigned(rows.where(hash_fraction("fingerprint") < share).toArrow()["fingerprint"])
-    tree = _grow(np.sort(sample), round(share * shard_rows), count())
+    tree, free_bits = _shard_tree(np.sort(sample), share, shard_rows)
 
-    route = batch_udf(rows.sparkSession, partial(_route, tree, max_distance), "home int, overlapped array<int>")
+    route = batch_udf(rows.sparkSession, partial(_route, tree, max_distance), _ROUTES)
     routed = rows.select("fingerprint", route("fingerprint").alias("shards"))
-    visits = routed.select("fingerprint", "shards.home", F.explode("shards.overlapped").alias("shard"))
+    visits = routed.select("fingerprint", "shards.home", F.inline("shards.overlapped"))
     tiles = visits.withColumns({"low": F.least("home", "shard"), "high": F.greatest("home", "shard")}).drop("shard")
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        points = _unsigned(tile["fingerprint"])
-        left, right = (np.flatnonzero(tile["home"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
+        points, low, high = _unsigned(tile["fingerprint"]), tile["low"][0].as_py(), tile["high"][0].as_py()
+        left, right = (np.flatnonzero(tile["home"].to_numpy() == shard) for shard in (low, high))
         forest = Forest(len(points))
-        for pair in close_pairs(points, left, right, max_distance):
+        for pair in close_pairs(points, left, right, max_distance, tile["spent"].to_numpy()[left], free_bits[high]):
             forest.join(*pair)
         roots = points[forest.roots()]
         linked = roots != points
         return pa.table({"src": points[linked].view(np.int64), "dst": roots[linked].view(np.int64)})
 
     # A fixed number of partitions, because adaptive execution sizes tasks by bytes and not by comparisons.
-    tiles = tiles.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "low", "high")
+    tiles = tiles.repartition(shuffle_partitions(rows.sparkSession), "low", "high")
     return tiles.groupBy("low", "high").applyInArrow(link_tile, "src bigint, dst bigint")
 
 
 def close_pairs(
-    points: np.ndarray, left: np.ndarray, right: np.ndarray, max_distance: int
+    points: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    max_distance: int,
+    spent: np.ndarray | int = 0,
+    free_bits: int = _ALL_BITS,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In blocks, all pairs of a ``left`` and a ``right`` row within ``max_distance``, in either order.
+    """In blocks, all pairs of a ``left`` and a ``right`` row within ``max_distance``.
 
-    The larger side is split, and the other follows into each branch that the triangle bound leaves open.
+    The right side is split, and the left follows into each branch that the triangle bounds leave open.
+    Outside ``free_bits``, each left row must be at least ``spent`` bits from all the right ones.
     """
-    pending = [(left, right)]
+    pending = [(Probes(left, np.full(len(left), spent, np.int8)), right, free_bits)]
     while pending:
-        queries, indexed = sorted(pending.pop(), key=len)
-        if len(queries) * len(indexed) <= LEAF_PAIRS:
-            found = np.flatnonzero(np.bitwise_count(points[queries, None] ^ points[indexed]) <= max_distance)
-            if len(found):
-                yield queries[found // len(indexed)], indexed[found % len(indexed)]
+        probes, indexed, free = pending.pop()
+        if len(indexed) <= LEAF_ROWS or len(probes.rows) * len(indexed) <= LEAF_PAIRS:
+            yield from _compare(points, probes.rows, indexed, max_distance)
             continue
-        vantage, radius, inside = _choose_split(points[indexed])
-        to_inner, to_outer = _overlaps(points[queries], vantage, radius, max_distance)
-        pending += [(queries[to_inner], indexed[inside]), (queries[to_outer], indexed[~inside])]
+        ball = _choose_ball(points[indexed], free, len(indexed))
+        for followers, side in zip(ball.followers(points, probes, max_distance), ball.sides(points[indexed])):
+            pending.append((followers, indexed[side], free & ~ball.used_bits))
+
+
+def _compare(
+    points: np.ndarray, queries: np.ndarray, leaf: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    step = math.ceil(LEAF_PAIRS / max(len(leaf), 1))
+    for start in range(0, len(queries), step):
+        block = queries[start : start + step]
+        found = np.flatnonzero(np.bitwise_count(points[leaf, None] ^ points[block]) <= max_distance)
+        if len(found):
+            yield block[found % len(block)], leaf[found // len(block)]
+
 
+def _choose_ball(points: np.ndarray, free_bits: int, rows: float) -> Ball:
+    """A ball that splits two or more distinct points, which stand for a branch of ``rows``.
 
-def _choose_split(points: np.ndarray) -> tuple[np.uint64, int, np.ndarray]:
-    """A vantage point, the radius that best halves two or more distinct points, and which lie within it."""
+    It takes its level's share of the free bits, in an odd number, as those halve random points evenly.
+    A group of near copies agrees on most bits, and is split by its distances over all of them instead.
+    """
     vantage = points[len(points) // 2]
-    distances = np.bitwise_count(points ^ vantage)
-    within = np.cumsum(np.bincount(distances))[:-1]
-    radius = int(np.abs(2 * within - len(points)).argmin())
-    return vantage, radius, distances <= radius
+    varying = free_bits & int(np.bitwise_or.reduce(points ^ vantage))
+    if varying:
+        levels = max(1, math.ceil(math.log2(rows / LEAF_ROWS)))
+        width = max(0, varying.bit_count() // levels - 1) | 1
+        ball = _halving_ball(points, vantage, sum(islice((1 << bit for bit in range(64) if varying >> bit & 1), width)))
+        if 4 * min(map(np.count_nonzero, ball.sides(points))) >= len(points):
+            return ball
+    return _halving_ball(points, vantage, _ALL_BITS)
+
+
+def _halving_ball(points: np.ndarray, vantage: np.uint64, bits: int) -> Ball:
+    within = np.cumsum(np.bincount(_distances(points, vantage, bits)))[:-1]
+    return Ball(vantage, bits, int(np.abs(2 * within - len(points)).argmin()))
+
+
+def _distances(points: np.ndarray, vantage: np.uint64, bits: int) -> np.ndarray:
+    return np.bitwise_count((points ^ vantage) & np.uint64(bits)).view(np.int8)
 
 
-def _overlaps(points: np.ndarray, vantage: np.uint64, radius: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which points may have a neighbour within ``reach`` bits inside the radius, and which outside."""
-    distances = np.bitwise_count(points ^ vantage).astype(np.int16)
-    return distances - reach <= radius, distances + reach > radius
+def _shard_tree(sample: np.ndarray, share: float, shard_rows: int) -> tuple[Split | int, list[int]]:
+    """The top of the tree, from a ``share`` of all points, and the bits that it leaves free in each shard."""
+    free_bits = []
 
+    def grow(points: np.ndarray, free: int) -> Split | int:
+        if len(points) <= round(share * shard_rows):
+            free_bits.append(free)
+            return len(free_bits) - 1
+        ball = _choose_ball(points, free, len(points) / share)
+        return Split(ball, tuple(grow(points[side], free & ~ball.used_bits) for side in ball.sides(points)))
 
-def _grow(sample: np.ndarray, leaf_size: int, numbers: Iterator[int]) -> Split | int:
-    if len(sample) <= leaf_size:
-        return next(numbers)
-    vantage, radius, inside = _choose_split(sample)
-    return Split(vantage, radius, *(_grow(sample[side], leaf_size, numbers) for side in (inside, ~inside)))
+    return grow(sample, _ALL_BITS), free_bits
 
 
-def _descend(tree: Split | int, points: np.ndarray, rows: np.ndarray, reach: int) -> Iterator[np.ndarray]:
-    """For each shard, the ``(row, shard)`` columns of the rows that come within ``reach`` of it."""
+def _descend(tree: Split | int, points: np.ndarray, probes: Probes, reach: int) -> Iterator[np.ndarray]:
+    """For each shard, the ``(row, shard, spent)`` columns of the probes that come within ``reach`` of it."""
     if isinstance(tree, int):
-        yield np.stack([rows, np.full_like(rows, tree)])
+        yield np.stack([probes.rows, np.full_like(probes.rows, tree), probes.spent])
         return
-    to_inner, to_outer = _overlaps(points[rows], tree.vantage, tree.radius, reach)
-    yield from _descend(tree.inner, points, rows[to_inner], reach)
-    yield from _descend(tree.outer, points, rows[to_outer], reach)
+    for branch, followers in zip(tree.branches, tree.ball.followers(points, probes, reach)):
+        yield from _descend(branch, points, followers, reach)
 
 
 def _route(tree: Split | int, max_distance: int, fingerprints: pa.Array) -> pa.StructArray:
     points = _unsigned(fingerprints)
+    probes = Probes(np.arange(len(points), dtype=np.int32), np.zeros(len(points), np.int8))
 
     def shards_within(reach: int) -> pa.ListArray:
-        rows, shards = np.hstack(list(_descend(tree, points, np.arange(len(points), dtype=np.int32), reach)))
-        return nested(shards[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(points)))
+        visits = np.hstack(list(_descend(tree, points, probes, reach)))
+        rows, *columns = visits.take(np.argsort(visits[0], kind="stable"), axis=1)
+        return nested(pa.StructArray.from_arrays(columns, ["shard", "spent"]), np.bincount(rows, minlength=len(points)))
 
-    return pa.StructArray.from_arrays([shards_within(0).flatten(), shards_within(max_distance)], ["home", "overlapped"])
+    home = shards_within(0).flatten().field("shard")
+    return pa.StructArray.from_arrays([home, shards_within(max_distance)], ["home", "overlapped"])
 
 
 def _unsigned(fingerprints: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -8,7 +8,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from linktide.llm import jobs
+from linktide.llm import jobs, vantage
 from linktide.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from linktide.llm.vantage import close_pairs, hamming_links
 from linktide.plans.literals import literal_table
@@ -50,6 +50,31 @@ def test_pruning_loses_no_pair(distance):
     assert {pair for pair in found if pair[0] != pair[1]} == all_close_pairs(points, distance)
 
 
+@pytest.mark.parametrize("distance", [1, 4, 200])
+def test_deep_trees_lose_no_pair_among_near_copies(monkeypatch, distance):
+    monkeypatch.setattr(vantage, "LEAF_ROWS", 1)
+    monkeypatch.setattr(vantage, "LEAF_PAIRS", 64)
+    near_copies = np.array([1 << low | 1 << high for low, high in combinations(range(0, 64, 3), 2)], np.uint64)
+    points = np.unique(np.concatenate([clustered_points(300), near_copies, np.arange(128, dtype=np.uint64)]))
+    rows = np.arange(len(points))
+    found = {pair for block in close_pairs(points, rows, rows, distance) for pair in zip(*block)}
+    assert {pair for pair in found if pair[0] < pair[1]} == all_close_pairs(points, distance)
+
+
+def test_a_large_search_compares_few_of_all_pairs(monkeypatch):
+    compared = []
+
+    def counted(points, queries, leaf, max_distance):
+        compared.append(len(queries) * len(leaf))
+        return ()
+
+    monkeypatch.setattr(vantage, "_compare", counted)
+    points = np.random.default_rng(0).integers(2**64, size=1 << 17, dtype=np.uint64)
+    rows = np.arange(len(points))
+    list(close_pairs(points, rows, rows, 4))
+    assert sum(compared) < 0.1 * len(points) ** 2
+
+
 def test_many_shards_connect_what_brute_force_connects(spark):
     points = clustered_points(2_000)
     signed = points.view(np.int64).tolist()
