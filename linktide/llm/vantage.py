@@ -5,7 +5,9 @@ triangle inequality, a point can have a neighbour across the split only if it li
 Over all 64 bits most points do, so each split on a path measures the distance on bits of its own. The
 bounds then add up, and a search within k bits crosses at most k such splits on its way to a leaf.
 
-The top of the tree cuts the fingerprints into shards, and every task grows the rest for its own rows.
+The top of a tree cuts the fingerprints into shards, and every task grows the rest for its own rows.
+There are k // 2 + 1 such tops, each on its own block of the bits. Two points within k bits differ in at
+most one bit of some block, so a row visits only the shards that lie one boundary away from its own.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -28,14 +29,14 @@ from linktide.llm.clusters import Forest
 from linktide.plans.skew import shuffle_partitions
 from linktide.plans.staging import Staged
 
-# Shards of 64 * sqrt(N) rows let the size of a task and the number of copies of a row both grow slowly.
+# Shards of 64 * sqrt(N) rows let the size of a task and the size of the trees both grow slowly.
 SHARD_ROWS_PER_ROOT = 64
 SAMPLED_PER_SHARD = 64
 LEAF_ROWS = 32
 LEAF_PAIRS = 1 << 16
 
 _ALL_BITS = (1 << 64) - 1
-_ROUTES = "home int, overlapped array<struct<shard: int, spent: int>>"
+_ROUTES = "array<struct<home: int, shard: int, spent: int>>"
 
 
 class Probes(NamedTuple):
@@ -63,12 +64,15 @@ class Ball:
         inside = _distances(points, self.vantage, self.bits) <= self.radius
         return inside, ~inside
 
-    def followers(self, points: np.ndarray, probes: Probes, reach: int) -> Iterator[Probes]:
-        """The probes that may have a neighbour within ``reach`` bits inside, and then those that may outside."""
+    def followers(self, points: np.ndarray, probes: Probes, budget: int, reach: int) -> Iterator[Probes]:
+        """The probes that may have a neighbour inside, and then those that may have one outside.
+
+        A neighbour differs in at most ``budget`` of the bits used on the path, and ``reach`` of all.
+        """
         beyond = _distances(points[probes.rows], self.vantage, self.bits) - self.radius
         for gap in (np.maximum(beyond, 0), np.maximum(1 - beyond, 0)):
             spent = probes.spent + gap if self.used_bits else probes.spent
-            near = np.flatnonzero(np.maximum(spent, gap) <= reach)
+            near = np.flatnonzero((spent <= budget) & (gap <= reach))
             yield Probes(probes.rows[near], spent[near])
 
 
@@ -80,23 +84,70 @@ class Split:
     branches: tuple[Split | int, ...]
 
 
+class Shards:
+    """The tops of the trees, grown from a sample until no shard holds more than ``leaf_size`` of it.
+
+    ``free_bits`` lists, by shard, the bits that its path has not used.
+    """
+
+    def __init__(self, sample: np.ndarray, leaf_size: int, max_distance: int):
+        self._leaf_size = leaf_size
+        self._reach = min(max_distance, 64)
+        self.free_bits: list[int] = []
+        budgets = [min(1, rest) for rest in range(self._reach, -1, -2)]
+        blocks = (sum(1 << bit for bit in range(first, 64, len(budgets))) for first in range(len(budgets)))
+        self._trees = [(self._grow(sample, block, _ALL_BITS), budget) for block, budget in zip(blocks, budgets)]
+
+    def visits(self, fingerprints: pa.Array) -> pa.ListArray:
+        """For each fingerprint, every ``shard`` that it overlaps, with its ``home`` in the same tree."""
+        points = _unsigned(fingerprints)
+        probes = Probes(np.arange(len(points), dtype=np.int32), np.zeros(len(points), np.int8))
+        found = []
+        for tree, budget in self._trees:
+            residents, homes, _ = np.hstack(list(self._descend(tree, points, probes, 0, 0)))
+            rows, shards, spent = np.hstack(list(self._descend(tree, points, probes, budget, self._reach)))
+            found.append(np.stack([rows, homes[np.argsort(residents)][rows], shards, spent]))
+        found = np.hstack(found)
+        rows, *columns = found.take(np.argsort(found[0], kind="stable"), axis=1)
+        visits = pa.StructArray.from_arrays(columns, ["home", "shard", "spent"])
+        return nested(visits, np.bincount(rows, minlength=len(points)))
+
+    def _grow(self, points: np.ndarray, block: int, free: int) -> Split | int:
+        if len(points) <= self._leaf_size:
+            self.free_bits.append(free)
+            return len(self.free_bits) - 1
+        ball = _choose_ball(points, block & free, len(points) / self._leaf_size)
+        free &= ~ball.used_bits
+        return Split(ball, tuple(self._grow(points[side], block, free) for side in ball.sides(points)))
+
+    def _descend(
+        self, tree: Split | int, points: np.ndarray, probes: Probes, budget: int, reach: int
+    ) -> Iterator[np.ndarray]:
+        """For each shard, the ``(row, shard, spent)`` columns of the probes that may have a neighbour there."""
+        if isinstance(tree, int):
+            yield np.stack([probes.rows, np.full_like(probes.rows, tree), probes.spent])
+            return
+        for branch, followers in zip(tree.branches, tree.ball.followers(points, probes, budget, reach)):
+            yield from self._descend(branch, points, followers, budget, reach)
+
+
 def hamming_links(fingerprints: Staged, max_distance: int, shard_rows: int | None = None) -> DataFrame:
     """``(src, dst)`` links that connect the same groups as all pairs within ``max_distance`` bits.
 
     ``fingerprints`` holds distinct values of ``fingerprint``. Two shards meet in one tile, to which each
     sends only its rows that overlap the other's boundary. A tile finds all its pairs and returns their
-    spanning forest, so a dense group costs a link per member. The sample from which the top of the tree
-    is grown, 64 rows per shard, affects the balance of the tiles and never the result.
+    spanning forest, so a dense group costs a link per member. The sample from which the trees' tops
+    are grown, 64 rows per shard, affects the balance of the tiles and never the result.
     """
     rows = fingerprints.rows.select("fingerprint")
     shard_rows = shard_rows or SHARD_ROWS_PER_ROOT * math.isqrt(fingerprints.count + 1)
     share = min(1.0, SAMPLED_PER_SHARD / shard_rows)
     sample = _unsigned(rows.where(hash_fraction("fingerprint") < share).toArrow()["fingerprint"])
-    tree, free_bits = _shard_tree(np.sort(sample), share, shard_rows)
+    shards = Shards(np.sort(sample), round(share * shard_rows), max_distance)
+    free_bits = shards.free_bits
 
-    route = batch_udf(rows.sparkSession, partial(_route, tree, max_distance), _ROUTES)
-    routed = rows.select("fingerprint", route("fingerprint").alias("shards"))
-    visits = routed.select("fingerprint", "shards.home", F.inline("shards.overlapped"))
+    route = batch_udf(rows.sparkSession, shards.visits, _ROUTES)
+    visits = rows.select("fingerprint", F.inline(route("fingerprint")))
     tiles = visits.withColumns({"low": F.least("home", "shard"), "high": F.greatest("home", "shard")}).drop("shard")
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -133,8 +184,9 @@ def close_pairs(
         if len(indexed) <= LEAF_ROWS or len(probes.rows) * len(indexed) <= LEAF_PAIRS:
             yield from _compare(points, probes.rows, indexed, max_distance)
             continue
-        ball = _choose_ball(points[indexed], free, len(indexed))
-        for followers, side in zip(ball.followers(points, probes, max_distance), ball.sides(points[indexed])):
+        ball = _choose_ball(points[indexed], free, len(indexed) / LEAF_ROWS)
+        searches = ball.followers(points, probes, max_distance, max_distance)
+        for followers, side in zip(searches, ball.sides(points[indexed])):
             pending.append((followers, indexed[side], free & ~ball.used_bits))
 
 
@@ -149,8 +201,8 @@ def _compare(
             yield block[found % len(block)], leaf[found // len(block)]
 
 
-def _choose_ball(points: np.ndarray, free_bits: int, rows: float) -> Ball:
-    """A ball that splits two or more distinct points, which stand for a branch of ``rows``.
+def _choose_ball(points: np.ndarray, free_bits: int, leaves: float) -> Ball:
+    """A ball that splits two or more distinct points, which are to end in about so many ``leaves``.
 
     It takes its level's share of the free bits, in an odd number, as those halve random points evenly.
     A group of near copies agrees on most bits, and is split by its distances over all of them instead.
@@ -158,7 +210,7 @@ def _choose_ball(points: np.ndarray, free_bits: int, rows: float) -> Ball:
     vantage = points[len(points) // 2]
     varying = free_bits & int(np.bitwise_or.reduce(points ^ vantage))
     if varying:
-        levels = max(1, math.ceil(math.log2(rows / LEAF_ROWS)))
+        levels = max(1, math.ceil(math.log2(leaves)))
         width = max(0, varying.bit_count() // levels - 1) | 1
         ball = _halving_ball(points, vantage, sum(islice((1 << bit for bit in range(64) if varying >> bit & 1), width)))
         if 4 * min(map(np.count_nonzero, ball.sides(points))) >= len(points):
@@ -175,41 +227,5 @@ def _distances(points: np.ndarray, vantage: np.uint64, bits: int) -> np.ndarray:
     return np.bitwise_count((points ^ vantage) & np.uint64(bits)).view(np.int8)
 
 
-def _shard_tree(sample: np.ndarray, share: float, shard_rows: int) -> tuple[Split | int, list[int]]:
-    """The top of the tree, from a ``share`` of all points, and the bits that it leaves free in each shard."""
-    free_bits = []
-
-    def grow(points: np.ndarray, free: int) -> Split | int:
-        if len(points) <= round(share * shard_rows):
-            free_bits.append(free)
-            return len(free_bits) - 1
-        ball = _choose_ball(points, free, len(points) / share)
-        return Split(ball, tuple(grow(points[side], free & ~ball.used_bits) for side in ball.sides(points)))
-
-    return grow(sample, _ALL_BITS), free_bits
-
-
-def _descend(tree: Split | int, points: np.ndarray, probes: Probes, reach: int) -> Iterator[np.ndarray]:
-    """For each shard, the ``(row, shard, spent)`` columns of the probes that come within ``reach`` of it."""
-    if isinstance(tree, int):
-        yield np.stack([probes.rows, np.full_like(probes.rows, tree), probes.spent])
-        return
-    for branch, followers in zip(tree.branches, tree.ball.followers(points, probes, reach)):
-        yield from _descend(branch, points, followers, reach)
-
-
-def _route(tree: Split | int, max_distance: int, fingerprints: pa.Array) -> pa.StructArray:
-    points = _unsigned(fingerprints)
-    probes = Probes(np.arange(len(points), dtype=np.int32), np.zeros(len(points), np.int8))
-
-    def shards_within(reach: int) -> pa.ListArray:
-        visits = np.hstack(list(_descend(tree, points, probes, reach)))
-        rows, *columns = visits.take(np.argsort(visits[0], kind="stable"), axis=1)
-        return nested(pa.StructArray.from_arrays(columns, ["shard", "spent"]), np.bincount(rows, minlength=len(points)))
-
-    home = shards_within(0).flatten().field("shard")
-    return pa.StructArray.from_arrays([home, shards_within(max_distance)], ["home", "overlapped"])
-
-
 def _unsigned(fingerprints: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return fingerprints.to_numpy().view(np.uint64)

@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given
@@ -75,6 +76,23 @@ def test_a_large_search_compares_few_of_all_pairs(monkeypatch):
     assert sum(compared) < 0.1 * len(points) ** 2
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2, 3, 4, 5, 9])
+def test_every_close_pair_meets_in_a_tile(distance):
+    near_copies = np.array([1 << low | 1 << high for low, high in combinations(range(0, 64, 3), 2)], np.uint64)
+    points = np.unique(np.concatenate([clustered_points(600), near_copies]))
+    visits = vantage.Shards(points, 40, distance).visits(pa.array(points.view(np.int64))).to_pylist()
+    routes = [{(visit["home"], visit["shard"]) for visit in own} for own in visits]
+    for left, right in all_close_pairs(points, distance):
+        assert any((shard, home) in routes[right] for home, shard in routes[left])
+
+
+@pytest.mark.parametrize("levels", [2, 5, 10])
+def test_the_copies_of_a_row_follow_the_depth_and_not_the_number_of_shards(levels):
+    points = np.random.default_rng(0).integers(2**64, size=48 << levels, dtype=np.uint64)
+    visits = vantage.Shards(points, 64, 4).visits(pa.array(points[:100].view(np.int64)))
+    assert len(visits.flatten()) <= 100 * (3 + 2 * levels)
+
+
 def test_many_shards_connect_what_brute_force_connects(spark):
     points = clustered_points(2_000)
     signed = points.view(np.int64).tolist()
