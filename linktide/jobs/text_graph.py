@@ -1,4 +1,4 @@
-"""Jobs that load, check and describe a graph given as adjacency text."""
+"""Jobs that make, load, check and describe a graph given as adjacency text."""
 
 from __future__ import annotations
 
@@ -13,11 +13,27 @@ from linktide.operators.graph import Graph
 from linktide.plans.staging import materialize
 from linktide.sources import adjacency, lines, validation
 from linktide.sources.crawl import CrawlData
+from linktide.sources.pages import FetchedPages
 from linktide.sources.reports import write_graph_report
 from linktide.sources.snapshots import SnapshotFolder, read_back
 from linktide.sources.tables import publish
 
 
+def extract_link_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn fetched HTML pages into input for the text ranking job, fit for strict reading.
+
+    Writes ``adjacency``, with a line for every page and link target, and the unusable pages and links
+    with their reasons as ``quarantine``. Returns each node's links in page order, read back from the text.
+    """
+    output = output_folder(spark, output_dir, "extract_link_graph", "quarantine", "adjacency")
+    pages = FetchedPages(CrawlData(spark, data_dir).table("pages"))
+    pages.dropped_pages().write.parquet(f"{output}/quarantine/pages")
+    pages.dropped_links().write.parquet(f"{output}/quarantine/links")
+    adjacency.write_adjacency(pages.lists, f"{output}/adjacency")
+    written = adjacency.parse_declarations(lines.read_lines(spark, f"{output}/adjacency"))
+    return written.select("node_id", join_links("links").alias("links"))
+
+
 def read_adjacency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -30,6 +30,7 @@ SCHEMAS = {
     ),
     "topic_picks": "topic string, node_id string",
     "spam_labels": "node_id string, is_spam boolean, judged_at timestamp",
+    "pages": "page_id bigint, url string, html string",
 }
 
 
