@@ -81,6 +81,44 @@ def traps(edges) -> dict[str, tuple[int, int, int]]:
     return {name: (sizes[name], inner[name], entering[name]) for name in inner.keys() - leaking}
 
 
+def cores(edges) -> dict[str, tuple[int, int]]:
+    """Each node's core number and its neighbours in that core, by peeling off the node with the fewest."""
+    neighbours = defaultdict(set)
+    for src, dst in edges:
+        if src != dst:
+            neighbours[src].add(dst)
+            neighbours[dst].add(src)
+    left, core, k = {node: len(others) for node, others in neighbours.items()}, {}, 0
+    while left:
+        node = min(left, key=left.get)
+        k = core[node] = max(k, left.pop(node))
+        for other in neighbours[node] & left.keys():
+            left[other] -= 1
+    return {node: (k, sum(core[other] >= k for other in neighbours[node])) for node, k in core.items()}
+
+
+def betweenness(edges) -> dict[str, float]:
+    """Exact betweenness over all ordered pairs, with one search per node (Brandes, 2001)."""
+    edges = {(src, dst) for src, dst in edges if src != dst}
+    targets, scores = defaultdict(list), dict.fromkeys(ends_of(edges), 0.0)
+    for src, dst in edges:
+        targets[src].append(dst)
+    for start in list(targets):
+        order, depth, paths, share = [start], {start: 0}, Counter({start: 1}), {}
+        for node in order:
+            for target in targets[node]:
+                if target not in depth:
+                    depth[target] = depth[node] + 1
+                    order.append(target)
+                if depth[target] > depth[node]:
+                    paths[target] += paths[node]
+        for node in reversed(order[1:]):
+            onward = (target for target in targets[node] if depth[target] > depth[node])
+            share[node] = sum(paths[node] / paths[target] * (1 + share[target]) for target in onward)
+            scores[node] += share[node] / (len(scores) * (len(scores) - 1))
+    return scores
+
+
 def modularity(edges, community: dict[str, str]) -> float:
     links = {(src, dst) for src, dst in edges if src != dst}
     volume = Counter(community[end] for link in links for end in link)
