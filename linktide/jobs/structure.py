@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linktide.functions.text import join_links, token_at
+from linktide.functions.text import join_links, token_at, tokens
 from linktide.jobs import output_folder
 from linktide.operators import cocitation, communities, comparison, components, degrees, paths, sketches
+from linktide.operators.betweenness import betweenness
+from linktide.operators.cores import core_numbers
 from linktide.operators.graph import Graph, has_both_ends
 from linktide.operators.lists import attach_links
 from linktide.operators.mirrors import mirror_pairs
 from linktide.operators.triangles import triangle_counts
+from linktide.plans.staging import materialize
 from linktide.sources.adjacency import write_adjacency
 from linktide.sources.crawl import CrawlData
+from linktide.sources.dictionary import NodeDictionary
 from linktide.sources.ids import keep_writable
 from linktide.sources.lines import read_lines
 
@@ -56,6 +60,22 @@ def export_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None
     return lines.select(token_at(F.col("line"), 0).alias("node_id"), F.ltrim("line").alias("line"))
 
 
+def renumber_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Number the nodes densely and for good, for tools that need integers instead of text ids.
+
+    Extends the stored ``dictionary`` by every id in the adjacency lines, and then by the nodes of the
+    table graph. Writes that graph's distinct ``edges`` as numbers, and returns them with their ids.
+    """
+    output = output_folder(spark, output_dir, "renumber_graph", "edges")
+    data = CrawlData(spark, data_dir)
+    graph, dictionary = data.graph(), NodeDictionary(spark, f"{output}/dictionary")
+    dictionary.load(data.table("adjacency_lines").select(F.explode(tokens(F.col("line"))).alias("node_id")))
+    dictionary.load(graph.nodes)
+    edges = materialize(dictionary.numbered_edges(graph.edges))
+    edges.drop("src", "dst").write.parquet(f"{output}/edges")
+    return edges
+
+
 def sample_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make a small graph for trial runs: four levels of five links each, from the topic picks on.
 
@@ -132,6 +152,16 @@ def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangle_counts(CrawlData(spark, data_dir).links)
 
 
+def link_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each linked node's core number, which is high in a tightly knit group and low for a mere hub."""
+    return core_numbers(CrawlData(spark, data_dir).links)
+
+
+def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each node's share of all shortest paths; the gateways between regions score highest."""
+    return betweenness(CrawlData(spark, data_dir).links)
+
+
 def cocited_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer up to five related pages per node: those linked together with it by three or more sources."""
     return cocitation.cocited_nodes(CrawlData(spark, data_dir).links)

@@ -1,6 +1,6 @@
 """The results of the structure jobs, stated in SQL for DuckDB."""
 
-from linktide.jobs.shared_sql import DISTINCT_LINKS, ONE_TOKEN, TABLE_GRAPH, TEXT_GRAPH
+from linktide.jobs.shared_sql import DISTINCT_LINKS, ONE_TOKEN, TABLE_GRAPH, TEXT_GRAPH, TOKENS
 
 DEGREE_PROFILE = f"""
 WITH {TABLE_GRAPH},
@@ -46,6 +46,14 @@ nodes AS (
 SELECT node_id, concat_ws(' ', node_id, string_agg(dst, ' ' ORDER BY dst)) AS line
 FROM nodes LEFT JOIN edges ON src = node_id GROUP BY node_id"""
 
+RENUMBER_GRAPH = f"""
+WITH {TABLE_GRAPH},
+loads AS (SELECT unnest({TOKENS}) AS node_id, 1 AS load_no FROM adjacency_lines UNION SELECT node_id, 2 FROM nodes),
+numbers AS (
+  SELECT node_id, row_number() OVER (ORDER BY min(load_no), node_id) - 1 AS node_no FROM loads GROUP BY node_id)
+SELECT src, dst, s.node_no AS src_no, d.node_no AS dst_no, count(*) AS copies
+FROM edges JOIN numbers s ON src = s.node_id JOIN numbers d ON dst = d.node_id GROUP BY ALL"""
+
 SAMPLE_GRAPH = f"""
 WITH RECURSIVE chosen AS (
   FROM (SELECT DISTINCT src, dst FROM crawl_links WHERE regexp_full_match(dst, {ONE_TOKEN}))
