@@ -26,6 +26,7 @@ from linktide.plans.ordering import with_skewed_position
 from linktide.plans.skew import hot_keys
 
 PART_TURNS = 64
+CONTEXT_TURNS = 8
 
 _PROBES = ("0", "1")
 _AUDITS_AT_ONCE = 1_000
@@ -56,7 +57,7 @@ class Span(NamedTuple):
 
 
 class Rendering(NamedTuple):
-    """``rewritten_at`` is the first turn, counted from 0, that changed the output of earlier ones."""
+    """``rewritten_at`` is the first of the ``spans``, counted from 0, whose turn changed the output of earlier ones."""
 
     text: str
     rewritten_at: int | None
@@ -99,54 +100,67 @@ def format_conversations(
     template: Template = TaggedTemplate(),
     loss_roles: Collection[str] = ("assistant",),
     part_turns: int = PART_TURNS,
+    context_turns: int = CONTEXT_TURNS,
 ) -> DataFrame:
     """``(conv_id, part, text, rewritten_at, spans)`` from ``(conv_id, turn, role, text)`` rows.
 
     The last three are those of :func:`render`. A conversation comes in parts of ``part_turns`` turns,
-    numbered from 0 and each rendered on its own, so no task ever holds an endless one.
+    numbered from 0, so no task ever holds an endless one. Each is rendered after the last ``context_turns``
+    of the part before. If the template only appends and looks back no further than that, the parts' texts
+    add up to its rendering of the whole conversation.
 
     A null role or text is empty. Rows are ordered by ``turn``, nulls last, and then by role and text.
     Repeated rows are turns like any other, and the rows without an id form one conversation.
     """
-    if part_turns < 1:
-        raise ValueError("a part needs a turn")
+    if part_turns < 1 or context_turns < 0:
+        raise ValueError("a part needs a turn, and its context cannot be negative")
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key"),
         "turn",
         *(whole_text(F.col(name)).alias(name) for name in Turn._fields),
     )
     rows = with_skewed_position(rows, ["key"], [F.asc_nulls_last("turn"), *Turn._fields], hot_keys(rows, "key"))
-    parts = rows.groupBy("key", F.expr(f"(position - 1) DIV {part_turns}").alias("part"))
+    overlap = min(context_turns, part_turns)
+    wanted_by = F.expr(f"sequence((position - 1) DIV {part_turns}, (position - 1 + {overlap}) DIV {part_turns})")
+    parts = rows.withColumn("part", F.explode(wanted_by)).groupBy("key", "part")
     parts = parts.agg(F.sort_array(F.collect_list(F.struct("position", *Turn._fields))).alias("turns"))
+    parts = parts.withColumn("context", F.when(F.col("part") > 0, overlap).otherwise(0)).where("size(turns) > context")
     rendering_type = pa.struct(to_arrow_schema(StructType.fromDDL(_RENDERING)))
 
-    def render_parts(roles: pa.ListArray, texts: pa.ListArray) -> pa.StructArray:
+    def render_parts(roles: pa.ListArray, texts: pa.ListArray, contexts: pa.Array) -> pa.StructArray:
         conversations = (list(map(Turn, *columns)) for columns in zip(roles.to_pylist(), texts.to_pylist()))
-        return pa.array([render(template, one, loss_roles) for one in conversations], rendering_type)
+        pending = zip(conversations, contexts.to_pylist())
+        return pa.array([render(template, one, loss_roles, context) for one, context in pending], rendering_type)
 
-    rendering = batch_udf(turns.sparkSession, render_parts, _RENDERING)("turns.role", "turns.text")
+    rendering = batch_udf(turns.sparkSession, render_parts, _RENDERING)("turns.role", "turns.text", "context")
     return parts.select("key.conv_id", "part", rendering.alias("rendering")).select("conv_id", "part", "rendering.*")
 
 
-def render(template: Template, turns: Sequence[Turn], loss_roles: Collection[str] = ("assistant",)) -> Rendering:
+def render(
+    template: Template, turns: Sequence[Turn], loss_roles: Collection[str] = ("assistant",), context: int = 0
+) -> Rendering:
     """Render ever longer prefixes of a conversation, and locate each turn by what it adds.
 
+    The first ``context`` turns belong to an earlier part: they get no spans, and the text begins after them.
+
     The loss mask is the text of the spans that are ``in_loss``. Once a template rewrites history, earlier
     outputs say nothing about the last. Turns then have no ``start`` and ``end``, and their texts are
-    located in the whole output. A text that the template does not show has no span and no loss.
+    located in the whole output, context included. A text that the template does not show has no span and
+    no loss.
     """
-    text, spans = "", []
-    for number, turn in enumerate(turns):
+    text, spans = template(turns[:context]) if context else "", []
+    skipped, own = len(text), list(enumerate(turns))[context:]
+    for number, turn in own:
         longer = template(turns[: number + 1])
         if not longer.startswith(text):
             text = template(turns)
-            located = (_text_span(template, turns, index, text) for index in range(len(turns)))
-            spans = [_span(one, None, None, inner, loss_roles) for one, inner in zip(turns, located)]
-            return Rendering(text, number, spans)
+            spans = [_span(one, None, None, _text_span(template, turns, index, text), loss_roles) for index, one in own]
+            return Rendering(text, number - context, spans)
         inner = _text_span(template, turns[: number + 1], number, longer)
-        spans.append(_span(turn, len(text), len(longer), inner, loss_roles))
+        inner = inner and tuple(place - skipped for place in inner)
+        spans.append(_span(turn, len(text) - skipped, len(longer) - skipped, inner, loss_roles))
         text = longer
-    return Rendering(text, None, spans)
+    return Rendering(text[skipped:], None, spans)
 
 
 def audit_formatting(formatted: DataFrame, template: TaggedTemplate = TaggedTemplate()) -> DataFrame:

@@ -54,6 +54,31 @@ def test_a_template_that_rewrites_history_is_detected(spark):
     assert (rendering.rewritten_at, masked(rendering)) == (2, ["user: 1", "(so) yes"])
 
 
+def test_the_parts_add_up_to_the_whole_rendering(spark, both_plans):
+    def with_preamble(turns):
+        speakers = ["", *(role for role, _ in turns)]
+        return "BEGIN" + "".join(f"\n{role} to {last}: {text}" for last, (role, text) in zip(speakers, turns))
+
+    chats = {size: (CHAT * 3)[:size] for size in (2, 3, 4, 6, 11)}
+    rows = docs_of(spark, [(key, at, *turn) for key, chat in chats.items() for at, turn in enumerate(chat)], SCHEMA)
+    parts = format_conversations(rows, with_preamble, part_turns=3, context_turns=2).orderBy("part").collect()
+    for key, chat in chats.items():
+        own, whole = [part for part in parts if part.conv_id == key], render(with_preamble, chat)
+        assert all(part.spans for part in own)
+        assert "".join(part.text for part in own) == whole.text
+        assert [text for part in own for text in masked(part)] == masked(whole)
+
+
+def test_rewriting_is_detected_across_parts(spark):
+    def with_ending(turns):
+        return " ".join(text for _, text in turns) + " END"
+
+    rows = docs_of(spark, [(1, number, *turn) for number, turn in enumerate(CHAT)], SCHEMA)
+    parts = format_conversations(rows, with_ending, part_turns=1).orderBy("part").collect()
+    assert [part.rewritten_at for part in parts] == [None, 0, 0, 0]
+    assert [masked(part) for part in parts] == [[], ["(hm) user: 1"], [], ["(so) yes"]]
+
+
 def test_a_turn_that_is_not_shown_has_no_loss():
     rendering = render(lambda turns: f"last: {turns[-1].text}", CHAT)
     assert [span.in_loss for span in rendering.spans] == [False, False, False, True]
@@ -62,8 +87,8 @@ def test_a_turn_that_is_not_shown_has_no_loss():
 def test_odd_rows_and_a_conversation_of_many_parts_read_back_whole(spark, both_plans):
     endless = [Turn(("user", "assistant")[number % 2], f"</s>{number}") for number in range(300)]
     rows = [(None, number, *turn) for number, turn in reversed(list(enumerate(endless)))]
-    rows += [(1, None, "user", "late"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
-    rows += [(2, 0, "assistant", LONG_TEXT)]
+    rows += [(1, None, "user", "late"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")]
+    rows += [(1, 0, None, None), (2, 0, "assistant", LONG_TEXT)]
     formatted = format_conversations(docs_of(spark, rows, SCHEMA))
     assert in_order(formatted.where("conv_id IS NULL").selectExpr("size(spans)")) == [(44,), *[(64,)] * 4]
     tied = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "late")]
