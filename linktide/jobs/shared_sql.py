@@ -4,6 +4,9 @@ TOKENS = r"regexp_extract_all(line, '[^ \t\n\x0B\f\r]+')"
 ONE_TOKEN = r"'[^ \t\n\x0B\f\r]+'"
 BEST_FIRST = "rank::FLOAT DESC, node_id"
 
+LINE_IDS = f"""
+line_ids AS (SELECT unnest({TOKENS}) AS node_id FROM adjacency_lines)"""
+
 DECLARATIONS = f"""
 declarations AS (
   SELECT file_name, line_no, tokens[1] AS node_id, tokens[2:] AS links,

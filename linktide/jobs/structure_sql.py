@@ -1,6 +1,6 @@
 """The results of the structure jobs, stated in SQL for DuckDB."""
 
-from linktide.jobs.shared_sql import DISTINCT_LINKS, ONE_TOKEN, TABLE_GRAPH, TEXT_GRAPH, TOKENS
+from linktide.jobs.shared_sql import DISTINCT_LINKS, LINE_IDS, ONE_TOKEN, TABLE_GRAPH, TEXT_GRAPH
 
 DEGREE_PROFILE = f"""
 WITH {TABLE_GRAPH},
@@ -47,8 +47,8 @@ SELECT node_id, concat_ws(' ', node_id, string_agg(dst, ' ' ORDER BY dst)) AS li
 FROM nodes LEFT JOIN edges ON src = node_id GROUP BY node_id"""
 
 RENUMBER_GRAPH = f"""
-WITH {TABLE_GRAPH},
-loads AS (SELECT unnest({TOKENS}) AS node_id, 1 AS load_no FROM adjacency_lines UNION SELECT node_id, 2 FROM nodes),
+WITH {LINE_IDS}, {TABLE_GRAPH},
+loads AS (SELECT node_id, 1 AS load_no FROM line_ids UNION SELECT node_id, 2 FROM nodes),
 numbers AS (
   SELECT node_id, row_number() OVER (ORDER BY min(load_no), node_id) - 1 AS node_no FROM loads GROUP BY node_id)
 SELECT src, dst, s.node_no AS src_no, d.node_no AS dst_no, count(*) AS copies

@@ -1,4 +1,7 @@
-"""From HTML to adjacency text. All pages and addresses here are made up for the tests."""
+"""From HTML to adjacency text. The pages and addresses written out here are made up for the tests."""
+
+from html.parser import HTMLParser
+from urllib.parse import urldefrag, urljoin
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from linktide.functions.urls import address_fault, address_id, address_parts, re
 from linktide.jobs.text_graph import extract_link_graph
 from linktide.plans.literals import literal_table
 from linktide.sources.adjacency import read_adjacency
-from tests.helpers import by_key, tuples, write_data_set
+from tests.helpers import by_key, run_sql, tuples, write_data_set
 
 # The examples of RFC 3986, section 5.4, for the base http://a/b/c/d;p?q.
 REFERENCES = {
@@ -129,5 +132,23 @@ def test_the_job_writes_a_strictly_valid_graph_and_says_what_it_left_out(spark,
     assert tuples(links) == [(2, 2, "mailto:m", "not_http"), (4, 2, "q r", "white_space")]
 
 
+def test_a_page_with_very_many_links_keeps_them_all_in_order(spark, tmp_path):
+    page = "<base href=/d/>" + "".join(f"<a href={number}>" for number in range(20_000))
+    lists = by_key(extract_link_graph(spark, write_data_set(tmp_path, pages=[(1, "http://a.test/", page)])))
+    assert lists["http://a.test/"].split() == [f"http://a.test/d/{number}" for number in range(20_000)]
+
+
+def test_the_sample_pages_give_the_links_that_a_plain_parser_finds(spark, data_root):
+    data_dir, expected = data_root / "sf0.1", {}
+    for _, url, page in tuples(run_sql("FROM pages WHERE url IS NOT NULL AND html IS NOT NULL", data_dir)):
+        parser, tags = HTMLParser(), []
+        parser.handle_starttag = lambda name, attributes, tags=tags: tags.append((name, dict(attributes)))
+        parser.feed(page)
+        targets = (urljoin(url, attributes["href"].strip()) for name, attributes in tags if name == "a")
+        expected[urldefrag(url).url] = " ".join(urldefrag(target).url for target in targets if " " not in target)
+    linkless = {target: "" for links in expected.values() for target in links.split()}
+    assert by_key(extract_link_graph(spark, str(data_dir))) == linkless | expected
+
+
 def test_no_pages_give_an_empty_graph(spark, tmp_path):
     assert tuples(extract_link_graph(spark, write_data_set(tmp_path))) == []
