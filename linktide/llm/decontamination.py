@@ -1,14 +1,16 @@
 """Finding benchmark items in training documents, copied or reworded.
 
-Documents are cut into consecutive passages, and items into passages at every offset. So a copied item
-always shares a whole passage with the document, and a reworded one has passages that lie close in the
-latent space. Around each such candidate, the words themselves decide.
+A window of a document holds an item if they have enough words in common, in order. Such a window can lack
+only so many of the item's words, so it has several of the rarest. Counting those rules out most windows
+and never one that holds the item. In the others, the longest common subsequence decides.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,9 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linktide.llm.batches import owners_of, places_in, starts_of
+from linktide.llm.batches import owners_of, places_in, prepare_workers, runs_of, starts_of
 from linktide.llm.documents import row_key, texts_of, whole_text, without_rows
-from linktide.llm.latent import PASSAGE_WORDS, CosineIndex, LatentSpace, fit_latent_space, terms_of
 from linktide.llm.words import Words
 from linktide.plans.literals import literal_table
 from linktide.plans.staging import materialize, stage
@@ -34,6 +35,8 @@ BENCHMARK_BLOCK_BYTES = 2 << 20
 _ANSWER_MARKER = re.compile(r"(?im)(?:\banswer|^\s*a)\s*:")
 _CLOSING_WORDS = 4
 _TELLING_WORDS = 8
+_RARE_WORDS = 5
+_HITS_AT_ONCE = 1 << 18
 _LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -50,14 +53,13 @@ _LEAKS = pa.schema(
 class LeakCriteria:
     """When a document holds an item.
 
-    Passages at least ``min_cosine`` alike are candidates. The overlap is the longest common subsequence
-    of the item and the words around a candidate, as a share of the item's words. It must reach
-    ``min_overlap``, or ``min_overlap_with_answer`` if the item's answer stands there word for word, and
-    span eight words or the whole item. Items of fewer than ``min_item_words`` match nothing, since any
-    text may hold them by chance.
+    The overlap is the longest common subsequence of the item and a window of the document, as a share of
+    the item's words. Windows begin at every word, and have room for the item, half of it again on either
+    side, and its answer. The overlap must reach ``min_overlap``, or ``min_overlap_with_answer`` if the item's
+    answer stands there word for word, and span eight words or the whole item. Items of fewer than
+    ``min_item_words`` match nothing, since any text may hold them by chance.
     """
 
-    min_cosine: float = 0.8
     min_overlap: float = 0.75
     min_overlap_with_answer: float = 0.5
     min_item_words: int = 4
@@ -96,13 +98,13 @@ def find_leaks(
     if not items.count:
         return literal_table(spark, [], from_arrow_schema(_LEAKS).toDDL())
 
-    space = fit_latent_space([texts.drop("text_hash"), items.rows])
+    prepare_workers(spark)
     blocks = math.ceil(items.metrics["size"] / block_bytes)
 
     def search_block(number: int) -> DataFrame:
         block = items.rows.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == number).toArrow()
         block = block.sort_by([(name, "ascending") for name in block.column_names])
-        finder = spark.sparkContext.broadcast(_LeakFinder(_items_of(block), space, criteria))
+        finder = spark.sparkContext.broadcast(_LeakFinder(_items_of(block), criteria))
         leaks = texts.mapInArrow(lambda batches: map(finder.value.leaks_in, batches), from_arrow_schema(_LEAKS))
         leaks = materialize(leaks)
         finder.unpersist()
@@ -149,53 +151,111 @@ def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> in
 
 
 class _LeakFinder:
-    """A block of items, indexed by passage. Items too short to cover a whole passage get shorter ones."""
+    """A block of items, with the width of each one's windows and the fewest words that they must share."""
 
-    def __init__(self, items: Sequence[Item], space: LatentSpace, criteria: LeakCriteria):
+    def __init__(self, items: Sequence[Item], criteria: LeakCriteria):
         self._items = [item for item in items if len(item.words) >= max(1, criteria.min_item_words)]
-        self._space = space
         self._criteria = criteria
-        self._indexes = []
-        sizes = np.array([len(item.words) for item in self._items], np.int64)
-        terms = terms_of(np.array([word for item in self._items for word in item.words], np.uint32))
-        widths = np.minimum(PASSAGE_WORDS, 2 ** np.log2((sizes + 1) // 2).astype(int))
-        for width in np.unique(widths):
-            counts = np.where(widths == width, sizes - width + 1, 0)
-            owners, offsets = owners_of(counts), places_in(counts)
-            passages = terms[(starts_of(sizes)[owners] + offsets)[:, None] + np.arange(width)]
-            self._indexes.append((width, CosineIndex(space.embed(passages)), owners, offsets))
+        self._sizes = sizes = np.array([len(item.words) for item in self._items], np.int64)
+        self._widths = sizes + sizes // 2 * 2 + np.array([len(item.answer) for item in self._items], np.int64)
+        share = min(criteria.min_overlap, criteria.min_overlap_with_answer)
+        self._needed = np.maximum(np.minimum(sizes, _TELLING_WORDS), np.ceil(share * sizes).astype(np.int64))
+        # Any number from one to all needed words finds the same leaks. More means more to count and less to verify.
+        self._needed_rare = np.minimum(self._needed, _RARE_WORDS + self._needed // 8)
+        words = np.array([word for item in self._items for word in item.words], np.uint32)
+        self._vocabulary, self._terms = np.unique(words, return_inverse=True)
 
     def leaks_in(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(batch["text"].to_pylist())
         hashes, starts = words.hashes(), starts_of(words.sizes)
         leaks = []
-        for (row, number), places in groupby(sorted(set(self._candidates(hashes, words.sizes))), itemgetter(0, 1)):
+        for (row, number), ranges in groupby(self._candidates(hashes, words.sizes), itemgetter(0, 1)):
             item, text = self._items[number], hashes[starts[row] : starts[row] + words.sizes[row]]
-            verdicts = filter(None, (self._verify(item, text, place) for _, _, place in places))
-            if best := max(verdicts, key=itemgetter(0, 1), default=None):
+            if best := self._best_window(number, text, [one[2:] for one in ranges]):
                 leaks.append((batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), item.item_id, *best))
         return pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, leak)) for leak in leaks], _LEAKS)
 
-    def _candidates(self, hashes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """A text, an item, and the word of the text at which the item would begin."""
-        terms = terms_of(hashes)
-        for width, index, items, offsets in self._indexes:
-            rows, places = owners_of(sizes // width), places_in(sizes // width) * width
-            vectors = self._space.embed(terms[(starts_of(sizes)[rows] + places)[:, None] + np.arange(width)])
-            for query, found in index.search(vectors, self._criteria.min_cosine):
-                yield from zip(rows[query].tolist(), items[found].tolist(), (places[query] - offsets[found]).tolist())
-
-    def _verify(self, item: Item, text: np.ndarray, place: int) -> tuple[float, bool, int] | None:
-        size = len(item.words)
-        slack = size // 2
-        region = text[max(0, place - slack) : place + size + slack + len(item.answer)].tolist()
-        common = common_subsequence_length(item.words, region)
-        if common < min(size, _TELLING_WORDS):
+    def _candidates(self, hashes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """A text, an item, and the first and last start of a run of windows with enough of its rare words."""
+        owners, starts = owners_of(sizes), starts_of(sizes)
+        for items, places, earlier in self._hits(hashes):
+            # Each hit counts for a range of window starts, and every item has its own stretch of the number line.
+            opens = np.maximum(np.maximum(places - self._widths[items], earlier) + 1, starts[owners[places]])
+            shifts = items * len(hashes)
+            opens, closes = np.sort(shifts + opens), np.sort(shifts + places)
+            # With both ends sorted, n ranges overlap wherever the (i + n - 1)th opens before the ith has closed.
+            partners = np.arange(len(items)) + self._needed_rare[items] - 1
+            opens = np.append(opens, np.iinfo(np.int64).max).take(partners, mode="clip")
+            found = np.flatnonzero(opens <= closes)
+            items, firsts, lasts = items[found], opens[found] - shifts[found], closes[found] - shifts[found]
+            rows = owners[lasts]
+            apart = np.ones(len(found), bool)
+            apart[1:] = (items[1:] != items[:-1]) | (rows[1:] != rows[:-1]) | (firsts[1:] > lasts[:-1] + 1)
+            at, lengths = runs_of(np.cumsum(apart))
+            columns = rows[at], items[at], firsts[at] - starts[rows[at]], lasts[at + lengths - 1] - starts[rows[at]]
+            yield from zip(*(column.tolist() for column in columns))
+
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In blocks of whole items: an item, a place of one of its rare words, and an earlier place or -1.
+
+        A window that reaches back to the earlier place already has the word as often as it counts.
+        """
+        ordered = np.sort(hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64))
+        words, places = (ordered >> 32).astype(np.uint32), ordered.astype(np.uint32).astype(np.int64)
+        begins = np.searchsorted(words, self._vocabulary)
+        counts = np.searchsorted(words, self._vocabulary, "right") - begins
+        items, terms, repeats = self._rare_words(counts)
+        blocks = starts_of(counts[terms])[np.searchsorted(items, items)] // _HITS_AT_ONCE
+        for start, length in zip(*runs_of(blocks)):
+            sizes = counts[terms[start : start + length]]
+            rare, ranks = start + owners_of(sizes), places_in(sizes)
+            at = begins[terms[rare]] + ranks
+            earlier = np.where(ranks >= repeats[rare], places.take(at - repeats[rare], mode="clip"), -1)
+            yield items[rare], places[at], earlier
+
+    def _rare_words(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, term and repeats of each item's rarest words: as many as a window may lack, and those it then needs."""
+        items = owners_of(self._sizes)
+        terms = self._terms[np.lexsort((self._terms, counts[self._terms], items))]
+        rare = places_in(self._sizes) < (self._sizes - self._needed + self._needed_rare)[items]
+        items, terms = items[rare], terms[rare]
+        at, repeats = runs_of(items * len(counts) + terms)
+        return items[at], terms[at], repeats
+
+    def _best_window(
+        self, number: int, text: np.ndarray, ranges: Sequence[tuple[int, int]]
+    ) -> tuple[float, bool, int] | None:
+        """The overlap, the answer's presence and the item's place in the best window that starts in ``ranges``.
+
+        No window does better than all those of its range joined, so the best range is halved until it is one window.
+        """
+        item, width, pending = self._items[number], int(self._widths[number]), []
+        while True:
+            for first, last in ranges:
+                if verdict := self._verify(number, text[first : last + width].tolist()):
+                    heapq.heappush(pending, (-verdict[0], -verdict[1], first, last, verdict))
+            if not pending:
+                return None
+            _, _, first, last, verdict = heapq.heappop(pending)
+            if first == last:
+                return *verdict, max(0, first + _alignment(item.words, text[first : first + width].tolist()))
+            middle = (first + last) // 2
+            ranges = (first, middle), (middle + 1, last)
+
+    def _verify(self, number: int, region: list[int]) -> tuple[float, bool] | None:
+        _, words, answer = self._items[number]
+        common = common_subsequence_length(words, region)
+        if common < self._needed[number]:
             return None
-        answer = item.answer
         answer_found = any(region[at : at + len(answer)] == answer for at, one in enumerate(region) if one == answer[0])
-        needed = self._criteria.min_overlap_with_answer if answer_found else self._criteria.min_overlap
-        return (common / size, answer_found, max(0, place)) if common >= needed * size else None
+        enough = answer_found or common >= self._criteria.min_overlap * len(words)
+        return (common / len(words), answer_found) if enough else None
+
+
+def _alignment(words: Sequence[int], region: Sequence[int]) -> int:
+    """Where in the region the item would begin, according to most of the words that they share."""
+    offsets = {word: offset for offset, word in reversed(list(enumerate(words)))}
+    return Counter(at - offsets[word] for at, word in enumerate(region) if word in offsets).most_common(1)[0][0]
 
 
 def _items_of(block: pa.Table) -> list[Item]:

@@ -1,11 +1,13 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from linktide.llm import jobs, latent
 from linktide.llm.decontamination import (
+    LeakCriteria,
     common_subsequence_length,
     contamination_report,
     drop_contaminated,
@@ -29,6 +31,25 @@ def reworded(text: str, seed: int) -> str:
     return " ".join(words)
 
 
+def leaks_by_brute_force(rows, items, criteria=LeakCriteria()):
+    """The best verdict over every window of every document, for items whose answer is their last four words."""
+    items, leaks = [(item_id, text.split()) for item_id, text in items], {}
+    for doc_id, text in ((doc_id, text.split()) for doc_id, text in rows):
+        present = set(text)
+        for item_id, words in items:
+            size, answer = len(words), words[-4:]
+            if size < criteria.min_item_words or sum(map(present.__contains__, words)) < min(size, 8):
+                continue
+            for place in range(-size, len(text)):
+                region = text[max(0, place - size // 2) : place + size + size // 2 + len(answer)]
+                common = common_subsequence_length(words, region)
+                found = f" {' '.join(answer)} " in f" {' '.join(region)} "
+                share = criteria.min_overlap_with_answer if found else criteria.min_overlap
+                if common >= max(min(size, 8), share * size):
+                    leaks[doc_id, item_id] = max(leaks.get((doc_id, item_id), ()), (common / size, found))
+    return [(*pair, *verdict) for pair, verdict in leaks.items()]
+
+
 @given(st.lists(st.integers(0, 4), max_size=80), st.lists(st.integers(0, 4), max_size=30))
 def test_the_common_subsequence_matches_the_plain_table(first, second):
     row = [0] * (len(first) + 1)
@@ -74,6 +95,28 @@ def test_nine_in_ten_rewordings_are_found_across_benchmark_blocks(spark):
     assert len(leaks) >= 0.9 * len(items)
 
 
+def test_every_rewording_of_a_short_item_is_found_among_thousands(spark):
+    # The items and their damaged copies are made up for the test.
+    items, rows = [(item, prose(5_000 + item, 12 + item % 13, "bb")) for item in range(3_000)], []
+    for item, text in items[:120]:
+        words = ["other" if (at + 1) % (4 + item % 2) == 0 else word for at, word in enumerate(text.split())]
+        rows.append((item, f"{prose(item, item % 17, 'bb')} {' '.join(words)} {prose(-item, 9, 'bb')}"))
+    leaks = find_leaks(docs_of(spark, rows), benchmark_of(spark, items))
+    assert in_order(leaks.drop("text_hash", "near_word")) == in_order(leaks_by_brute_force(rows, items))
+    assert in_order(leaks.select("item_id", "near_word")) == in_order((item, item % 17) for item, _ in rows)
+
+
+@pytest.mark.parametrize("criteria", [LeakCriteria(), LeakCriteria(min_overlap=0.9, min_item_words=1)])
+def test_texts_of_a_few_repeated_words_match_brute_force(spark, criteria):
+    draw = random.Random(0)
+    items, rows = (
+        [(row, " ".join(draw.choices("bcdefghi"[: 1 + row % 8], k=draw.randrange(longest)))) for row in range(40)]
+        for longest in (30, 120)
+    )
+    leaks = find_leaks(docs_of(spark, rows), benchmark_of(spark, items), criteria)
+    assert in_order(leaks.drop("text_hash", "near_word")) == in_order(leaks_by_brute_force(rows, items, criteria))
+
+
 def test_the_answer_decides_when_only_part_of_an_item_is_there(spark):
     question, other = prose(1, 40), prose(2, 40)
     part, other_part = (" ".join(text.split()[:26]) for text in (question, other))
