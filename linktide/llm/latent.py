@@ -7,7 +7,6 @@ size depends only on the constants here, and Spark adds those up.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linktide.llm.batches import nested_rows, places_in, prepare_workers, runs_of, scrambled, starts_of
+from linktide.llm.batches import nested_rows, places_in, prepare_workers, scrambled, starts_of
 from linktide.llm.words import Words
 
 PASSAGE_WORDS = 8
@@ -25,10 +24,8 @@ TERM_BITS = 15
 TERMS = 1 << TERM_BITS
 RANK = 64
 OVERSAMPLING = 8
-CELLS_PER_VECTOR = 4
 
 _NO_TERM = TERMS
-_CLUSTERING_PASSES = 3
 _SCORES_AT_ONCE = 1 << 20
 _PASSAGES_AT_ONCE = 1 << 11
 
@@ -45,38 +42,17 @@ class LatentSpace:
 
 
 class CosineIndex:
-    """Unit vectors listed under their few nearest centroids. A query is scored against its own cell.
-
-    Every vector of that cell is scored, so a query that equals an indexed vector always finds it.
-    """
+    """Unit vectors for an exact search: every query is scored against all of them, a block at a time."""
 
     def __init__(self, vectors: np.ndarray):
         self._vectors = vectors
-        cells = min(len(vectors), math.ceil(math.sqrt(CELLS_PER_VECTOR * len(vectors))))
-        self._centroids = vectors[np.linspace(0, len(vectors) - 1, cells).astype(int)]
-        for _ in range(_CLUSTERING_PASSES):
-            sums = self._centroids.copy()
-            np.add.at(sums, self._nearest_cells(vectors, 1)[:, 0], vectors)
-            self._centroids = _normalised(sums)
-        listed = self._nearest_cells(vectors, min(cells, CELLS_PER_VECTOR))
-        members = np.argsort(listed, axis=None, kind="stable") // listed.shape[1]
-        self._members = np.split(members, np.cumsum(np.bincount(listed.ravel(), minlength=cells)))
 
     def search(self, queries: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In blocks, the rows of queries and of indexed vectors that are at least ``min_cosine`` alike."""
-        cells = self._nearest_cells(queries, 1)[:, 0]
-        order = np.argsort(cells, kind="stable")
-        for start, length in zip(*runs_of(cells[order])):
-            members = self._members[cells[order[start]]]
-            for rows in _blocks(order[start : start + length], len(members)):
-                found = np.flatnonzero(queries[rows] @ self._vectors[members].T >= min_cosine)
-                if len(found):
-                    yield rows[found // len(members)], members[found % len(members)]
-
-    def _nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        scores = (block @ self._centroids.T for block in _blocks(vectors, len(self._centroids)))
-        best = (one.argmax(1)[:, None] if count == 1 else one.argpartition(-count, 1)[:, -count:] for one in scores)
-        return np.vstack([cells.astype(np.min_scalar_type(len(self._centroids))) for cells in best])
+        for rows in _blocks(np.arange(len(queries)), len(self._vectors)):
+            alike, found = np.nonzero(queries[rows] @ self._vectors.T >= min_cosine)
+            if len(found):
+                yield rows[alike], found
 
 
 def terms_of(word_hashes: np.ndarray) -> np.ndarray:

@@ -77,6 +77,17 @@ def test_the_leading_directions_separate_topics(spark):
     assert ((vectors @ vectors.T > 0.8) == np.kron(np.eye(3), np.ones((2, 2)))).all()
 
 
+def test_the_index_finds_every_pair_of_an_exact_cosine_search():
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(4_000, latent.RANK))
+    queries = vectors[:1_000] + draw.normal(scale=0.65, size=(1_000, latent.RANK))
+    vectors, queries = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (vectors, queries))
+    found = [pair for block in latent.CosineIndex(vectors).search(queries, 0.8) for pair in zip(*block)]
+    expected = list(zip(*np.nonzero(queries @ vectors.T >= 0.8)))
+    assert len(found) == len(expected) > 0
+    assert sorted(found) == expected
+
+
 def test_every_copy_is_found_at_every_offset_and_length(spark, tmp_path):
     items = [(size, prose(1_000 + size, size, "bb")) for size in (4, 6, 7, 14, 15, 16, 40, 300)]
     leaks = [(item, f"{prose(size, size)} {text.upper()}! {prose(item, 9)}") for item, text in items for size in range(9)]
