@@ -10,7 +10,7 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -83,6 +83,11 @@ class TaggedTemplate:
     def __call__(self, turns: Sequence[Turn]) -> str:
         return "".join(f"<|{self.escape(role)}|>\n{self.escape(text)}</s>\n" for role, text in turns)
 
+    @property
+    def looks_back(self) -> int | None:
+        """No turn depends on another. A subclass may write them differently, so it must say so itself."""
+        return 0 if type(self) is TaggedTemplate else None
+
     def escape(self, content: str) -> str:
         if not any(character in content for character in "\\<|["):
             return content
@@ -105,9 +110,13 @@ def format_conversations(
     """``(conv_id, part, text, rewritten_at, spans)`` from ``(conv_id, turn, role, text)`` rows.
 
     The last three are those of :func:`render`. A conversation comes in parts of ``part_turns`` turns,
-    numbered from 0, so no task ever holds an endless one. Each is rendered after the last ``context_turns``
-    of the part before. If the template only appends and looks back no further than that, the parts' texts
-    add up to its rendering of the whole conversation.
+    numbered from 0, whose texts add up to the template's rendering of the whole conversation.
+
+    No trial can show how far a black box looks back, so one task renders a conversation from its true
+    prefixes, as in :func:`render_in_parts`, in time quadratic in its turns. A template may promise, with an
+    attribute ``looks_back``, that it only appends, and that what a turn adds depends on no more than so many
+    turns before it. If that is within ``context_turns`` and ``part_turns``, each part is rendered on its own
+    after the last ``context_turns`` of the part before, so no task ever holds an endless conversation.
 
     A null role or text is empty. Rows are ordered by ``turn``, nulls last, and then by role and text.
     Repeated rows are turns like any other, and the rows without an id form one conversation.
@@ -120,7 +129,28 @@ def format_conversations(
         *(whole_text(F.col(name)).alias(name) for name in Turn._fields),
     )
     rows = with_skewed_position(rows, ["key"], [F.asc_nulls_last("turn"), *Turn._fields], hot_keys(rows, "key"))
-    overlap = min(context_turns, part_turns)
+    overlap, looks_back = min(context_turns, part_turns), getattr(template, "looks_back", None)
+    if looks_back is not None and looks_back <= overlap:
+        return _format_part_by_part(rows, template, loss_roles, part_turns, overlap)
+    return _format_whole(rows, template, loss_roles, part_turns)
+
+
+def _format_whole(rows: DataFrame, template: Template, loss_roles: Collection[str], part_turns: int) -> DataFrame:
+    chats = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("position", *Turn._fields))).alias("turns"))
+    parts_type = pa.list_(pa.struct(to_arrow_schema(StructType.fromDDL(_RENDERING))))
+
+    def render_chats(roles: pa.ListArray, texts: pa.ListArray) -> pa.ListArray:
+        conversations = (list(map(Turn, *columns)) for columns in zip(roles.to_pylist(), texts.to_pylist()))
+        return pa.array([render_in_parts(template, one, loss_roles, part_turns) for one in conversations], parts_type)
+
+    parts = batch_udf(rows.sparkSession, render_chats, f"array<struct<{_RENDERING}>>")("turns.role", "turns.text")
+    parts = chats.select("key.conv_id", F.posexplode(parts).alias("part", "rendering"))
+    return parts.select("conv_id", F.col("part").cast("long"), "rendering.*")
+
+
+def _format_part_by_part(
+    rows: DataFrame, template: Template, loss_roles: Collection[str], part_turns: int, overlap: int
+) -> DataFrame:
     wanted_by = F.expr(f"sequence((position - 1) DIV {part_turns}, (position - 1 + {overlap}) DIV {part_turns})")
     parts = rows.withColumn("part", F.explode(wanted_by)).groupBy("key", "part")
     parts = parts.agg(F.sort_array(F.collect_list(F.struct("position", *Turn._fields))).alias("turns"))
@@ -132,7 +162,7 @@ def format_conversations(
         pending = zip(conversations, contexts.to_pylist())
         return pa.array([render(template, one, loss_roles, context) for one, context in pending], rendering_type)
 
-    rendering = batch_udf(turns.sparkSession, render_parts, _RENDERING)("turns.role", "turns.text", "context")
+    rendering = batch_udf(rows.sparkSession, render_parts, _RENDERING)("turns.role", "turns.text", "context")
     return parts.select("key.conv_id", "part", rendering.alias("rendering")).select("conv_id", "part", "rendering.*")
 
 
@@ -145,17 +175,19 @@ def render(
 
     The loss mask is the text of the spans that are ``in_loss``. Once a template rewrites history, earlier
     outputs say nothing about the last. Turns then have no ``start`` and ``end``, and their texts are
-    located in the whole output, context included. A text that the template does not show has no span and
-    no loss.
+    located in the whole output. After a context that is an error, as the earlier part's text would be void.
+    A text that the template does not show has no span and no loss.
     """
     text, spans = template(turns[:context]) if context else "", []
     skipped, own = len(text), list(enumerate(turns))[context:]
     for number, turn in own:
         longer = template(turns[: number + 1])
         if not longer.startswith(text):
+            if context:
+                raise ValueError("a template that rewrites history must be rendered from the first turn")
             text = template(turns)
             spans = [_span(one, None, None, _text_span(template, turns, index, text), loss_roles) for index, one in own]
-            return Rendering(text, number - context, spans)
+            return Rendering(text, number, spans)
         inner = _text_span(template, turns[: number + 1], number, longer)
         inner = inner and tuple(place - skipped for place in inner)
         spans.append(_span(turn, len(text) - skipped, len(longer) - skipped, inner, loss_roles))
@@ -163,6 +195,27 @@ def render(
     return Rendering(text[skipped:], None, spans)
 
 
+def render_in_parts(
+    template: Template, turns: Sequence[Turn], loss_roles: Collection[str], part_turns: int
+) -> list[Rendering]:
+    """Render a whole conversation, and cut the result after every ``part_turns`` turns.
+
+    Where the template moves a turn's text across such a cut, the parts on both sides stay joined.
+    """
+    text, rewritten_at, spans = render(template, turns, loss_roles)
+    places = [[place for place in span[1:-1] if place is not None] for span in spans]
+    ends = list(accumulate((max(own, default=0) for own in places), max, initial=0))
+    starts = list(accumulate((min(own, default=len(text)) for own in reversed(places)), min))[::-1]
+    cuts = [(number, ends[number]) for number in range(0, len(turns), part_turns) if ends[number] <= starts[number]]
+    parts = []
+    for (first, start), (after, end) in pairwise([*cuts, (len(turns), len(text))]):
+        suspects = () if rewritten_at is None else range(max(first, rewritten_at), after)
+        rewrites = (at - first for at in suspects if not template(turns[: at + 1]).startswith(template(turns[:at])))
+        own = [_shifted(span, -start) for span in spans[first:after]]
+        parts.append(Rendering(text[start:end], next(rewrites, None), own))
+    return parts
+
+
 def audit_formatting(formatted: DataFrame, template: TaggedTemplate = TaggedTemplate()) -> DataFrame:
     """Read the output of :func:`format_conversations` back, as digests to compare with its source.
 
@@ -216,5 +269,10 @@ def _common_prefix(first: str, second: str) -> int:
     return bisect_left(range(len(first)), True, key=lambda last: not second.startswith(first[: last + 1]))
 
 
+def _shifted(span: Span, shift: int) -> Span:
+    role, *places, in_loss = span
+    return Span(role, *(None if place is None else place + shift for place in places), in_loss)
+
+
 def _span(turn: Turn, start: int | None, end: int | None, inner: tuple | None, loss_roles: Collection[str]) -> Span:
     return Span(turn.role, start, end, *(inner or (None, None)), inner is not None and turn.role in loss_roles)

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -79,6 +80,37 @@ def test_rewriting_is_detected_across_parts(spark):
     assert [masked(part) for part in parts] == [[], ["(hm) user: 1"], [], ["(so) yes"]]
 
 
+def test_a_long_conversation_is_whole_however_far_the_template_looks_back(spark):
+    def numbered(turns):
+        return "".join(f"{number}. {role} on {turns[0].text}: {text}\n" for number, (role, text) in enumerate(turns))
+
+    def drops_opening(turns):
+        return "".join(f"{role}: {text}\n" for role, text in (turns[1:] if len(turns) > 100 else turns))
+
+    def newest_first(turns):
+        return "".join(f"{role}: {text}\n" for role, text in reversed(turns))
+
+    def replying(turns):
+        speakers = ["nobody", *(role for role, _ in turns)]
+        return "".join(f"{role} to {last}: {text}\n" for last, (role, text) in zip(speakers, turns))
+
+    replying.looks_back = 1
+    # These turns are made up for the test.
+    chat = [Turn(("user", "assistant")[number % 2], f"line {number}") for number in range(150)]
+    rows = docs_of(spark, [(1, number, *turn) for number, turn in enumerate(chat)], SCHEMA)
+    rewrites = {numbered: [None] * 3, drops_opening: [None, 36, None], newest_first: [1], replying: [None] * 3}
+    for template, expected in rewrites.items():
+        parts = sorted(format_conversations(rows, template).collect())
+        assert "".join(part.text for part in parts) == template(chat)
+        assert [text for part in parts for text in masked(part)] == [text for _, text in chat[1::2]]
+        assert [part.rewritten_at for part in parts] == expected
+
+
+def test_a_rewritten_context_is_not_written_twice():
+    with pytest.raises(ValueError, match="rewrites history"):
+        render(lambda turns: " ".join(text for _, text in turns) + " END", CHAT, context=2)
+
+
 def test_a_turn_that_is_not_shown_has_no_loss():
     rendering = render(lambda turns: f"last: {turns[-1].text}", CHAT)
     assert [span.in_loss for span in rendering.spans] == [False, False, False, True]
