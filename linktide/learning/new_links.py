@@ -18,7 +18,8 @@ from linktide.functions.numbers import or_zero
 from linktide.operators.graph import without_self_links
 from linktide.plans.literals import literal_table
 from linktide.plans.ordering import top_per_group, with_skewed_position
-from linktide.plans.skew import explode_range, hot_keys, salted_join
+from linktide.plans.sieve import sieved
+from linktide.plans.skew import hot_keys, salted_join
 from linktide.plans.staging import materialize, stage
 
 SUGGESTIONS = 10
@@ -26,6 +27,9 @@ WEIGHT_TOLERANCE = 0.002
 
 _WHOLE_WEB = "web"
 
+# A popularity list is searched in stretches of this many positions, so that no row holds all targets of a hub.
+_STRETCH = 1_000
+
 
 @dataclass(frozen=True)
 class LinkModel:
@@ -97,17 +101,35 @@ class LinkSuggester:
         pools = F.array(F.lit(_WHOLE_WEB), F.col("site_id").cast("string"))
         pooled = self._pages.withColumn("pool", F.explode(pools)).dropna(subset="pool")
         large = hot_keys(pooled, "pool", rows=2 * self._graph.node_count)
-        lists = with_skewed_position(pooled, ["pool"], [F.desc("in_links"), "node_id"], large)
-
-        is_web = F.col("pool") == _WHOLE_WEB
-        depth = F.least(F.col("out_links") + 1 + self._per_source, F.when(~is_web, F.col("site_pages")))
-        sources = pooled.where("out_links > 0").withColumn("depth", depth)
-        sources = sources.selectExpr("id AS src", "site_id AS src_site", "pool", "depth")
-        wanted = explode_range(sources, "depth", "position")
-        offered = salted_join(wanted, lists.withColumnRenamed("id", "dst"), ["pool", "position"])
-        offered = offered.where("src <> dst").where(~(is_web & _in_own_site()))
-        fresh = offered.join(self._graph.links, ["src", "dst"], "left_anti")
-        return materialize(fresh.select("src", "node_id", *self._chances(left_out=0)))
+        lists = materialize(with_skewed_position(pooled, ["pool"], [F.desc("in_links"), "node_id"], large))
+        offered = salted_join(self._free_positions(lists), lists.drop("id"), ["pool", "position"])
+        offered = offered.where(~((F.col("pool") == _WHOLE_WEB) & _in_own_site()))
+        return materialize(offered.select("src", "node_id", *self._chances(left_out=0)))
+
+    def _free_positions(self, lists: DataFrame) -> DataFrame:
+        """``(src, src_site, pool, position)``: the first places that hold neither the source nor a target of it."""
+        graph, is_web = self._graph, F.col("pool") == _WHOLE_WEB
+        places = lists.groupBy(F.col("id").alias("dst"), "site_id").agg(
+            F.max(F.when(is_web, F.col("position"))).alias("on_web"),
+            F.max(F.when(~is_web, F.col("position"))).alias("on_site"),
+        )
+        depth = f"out_links + {1 + self._per_source} AS depth"
+        sources = lists.where("out_links > 0").selectExpr("id AS src", "site_id AS src_site", depth, "*")
+        links = salted_join(graph.links.drop("weight"), places, "dst", hot=graph.hubs("dst"))
+        depths = sources.where(is_web).select("src", "src_site", "depth")
+        links = salted_join(links, depths, "src", hot=graph.hubs("src"))
+        in_lists = f"stack(2, '{_WHOLE_WEB}', on_web, string(site_id), IF(site_id = src_site, on_site, NULL))"
+        taken = links.selectExpr("src", "depth", f"{in_lists} AS (pool, position)")
+        taken = taken.union(sources.select(*taken.columns)).where("position <= depth")
+        stretch = F.expr(f"position - (position - 1) % {_STRETCH}").alias("first")
+        taken = taken.groupBy("src", "pool", stretch).agg(F.collect_list("position").alias("taken"))
+
+        sources = sources.withColumn("depth", F.least("depth", F.when(~is_web, F.col("site_pages"))))
+        stretches = sources.withColumn("first", F.expr(f"explode(sequence(1L, depth, {_STRETCH}L))"))
+        free = f"array_except(sequence(first, least(first + {_STRETCH - 1}, depth)), nvl(taken, array()))"
+        positions = f"explode(slice({free}, 1, {self._per_source})) AS position"
+        stretches = stretches.join(taken, ["src", "pool", "first"], "left")
+        return materialize(stretches.selectExpr("src", "src_site", "pool", positions))
 
     def _chances(self, left_out: int) -> list[Column]:
         """A link's chance under each habit, with ``left_out`` links to its target disregarded."""
@@ -123,7 +145,9 @@ class LinkSuggester:
 
 def count_hits(suggestions: DataFrame, added: DataFrame) -> int:
     """How many suggested ``(src, dst)`` pairs are among the links that were really added."""
-    return suggestions.join(added.select("src", "dst").distinct(), ["src", "dst"], "left_semi").count()
+    added = added.select("src", "dst")
+    likely = materialize(sieved(suggestions.select("src", "dst"), added))
+    return likely.join(sieved(added, likely).distinct(), ["src", "dst"], "left_semi").count()
 
 
 def _in_own_site() -> Column:
