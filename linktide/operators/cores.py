@@ -7,12 +7,15 @@ all k at once, so a deep core costs no more passes than a shallow one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktide.operators.graph import Graph, flipped
 from linktide.operators.labelling import compose_labels, weak_labels, with_end_labels
-from linktide.plans.loop import LinkLoop
+from linktide.plans.blocks import Arrays, BlockLoop
 from linktide.plans.propagation import SHALLOW_PASSES
 from linktide.plans.staging import Staged, materialize, stage
 
@@ -23,8 +26,8 @@ def core_numbers(links: DataFrame, passes_per_phase: int = SHALLOW_PASSES) -> Da
     The k-core is the largest set of nodes that each have k or more neighbours in it. ``core_number`` is
     the greatest k whose core holds the node, and ``core_neighbours`` counts its neighbours there.
 
-    A chain would lose one node per pass, so after each ``passes_per_phase`` every chain is contracted to
-    one node. That changes only the number of passes.
+    A chain would lose one node per pass, so if chains are still unravelling after ``passes_per_phase``, each
+    is contracted to one node. That changes only the number of passes.
     """
     if passes_per_phase < 1:
         raise ValueError(f"a phase needs at least one pass, not {passes_per_phase}")
@@ -41,6 +44,8 @@ def core_numbers(links: DataFrame, passes_per_phase: int = SHALLOW_PASSES) -> Da
             contractions.append(chains)
         state = _lowered(ties, bounds, rows, passes_per_phase)
 
+    if ties is all_ties:
+        return graph.named(state.rows.selectExpr("id", "bound AS core_number", "support AS core_neighbours"))
     cores = materialize(compose_labels([*contractions, state.rows.select("id", "bound")], graph.node_count))
     inward = with_end_labels(all_ties, cores, rows).where("dst_label >= src_label")
     return graph.named(inward.groupBy("src", "src_label").count().toDF("id", "core_number", "core_neighbours"))
@@ -51,19 +56,26 @@ def _degrees(ties: DataFrame) -> DataFrame:
 
 
 def _lowered(ties: DataFrame, bounds: DataFrame, rows: int, passes: int) -> Staged:
-    """The bounds after some passes. Neighbours are tallied by bound, so a hub gets a row per distinct bound."""
-    at_least = F.sum(F.sum("weight")).over(Window.partitionBy("dst").orderBy(F.desc("bound")))
-    lower = ["id", "least(bound, supported) AS bound", "supported < bound AS moved"]
-    with LinkLoop(ties, rows) as loop:
-        state = loop.commit(loop.align(bounds))
-        for _ in range(passes):
-            tallies = loop.send(state.rows).groupBy("dst", "bound").agg(at_least.alias("at_least"))
-            support = tallies.groupBy("dst").agg(F.max(F.least("bound", "at_least"))).toDF("id", "supported")
-            lowered = state.rows.join(support.hint("shuffle_hash"), "id", "left").selectExpr(*lower)
-            state = loop.commit(lowered, moved=F.count_if("moved"))
-            if not state.metrics["moved"]:
-                break
-    return state
+    """The final bounds, or those after ``passes`` if nodes are then still falling to 1, as along a chain."""
+    schema = "id bigint, bound bigint, support bigint, moved boolean"
+    metrics = {"moved": F.count_if("moved"), "unravelled": F.count_if(F.expr("moved AND bound = 1"))}
+    with BlockLoop(ties.where("src < dst"), rows, undirected=True) as loop:
+        for done in count(1):
+            state = loop.commit(loop.poll(bounds, ["bound"], _supported, schema), **metrics)
+            if not state.metrics["moved"] or (done >= passes and state.metrics["unravelled"]):
+                return state
+            bounds = state.rows.select("id", "bound")
+
+
+def _supported(own: Arrays, node: np.ndarray, weight: np.ndarray, heard: np.ndarray) -> Arrays:
+    """Each node's next bound, from its neighbours tallied by bound. ``support`` counts those that reach the old one."""
+    size, bound = len(own["id"]), own["bound"]
+    degree = np.bincount(node, weight, size).astype(np.int64)
+    at_least = degree.cumsum()[node] - weight.cumsum() + weight
+    supported = np.where(degree > 0, 0, bound)
+    np.maximum.at(supported, node, np.minimum(heard, at_least))
+    support = np.bincount(node, weight * (heard >= bound[node]), size).astype(np.int64)
+    return {"id": own["id"], "bound": np.minimum(bound, supported), "support": support, "moved": supported < bound}
 
 
 def _contracted(ties: DataFrame, bounds: DataFrame, rows: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
