@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktide.functions.numbers import hash_fraction, or_zero
-from linktide.operators.graph import Graph, flipped
+from linktide.operators.graph import Graph
 from linktide.operators.labelling import compose_labels, with_end_labels
 from linktide.operators.surfer import require_positive
-from linktide.plans.loop import LinkLoop
+from linktide.plans.blocks import Arrays, BlockLoop
+from linktide.plans.ordering import with_position
 from linktide.plans.skew import hot_keys, salted_join
 from linktide.plans.staging import Staged, materialize, stage
 
@@ -23,6 +26,8 @@ _MOVING_SHARE = 0.6
 # Moves are drawn at random, so one pass without a gain does not show that none is left.
 _FRUITLESS_PASSES = 3
 
+_CHOICES = "id bigint, degree bigint, label bigint, choice bigint, best_gain double, own_gain double"
+
 
 def link_communities(graph: Graph, pages: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Each node's community, named by its smallest id, with the community's size and make-up.
@@ -35,7 +40,7 @@ def link_communities(graph: Graph, pages: DataFrame, min_gain: float = MIN_GAIN)
     """
     require_positive("min_gain", min_gain)
     keyed = Graph(graph.nodes, graph.edges.where("src <> dst")).keyed(weight=F.lit(1).cast("long"))
-    level = _merged(keyed.links.union(flipped(keyed.links)))
+    level = _merged(keyed.links)
     assignments = []
     while True:
         assignment, gain = _move_nodes(level, len(assignments), min_gain)
@@ -45,7 +50,8 @@ def link_communities(graph: Graph, pages: DataFrame, min_gain: float = MIN_GAIN)
         level = _merged(with_end_labels(level.rows, assignment, level.count).select("src_label", "dst_label", "weight"))
     labels = compose_labels(assignments, keyed.node_count)
 
-    flows = with_end_labels(level.rows, assignments[-1], level.count).groupBy(F.col("src_label").alias("label"))
+    flows = with_end_labels(level.rows, assignments[-1], level.count)
+    flows = flows.withColumn("label", F.explode(F.array("src_label", "dst_label"))).groupBy("label")
     inner = F.sum(F.when(F.expr("src_label = dst_label"), F.col("weight")))
     cohesion = flows.agg((inner / F.sum("weight")).alias("inner_share"))
     members = keyed.nodes.join(labels, "id", "left").join(pages.select("node_id", "site_id"), "node_id", "left")
@@ -61,8 +67,10 @@ def link_communities(graph: Graph, pages: DataFrame, min_gain: float = MIN_GAIN)
 
 
 def _merged(ties: DataFrame) -> Staged:
-    pairs = ties.toDF("src", "dst", "weight").groupBy("src", "dst")
-    return stage(pairs.agg(F.sum("weight").alias("weight")), total=F.sum("weight"))
+    """One row per unordered pair. Its weight counts at both ends, and so twice in the ``total``."""
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    pairs = ties.toDF("src", "dst", "weight").groupBy(*ends)
+    return stage(pairs.agg(F.sum("weight").alias("weight")), total=2 * F.sum("weight"))
 
 
 def _move_nodes(ties: Staged, level: int, min_gain: float) -> tuple[DataFrame, float]:
@@ -72,39 +80,47 @@ def _move_nodes(ties: Staged, level: int, min_gain: float) -> tuple[DataFrame, f
         "gained": or_zero(F.sum("own_gain")) / total_weight,
         "within_reach": 2 * or_zero(F.sum(F.col("best_gain") - F.col("own_gain"))) / total_weight,
     }
-    with LinkLoop(ties.rows.where("src <> dst"), ties.count) as loop:
-        nodes = ties.rows.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-        best = state = stage(nodes.selectExpr("id", "degree", "id AS label", "degree AS volume"))
+    ends = ties.rows.selectExpr("explode(array(src, dst)) AS id", "weight")
+    # Positions sort like the ids that they stand for, and make much shorter labels to send.
+    nodes = with_position(ends.groupBy("id").agg(F.sum("weight").alias("degree")), ["id"])
+    with BlockLoop(ties.rows.where("src <> dst"), 2 * ties.count, undirected=True) as loop:
+        best = state = stage(nodes.selectExpr("id", "degree", "position AS label", "degree AS volume"))
         records = [0.0]
         for turn in count():
-            chosen = loop.commit(_best_choices(loop, state.rows, total_weight), **metrics)
+            choices = loop.poll(state.rows, ["label", "volume"], _best_choices(total_weight), _CHOICES)
+            chosen = loop.commit(choices, **metrics)
             if state is not best:
                 best, worse = (state, best) if chosen.metrics["gained"] > records[-1] else (best, state)
                 worse.discard()
                 records.append(max(records[-1], chosen.metrics["gained"]))
             has_stalled = turn >= _FRUITLESS_PASSES and records[-1] - records[-1 - _FRUITLESS_PASSES] < min_gain
             if has_stalled or chosen.metrics["within_reach"] < min_gain:
-                return best.rows.select("id", "label"), records[-1]
+                break
             state = stage(_after_moves(chosen, f"{level} {turn}"))
+    founders = nodes.selectExpr("position AS label", "id AS founder")
+    labelled = salted_join(best.rows, founders, "label", hot=hot_keys(best.rows, "label", rows=best.count))
+    return materialize(labelled.selectExpr("id", "founder AS label")), records[-1]
 
 
-def _best_choices(loop: LinkLoop, state: DataFrame, total_weight: int) -> DataFrame:
-    """Each node's best ``choice``: the community whose ``pull`` most exceeds what its ``volume`` makes likely."""
-    staying = state.selectExpr("id AS dst", "label", "volume", "0L AS weight")
-    offers = loop.send(state).select(*staying.columns).union(staying)
-    offers = offers.groupBy("dst", "label", "volume").sum("weight").toDF("id", "choice", "volume", "pull")
-    stays = F.col("choice") == F.col("label")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (others / total_weight)
-    return (
-        salted_join(offers, state.drop("volume"), "id", hot=loop.hubs)
-        .groupBy("id", "degree", "label")
-        .agg(
-            F.max(F.struct(gain, stays, "choice"))["choice"].alias("choice"),
-            F.max(gain).alias("best_gain"),
-            F.max(F.when(stays, gain)).alias("own_gain"),
-        )
-    )
+def _best_choices(total_weight: int) -> Callable[..., Arrays]:
+    """Each node's best ``choice``: the community whose ``pull`` most exceeds what its ``volume`` makes likely.
+
+    Among equal gains a node stays, or else takes the greatest label.
+    """
+
+    def choose(own: Arrays, node: np.ndarray, pull: np.ndarray, offered: np.ndarray, volume: np.ndarray) -> Arrays:
+        degree, label = own["degree"], own["label"]
+        stays = offered == label[node]
+        own_gain = np.bincount(node, pull * stays, len(label)) - degree * ((own["volume"] - degree) / total_weight)
+        gain = np.where(stays, -np.inf, pull - degree[node] * (volume / total_weight))
+        best_gain = own_gain.copy()
+        np.maximum.at(best_gain, node, gain)
+        is_best, choice = gain == best_gain[node], np.zeros_like(label)
+        np.maximum.at(choice, node[is_best], offered[is_best])
+        choice = np.where(best_gain > own_gain, choice, label)
+        return dict(id=own["id"], degree=degree, label=label, choice=choice, best_gain=best_gain, own_gain=own_gain)
+
+    return choose
 
 
 def _after_moves(chosen: Staged, turn: str) -> DataFrame:
